@@ -1,0 +1,164 @@
+"""What each streaming job does with a batch.
+
+None of their results depends on how the rows are cut into batches or in which order they come.
+`unit` is the size of the partitions of the tables that a job creates: a day suits hourly loads,
+a month suits replaying history in a few large batches.
+"""
+
+from __future__ import annotations
+
+from dataclasses import replace
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from starkeep.functions.clock import hour_of
+from starkeep.functions.columns import is_complete, money_total
+from starkeep.model import FACT_TRIPS, GREEN, TRIP_KEY, TRIP_SORT_KEY, TRIP_VERSION_ORDER, YELLOW
+from starkeep.operators.dedupe import keep_greatest
+from starkeep.operators.joins import join_many_to_one
+from starkeep.operators.sizing import sized
+from starkeep.operators.union import union_by_name, union_labelled
+from starkeep.plans.refresh import partitions_touched
+from starkeep.sources.namespace import Namespace
+from starkeep.sources.tables import Partitioning, Table, Unit
+from starkeep.streaming.ledger import IS_NEW, record, with_history
+
+VERSIONS_TABLE = "trip_versions"
+HOURLY_TOTALS_TABLE = "zone_hourly_totals"
+LOAD_CHECKS_TABLE = "load_checks"
+MATCHES_TABLE = "cross_feed_matches"
+
+
+def upsert_fact(batch: DataFrame, target: Namespace) -> list[Table]:
+    """Leave one row in the fact table for each trip in the batch: its newest version so far.
+
+    Nulls in the key are equal here, so a batch that is sent again adds nothing. If the fact table
+    is partitioned, only the partitions that the batch touches are read and rewritten.
+    """
+    fact = target.table(FACT_TRIPS.name)
+    trips = batch.drop("feed")
+    touched = partitions_touched(fact, trips, FACT_TRIPS.rule)
+    sent = sized(trips.select(*TRIP_SORT_KEY).distinct().withColumn("sent", F.lit(True)), "keys")
+    stored = join_many_to_one(fact.read(partitions=touched), sent, TRIP_SORT_KEY, null_safe=True)
+    rivals, others = stored.where("sent").drop("sent"), stored.where("sent IS NULL").drop("sent")
+    newest = keep_greatest(union_by_name([rivals, trips]), TRIP_SORT_KEY)
+    return [fact.replace(others.union(newest), touched)]
+
+
+def drop_resends(batch: DataFrame, target: Namespace, unit: Unit = "day") -> list[Table]:
+    """Append the trip versions not seen before. A version is a row without its load time."""
+    sent = batch.drop("feed", "loaded_at")
+    by_pickup = Partitioning(f"pickup_{unit}", "pickup_date", unit)
+    versions = target.table_or_empty(VERSIONS_TABLE, sent.schema, by_pickup)
+    touched = versions.version.partitioning.partitions_of(sent)
+    unseen = (
+        with_history(sent, versions, touched, TRIP_KEY)
+        .groupBy(*sent.columns)
+        .agg(F.bool_and(IS_NEW).alias(IS_NEW))
+        .where(IS_NEW)
+    )
+    return [versions.append(unseen.drop(IS_NEW))]
+
+
+def total_zone_hours(batch: DataFrame, target: Namespace, unit: Unit = "day") -> list[Table]:
+    """Keep trips and revenue per pickup hour and zone; a correction replaces a trip's amount."""
+    deciding = TRIP_VERSION_ORDER[: TRIP_VERSION_ORDER.index("total_amount") + 1]
+    dated = batch.where("pickup_date IS NOT NULL").select(*TRIP_KEY, *deciding)
+    ledger, history, touched = record(
+        target,
+        f"{HOURLY_TOTALS_TABLE}_ledger",
+        keep_greatest(dated, TRIP_SORT_KEY),
+        TRIP_KEY,
+        Partitioning(f"pickup_{unit}", "pickup_date", unit),
+    )
+    newest = f"max(struct({', '.join(deciding)}))"
+    moves = (
+        history.groupBy(*TRIP_SORT_KEY)
+        .agg(F.expr(f"{newest} AS now"), F.expr(f"{newest} FILTER (WHERE NOT {IS_NEW}) AS was"))
+        .select(
+            hour_of("pickup_date").alias("pickup_hour"),
+            "pickup_location_id",
+            F.expr("if(was IS NULL, 1L, 0L) AS trips"),
+            F.expr("nvl(now.total_amount, 0) - nvl(was.total_amount, 0) AS amount"),
+        )
+    )
+
+    def added(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("pickup_hour", "pickup_location_id").agg(
+            F.sum("trips").alias("trips"), money_total("amount").alias("amount")
+        )
+
+    totals = _beside(ledger, target, HOURLY_TOTALS_TABLE, added(moves), "pickup_hour")
+    return [ledger, totals.replace(added(totals.read(partitions=touched).union(moves)), touched)]
+
+
+def check_loads(batch: DataFrame, target: Namespace, unit: Unit = "day") -> list[Table]:
+    """Keep one row per feed and hourly load with its rows, incomplete keys and repeated keys."""
+    load = ["feed", "load_hour"]
+    key = [*load, *TRIP_KEY]
+    ledger, history, touched = record(
+        target,
+        f"{LOAD_CHECKS_TABLE}_ledger",
+        batch.withColumn("load_hour", hour_of("loaded_at")).groupBy(*key).count(),
+        key,
+        Partitioning(f"load_{unit}", "load_hour", unit),
+    )
+    moves = (
+        history.groupBy(*key)
+        .agg(F.sum("count").alias("now"), F.expr(f"sum(if({IS_NEW}, 0, count)) AS was"))
+        .withColumn("complete", is_complete(TRIP_KEY))
+        .selectExpr(
+            *load,
+            "now - was AS row_count",
+            "if(complete, 0, now - was) AS incomplete_rows",
+            "if(complete, if(now > 1, now, 0) - if(was > 1, was, 0), 0) AS unexpected_count",
+        )
+    )
+
+    def added(rows: DataFrame) -> DataFrame:
+        sums = [F.sum(name).alias(name) for name in moves.columns if name not in load]
+        success = F.expr("incomplete_rows = 0 AND unexpected_count = 0")
+        return rows.groupBy(*load).agg(*sums).withColumn("success", success)
+
+    checks = _beside(ledger, target, LOAD_CHECKS_TABLE, added(moves), "load_hour")
+    return [ledger, checks.replace(added(checks.read(moves.columns, touched).union(moves)), touched)]
+
+
+def match_feeds(batch: DataFrame, target: Namespace, unit: Unit = "day") -> list[Table]:
+    """Keep the trips that both feeds report, with each feed's latest amount."""
+
+    def latest(rows: DataFrame, *more: Column) -> DataFrame:
+        reports = [F.max(feed).alias(feed) for feed in (YELLOW, GREEN)]
+        return rows.groupBy(*TRIP_SORT_KEY).agg(*reports, *more)
+
+    reported = batch.where(is_complete(TRIP_KEY)).selectExpr(
+        *TRIP_KEY,
+        *[f"if(feed = '{f}', struct(loaded_at, total_amount), NULL) AS {f}" for f in (YELLOW, GREEN)],
+    )
+    ledger, history, touched = record(
+        target,
+        f"{MATCHES_TABLE}_ledger",
+        latest(reported),
+        TRIP_KEY,
+        Partitioning(f"pickup_{unit}", "pickup_date", unit),
+    )
+    found = (
+        latest(history, F.bool_or(IS_NEW).alias(IS_NEW))
+        .where(f"{IS_NEW} AND {YELLOW} IS NOT NULL AND {GREEN} IS NOT NULL")
+        .selectExpr(
+            *TRIP_KEY,
+            f"{YELLOW}.total_amount AS yellow_amount",
+            f"{GREEN}.total_amount AS green_amount",
+            f"{YELLOW}.total_amount <=> {GREEN}.total_amount AS agree",
+        )
+    )
+    matches = _beside(ledger, target, MATCHES_TABLE, found, "pickup_date")
+    both = union_labelled({True: found, False: matches.read(partitions=touched)}, IS_NEW)
+    return [ledger, matches.replace(keep_greatest(both, TRIP_SORT_KEY).drop(IS_NEW), touched)]
+
+
+def _beside(ledger: Table, target: Namespace, name: str, like: DataFrame, time: str) -> Table:
+    """A job's result table, which is cut into the same partitions as its ledger."""
+    partitioning = replace(ledger.version.partitioning, column=time)
+    return target.table_or_empty(name, like.schema, partitioning)
