@@ -16,7 +16,6 @@ from starkeep.errors import AmbiguousMerge
 from starkeep.functions.columns import all_quoted, is_complete, quoted
 from starkeep.operators.dedupe import keep_greatest
 from starkeep.operators.joins import JoinType, join_many_to_one, join_on
-from starkeep.operators.sizing import sized
 from starkeep.operators.skew import hot_keys
 from starkeep.operators.union import require_columns
 
@@ -109,16 +108,12 @@ def change_feed(
     )
 
 
-def apply_changes(stored: DataFrame, changes: DataFrame, rule: MergeRule) -> DataFrame:
-    """The merged table, from the stored rows and the merge's change feed.
+def apply_updates(stored: DataFrame, updates: DataFrame, rule: MergeRule) -> DataFrame:
+    """The stored rows after updates that have one row per key. Nothing is inserted.
 
-    If the updates are few, as they are in most refreshes, the stored rows are not shuffled.
+    If the updates are small, as they are in most refreshes, the stored rows are not shuffled.
     """
-    columns = all_quoted(stored.columns)
-    inserts = changes.where(f"change_type = '{INSERT}'").selectExpr(*columns)
-    updates = changes.where(f"change_type = '{UPDATE_AFTER}'").selectExpr(*columns)
-    pairs = _pair(stored, sized(keep_greatest(updates, rule.key), "updates"), rule, "left")
-    return _outcome(pairs, stored.columns, rule).drop("_action").union(inserts)
+    return _outcome(_pair(stored, updates, rule, "left"), stored.columns, rule).drop("_action")
 
 
 def key_census(stored: DataFrame, incoming: DataFrame, key: Sequence[str]) -> DataFrame:

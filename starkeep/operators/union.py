@@ -46,3 +46,8 @@ def union_by_name(feeds: Iterable[DataFrame]) -> DataFrame:
 def union_labelled(feeds: Mapping[object, DataFrame], label: str) -> DataFrame:
     """Like `union_by_name`, with a first column `label` that says where each row came from."""
     return union_by_name(rows.select(F.lit(name).alias(label), "*") for name, rows in feeds.items())
+
+
+def union_padded(parts: Iterable[DataFrame]) -> DataFrame:
+    """The rows of parts that have different columns, with null where a part lacks one."""
+    return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts)

@@ -1,56 +1,86 @@
-"""Exact counts of the values of many columns, from one scan and one shuffle."""
+"""Exact counts of rows and of column values, for many tables and columns in one go."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
-from starkeep.functions.columns import quoted
+from starkeep.functions.columns import all_quoted, quoted
+from starkeep.operators.union import union_labelled, union_padded
 from starkeep.sources.literal import literal_rows
 
 _SLOT_PREFIX = "_value_"
 
 
-def value_counts(rows: DataFrame, columns: Sequence[str], *aggregates: Column) -> DataFrame:
-    """One row per `column_name` and value, null included, with its `count` and any `aggregates`.
+def row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """One row per `table_name` with its `count`. No column is read."""
+    rows = union_labelled({name: rows.selectExpr("1L") for name, rows in tables.items()}, "name")
+    zeros = [(name, 0) for name in tables]
+    counted = literal_rows(rows.sparkSession, zeros, "table_name string, count bigint").union(rows)
+    return counted.groupBy("table_name").agg(F.sum("count").alias("count"))
+
+
+def value_counts(tables: Mapping[str, DataFrame], summed: Sequence[str] = ()) -> DataFrame:
+    """One row per `table_name`, `column_name` and value, null included, with its `count`.
+
+    Each table is scanned once and everything shares one shuffle. Columns named in `summed` are
+    added up per value instead of being counted themselves.
 
     Values keep their types, since casting them to a common one would merge distinct values.
     There is one slot column per type (see `value_slots`), and a row fills that of its column.
-    Each column also gets a row with a count of 0, so that it is there even if the table is empty.
+    Each column also gets a row with a count of 0, so that it is there even if its table is empty.
     """
-    types = [rows.schema[name].dataType for name in columns]
+    columns = [
+        (name, field)
+        for name, rows in tables.items()
+        for field in rows.schema
+        if field.name not in summed
+    ]
+    types = list(dict.fromkeys(field.dataType for _, field in columns))
+    slots = [f"{_SLOT_PREFIX}{number}" for number in range(len(types))]
 
-    def slot(kind: DataType) -> Column:
-        cases = [f"WHEN {i} THEN {quoted(name)}" for i, name in enumerate(columns) if types[i] == kind]
-        return F.expr(f"CASE _position {' '.join(cases)} END")
+    def cells(name: str) -> DataFrame:
+        own = {number: field for number, (table, field) in enumerate(columns) if table == name}
+        cases: dict[str, str] = {}
+        for number, field in own.items():
+            slot = slots[types.index(field.dataType)]
+            cases[slot] = f"{cases.get(slot, '')} WHEN {number} THEN {quoted(field.name)}"
+        numbers = F.expr(f"explode(sequence({min(own)}, {max(own)}))")
+        values = [f"CASE _column {when} END AS {slot}" for slot, when in cases.items()]
+        numbered = tables[name].withColumn("_column", numbers)
+        return numbered.selectExpr("_column", *values, *all_quoted(summed))
 
-    slots = {f"{_SLOT_PREFIX}{i}": slot(kind) for i, kind in enumerate(dict.fromkeys(types))}
+    names = [(table, field.name) for table, field in columns]
     counts = (
-        rows.withColumn("_position", F.expr(f"explode(sequence(0, {len(columns) - 1}))"))
-        .withColumns(slots)
-        .groupBy("_position", *slots)
-        .agg(F.count("*").alias("count"), *aggregates)
-        .withColumn("column_name", F.get(F.lit(list(columns)), "_position"))
-        .drop("_position")
+        union_padded(cells(name) for name in tables)
+        .groupBy("_column", *slots)
+        .agg(F.count("*").alias("count"), *[F.sum(quoted(name)).alias(name) for name in summed])
+        .withColumn("table_name", F.get(F.lit([table for table, _ in names]), "_column"))
+        .withColumn("column_name", F.get(F.lit([column for _, column in names]), "_column"))
+        .drop("_column")
     )
-    zeros = [(name, 0) for name in columns]
-    nothing = literal_rows(rows.sparkSession, zeros, "column_name string, count bigint")
-    return counts.unionByName(nothing, allowMissingColumns=True)
+    zeros = literal_rows(counts.sparkSession, names, "table_name string, column_name string")
+    return union_padded([counts, zeros.selectExpr("*", "0L AS count")])
 
 
-def value_slots(counts: DataFrame, *kinds: type[DataType]) -> list[Column]:
+def value_slots(counts: DataFrame, *kinds: type[DataType]) -> list[str]:
     """The columns of a `value_counts` result that hold values, of any type or of some `kinds`."""
     return [
-        F.col(field.name)
+        field.name
         for field in counts.schema
         if field.name.startswith(_SLOT_PREFIX) and isinstance(field.dataType, kinds or DataType)
     ]
 
 
+def value_as(counts: DataFrame, type_name: str, *kinds: type[DataType]) -> Column:
+    """The value of a `value_counts` row, cast; null unless it is of one of `kinds`, if given."""
+    casts = [f"CAST({slot} AS {type_name})" for slot in (*value_slots(counts, *kinds), "NULL")]
+    return F.expr(f"coalesce({', '.join(casts)})")
+
+
 def has_value(counts: DataFrame) -> Column:
     """False on the rows of a `value_counts` result that count a column's nulls."""
-    slots = [name for name in counts.columns if name.startswith(_SLOT_PREFIX)]
-    return F.expr(" OR ".join(f"{name} IS NOT NULL" for name in slots))
+    return F.expr(" OR ".join(f"{slot} IS NOT NULL" for slot in value_slots(counts)))

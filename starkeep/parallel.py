@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -24,7 +25,10 @@ def in_parallel(
     The tasks inherit the caller's job group, so cancelling the caller cancels them too.
     """
     with ThreadPoolExecutor(_MAX_THREADS) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(task), item) for item in items]
+        futures = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(task), item)
+            for item in items
+        ]
     return [future.result() for future in futures]
 
 

@@ -6,6 +6,7 @@ so branching and promoting copy no rows.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -36,14 +37,14 @@ class Promotion:
 
 
 def create_branch(
-    warehouse: Warehouse, repo: str, branch: str, table_names: tuple[str, ...] = tuple(STAR)
+    warehouse: Warehouse, repo: str, branch: str, table_names: Sequence[str] = tuple(STAR)
 ) -> Namespace:
     """Start a branch with the curated zone's tables as they are now."""
     target = warehouse.branch(repo, branch)
     if target.state().versions:
         raise StarkeepError(f"Branch {branch} of {repo} exists already")
-    tables = warehouse.curated.tables(table_names).values()
-    target.commit(*[target.pointing_at(table.name, table.version) for table in tables])
+    tables = warehouse.curated.tables(table_names)
+    target.point_at({name: table.version for name, table in tables.items()})
     return target
 
 
@@ -83,8 +84,7 @@ def promote_branch(
     checks = report.quality.checks
     if report.refused or not all(check.passed for check in checks):
         return Promotion(report, False)
-    curated = warehouse.curated
-    curated.commit(*[curated.pointing_at(c.table_name, c.table.version) for c in checks])
+    warehouse.curated.point_at({check.table_name: check.table.version for check in checks})
     return Promotion(report, True)
 
 
@@ -116,7 +116,8 @@ def fill_sample_branch(
     sources.append(warehouse.curated.table(FACT_TRIPS.name))
 
     def sampled(source: Table) -> Table:
-        table = target.pointing_at(source.name, source.version, source.kind)
+        layout = source.version
+        table = target.blank_table(source.name, layout.schema, layout.partitioning, source.kind)
         return table.replace(sample_trips(source.read(), share, seed))
 
     return target.commit(*in_parallel(warehouse.spark, sampled, sources))

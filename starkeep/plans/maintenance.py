@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
 
@@ -105,9 +106,9 @@ def roll_back(
     commit_number: int,
     repo: str = UNSET,
     branch: str = UNSET,
-    table_names: tuple[str, ...] = tuple(STAR),
+    table_names: Sequence[str] = tuple(STAR),
 ) -> list[Table]:
     """Make the tables what they were at an earlier commit. This is a new commit; nothing is lost."""
     target = warehouse.target(repo, branch)
-    earlier = target.tables(table_names, target.state(commit_number)).values()
-    return target.commit(*[target.pointing_at(table.name, table.version) for table in earlier])
+    earlier = target.tables(table_names, target.state(commit_number))
+    return target.point_at({name: table.version for name, table in earlier.items()})

@@ -13,14 +13,13 @@ from pyspark.sql import functions as F
 
 from starkeep.functions.clock import wall_clock
 from starkeep.model import STAR
-from starkeep.parallel import in_parallel
 from starkeep.plans.run import LOGGED, PUBLISHED, Progress, Run, log_progress
 from starkeep.quality.check_log import CHECK_LOG, LOG_SCHEMA, CheckLog
 from starkeep.quality.expectations import BAD_NAME
 from starkeep.quality.validation import Check, check_tables
 from starkeep.sources.catalog import Catalog
 from starkeep.sources.literal import literal_rows
-from starkeep.sources.tables import Version
+from starkeep.sources.tables import Version, write_groups
 from starkeep.sources.warehouse import Warehouse
 
 _LOG = logging.getLogger(__name__)
@@ -133,8 +132,12 @@ class _LogEntries:
         table = log.table()
         logged = self._logged(table.read()) if skip_logged else set()
         due = [check for check in checks if check.table_name not in logged]
-        written = in_parallel(table.spark, lambda check: table.write(self.rows([check])), due)
-        return {check.table_name: version for check, version in zip(due, written)}
+        if not due:
+            return {}
+        rows, names = self.rows(due), [check.table_name for check in due]
+        numbered = rows.withColumn("entry", F.array_position(F.lit(names), F.col("table_name")) - 1)
+        folders = write_groups(numbered, "entry", table.new_folder())
+        return {names[int(entry)]: Version(rows.schema, (path,)) for entry, path in folders.items()}
 
     def _logged(self, log: DataFrame) -> set[str]:
         own = log.where(

@@ -7,16 +7,19 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from starkeep.functions.columns import all_quoted
 from starkeep.model import StarTable
+from starkeep.operators.dedupe import keep_greatest
 from starkeep.operators.merge import (
     INSERT,
     UPDATE,
     UPDATE_AFTER,
     MergeRule,
-    apply_changes,
+    apply_updates,
     change_feed,
     classify,
 )
+from starkeep.operators.sizing import is_small, sized
 from starkeep.operators.union import union_by_name
 from starkeep.sources.scratch import materialize
 from starkeep.sources.tables import Table
@@ -92,7 +95,30 @@ def find_changes(
 def with_changes(table: Table, changes: DataFrame, rule: MergeRule) -> Table:
     """The table with a change feed applied. Partitions without changes keep their files."""
     touched = partitions_touched(table, changes, rule)
-    return table.replace(apply_changes(table.read(partitions=touched), changes, rule), touched)
+    stored = table.read(partitions=touched)
+
+    def images(change_type: str) -> DataFrame:
+        of_type = changes.where(F.col("change_type") == change_type)
+        return of_type.selectExpr(*all_quoted(stored.columns))
+
+    updates = sized(keep_greatest(images(UPDATE_AFTER), rule.key), "updates")
+    updated = apply_updates(stored, updates, rule)
+    return rewrite(table, touched, updated, images(INSERT), in_file_order=is_small(updates))
+
+
+def rewrite(
+    table: Table,
+    partitions: set[str] | None,
+    stored: DataFrame,
+    added: DataFrame,
+    in_file_order: bool,
+) -> Table:
+    """The table with `stored` and `added` in place of the rows of some partitions.
+
+    Stored rows that no join has shuffled are `in_file_order` and go straight back to disk.
+    """
+    rows = stored.union(table.cluster(added)) if in_file_order else stored.union(added)
+    return table.replace(table.write(rows, clustered=in_file_order), partitions)
 
 
 def partitions_touched(table: Table, rows: DataFrame, rule: MergeRule) -> set[str] | None:

@@ -7,79 +7,42 @@ their columns. Judging is then a join of expectations with those few measurement
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
-from functools import reduce
+from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from starkeep.functions.columns import total
+from starkeep.functions.columns import all_quoted, total
 from starkeep.operators.joins import join_on
-from starkeep.operators.union import union_by_name
-from starkeep.operators.value_counts import has_value, value_counts
+from starkeep.operators.union import union_padded
+from starkeep.operators.value_counts import has_value, row_counts, value_as, value_counts
 from starkeep.quality.suites import COLUMN_EXISTS, COLUMN_TYPE, ROW_COUNT, VALUES_UNIQUE, suites_of
 from starkeep.sources.literal import literal_rows
 
 # How checking a table can end.
 PASSED, FAILED, ERROR, NO_SUITE, BAD_NAME = "passed", "failed", "error", "no_suite", "bad_name"
 
-MEASUREMENT_SCHEMA = """
-    table_name string, expectation_type string, measured_column string, observed_type string,
-    element_count bigint, missing_count bigint, unexpected_count bigint"""
-
 # When each type of expectation holds. Without a measurement or with another type it fails.
 _HOLDS = {
     COLUMN_EXISTS: "observed_type IS NOT NULL",
     COLUMN_TYPE: "observed_type = type_name",
     VALUES_UNIQUE: "unexpected_count = 0",
-    ROW_COUNT: "element_count BETWEEN nvl(min_value, element_count) AND nvl(max_value, element_count)",
+    ROW_COUNT: "element_count BETWEEN nvl(min_value, 0) AND nvl(max_value, element_count)",
 }
 
+_COUNTS = ("element_count", "missing_count", "unexpected_count")
+_MEASURED_COLUMN = f"if(expectation_type = '{ROW_COUNT}', NULL, column_name) AS measured_column"
 
-def evaluate(expectations: DataFrame, tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Add what was observed and `success` to the rows of `suites_of`."""
-    needs = scans_needed(expectations, {name: rows.schema for name, rows in tables.items()})
-    measurements = [measure(name, rows, needs) for name, rows in tables.items()]
-    return judge(expectations, union_by_name(measurements))
-
-
-def scans_needed(expectations: DataFrame, schemas: Mapping[str, StructType]) -> list[Row]:
-    """The measurements that need a table's rows; their number is bounded by the schemas."""
-    columns = sorted({column for schema in schemas.values() for column in schema.names})
-    kind = F.col("expectation_type")
-    on_rows = (kind == ROW_COUNT) | ((kind == VALUES_UNIQUE) & F.col("column_name").isin(columns))
-    wanted = expectations.where(on_rows).select("table_name", kind, _measured_column())
-    return wanted.distinct().collect()
 
-
-def measure(name: str, rows: DataFrame, needs: Sequence[Row]) -> DataFrame:
-    """A table's measurements: at most one row per expectation type and column."""
-    own = {(need.expectation_type, need.measured_column) for need in needs if need.table_name == name}
-    from_schema = [
-        (name, kind, field.name, type(field.dataType).__name__, None, None, None)
-        for field in rows.schema
-        for kind in (COLUMN_EXISTS, COLUMN_TYPE)
-    ]
-    parts = [literal_rows(rows.sparkSession, from_schema, MEASUREMENT_SCHEMA)]
-
-    def labelled(counts: DataFrame, kind: str) -> DataFrame:
-        return counts.withColumns({"table_name": F.lit(name), "expectation_type": F.lit(kind)})
-
-    if (ROW_COUNT, None) in own:
-        parts.append(labelled(rows.selectExpr("count(*) AS element_count"), ROW_COUNT))
-    if unique := [column for column in rows.columns if (VALUES_UNIQUE, column) in own]:
-        parts.append(labelled(_repeats(rows, unique), VALUES_UNIQUE))
-    return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts)
-
-
-def judge(expectations: DataFrame, measurements: DataFrame) -> DataFrame:
-    """Join each expectation with its measurement and decide its `success`, which is never null."""
-    cases = " ".join(f"WHEN '{kind}' THEN {condition}" for kind, condition in _HOLDS.items())
+def evaluate(expectations: DataFrame, tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Add what was observed and `success`, which is never null, to the rows of `suites_of`."""
     subject = ["table_name", "expectation_type", "measured_column"]
-    asked = expectations.select("*", _measured_column())
+    asked = expectations.selectExpr("*", _MEASURED_COLUMN)
+    # There is at most one measurement per expectation type and column of a table.
+    measured = F.broadcast(_measure(expectations, tables))
+    cases = " ".join(f"WHEN '{kind}' THEN {condition}" for kind, condition in _HOLDS.items())
     return (
-        join_on(asked, F.broadcast(measurements), subject, "left", null_safe=True)
+        join_on(asked, measured, subject, "left", null_safe=True)
         .withColumn("success", F.expr(f"CASE expectation_type {cases} END <=> true"))
         .drop("measured_column")
     )
@@ -91,20 +54,19 @@ def verdicts(results: DataFrame) -> DataFrame:
     `outcome` is 'error' for a broken suite, else 'failed' or 'passed'. `evaluated` and `failed`
     count expectations, and `details` lists each one's result as JSON, for the check log.
     """
-    is_item = F.col("item_no") > 0
-    entries = F.collect_list(F.when(is_item, F.struct("item_no", _as_json().alias("json"))))
+    entry = F.when(F.col("item_no") > 0, F.struct("item_no", _as_json().alias("json")))
     return (
         results.groupBy("branch", "table_name")
         .agg(
             F.expr("bool_or(status = 'broken') AS broken"),
-            F.count_if(is_item).cast("int").alias("evaluated"),
-            F.count_if(is_item & ~F.col("success")).cast("int").alias("failed"),
-            F.sort_array(entries).alias("entries"),
+            F.expr("int(count_if(item_no > 0)) AS evaluated"),
+            F.expr("int(count_if(item_no > 0 AND NOT success)) AS failed"),
+            F.sort_array(F.collect_list(entry)).alias("entries"),
         )
         .selectExpr(
             "branch",
             "table_name",
-            f"CASE WHEN broken THEN '{ERROR}' WHEN failed > 0 THEN '{FAILED}' ELSE '{PASSED}' END AS outcome",
+            f"if(broken, '{ERROR}', if(failed > 0, '{FAILED}', '{PASSED}')) AS outcome",
             "evaluated",
             "failed",
             "'[' || array_join(entries.json, ',') || ']' AS details",
@@ -122,21 +84,78 @@ def validate_branches(files: DataFrame, tables: Mapping[str, DataFrame]) -> Data
     )
 
 
-def _measured_column() -> Column:
-    return F.expr(f"if(expectation_type = '{ROW_COUNT}', NULL, column_name) AS measured_column")
+def repeated_values(expectations: DataFrame, tables: Mapping[str, DataFrame]) -> DataFrame:
+    """What to fix when uniqueness fails: each offending `value`, as text, and its `copies`."""
+    unique = _unique_columns(_scans_needed(expectations, tables), tables)
+    if not unique:
+        schema = "table_name string, column_name string, value string, copies bigint"
+        return literal_rows(expectations.sparkSession, [], schema)
+    counts = value_counts(unique)
+    return counts.where(has_value(counts) & (F.col("count") > 1)).select(
+        "table_name",
+        "column_name",
+        value_as(counts, "string").alias("value"),
+        F.col("count").alias("copies"),
+    )
+
+
+def column_types(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Each table's columns with their `observed_type`, Spark's type name without parameters."""
+    spark = next(iter(tables.values())).sparkSession
+    rows = [
+        (name, field.name, type(field.dataType).__name__)
+        for name, table in tables.items()
+        for field in table.schema
+    ]
+    return literal_rows(spark, rows, "table_name string, column_name string, observed_type string")
 
 
-def _repeats(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Per column: all rows, the nulls, and the rows whose value comes more than once."""
-    counts = value_counts(rows, columns)
+def repeat_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Per table and column: all rows, the nulls, and the rows whose value comes more than once."""
+    counts = value_counts(tables)
     present, count = has_value(counts), F.col("count")
-    return counts.groupBy(F.col("column_name").alias("measured_column")).agg(
+    return counts.groupBy("table_name", "column_name").agg(
         total(count).alias("element_count"),
         total(F.when(~present, count)).alias("missing_count"),
         total(F.when(present & (count > 1), count)).alias("unexpected_count"),
     )
 
 
+def _measure(expectations: DataFrame, tables: Mapping[str, DataFrame]) -> DataFrame:
+    needs = _scans_needed(expectations, tables)
+    parts = [
+        column_types(tables).selectExpr(
+            "*",
+            f"explode(array('{COLUMN_EXISTS}', '{COLUMN_TYPE}')) AS expectation_type",
+            *[f"bigint(NULL) AS {name}" for name in _COUNTS],
+        )
+    ]
+    if counted := {name: tables[name] for name in tables if (name, ROW_COUNT, None) in needs}:
+        sizes = row_counts(counted).withColumnRenamed("count", "element_count")
+        parts.append(sizes.withColumn("expectation_type", F.lit(ROW_COUNT)))
+    if unique := _unique_columns(needs, tables):
+        parts.append(repeat_counts(unique).withColumn("expectation_type", F.lit(VALUES_UNIQUE)))
+    return union_padded(parts).withColumnRenamed("column_name", "measured_column")
+
+
+def _scans_needed(expectations: DataFrame, tables: Mapping[str, DataFrame]) -> set[tuple]:
+    """The (table, expectation type, column) that need rows read; the schemas bound their number."""
+    columns = sorted({column for rows in tables.values() for column in rows.columns})
+    kind = F.col("expectation_type")
+    on_rows = (kind == ROW_COUNT) | ((kind == VALUES_UNIQUE) & F.col("column_name").isin(columns))
+    needs = expectations.where(on_rows).select("table_name", kind, F.expr(_MEASURED_COLUMN))
+    return {tuple(need) for need in needs.distinct().collect()}
+
+
+def _unique_columns(needs: set[tuple], tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+    """The tables that have uniqueness expectations, with only the columns concerned."""
+    wanted = {
+        name: [column for column in rows.columns if (name, VALUES_UNIQUE, column) in needs]
+        for name, rows in tables.items()
+    }
+    return {name: tables[name].selectExpr(*all_quoted(own)) for name, own in wanted.items() if own}
+
+
 def _as_json() -> Column:
     """One expectation's result in the check log's format; null fields are left out."""
     return F.expr(

@@ -1,31 +1,36 @@
-"""An exact profile of every column of a table, as a basis for writing its suite."""
+"""Exact profiles of tables' columns, and the suites that they suggest."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Mapping
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StringType, TimestampNTZType, TimestampType
 
 from starkeep.functions.columns import finite, total
-from starkeep.operators.value_counts import has_value, value_counts, value_slots
+from starkeep.operators.value_counts import has_value, value_as, value_counts
+from starkeep.quality.expectations import column_types, repeat_counts
+from starkeep.quality.suites import (
+    COLUMN_EXISTS,
+    COLUMN_TYPE,
+    ROW_COUNT,
+    SUITE_SUFFIX,
+    VALUES_UNIQUE,
+)
 
 
-def profile_columns(rows: DataFrame) -> DataFrame:
-    """One row per column: nulls, distinct values, the commonest value's rows, and extremes.
+def profile_columns(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """One row per table and column: nulls, distinct values, the commonest value's rows, extremes.
 
     Numbers give their least and greatest finite value, times their first and last, and text
-    its greatest length. The table is read once.
+    its greatest length. Each table is read once.
     """
-    counts = value_counts(rows, rows.columns)
-
-    def value_as(name: str, *kinds: type) -> Column:
-        slots = [*value_slots(counts, *kinds), F.lit(None)]
-        return F.coalesce(*[slot.cast(name) for slot in slots])
-
+    counts = value_counts(tables)
     present, count = has_value(counts), F.col("count")
-    number = finite(value_as("double", NumericType))
-    time = value_as("timestamp_ntz", TimestampNTZType, TimestampType)
-    return counts.groupBy("column_name").agg(
+    number = finite(value_as(counts, "double", NumericType))
+    time = value_as(counts, "timestamp_ntz", TimestampNTZType, TimestampType)
+    return counts.groupBy("table_name", "column_name").agg(
         total(count).alias("row_count"),
         total(F.when(~present, count)).alias("null_count"),
         F.count_if(present).alias("distinct_count"),
@@ -34,5 +39,32 @@ def profile_columns(rows: DataFrame) -> DataFrame:
         F.max(number).alias("max_number"),
         F.min(time).alias("min_time"),
         F.max(time).alias("max_time"),
-        F.max(F.length(value_as("string", StringType))).alias("max_length"),
+        F.max(F.length(value_as(counts, "string", StringType))).alias("max_length"),
+    )
+
+
+def draft_suites(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """A first suite (`file_name`, `body`) for each table, which the table passes as it is now.
+
+    It pins every column's name and type, the uniqueness of columns that are filled and unique
+    today, and today's size as the least, since merges never delete.
+    """
+
+    def item(kind: str, arguments: str) -> str:
+        return f"to_json(struct('{kind}' AS expectation_type, struct({arguments}) AS kwargs))"
+
+    column = "column_name AS column"
+    is_key = "element_count > 1 AND missing_count = 0 AND unexpected_count = 0"
+    items = f"""concat_ws(',',
+        {item(COLUMN_EXISTS, column)},
+        {item(COLUMN_TYPE, f"{column}, observed_type AS type_")},
+        if({is_key}, {item(VALUES_UNIQUE, column)}, NULL))"""
+    body = f"""concat(
+        '{{"expectations":[', {item(ROW_COUNT, "max(element_count) AS min_value")}, ',',
+        array_join(sort_array(collect_list({items})), ','), ']}}')"""
+    return (
+        repeat_counts(tables)
+        .join(column_types(tables), ["table_name", "column_name"])
+        .groupBy(F.expr(f"lower(table_name) || '{SUITE_SUFFIX}' AS file_name"))
+        .agg(F.expr(body).alias("body"))
     )

@@ -7,11 +7,11 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starkeep.functions.columns import is_complete, money_total, total
+from starkeep.functions.columns import MONEY, is_complete, total
 from starkeep.model import FOREIGN_KEYS, TRIP_KEY, ZONE_COLUMNS
 from starkeep.operators.joins import join_many_to_one
 from starkeep.operators.union import union_labelled
-from starkeep.operators.value_counts import has_value, value_counts, value_slots
+from starkeep.operators.value_counts import has_value, value_as, value_counts
 
 # What a trip should look like. A rule doesn't apply to the rows for which it is null.
 TRIP_RULES = {
@@ -83,10 +83,12 @@ def orphans(trips: DataFrame, dimensions: Mapping[str, DataFrame]) -> DataFrame:
 
     Trips are reduced to one row per column and value before they meet the dimensions.
     """
-    counts = value_counts(trips, list(FOREIGN_KEYS), money_total("total_amount").alias("amount"))
-    as_text = F.coalesce(*[slot.cast("string") for slot in value_slots(counts)])
+    counts = value_counts({"trips": trips.select(*FOREIGN_KEYS, "total_amount")}, ["total_amount"])
     used = counts.where(has_value(counts)).select(
-        "column_name", as_text.alias("missing_value"), F.col("count").alias("trips"), "amount"
+        "column_name",
+        value_as(counts, "string").alias("missing_value"),
+        F.col("count").alias("trips"),
+        F.zeroifnull("total_amount").cast(MONEY).alias("amount"),
     )
     keys = {
         column: dimensions[table.name].selectExpr(f"string({table.rule.key[0]}) AS missing_value")

@@ -9,12 +9,18 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import SparkSession
 
 from starkeep.errors import BadName
-from starkeep.parallel import in_parallel
-from starkeep.quality import expectations
-from starkeep.quality.expectations import BAD_NAME, ERROR, FAILED, NO_SUITE, PASSED
+from starkeep.quality.expectations import (
+    BAD_NAME,
+    ERROR,
+    FAILED,
+    NO_SUITE,
+    PASSED,
+    evaluate,
+    verdicts,
+)
 from starkeep.quality.suites import SUITE_FILES_SCHEMA, suite_file_name, suites_of
 from starkeep.sources.files import Folder
 from starkeep.sources.literal import literal_rows
@@ -56,9 +62,9 @@ def check_tables(namespace: Namespace, suites: Folder, names: Sequence[str]) ->
     """Check the named tables as they all stand in one commit; one result per name, in order."""
     state, files = namespace.state(), set(suites.names())
     opened = {name: _open(namespace, state, suites, files, name) for name in names}
-    subjects = {name: item for name, item in opened.items() if isinstance(item, _Subject)}
-    checks = {**opened, **_validate(namespace.spark, subjects)}
-    return [checks[name] for name in names]
+    subjects = [item for item in opened.values() if isinstance(item, _Subject)]
+    validated = {check.table_name: check for check in _validate(namespace.spark, subjects)}
+    return [validated.get(name, opened[name]) for name in names]
 
 
 def _open(
@@ -80,35 +86,27 @@ def _open(
     return Check(name, NO_SUITE, f"There is no suite '{file_name}' in {suites.path}", table)
 
 
-def _validate(spark: SparkSession, subjects: Mapping[str, _Subject]) -> dict[str, Check]:
-    texts = {suite_file_name(name): subject.suite for name, subject in subjects.items()}
-    files = literal_rows(spark, [("", *entry) for entry in texts.items()], SUITE_FILES_SCHEMA)
-    suites = suites_of(files, subjects)
-    schemas = {name: subject.table.version.schema for name, subject in subjects.items()}
-    needs = expectations.scans_needed(suites, schemas)
-    unreadable: dict[str, Check] = {}
-
-    # Each table is scanned by a job of its own, so that a damaged file fails only that table.
-    def measured(name: str) -> list[Row]:
-        table = subjects[name].table
-        try:
-            return expectations.measure(name, table.read(), needs).collect()
-        except Exception as error:
-            unreadable[name] = _failure(name, error, table)
-            return []
-
-    found = [row for rows in in_parallel(spark, measured, subjects) for row in rows]
-    results = expectations.judge(suites, literal_rows(spark, found, expectations.MEASUREMENT_SCHEMA))
-    return {**_checks(results, subjects), **unreadable}
-
-
-def _checks(results: DataFrame, subjects: Mapping[str, _Subject]) -> dict[str, Check]:
-    checks = {}
-    for verdict in expectations.verdicts(results).collect():
+def _validate(spark: SparkSession, subjects: Sequence[_Subject]) -> list[Check]:
+    """Validate all tables in one query. If that fails, find out whose fault it is, one by one."""
+    try:
+        return _verdicts(spark, subjects) if subjects else []
+    except Exception as error:
+        if len(subjects) == 1:
+            return [_failure(subjects[0].table.name, error, subjects[0].table)]
+    return [check for subject in subjects for check in _validate(spark, [subject])]
+
+
+def _verdicts(spark: SparkSession, subjects: Sequence[_Subject]) -> list[Check]:
+    tables = {subject.table.name: subject.table for subject in subjects}
+    texts = {("", suite_file_name(subject.table.name), subject.suite) for subject in subjects}
+    suites = suites_of(literal_rows(spark, texts, SUITE_FILES_SCHEMA), tables)
+    results = evaluate(suites, {name: table.read() for name, table in tables.items()})
+    checks = []
+    for verdict in verdicts(results).collect():
         name = verdict.table_name
         broken = f"Suite '{suite_file_name(name)}' isn't a JSON object with a list of expectations"
         detail = broken if verdict.outcome == ERROR else verdict.details
-        checks[name] = Check(name, verdict.outcome, detail, subjects[name].table)
+        checks.append(Check(name, verdict.outcome, detail, tables[name]))
     return checks
 
 

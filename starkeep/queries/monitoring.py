@@ -79,7 +79,7 @@ ORPHANS_SQL = " UNION ALL ".join(
 
 def trip_column_profile(spark: SparkSession, sf_dir: str) -> DataFrame:
     """An exact profile of every column of both feeds and the fact table."""
-    return _for_each(Extract(spark, sf_dir).trip_tables(), "table_name", profile_columns)
+    return profile_columns(Extract(spark, sf_dir).trip_tables())
 
 
 def _profile_sql(table: str, column: str, kind: str) -> str:

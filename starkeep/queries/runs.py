@@ -6,7 +6,7 @@ Row counts are taken from the tables, the log and the catalog afterwards, not fr
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterable, Mapping
+from collections.abc import Mapping
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,23 +14,16 @@ from pyspark.sql import functions as F
 
 from starkeep.functions.columns import is_complete
 from starkeep.model import FACT_TRIPS, STAR
-from starkeep.operators.union import union_by_name, union_labelled
+from starkeep.operators.union import union_labelled
+from starkeep.operators.value_counts import row_counts
 from starkeep.plans.branches import audit_branch, promote_branch
+from starkeep.plans.loading import export_suites, load_check_log
 from starkeep.plans.quality_run import QualityReport, run_quality, select_tables
 from starkeep.plans.run import LOGGED, WRITTEN
 from starkeep.plans.star import StarReport, refresh_star
 from starkeep.quality.check_log import CheckLog
 from starkeep.queries import sql_parts as sql
-from starkeep.queries.staging import (
-    JOB_ID,
-    MAIN,
-    REPO,
-    STARTED_AT,
-    export_suites,
-    load_check_log,
-    stage,
-    stage_star,
-)
+from starkeep.queries.staging import JOB_ID, MAIN, REPO, STARTED_AT, stage, stage_star
 from starkeep.sources.catalog import Catalog
 from starkeep.sources.extract import Extract
 from starkeep.sources.literal import literal_rows
@@ -66,13 +59,13 @@ def merge_tasks(spark: SparkSession, report: StarReport) -> DataFrame:
 
 def with_row_counts(per_table: DataFrame, **counted: Mapping[str, DataFrame]) -> DataFrame:
     """Add a column per keyword with each named table's row count, null for other tables."""
-    sizes = union_by_name(
-        rows.selectExpr(f"'{name}' AS table_name", f"'{column}' AS counted", "count(*) AS size")
-        for column, tables in counted.items()
-        for name, rows in tables.items()
-    )
-    columns = [F.expr(f"max(size) FILTER (WHERE counted = '{name}') AS {name}") for name in counted]
-    return per_table.join(sizes.groupBy("table_name").agg(*columns), "table_name", "left")
+    for column, tables in counted.items():
+        if not tables:
+            per_table = per_table.withColumn(column, F.lit(None).cast("bigint"))
+            continue
+        one_per_table = F.broadcast(row_counts(tables).withColumnRenamed("count", column))
+        per_table = per_table.join(one_per_table, "table_name", "left")
+    return per_table
 
 
 def with_log_rows(per_table: DataFrame, log: DataFrame) -> DataFrame:

@@ -1,23 +1,18 @@
-"""Set up a fresh warehouse that starts as an extract, for one job to work in."""
+"""Give a ready-made job a fresh warehouse that starts as the extract."""
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from starkeep.model import CODE_DIMENSIONS, STAR, StarTable
-from starkeep.parallel import in_parallel
+from starkeep.model import STAR, StarTable
 from starkeep.plans.branches import create_branch
-from starkeep.quality.check_log import CHECK_LOG
-from starkeep.quality.suites import suite_file_name
+from starkeep.plans.loading import export_suites, load_tables
 from starkeep.sources.extract import Extract
-from starkeep.sources.namespace import DERIVED, Namespace
 from starkeep.sources.scratch import new_folder
-from starkeep.sources.tables import Table, Version
-from starkeep.sources.warehouse import QUALITY, Warehouse
+from starkeep.sources.warehouse import Warehouse
 
 # The run that the ready-made jobs act as.
 REPO, MAIN = "rides", "main"
@@ -33,11 +28,11 @@ def empty_warehouse(spark: SparkSession) -> Warehouse:
 def stage(
     spark: SparkSession, folder: str, *specs: StarTable, branches: Sequence[str] = ()
 ) -> Warehouse:
-    """A new warehouse with these stored tables and their feeds, and branches that start the same."""
+    """A new warehouse with these stored tables, their feeds, and branches that start the same."""
     warehouse = empty_warehouse(spark)
-    load_extract(warehouse, Extract(spark, folder), specs)
+    load_tables(warehouse, Extract(spark, folder), specs)
     for branch in branches:
-        create_branch(warehouse, REPO, branch, tuple(spec.name for spec in specs))
+        create_branch(warehouse, REPO, branch, [spec.name for spec in specs])
     return warehouse
 
 
@@ -49,42 +44,6 @@ def stage_star(spark: SparkSession, folder: str, *branches: str) -> Warehouse:
     return warehouse
 
 
-def load_extract(warehouse: Warehouse, extract: Extract, specs: Iterable[StarTable]) -> None:
-    """Make an extract's tables those of the curated zone and its feeds the standardized ones.
-
-    Tables are used where they lie. Only the code dimensions, which share a file, are written out.
-    """
-    standardized, curated = warehouse.standardized, warehouse.curated
-    feeds = [(standardized, feed, spec.kind) for spec in specs for feed in spec.feeds]
-    stored = [(curated, spec.name, spec.kind) for spec in specs]
-    tables = in_parallel(warehouse.spark, lambda place: _adopt(extract, *place), feeds + stored)
-    standardized.commit(*tables[: len(feeds)])
-    curated.commit(*tables[len(feeds) :])
-
-
-def load_check_log(warehouse: Warehouse, extract: Extract) -> Table:
-    """Start the warehouse's check log as the extract's."""
-    zone = warehouse.zone(QUALITY)
-    return zone.commit(_adopt(extract, zone, CHECK_LOG, DERIVED))[0]
-
-
-def export_suites(
-    warehouse: Warehouse, extract: Extract, branch: str, table_names: Iterable[str]
-) -> None:
-    """Write these tables' suites, one file each at most, into the branch's suite folder."""
-    wanted = F.col("file_name").isin([suite_file_name(name) for name in table_names])
-    folder = warehouse.suite_folder(branch)
-    for file in extract.read("check_suites").where(wanted & (F.col("branch") == branch)).collect():
-        folder.create_text(file.file_name, file.body)
-
-
 def saved(name: str, rows: DataFrame) -> DataFrame:
     """Store rows as a table of a new warehouse and read them back."""
     return empty_warehouse(rows.sparkSession).curated.save(name, rows).read()
-
-
-def _adopt(extract: Extract, namespace: Namespace, name: str, kind: str) -> Table:
-    if STAR.get(name) not in CODE_DIMENSIONS:
-        return namespace.pointing_at(name, extract.version(name), kind)
-    rows = extract.read(name)
-    return namespace.pointing_at(name, Version(rows.schema), kind).replace(rows)

@@ -57,7 +57,7 @@ def stream_fact_upsert(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The fact table after following both feeds: the newest version of every streamed trip."""
     warehouse, extract = empty_warehouse(spark), Extract(spark, sf_dir)
     curated = warehouse.curated
-    curated.commit(curated.pointing_at(FACT_TRIPS.name, extract.version(FACT_TRIPS.name)))
+    curated.point_at({FACT_TRIPS.name: extract.version(FACT_TRIPS.name)})
     partition_fact(warehouse)
     replay_feeds(warehouse, extract, FACT_TRIPS.name, steps.upsert_fact)
     return curated.table(FACT_TRIPS.name).read()

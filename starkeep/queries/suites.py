@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starkeep.model import STAR
-from starkeep.quality.expectations import evaluate, validate_branches
+from starkeep.quality.expectations import evaluate, repeated_values, validate_branches
+from starkeep.quality.profile import draft_suites
 from starkeep.quality.suites import (
     COLUMN_EXISTS,
     COLUMN_TYPE,
@@ -16,15 +17,20 @@ from starkeep.quality.suites import (
     suites_of,
 )
 from starkeep.queries import sql_parts as sql
-from starkeep.sources.extract import Extract
+from starkeep.sources.extract import SUITES_FILE, Extract
+
+
+def _inputs(spark: SparkSession, folder: str) -> tuple[DataFrame, dict[str, DataFrame]]:
+    """The suite files and the six stored tables."""
+    tables = Extract(spark, folder).read_all([*STAR, SUITES_FILE])
+    return tables.pop(SUITES_FILE), tables
 
 
 def _results(spark: SparkSession, folder: str, kind: str, *columns: str) -> DataFrame:
     """The results of all expectations of one type; only what that type needs is measured."""
-    tables = Extract(spark, folder).read_all([*STAR, "check_suites"])
-    files = tables.pop("check_suites")
-    expectations = suites_of(files, tables).where(F.col("expectation_type") == kind)
-    return evaluate(expectations, tables).selectExpr("branch", "table_name", "item_no", *columns, "success")
+    files, tables = _inputs(spark, folder)
+    results = evaluate(suites_of(files, tables).where(F.col("expectation_type") == kind), tables)
+    return results.selectExpr("branch", "table_name", "item_no", *columns, "success")
 
 
 def _results_sql(kind: str, columns: str) -> str:
@@ -80,9 +86,7 @@ ROW_COUNT_RESULTS_SQL = _results_sql(ROW_COUNT, "min_value, max_value, row_count
 
 def validate_branch_suites(spark: SparkSession, sf_dir: str) -> DataFrame:
     """One verdict per branch and stored table; each table is scanned once for all branches."""
-    tables = Extract(spark, sf_dir).read_all([*STAR, "check_suites"])
-    files = tables.pop("check_suites")
-    return validate_branches(files, tables)
+    return validate_branches(*_inputs(spark, sf_dir))
 
 
 BRANCH_VERDICTS_SQL = f"""
@@ -91,3 +95,14 @@ BRANCH_VERDICTS_SQL = f"""
         coalesce(evaluated, 0) AS evaluated, coalesce(failed, 0) AS failed
     FROM (SELECT DISTINCT branch, unnest({list(STAR)}) AS table_name FROM check_suites)
     LEFT JOIN verdicts USING (branch, table_name)"""
+
+
+def list_repeated_values(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The values that make any branch's uniqueness expectations fail, with their numbers of rows."""
+    files, tables = _inputs(spark, sf_dir)
+    return repeated_values(suites_of(files, tables), tables)
+
+
+def draft_table_suites(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """A suite file for each stored table, drafted from the table as it is, for a person to edit."""
+    return draft_suites(Extract(spark, sf_dir).read_all(STAR))

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -21,7 +20,7 @@ from starkeep.model import (
 from starkeep.operators.dedupe import keep_greatest
 from starkeep.operators.merge import INSERT, KEEP, NOOP, classify, compare, key_census
 from starkeep.operators.proximity import nearby_groups
-from starkeep.operators.union import union_labelled
+from starkeep.operators.union import union_labelled, union_padded
 
 
 def preflight(stored: DataFrame, feed: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -59,7 +58,7 @@ def reconcile_load(stored: DataFrame, sent: DataFrame) -> DataFrame:
         ),
         classify(stored, sent, FACT_TRIPS.rule).select("vendor_id", "action", "total_amount"),
     ]
-    ledger = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), entries)
+    ledger = union_padded(entries)
     inserted = F.count_if(F.col("action") == INSERT)
     return ledger.groupBy("vendor_id").agg(
         F.count("sent").alias("feed_rows"),

@@ -7,14 +7,21 @@ The four small code dimensions share the file `dim_codes`, told apart by `dim_na
 from __future__ import annotations
 
 from collections.abc import Iterable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from starkeep.model import CODE_DIMENSIONS, FACT_TRIPS, STAR
+from starkeep.model import CODE_DIMENSIONS, FACT_TRIPS
 from starkeep.operators.union import union_by_name
-from starkeep.parallel import in_parallel
-from starkeep.sources.tables import Version
+from starkeep.parallel import in_parallel, together
+from starkeep.sources.tables import Version, write_groups
+
+CODES_FILE = "dim_codes"
+SUITES_FILE = "check_suites"
+
+_CODE_COLUMNS = {table.name: (*table.rule.key, *table.rule.compared) for table in CODE_DIMENSIONS}
 
 
 class Extract:
@@ -28,18 +35,32 @@ class Extract:
         """A table's file, to be used in a warehouse where it lies."""
         return Version.at(self.spark, self._path(name))
 
+    def versions(self, names: Iterable[str], folder: str) -> dict[str, Version]:
+        """Like `version` for several tables. Code dimensions are first split off into `folder`."""
+        names = list(names)
+        codes = [name for name in names if name in _CODE_COLUMNS]
+        others = [name for name in names if name not in codes]
+        tasks = [partial(self.version, name) for name in others]
+        split, *found = together(self.spark, partial(self._split_codes, codes, folder), *tasks)
+        return {**split, **dict(zip(others, found))}
+
     def read(self, name: str) -> DataFrame:
-        """One table; a code dimension comes with its own two columns only."""
-        table = STAR.get(name)
-        if table not in CODE_DIMENSIONS:
-            return self.spark.read.parquet(self._path(name))
-        rows = self.read("dim_codes").where(F.col("dim_name") == name)
-        return rows.select(*table.rule.key, *table.rule.compared)
+        """One file."""
+        return self.spark.read.parquet(self._path(name))
 
     def read_all(self, names: Iterable[str]) -> dict[str, DataFrame]:
-        """Several tables by name."""
-        names = list(names)
-        return dict(zip(names, in_parallel(self.spark, self.read, names)))
+        """Several tables by name; a code dimension comes with its own rows and columns only."""
+        file_of = {name: CODES_FILE if name in _CODE_COLUMNS else name for name in names}
+        files = list(dict.fromkeys(file_of.values()))
+        contents = dict(zip(files, in_parallel(self.spark, self.read, files)))
+
+        def table(name: str) -> DataFrame:
+            if name not in _CODE_COLUMNS:
+                return contents[name]
+            own_rows = contents[CODES_FILE].where(F.col("dim_name") == name)
+            return own_rows.select(*_CODE_COLUMNS[name])
+
+        return {name: table(name) for name in file_of}
 
     def trip_feeds(self) -> dict[str, DataFrame]:
         """Each trip feed by its name."""
@@ -57,5 +78,18 @@ class Extract:
         """The fact table."""
         return self.read(FACT_TRIPS.name)
 
+    def _split_codes(self, names: list[str], folder: str) -> dict[str, Version]:
+        if not names:
+            return {}
+        codes = self.read(CODES_FILE)
+        folders = write_groups(codes.where(F.col("dim_name").isin(names)), "dim_name", folder)
+        return {
+            name: Version(
+                StructType([codes.schema[column] for column in _CODE_COLUMNS[name]]),
+                (folders[name],) if name in folders else (),
+            )
+            for name in names
+        }
+
     def _path(self, name: str) -> str:
         return f"{self._folder}/{name}.parquet"

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import threading
+from collections.abc import Iterator
+from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -58,3 +60,13 @@ class Folder:
         if not self._fs.exists(target):
             raise OSError(f"Cannot create {self.path}/{name}")
         return False
+
+    @contextmanager
+    def temporary_subfolder(self) -> Iterator[str]:
+        """Make a folder with a new name, and remove it with its content when the block ends."""
+        name = f"temporary-{uuid4().hex}"
+        self._fs.mkdirs(self._at(name))
+        try:
+            yield f"{self.path}/{name}"
+        finally:
+            self._fs.delete(self._at(name), True)

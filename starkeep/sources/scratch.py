@@ -3,19 +3,24 @@
 from __future__ import annotations
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
 from starkeep.errors import StarkeepError
+from starkeep.sources.files import Folder
 
 _SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_TEMPORARY_FOLDER: ContextVar[str | None] = ContextVar("temporary_folder", default=None)
+
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
-    """An unused path in the cluster's shared checkpoint folder, grouped by application."""
-    application = spark.sparkContext.applicationId
-    return f"{_shared_folder(spark).rstrip('/')}/starkeep-{application}/{purpose}-{uuid4().hex}"
+    """An unused path in the cluster's shared checkpoint folder."""
+    return f"{_application_folder(spark)}/{purpose}-{uuid4().hex}"
 
 
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
@@ -24,17 +29,32 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     This cuts the lineage like a checkpoint. Being Parquet, the result also has a true size
     and lets later steps read only the columns they need.
     """
-    folder = new_folder(rows.sparkSession, purpose)
+    parent = _TEMPORARY_FOLDER.get() or _application_folder(rows.sparkSession)
+    folder = f"{parent}/{purpose}-{uuid4().hex}"
     rows.write.parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
-def _shared_folder(spark: SparkSession) -> str:
+@contextmanager
+def temporary_scratch(spark: SparkSession) -> Iterator[None]:
+    """Remove whatever is materialized inside the block when it ends.
+
+    For work whose results are all in tables by then, such as a scheduled job or a stream's batch.
+    """
+    with Folder(spark, _application_folder(spark)).temporary_subfolder() as folder:
+        token = _TEMPORARY_FOLDER.set(folder)
+        try:
+            yield
+        finally:
+            _TEMPORARY_FOLDER.reset(token)
+
+
+def _application_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
-    folder = spark.conf.get(_SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
-    if folder:
-        return folder
-    if not context.master.startswith("local"):
-        raise StarkeepError(f"Set {_SHARED_FOLDER_SETTING} to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="starkeep-"))
-    return context.getCheckpointDir()
+    shared = spark.conf.get(_SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
+    if not shared:
+        if not context.master.startswith("local"):
+            raise StarkeepError(f"Set {_SHARED_FOLDER_SETTING} to a folder that all executors share")
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="starkeep-"))
+        shared = context.getCheckpointDir()
+    return f"{shared.rstrip('/')}/starkeep-{context.applicationId}"

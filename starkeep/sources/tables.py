@@ -39,6 +39,13 @@ def digest(*parts: str) -> str:
     return hashlib.sha256("\n".join(parts).encode()).hexdigest()[:16]
 
 
+def write_groups(rows: DataFrame, column: str, folder: str) -> dict[str, str]:
+    """Write one subfolder per value of a column, in a single job; returns them by that value."""
+    rows.write.partitionBy(column).parquet(folder)
+    names = [name for name in Folder(rows.sparkSession, folder).names() if "=" in name]
+    return {name.partition("=")[2]: f"{folder}/{name}" for name in names}
+
+
 @dataclass(frozen=True)
 class Partitioning:
     """One folder `name=<first day>` per month or day of a time column, and one for null."""
@@ -137,22 +144,34 @@ class Table:
         return rows.selectExpr(*all_quoted(names))
 
     def write(self, rows: DataFrame, clustered: bool = False) -> Version:
-        """Write rows to a new folder of this table, in its layout, without making them part of it.
+        """Write rows in this table's layout to a new folder, without making them part of it.
 
-        Rows are brought together by partition first, large partitions in several tasks, so that
-        files are neither tiny nor huge. `clustered` skips that shuffle for rows that already are.
+        `clustered` spares the shuffle of `cluster` for rows that are in partition order already.
         """
-        folder = f"{self.path}/_versions/{uuid4().hex}"
         partitioning = self.version.partitioning
         if partitioning is None:
+            folder = self.new_folder()
             rows.write.parquet(folder)
             return Version(rows.schema, (folder,))
-        labelled = rows.withColumn(partitioning.name, partitioning.value())
-        if not clustered:
-            labelled = labelled.hint("rebalance", partitioning.name)
-        labelled.write.partitionBy(partitioning.name).parquet(folder)
-        names = [name for name in Folder(self.spark, folder).names() if "=" in name]
-        return Version(rows.schema, tuple(f"{folder}/{name}" for name in names), partitioning)
+        ordered = rows if clustered else self.cluster(rows)
+        labelled = ordered.withColumn(partitioning.name, partitioning.value())
+        folders = write_groups(labelled, partitioning.name, self.new_folder())
+        return Version(rows.schema, tuple(folders.values()), partitioning)
+
+    def cluster(self, rows: DataFrame) -> DataFrame:
+        """Bring rows together by partition, so that no task writes many tiny files.
+
+        A large partition is still split over as many tasks as its size calls for.
+        """
+        partitioning = self.version.partitioning
+        if partitioning is None:
+            return rows
+        labelled = rows.withColumn("_partition", partitioning.value())
+        return labelled.hint("rebalance", "_partition").drop("_partition")
+
+    def new_folder(self) -> str:
+        """An unused path for rows of this table."""
+        return f"{self.path}/_versions/{uuid4().hex}"
 
     def replace(self, rows: DataFrame | Version, partitions: Collection[str] | None = None) -> Table:
         """The table with these rows in place of all its rows, or of those in `partitions`.

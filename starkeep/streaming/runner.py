@@ -16,6 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 from starkeep.model import FACT_TRIPS, TRIP_SCHEMA
 from starkeep.operators.union import union_labelled
 from starkeep.sources.namespace import Namespace, path_segment
+from starkeep.sources.scratch import temporary_scratch
 from starkeep.sources.tables import Table
 from starkeep.sources.warehouse import UNSET, Warehouse
 
@@ -59,7 +60,8 @@ def start_stream(
     def apply(batch: DataFrame, number: int) -> None:
         mark = f"stream/{query_id.result()}"
         if number > target.state().marks.get(mark, -1):
-            target.commit(*step(batch, target), marks={mark: number})
+            with temporary_scratch(warehouse.spark):
+                target.commit(*step(batch, target), marks={mark: number})
 
     query = (
         trip_stream(warehouse, files_per_batch)

@@ -19,7 +19,7 @@ from starkeep.operators.dedupe import keep_greatest
 from starkeep.operators.joins import join_many_to_one
 from starkeep.operators.sizing import sized
 from starkeep.operators.union import union_by_name, union_labelled
-from starkeep.plans.refresh import partitions_touched
+from starkeep.plans.refresh import partitions_touched, rewrite
 from starkeep.sources.namespace import Namespace
 from starkeep.sources.tables import Partitioning, Table, Unit
 from starkeep.streaming.ledger import IS_NEW, record, with_history
@@ -43,7 +43,7 @@ def upsert_fact(batch: DataFrame, target: Namespace) -> list[Table]:
     stored = join_many_to_one(fact.read(partitions=touched), sent, TRIP_SORT_KEY, null_safe=True)
     rivals, others = stored.where("sent").drop("sent"), stored.where("sent IS NULL").drop("sent")
     newest = keep_greatest(union_by_name([rivals, trips]), TRIP_SORT_KEY)
-    return [fact.replace(others.union(newest), touched)]
+    return [rewrite(fact, touched, others, newest, in_file_order=is_small(sent))]
 
 
 def drop_resends(batch: DataFrame, target: Namespace, unit: Unit = "day") -> list[Table]:
