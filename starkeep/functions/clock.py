@@ -24,6 +24,11 @@ def day_of(time: Column | str) -> Column:
     return as_column(time).cast("date")
 
 
+def day_number(time: Column | str) -> Column:
+    """The time's date as days since the start of 1970."""
+    return F.unix_date(day_of(time))
+
+
 def month_of(time: Column | str) -> Column:
     """The first day of the time's month."""
     return F.trunc(day_of(time), "month")

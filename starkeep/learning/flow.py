@@ -5,18 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starkeep.functions.columns import is_complete
+from starkeep.functions.columns import is_complete, total
 from starkeep.model import ZONE_COLUMNS
 from starkeep.operators.joins import join_many_to_one
 from starkeep.operators.sizing import is_small
-from starkeep.operators.union import union_by_name
+from starkeep.operators.union import union_padded
 from starkeep.sources.scratch import materialize
 
-# Jumps pass through one extra node, whose id no 32-bit zone id can have. That keeps the graph
-# sparse, and no step needs a total over all zones.
-_HUB = 1 << 32
+# A walker that has just jumped is equally likely to be in any zone. That state is one extra node,
+# with an id that no 32-bit zone id can have, so jumps need no edge between every two zones.
+_ANYWHERE = 1 << 32
 
-_STEPS_PER_CHECKPOINT = 8
+_STEPS_PER_CHECKPOINT = 6
 
 
 def flow_rank(trips: DataFrame, follow: float = 0.85, tolerance: float = 1e-10) -> DataFrame:
@@ -24,68 +24,74 @@ def flow_rank(trips: DataFrame, follow: float = 0.85, tolerance: float = 1e-10)
 
     A walker follows a random trip out of its zone with probability `follow`, and otherwise, or if
     there is none, jumps to any zone. The score is the zone's long-run share of its visits. Trips
-    are read once, into counts per route. The power iteration runs on those, until the scores
-    together move by less than `tolerance`.
+    are read once, into counts per route. The power iteration runs on those, until one more step
+    moves all scores together by less than `tolerance`.
     """
     if not 0 <= follow < 1:
         raise ValueError("The probability of following a trip must be from 0 to under 1")
-    routes = trips.where(is_complete(ZONE_COLUMNS)).groupBy(*ZONE_COLUMNS).count()
-    routes = materialize(routes.toDF("node", "next", "trips"), "routes")
-    ends = "inline(array(struct(node, trips AS out, 0L AS `in`), struct(next AS node, 0L AS out, trips AS `in`)))"
-    zones = materialize(
-        routes.selectExpr(ends)
-        .groupBy("node")
-        .agg(F.sum("out").alias("departures"), F.sum("in").alias("arrivals")),
-        "zones",
-    )
+    counts = trips.where(is_complete(ZONE_COLUMNS)).groupBy(*ZONE_COLUMNS).count()
+    routes = materialize(counts.toDF("node", "next", "trips"), "routes")
+    zones = materialize(_traffic(routes), "zones")
     zone_count = max(zones.count(), 1)
-    start = zones.select(F.col("node").cast("bigint"), F.lit(1 / zone_count).alias("score"))
     moves = materialize(_moves(routes, zones, zone_count, follow), "moves")
-    visits = _long_run(start, moves, tolerance).where(F.col("node") != _HUB)
-    in_zones = visits.agg(F.sum("score")).first()[0] or 1.0
-    return zones.join(visits, "node").select(
+
+    shares = _long_run(moves, tolerance, few_nodes=is_small(zones))
+    jumped = shares.where(F.col("node") == _ANYWHERE).first()
+    by_jump = jumped.share / zone_count if jumped else 0.0
+    return zones.join(shares, "node", "left").select(
         F.col("node").alias("location_id"),
-        (F.col("score") / in_zones).alias("score"),
+        (F.zeroifnull("share") + by_jump).alias("score"),
         "departures",
         "arrivals",
     )
 
 
-def _moves(routes: DataFrame, zones: DataFrame, zone_count: int, follow: float) -> DataFrame:
-    """The `chance` of going from a `node` to the `next`; a node's chances add up to 1."""
+def _traffic(routes: DataFrame) -> DataFrame:
+    """Each zone at either end of a route, with its `departures` and `arrivals`."""
+    starts = routes.selectExpr("node", "trips AS departures")
+    ends = routes.selectExpr("next AS node", "trips AS arrivals")
+    return (
+        union_padded([starts, ends])
+        .groupBy("node")
+        .agg(total("departures").alias("departures"), total("arrivals").alias("arrivals"))
+    )
 
-    def moves(rows: DataFrame, node: object, target: object, chance: str) -> DataFrame:
-        return rows.selectExpr(
-            f"bigint({node}) AS node", f"bigint({target}) AS next", f"double({chance}) AS chance"
-        )
 
-    # The hub also jumps to itself, so the walk can't swing between it and the zones.
-    hub = zones.sparkSession.range(1, numPartitions=1)
-    return union_by_name(
-        [
-            moves(join_many_to_one(routes, zones, ["node"]), "node", "next", f"{follow}d * trips / departures"),
-            moves(zones, "node", _HUB, f"if(departures > 0, 1 - {follow}d, 1)"),
-            moves(zones, _HUB, "node", f"{follow}d / {zone_count}"),
-            moves(hub, _HUB, _HUB, f"1 - {follow}d"),
-        ]
+def _moves(routes: DataFrame, zones: DataFrame, zone_count: int, follow: float) -> DataFrame:
+    """The `chance` of going from a `node` to the `next`; a node's chances add up to 1."""
+    rides = join_many_to_one(routes, zones, ["node"]).select(
+        "node", "next", (follow * F.col("trips") / F.col("departures")).alias("chance")
+    )
+    jump_chance = F.when(F.col("departures") > 0, 1 - follow).otherwise(1.0)
+    from_zones = rides.union(zones.select("node", F.lit(_ANYWHERE), jump_chance))
+    from_anywhere = (
+        from_zones.groupBy("next")
+        .agg((F.sum("chance") / zone_count).alias("chance"))
+        .withColumn("node", F.lit(_ANYWHERE))
     )
+    return from_zones.unionByName(from_anywhere)
 
 
-def _long_run(scores: DataFrame, moves: DataFrame, tolerance: float) -> DataFrame:
-    # There is one score per node in every step, so their size is checked once.
-    few_nodes = is_small(scores)
+def _long_run(moves: DataFrame, tolerance: float, few_nodes: bool) -> DataFrame:
+    """Each `node` with its `share` of walkers once further steps no longer change it."""
 
-    def step(current: DataFrame) -> DataFrame:
+    def arrivals(shares: DataFrame) -> DataFrame:
         if few_nodes:
-            sent = moves.join(F.broadcast(current), "node")
+            leaving = moves.join(F.broadcast(shares), "node")
         else:
-            sent = join_many_to_one(moves, current, ["node"], "inner")
-        return sent.groupBy(F.expr("next AS node")).agg(F.expr("sum(score * chance) AS score"))
+            leaving = join_many_to_one(moves, shares, ["node"], "inner")
+        return leaving.selectExpr("next AS node", "share * chance AS share")
 
+    shares = moves.where(F.col("node") == _ANYWHERE).selectExpr("next AS node", "chance AS share")
     while True:
-        for _ in range(_STEPS_PER_CHECKPOINT):
-            scores = step(scores)
-        scores = materialize(scores, "scores")
-        shifts = step(scores).union(scores.selectExpr("node", "-score")).groupBy("node").sum("score")
-        if (shifts.selectExpr("sum(abs(`sum(score)`))").first()[0] or 0.0) < tolerance:
-            return scores
+        for _ in range(_STEPS_PER_CHECKPOINT - 1):
+            shares = arrivals(shares).groupBy("node").agg(F.sum("share").alias("share"))
+        last_step = materialize(
+            union_padded([arrivals(shares), shares.toDF("node", "before")])
+            .groupBy("node")
+            .agg(total("share").alias("share"), total("before").alias("before")),
+            "shares",
+        )
+        shares = last_step.drop("before")
+        if last_step.agg(total(F.expr("abs(share - before)"))).first()[0] < tolerance:
+            return shares

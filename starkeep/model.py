@@ -6,7 +6,7 @@ from dataclasses import dataclass
 
 from starkeep.operators.merge import MergeRule
 from starkeep.sources.namespace import kind_of
-from starkeep.sources.tables import Partitioning
+from starkeep.sources.tables import Partitioning, Unit
 
 # The columns of the trip feeds and of the fact table, in the fact table's order.
 TRIP_COLUMNS = {
@@ -43,8 +43,10 @@ ZONE_COLUMNS = ("pickup_location_id", "dropoff_location_id")
 
 YELLOW, GREEN = "yellow_trips", "green_trips"
 
-BY_PICKUP_MONTH = Partitioning("pickup_month", "pickup_date", "month")
-BY_PICKUP_DAY = Partitioning("pickup_day", "pickup_date", "day")
+
+def by_pickup(unit: Unit) -> Partitioning:
+    """The layout of a table of trips with one folder per `pickup_month` or `pickup_day`."""
+    return Partitioning(f"pickup_{unit}", "pickup_date", unit)
 
 
 @dataclass(frozen=True)

@@ -2,7 +2,7 @@
 
 Adaptive execution doesn't split skewed full outer joins, nor joins whose other side comes
 straight from an aggregate on the same key. Merges and lookups are just those, so hot keys
-are salted here.
+are dealt with here.
 """
 
 from __future__ import annotations
@@ -19,11 +19,9 @@ from starkeep.operators.skew import WAYS, hot_keys
 
 SALT = "_salt"
 
-JoinType = Literal["inner", "left", "full", "semi", "anti"]
-
 
 def join_on(
-    left: DataFrame, right: DataFrame, key: Sequence[str], how: JoinType, null_safe: bool = False
+    left: DataFrame, right: DataFrame, key: Sequence[str], how: str, null_safe: bool = False
 ) -> DataFrame:
     """Join on columns that both sides have. With `null_safe`, null matches null.
 
@@ -43,7 +41,7 @@ def join_many_to_one(
     many: DataFrame,
     one: DataFrame,
     key: Sequence[str],
-    how: JoinType = "left",
+    how: Literal["inner", "left", "semi", "anti"] = "left",
     null_safe: bool = False,
 ) -> DataFrame:
     """Join rows that may repeat a key any number of times to rows that match them at most once.
@@ -51,20 +49,42 @@ def join_many_to_one(
     A small `one` is broadcast. Otherwise the sides are shuffled, and if `many` has hot keys,
     their rows are split over several tasks that each get a copy of the partner.
     """
-    if how != "full" and is_small(one):
+    if is_small(one):
         return join_on(many, F.broadcast(one), key, how, null_safe)
     hot = hot_keys(many, key)
     if hot is None:
         return join_on(many, one, key, how, null_safe)
-    pieces = with_salt(many, key, hot).drop(WAYS).withColumn("_is_many", F.lit(True))
-    copies = join_on(one, F.broadcast(hot), key, "left", null_safe).withColumn(
-        SALT, F.expr(f"explode(sequence(0, coalesce({WAYS}, 1) - 1))")
+    pieces = with_salt(many, key, hot).drop(WAYS)
+    every_salt = F.explode(F.sequence(F.lit(0), F.coalesce(WAYS, F.lit(1)) - 1))
+    copies = join_on(one, F.broadcast(hot), key, "left", null_safe).withColumn(SALT, every_salt)
+    return join_on(pieces, copies, [*key, SALT], how, null_safe).drop(SALT, WAYS)
+
+
+def full_join_many_to_one(
+    many: DataFrame, one: DataFrame, key: Sequence[str], null_safe: bool = False
+) -> DataFrame:
+    """Like `join_many_to_one`, but keeps the unmatched rows of both sides.
+
+    The rows of hot keys aren't shuffled at all: their partners, one per hot key, are broadcast.
+    The other rows meet on the bare key, so a side that was just grouped by it isn't shuffled again.
+    """
+    hot = hot_keys(many, key)
+    if hot is None:
+        return join_on(many, one, key, "full", null_safe)
+    hot_rows, other_rows = split_hot(many, key, hot)
+    hot_partners, other_partners = split_hot(one, key, hot, null_safe)
+    shuffled = join_on(other_rows, other_partners, key, "full", null_safe)
+    return shuffled.union(join_on(hot_rows, F.broadcast(hot_partners), key, "left", null_safe))
+
+
+def split_hot(
+    rows: DataFrame, key: Sequence[str], hot: DataFrame, null_safe: bool = True
+) -> tuple[DataFrame, DataFrame]:
+    """The rows that have one of the `hot_keys`, and all the others."""
+    return (
+        join_on(rows, F.broadcast(hot), key, "semi", null_safe),
+        join_on(rows, F.broadcast(hot), key, "anti", null_safe),
     )
-    joined = join_on(pieces, copies, [*key, SALT], how, null_safe)
-    if how == "full":
-        # A hot key is known to be in `many`, so a copy that met no piece is not a new row.
-        joined = joined.where(f"_is_many OR {WAYS} IS NULL")
-    return joined.drop("_is_many", SALT, WAYS)
 
 
 def with_salt(rows: DataFrame, key: Sequence[str], hot: DataFrame | None) -> DataFrame:
@@ -76,4 +96,4 @@ def with_salt(rows: DataFrame, key: Sequence[str], hot: DataFrame | None) -> Dat
     if hot is None:
         return rows.withColumns({WAYS: F.lit(None).cast("int"), SALT: F.lit(0)})
     flagged = join_on(rows, F.broadcast(hot), key, "left", null_safe=True)
-    return flagged.withColumn(SALT, F.expr(f"spark_partition_id() % coalesce({WAYS}, 1)"))
+    return flagged.withColumn(SALT, F.spark_partition_id() % F.coalesce(WAYS, F.lit(1)))

@@ -6,7 +6,7 @@ inserted on every run, and a compared column counts as changed only if both valu
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 from starkeep.errors import AmbiguousMerge
 from starkeep.functions.columns import all_quoted, is_complete, quoted
 from starkeep.operators.dedupe import keep_greatest
-from starkeep.operators.joins import JoinType, join_many_to_one, join_on
+from starkeep.operators.joins import full_join_many_to_one, join_many_to_one, split_hot
 from starkeep.operators.skew import hot_keys
-from starkeep.operators.union import require_columns
+from starkeep.operators.union import require_columns, union_padded
 
 # What a merge does to a row: adds it, replaces it, finds it unchanged, or isn't sent it.
 INSERT, UPDATE, NOOP, KEEP = "insert", "update", "noop", "keep"
@@ -25,7 +25,7 @@ INSERT, UPDATE, NOOP, KEEP = "insert", "update", "noop", "keep"
 # The two images of an update in a change feed.
 UPDATE_BEFORE, UPDATE_AFTER = "update_before", "update_after"
 
-_IS_EDIT = f"_action IN ('{INSERT}', '{UPDATE}')"
+_TAKES_NEW = f"_action IN ('{INSERT}', '{UPDATE}')"
 
 
 @dataclass(frozen=True)
@@ -63,30 +63,32 @@ def compare(stored: DataFrame, incoming: DataFrame, rule: MergeRule) -> DataFram
     """
     require_columns(incoming.schema, stored.schema, "The feed")
     incoming = incoming.selectExpr(*all_quoted(stored.columns))
+    unmatched = []
     if rule.dedupe:
-        return _pair(stored, keep_greatest(incoming, rule.key), rule, "full")
-    _refuse_ambiguous(stored, incoming, rule)
-    hot = hot_keys(incoming, rule.key)
-    if hot is None:
-        return _pair(stored, incoming, rule, "full")
-    # After the check above a repeated key matches nothing, so hot ones need not be shuffled.
-    repeated = join_on(incoming, F.broadcast(hot), rule.key, "semi", null_safe=True)
-    others = join_on(incoming, F.broadcast(hot), rule.key, "anti", null_safe=True)
-    return _pair(stored, others, rule, "full").union(_pair(stored.limit(0), repeated, rule, "full"))
+        incoming = keep_greatest(incoming, rule.key)
+    else:
+        _refuse_ambiguous(stored, incoming, rule)
+        # A repeated key is now known to match nothing, so hot ones can go around the join.
+        hot = hot_keys(incoming, rule.key)
+        if hot is not None:
+            repeated, incoming = split_hot(incoming, rule.key, hot)
+            unmatched.append(_side(repeated, "_new", rule))
+    old, new = _side(stored, "_old", rule), _side(incoming, "_new", rule)
+    joined = full_join_many_to_one(old, new, rule.key, rule.null_safe)
+    return _with_action(union_padded([joined, *unmatched]), stored.columns, rule)
 
 
 def classify(
     stored: DataFrame, incoming: DataFrame, rule: MergeRule, action: str = "action"
 ) -> DataFrame:
     """The rows of the merged table, each with what the merge did to it in column `action`."""
-    return _outcome(compare(stored, incoming, rule), stored.columns, rule).withColumnRenamed(
-        "_action", action
-    )
+    pairs = compare(stored, incoming, rule)
+    return pairs.selectExpr(*_merged_row(stored.columns, rule), f"_action AS {quoted(action)}")
 
 
 def upsert(stored: DataFrame, incoming: DataFrame, rule: MergeRule) -> DataFrame:
     """The rows of the merged table."""
-    return _outcome(compare(stored, incoming, rule), stored.columns, rule).drop("_action")
+    return compare(stored, incoming, rule).selectExpr(*_merged_row(stored.columns, rule))
 
 
 def change_feed(
@@ -96,15 +98,17 @@ def change_feed(
 
     Without `before_images`, only the key and the compared columns of the stored table are read.
     """
-    images = [f"struct(_new AS _row, if(_action = '{INSERT}', _action, '{UPDATE_AFTER}') AS _type)"]
+    change_types = {"_new": f"if(_action = '{INSERT}', '{INSERT}', '{UPDATE_AFTER}')"}
     if before_images:
-        images.append(f"struct(_old AS _row, if(_action = '{UPDATE}', '{UPDATE_BEFORE}', NULL) AS _type)")
+        change_types["_old"] = f"if(_action = '{UPDATE}', '{UPDATE_BEFORE}', NULL)"
+    images = [f"struct({side} AS _image, {kind} AS _type)" for side, kind in change_types.items()]
+    row = [quoted(c) if c in rule.key else f"_image.{quoted(c)}" for c in stored.columns]
     return (
         compare(stored, incoming, rule)
-        .where(_IS_EDIT)
+        .where(_TAKES_NEW)
         .selectExpr(*all_quoted(rule.key), f"inline(array({', '.join(images)}))")
         .where("_type IS NOT NULL")
-        .selectExpr(*_unpacked("_row.{0}", stored.columns, rule), "_type AS change_type")
+        .selectExpr(*row, "_type AS change_type")
     )
 
 
@@ -113,59 +117,64 @@ def apply_updates(stored: DataFrame, updates: DataFrame, rule: MergeRule) -> Dat
 
     If the updates are small, as they are in most refreshes, the stored rows are not shuffled.
     """
-    return _outcome(_pair(stored, updates, rule, "left"), stored.columns, rule).drop("_action")
+    old, new = _side(stored, "_old", rule), _side(updates, "_new", rule)
+    joined = join_many_to_one(old, new, rule.key, "left", rule.null_safe)
+    return _with_action(joined, stored.columns, rule).selectExpr(*_merged_row(stored.columns, rule))
 
 
 def key_census(stored: DataFrame, incoming: DataFrame, key: Sequence[str]) -> DataFrame:
     """Each key of either side, nulls equal, with its `stored_rows` and `incoming_rows`."""
     names = all_quoted(key)
-    sides = stored.selectExpr(*names, "true AS _stored").union(incoming.selectExpr(*names, "false"))
-    return sides.groupBy(*names).agg(
-        F.expr("count_if(_stored) AS stored_rows"), F.expr("count_if(NOT _stored) AS incoming_rows")
+    return (
+        stored.selectExpr(*names, "true AS _stored")
+        .union(incoming.selectExpr(*names, "false AS _stored"))
+        .groupBy(*names)
+        .agg(
+            F.expr("count_if(_stored) AS stored_rows"),
+            F.expr("count_if(NOT _stored) AS incoming_rows"),
+        )
     )
 
 
 def _refuse_ambiguous(stored: DataFrame, incoming: DataFrame, rule: MergeRule) -> None:
-    contested = key_census(stored, incoming, rule.key).where("stored_rows > 0 AND incoming_rows > 1")
-    example = (contested if rule.null_safe else contested.where(is_complete(rule.key))).first()
+    census = key_census(stored, incoming, rule.key)
+    matchable = census if rule.null_safe else census.where(is_complete(rule.key))
+    example = matchable.where("stored_rows > 0 AND incoming_rows > 1").first()
     if example:
         key = ", ".join(f"{name}={example[name]!r}" for name in rule.key)
         raise AmbiguousMerge(f"{example.incoming_rows} feed rows match the stored key {key}")
 
 
-def _pair(stored: DataFrame, incoming: DataFrame, rule: MergeRule, how: JoinType) -> DataFrame:
-    key = all_quoted(rule.key)
-    values = [name for name in stored.columns if name not in rule.key]
+def _side(rows: DataFrame, side: str, rule: MergeRule) -> DataFrame:
+    """One input of the join: the key, the other columns named after the side, and a marker.
+
+    They stay flat until after the shuffle, so that unused ones are pruned from the scans.
+    """
+    values = [f"{quoted(c)} AS {quoted(f'{side}_{c}')}" for c in rows.columns if c not in rule.key]
+    return rows.selectExpr(*all_quoted(rule.key), *values, f"true AS _has{side}")
 
-    # Values cross the shuffle as flat columns, so that unused ones are pruned from the scans.
-    def flat(rows: DataFrame, side: str) -> DataFrame:
-        renamed = [f"{quoted(name)} AS {quoted(f'{side}_{name}')}" for name in values]
-        return rows.selectExpr(*key, *renamed, f"true AS _has{side}")
+
+def _with_action(joined: DataFrame, columns: Sequence[str], rule: MergeRule) -> DataFrame:
+    """Turn joined sides into the key, the structs `_old` and `_new`, and `_action`."""
 
     def packed(side: str) -> str:
-        fields = [f"{quoted(f'{side}_{name}')} AS {quoted(name)}" for name in values]
+        fields = [f"{quoted(f'{side}_{c}')} AS {quoted(c)}" for c in columns if c not in rule.key]
         return f"struct({', '.join(fields)}) AS {side}"
 
+    key = all_quoted(rule.key)
     action = f"""
         CASE WHEN _has_old IS NULL THEN '{INSERT}'
              WHEN _has_new IS NULL THEN '{KEEP}'
              WHEN {rule.changed("_old", "_new")} THEN '{UPDATE}'
              ELSE '{NOOP}' END AS _action"""
-    return (
-        join_many_to_one(flat(stored, "_old"), flat(incoming, "_new"), rule.key, how, rule.null_safe)
-        .selectExpr(*key, packed("_old"), packed("_new"), "_has_old", "_has_new")
-        .selectExpr(*key, "_old", "_new", action)
-    )
+    pairs = joined.selectExpr(*key, packed("_old"), packed("_new"), "_has_old", "_has_new")
+    return pairs.selectExpr(*key, "_old", "_new", action)
 
 
-def _outcome(pairs: DataFrame, columns: Sequence[str], rule: MergeRule) -> DataFrame:
-    chosen = _unpacked(f"if({_IS_EDIT}, _new.{{0}}, _old.{{0}})", columns, rule)
-    return pairs.selectExpr(*chosen, "_action")
+def _merged_row(columns: Sequence[str], rule: MergeRule) -> list[str]:
+    """The table's columns in order, each from the side of a pair that its action calls for."""
 
+    def chosen(name: str) -> str:
+        return f"if({_TAKES_NEW}, _new.{name}, _old.{name}) AS {name}"
 
-def _unpacked(template: str, columns: Sequence[str], rule: MergeRule) -> list[str]:
-    """The table's columns in order: the key as it is, every other one through `template`."""
-    return [
-        quoted(name) if name in rule.key else f"{template.format(quoted(name))} AS {quoted(name)}"
-        for name in columns
-    ]
+    return [quoted(c) if c in rule.key else chosen(quoted(c)) for c in columns]

@@ -10,14 +10,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starkeep.functions.clock import wall_clock
-from starkeep.model import BY_PICKUP_MONTH, DIM_ZONE, FACT_TRIPS, STAR, ZONE_COLUMNS
+from starkeep.model import DIM_ZONE, FACT_TRIPS, STAR, ZONE_COLUMNS, by_pickup
 from starkeep.operators.dedupe import keep_greatest
 from starkeep.operators.joins import join_many_to_one
 from starkeep.operators.multiset import surplus
 from starkeep.operators.sizing import sized
 from starkeep.operators.union import union_by_name
 from starkeep.plans.refresh import read_feeds
-from starkeep.sources.tables import Partitioning, Table
+from starkeep.sources.tables import Table, Unit
 from starkeep.sources.warehouse import UNSET, Warehouse
 
 REMOVED_TABLE = "removed_trip_copies"
@@ -33,15 +33,12 @@ class Rewrite:
 
 
 def partition_fact(
-    warehouse: Warehouse,
-    repo: str = UNSET,
-    branch: str = UNSET,
-    partitioning: Partitioning = BY_PICKUP_MONTH,
+    warehouse: Warehouse, repo: str = UNSET, branch: str = UNSET, unit: Unit = "month"
 ) -> Table:
     """Store the fact table by pickup month or day. From then on jobs rewrite only what changes."""
     target = warehouse.target(repo, branch)
     fact = target.table(FACT_TRIPS.name)
-    return target.commit(fact.emptied(partitioning).replace(fact.read()))[0]
+    return target.commit(fact.emptied(by_pickup(unit)).replace(fact.read()))[0]
 
 
 def backfill_month(

@@ -3,27 +3,26 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import partial
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from starkeep.functions.clock import month_of
+from starkeep.functions.clock import day_number, month_of
 from starkeep.functions.columns import MONEY, money_total
 from starkeep.model import FACT_TRIPS, TRIP_SCHEMA
 from starkeep.operators.merge import INSERT, UPDATE
 from starkeep.operators.replay import replay
-from starkeep.parallel import together
 from starkeep.plans.refresh import read_feeds
 from starkeep.plans.run import COMMITTED, Progress, log_progress
-from starkeep.sources.scratch import materialize
-from starkeep.sources.tables import Table
+from starkeep.sources.tables import Table, Version, write_groups
 from starkeep.sources.warehouse import UNSET, Warehouse
 
 REBUILT_TABLE = "fact_trips_rebuilt"
 REPLAY_LOG_TABLE = "replayed_loads"
 
+_LOG_SCHEMA = f"load_month date, inserted long, updated long, rows_after long, amount_after {MONEY}"
+
 # Months are numbered by their first day; rows without a load time sort before all of them.
 _NO_MONTH = -(2**31)
 
@@ -42,17 +41,12 @@ def replay_loads(
     goes on with the next month. The table is built beside the fact table, not over it.
     """
     target = warehouse.target(repo, branch)
-    rebuilt = target.table_or_empty(
-        REBUILT_TABLE, StructType.fromDDL(TRIP_SCHEMA), kind=FACT_TRIPS.kind
-    )
-    log = target.table_or_empty(
-        REPLAY_LOG_TABLE,
-        StructType.fromDDL(
-            f"load_month date, inserted long, updated long, rows_after long, amount_after {MONEY}"
-        ),
-    )
-    month = F.coalesce(F.unix_date(month_of("loaded_at")), F.lit(_NO_MONTH))
+    trip_schema = StructType.fromDDL(TRIP_SCHEMA)
+    rebuilt = target.table_or_empty(REBUILT_TABLE, trip_schema, kind=FACT_TRIPS.kind)
+    log = target.table_or_empty(REPLAY_LOG_TABLE, StructType.fromDDL(_LOG_SCHEMA))
+
     feeds = read_feeds(warehouse, FACT_TRIPS)
+    month = F.coalesce(day_number(month_of("loaded_at")), F.lit(_NO_MONTH))
     applied = rebuilt.version.marks.get("replayed_until", _NO_MONTH - 1)
     due = sorted(m for (m,) in feeds.select(month).distinct().collect() if m > applied)
 
@@ -60,44 +54,47 @@ def replay_loads(
         months = due[first : first + months_per_commit]
         batch_no = F.array_position(F.lit(months), month).cast("int")
         batches = feeds.withColumn("batch_no", batch_no).where("batch_no > 0")
-        history = materialize(replay(rebuilt.read(), batches, len(months), FACT_TRIPS.rule), "replay")
-        current = history.where("replaced_in IS NULL").select(*rebuilt.version.schema.names)
-        rebuilt, log = together(
-            warehouse.spark,
-            partial(rebuilt.replace, current),
-            partial(log.append, _log_entries(history, months)),
+        versions = replay(rebuilt.read(), batches, len(months), FACT_TRIPS.rule)
+        current, history = _write_versions(versions, rebuilt.new_folder())
+        rebuilt, log = target.commit(
+            rebuilt.replace(current).marked(replayed_until=months[-1]),
+            log.append(_log_entries(history.read(warehouse.spark), months)),
         )
-        rebuilt, log = target.commit(rebuilt.marked(replayed_until=months[-1]), log)
         progress(COMMITTED, REBUILT_TABLE)
     return [rebuilt, log]
 
 
+def _write_versions(versions: DataFrame, folder: str) -> tuple[Version, Version]:
+    """Write row versions once; returns those that nothing replaced, and all of them."""
+    status = F.when(F.col("replaced_in").isNull(), "current").otherwise("replaced")
+    folders = write_groups(versions.withColumn("status", status), "status", folder)
+    current = (folders["current"],) if "current" in folders else ()
+    return Version(versions.schema, current), Version(versions.schema, tuple(folders.values()))
+
+
 def _log_entries(history: DataFrame, months: Sequence[int]) -> DataFrame:
     """A version counts from the batch that brings it until the one that replaces it."""
-    events = history.selectExpr(
-        """inline(array(
-            struct(batch_no, action, 1 AS rows, total_amount AS amount),
-            struct(replaced_in AS batch_no, '' AS action, -1 AS rows, -total_amount AS amount)))"""
+    arrivals = history.selectExpr("batch_no", "action", "1 AS row_count", "total_amount")
+    departures = history.where("replaced_in IS NOT NULL").selectExpr(
+        "replaced_in", "NULL", "-1", "-total_amount"
     )
-    # After grouping there is one row per batch of this commit.
-    so_far = Window.partitionBy(F.col("batch_no").isNull()).orderBy("batch_no")
-    return (
-        events.groupBy("batch_no")
+    per_batch = (
+        arrivals.union(departures)
+        .groupBy("batch_no")
         .agg(
-            F.expr(f"count_if(action = '{INSERT}') AS inserted"),
-            F.expr(f"count_if(action = '{UPDATE}') AS updated"),
-            F.sum("rows").alias("rows"),
-            money_total("amount").alias("amount"),
+            F.count_if(F.col("action") == INSERT).alias("inserted"),
+            F.count_if(F.col("action") == UPDATE).alias("updated"),
+            F.sum("row_count").alias("row_count"),
+            money_total("total_amount").alias("amount"),
         )
-        .withColumn("rows_after", F.sum("rows").over(so_far))
+    )
+    # This window sees one row per month of a single commit.
+    so_far = Window.partitionBy(F.col("batch_no").isNull()).orderBy("batch_no")
+    month = F.element_at(F.lit(list(months)), F.col("batch_no"))
+    return (
+        per_batch.withColumn("rows_after", F.sum("row_count").over(so_far))
         .withColumn("amount_after", F.sum("amount").over(so_far).cast(MONEY))
         .where("batch_no > 0")
-        .withColumn("month", F.element_at(F.lit(list(months)), F.col("batch_no")))
-        .selectExpr(
-            f"date_from_unix_date(nullif(month, {_NO_MONTH})) AS load_month",
-            "inserted",
-            "updated",
-            "rows_after",
-            "amount_after",
-        )
+        .withColumn("load_month", F.date_from_unix_date(F.nullif(month, F.lit(_NO_MONTH))))
+        .select("load_month", "inserted", "updated", "rows_after", "amount_after")
     )

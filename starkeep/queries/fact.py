@@ -8,10 +8,11 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starkeep.functions.clock import month_of
 from starkeep.functions.columns import money_total
-from starkeep.model import BY_PICKUP_MONTH, DIM_ZONE, FACT_TRIPS, TRIP_COLUMNS, TRIP_VERSION_ORDER
+from starkeep.model import DIM_ZONE, FACT_TRIPS, TRIP_COLUMNS, TRIP_VERSION_ORDER
 from starkeep.operators.merge import INSERT, UPDATE_AFTER
-from starkeep.operators.union import union_labelled
+from starkeep.operators.union import union_labelled, union_padded
 from starkeep.plans import fact_loads, maintenance
 from starkeep.plans.rebuild import replay_loads
 from starkeep.plans.refresh import refresh_table
@@ -64,26 +65,28 @@ TWO_REFRESHES_SQL = " UNION ALL ".join(
 def fact_refresh_partitioned(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Refresh a fact table stored by pickup month: what changed in each, and was it `rewritten`."""
     warehouse = stage(spark, sf_dir, FACT_TRIPS)
-    before = maintenance.partition_fact(warehouse, partitioning=BY_PICKUP_MONTH)
+    before = maintenance.partition_fact(warehouse, unit="month")
     merged = refresh_table(warehouse, FACT_TRIPS)
     after = merged.table.version
     rewritten = [after.partition_of(f) for f in after.folders if f not in before.version.folders]
 
     entries = [
-        before.read().selectExpr("pickup_date", "'before' AS kind", "decimal(NULL) AS amount"),
-        merged.changes.selectExpr("pickup_date", "change_type", "NULL"),
-        merged.table.read().selectExpr("pickup_date", "'after'", "total_amount"),
+        before.read().selectExpr("pickup_date", "'before' AS kind"),
+        merged.changes.selectExpr("pickup_date", "change_type AS kind"),
+        merged.table.read().selectExpr("pickup_date", "'after' AS kind", "total_amount"),
     ]
-    counts = {"rows_before": "before", "inserted": INSERT, "updated": UPDATE_AFTER, "rows_after": "after"}
-    label = F.coalesce(F.col("pickup_month").cast("string"), F.lit(NULL_PARTITION))
+    partition = F.coalesce(F.col("pickup_month").cast("string"), F.lit(NULL_PARTITION))
     return (
-        entries[0].union(entries[1]).union(entries[2])
-        .groupBy(BY_PICKUP_MONTH.value().alias("pickup_month"))
+        union_padded(entries)
+        .groupBy(month_of("pickup_date").alias("pickup_month"))
         .agg(
-            *[F.expr(f"count_if(kind = '{kind}') AS {name}") for name, kind in counts.items()],
-            money_total("amount").alias("amount_after"),
+            F.count_if(F.col("kind") == "before").alias("rows_before"),
+            F.count_if(F.col("kind") == INSERT).alias("inserted"),
+            F.count_if(F.col("kind") == UPDATE_AFTER).alias("updated"),
+            F.count_if(F.col("kind") == "after").alias("rows_after"),
+            money_total("total_amount").alias("amount_after"),
         )
-        .withColumn("rewritten", label.isin(rewritten))
+        .withColumn("rewritten", partition.isin(rewritten))
     )
 
 

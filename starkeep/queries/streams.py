@@ -1,66 +1,38 @@
-"""Replay an extract's feeds through the streaming jobs, in the order they were loaded."""
+"""Play an extract's feeds back through the streaming jobs, in the order they were loaded."""
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from starkeep.functions.clock import wall_clock
 from starkeep.model import FACT_TRIPS, TRIP_KEY
-from starkeep.operators.union import union_by_name
-from starkeep.parallel import in_parallel
 from starkeep.plans.maintenance import partition_fact
 from starkeep.queries import sql_parts as sql
 from starkeep.queries.staging import empty_warehouse
 from starkeep.sources.extract import Extract
-from starkeep.sources.namespace import DERIVED
-from starkeep.sources.warehouse import Warehouse
-from starkeep.streaming import lateness, steps
-from starkeep.streaming.runner import Step, start_stream
-
-_DELIVERIES = 3
-
-
-def replay_feeds(
-    warehouse: Warehouse, extract: Extract, name: str, step: Step, deliveries: int = _DELIVERIES
-) -> None:
-    """Deliver the feeds' rows, unchanged, in about equal parts by load time.
+from starkeep.sources.namespace import DERIVED, Namespace
+from starkeep.streaming import jobs, lateness
+from starkeep.streaming.playback import play_back
+from starkeep.streaming.runner import StreamJob
 
-    The stream is started after each delivery and ends when it has caught up, as it would under a
-    scheduler. So every part but the first is handled by a stream resumed from its checkpoint.
-    """
-    feeds = extract.trip_feeds()
-    shares = [part / deliveries for part in range(1, deliveries)]
-    cuts = F.percentile_approx("loaded_at", shares, 100).cast("array<string>")
-    part_no = F.lit(0)
-    for cut in union_by_name(feeds.values()).agg(cuts).first()[0] or []:
-        part_no += F.when(F.col("loaded_at") > wall_clock(cut), 1).otherwise(0)
 
-    def deliver(part: int, feed: str) -> None:
-        folder = warehouse.standardized.path(feed, FACT_TRIPS.kind)
-        feeds[feed].where(part_no == part).write.mode("append").parquet(folder)
-
-    for part in range(deliveries):
-        in_parallel(warehouse.spark, partial(deliver, part), feeds)
-        start_stream(warehouse, name, step).awaitTermination()
+def _after_playback(spark: SparkSession, folder: str, job: StreamJob) -> Namespace:
+    """The curated zone of a new warehouse, once the job has seen all of the extract's feeds."""
+    warehouse = empty_warehouse(spark)
+    play_back(warehouse, Extract(spark, folder).trip_feeds(), job)
+    return warehouse.curated
 
 
-def _replayed(spark: SparkSession, folder: str, step: Step, table_name: str) -> DataFrame:
-    warehouse = empty_warehouse(spark)
-    replay_feeds(warehouse, Extract(spark, folder), table_name, partial(step, unit="month"))
-    return warehouse.curated.table(table_name, DERIVED).read()
+def _final_table(spark: SparkSession, folder: str, job: StreamJob) -> DataFrame:
+    return _after_playback(spark, folder, job).table(job.table_name, DERIVED).read()
 
 
 def stream_fact_upsert(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The fact table after following both feeds: the newest version of every streamed trip."""
     warehouse, extract = empty_warehouse(spark), Extract(spark, sf_dir)
-    curated = warehouse.curated
-    curated.point_at({FACT_TRIPS.name: extract.version(FACT_TRIPS.name)})
+    warehouse.curated.point_at({FACT_TRIPS.name: extract.version(FACT_TRIPS.name)})
     partition_fact(warehouse)
-    replay_feeds(warehouse, extract, FACT_TRIPS.name, steps.upsert_fact)
-    return curated.table(FACT_TRIPS.name).read()
+    play_back(warehouse, extract.trip_feeds(), jobs.UpsertFact())
+    return warehouse.curated.table(FACT_TRIPS.name).read()
 
 
 _SAME_TRIP_SQL = sql.each("s.{0} IS NOT DISTINCT FROM i.{0}", TRIP_KEY, " AND ")
@@ -74,7 +46,7 @@ STREAMED_TRIPS_SQL = f"""
 
 def stream_drop_resends(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each version of a trip once, however often and however much later it is sent again."""
-    return _replayed(spark, sf_dir, steps.drop_resends, steps.VERSIONS_TABLE)
+    return _final_table(spark, sf_dir, jobs.DropResends(unit="month"))
 
 
 TRIP_VERSIONS_SQL = f"SELECT DISTINCT * EXCLUDE (loaded_at) FROM {sql.SENT}"
@@ -82,7 +54,7 @@ TRIP_VERSIONS_SQL = f"SELECT DISTINCT * EXCLUDE (loaded_at) FROM {sql.SENT}"
 
 def stream_zone_hourly_totals(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Trips and revenue per pickup hour and zone, with each trip counted in its newest version."""
-    return _replayed(spark, sf_dir, steps.total_zone_hours, steps.HOURLY_TOTALS_TABLE)
+    return _final_table(spark, sf_dir, jobs.TotalZoneHours(unit="month"))
 
 
 HOURLY_TOTALS_SQL = f"""
@@ -93,7 +65,7 @@ HOURLY_TOTALS_SQL = f"""
 
 def stream_load_checks(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every hourly load with its incomplete and repeated trip keys."""
-    return _replayed(spark, sf_dir, steps.check_loads, steps.LOAD_CHECKS_TABLE)
+    return _final_table(spark, sf_dir, jobs.CheckLoads(unit="month"))
 
 
 LOAD_CHECKS_SQL = f"""
@@ -109,7 +81,7 @@ LOAD_CHECKS_SQL = f"""
 
 def stream_cross_feed_matches(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The trips that both feeds report, and whether their latest amounts `agree`."""
-    return _replayed(spark, sf_dir, steps.match_feeds, steps.MATCHES_TABLE)
+    return _final_table(spark, sf_dir, jobs.MatchFeeds(unit="month"))
 
 
 _LATEST_AMOUNT_SQL = "first(total_amount ORDER BY loaded_at DESC NULLS LAST, total_amount DESC NULLS LAST)"
@@ -122,7 +94,5 @@ CROSS_FEED_MATCHES_SQL = f"""
 
 def stream_late_row_routing(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Where each pickup day's rows went when days close after three days: its `route`."""
-    warehouse = empty_warehouse(spark)
-    step = partial(lateness.route_late_rows, unit="month")
-    replay_feeds(warehouse, Extract(spark, sf_dir), lateness.BACKFILL_TABLE, step)
-    return lateness.routing_report(warehouse.curated)
+    job = lateness.RouteLateRows(unit="month", lateness_days=3)
+    return lateness.routing_report(_after_playback(spark, sf_dir, job))

@@ -7,15 +7,19 @@ row ends up in one of two tables. The only state is one row per day that is stil
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starkeep.functions.clock import day_of
+from starkeep.functions.clock import day_number, day_of
 from starkeep.functions.columns import money_total
+from starkeep.model import TRIP_COLUMNS, by_pickup
 from starkeep.operators.union import union_labelled
 from starkeep.parallel import together
 from starkeep.sources.namespace import DERIVED, Namespace
-from starkeep.sources.tables import Partitioning, Table, Unit
+from starkeep.sources.tables import Table, Unit
+from starkeep.streaming.runner import StreamJob
 
 ON_TIME_TABLE = "on_time_trips"
 BACKFILL_TABLE = "backfill_trips"
@@ -26,45 +30,48 @@ CLOSED_DAYS_TABLE = "closed_pickup_days"
 # so a few wrong load times can't close days early.
 _CLOCK_QUORUM = 0.01
 
+# A day number before every real one.
 _NO_DAY = -(2**31)
 
 
-def route_late_rows(
-    batch: DataFrame, target: Namespace, unit: Unit = "day", lateness_days: int = 3
-) -> list[Table]:
+@dataclass(frozen=True)
+class RouteLateRows(StreamJob):
     """Accept the rows loaded at most `lateness_days` after their pickup day, if it is still open.
 
     Accepted rows count towards their day's totals, which are final once the day is closed.
     All others go to the backfill table with a `reason`.
     """
-    by_pickup = Partitioning(f"pickup_{unit}", "pickup_date", unit)
-    open_days = target.table_or_empty(OPEN_DAYS_TABLE, _day_totals(batch).schema)
-    closed_days = target.table_or_empty(CLOSED_DAYS_TABLE, open_days.version.schema)
-    first_open = open_days.version.marks.get("first_open_day", _NO_DAY)
-    judged = batch.withColumn("reason", _reason(first_open, lateness_days))
-    on_time = target.table_or_empty(ON_TIME_TABLE, batch.schema, by_pickup)
-    backfill = target.table_or_empty(BACKFILL_TABLE, judged.schema, by_pickup)
 
-    accepted, refused, today = together(
-        target.spark,
-        lambda: on_time.write(judged.where("reason IS NULL").drop("reason")),
-        lambda: backfill.write(judged.where("reason IS NOT NULL")),
-        lambda: _load_day_reached(batch),
-    )
-    first_open = max(first_open, today - lateness_days)
-    days = (
-        open_days.read()
-        .union(_day_totals(accepted.read(target.spark)))
-        .groupBy("pickup_day")
-        .agg(F.sum("row_count").alias("row_count"), money_total("amount").alias("amount"))
-    )
-    is_open = F.unix_date("pickup_day") >= first_open
-    day_tables = together(
-        target.spark,
-        lambda: open_days.replace(days.where(is_open)).marked(first_open_day=first_open),
-        lambda: closed_days.append(days.where(~is_open)),
-    )
-    return [on_time.append(accepted), backfill.append(refused), *day_tables]
+    unit: Unit = "day"
+    lateness_days: int = 3
+
+    table_name = BACKFILL_TABLE
+    columns = ("feed", *TRIP_COLUMNS)
+
+    def apply(self, batch: DataFrame, target: Namespace) -> list[Table]:
+        open_days = target.table_or_empty(OPEN_DAYS_TABLE, _day_totals(batch).schema)
+        first_open = open_days.version.marks.get("first_open_day", _NO_DAY)
+        judged = batch.withColumn("reason", self._reason(first_open))
+        on_time = target.table_or_empty(ON_TIME_TABLE, batch.schema, by_pickup(self.unit))
+        backfill = target.table_or_empty(BACKFILL_TABLE, judged.schema, by_pickup(self.unit))
+
+        accepted, refused, today = together(
+            target.spark,
+            lambda: on_time.write(judged.where("reason IS NULL").drop("reason")),
+            lambda: backfill.write(judged.where("reason IS NOT NULL")),
+            lambda: _load_day_reached(batch),
+        )
+        first_open = max(first_open, today - self.lateness_days)
+        days = _close_days(target, open_days, accepted.read(target.spark), first_open)
+        return [on_time.append(accepted), backfill.append(refused), *days]
+
+    def _reason(self, first_open: int) -> Column:
+        pickup_day, load_day = day_number("pickup_date"), day_number("loaded_at")
+        return (
+            F.when(pickup_day.isNull() | load_day.isNull(), "undated")
+            .when(pickup_day > load_day + 1, "ahead_of_load")
+            .when((load_day > pickup_day + self.lateness_days) | (pickup_day < first_open), "late")
+        )
 
 
 def routing_report(target: Namespace) -> DataFrame:
@@ -81,12 +88,22 @@ def routing_report(target: Namespace) -> DataFrame:
     return _day_totals(backfill, F.col("reason").alias("route")).unionByName(accepted)
 
 
-def _reason(first_open: int, lateness_days: int) -> Column:
-    pickup_day, load_day = F.unix_date(day_of("pickup_date")), F.unix_date(day_of("loaded_at"))
-    return (
-        F.when(pickup_day.isNull() | load_day.isNull(), "undated")
-        .when(pickup_day > load_day + 1, "ahead_of_load")
-        .when((load_day > pickup_day + lateness_days) | (pickup_day < first_open), "late")
+def _close_days(
+    target: Namespace, open_days: Table, accepted: DataFrame, first_open: int
+) -> list[Table]:
+    """Add accepted rows to their days, and move the days before `first_open` to the closed ones."""
+    closed_days = target.table_or_empty(CLOSED_DAYS_TABLE, open_days.version.schema)
+    days = (
+        open_days.read()
+        .union(_day_totals(accepted))
+        .groupBy("pickup_day")
+        .agg(F.sum("row_count").alias("row_count"), money_total("amount").alias("amount"))
+    )
+    is_open = day_number("pickup_day") >= first_open
+    return together(
+        target.spark,
+        lambda: open_days.replace(days.where(is_open)).marked(first_open_day=first_open),
+        lambda: closed_days.append(days.where(~is_open)),
     )
 
 
@@ -97,7 +114,7 @@ def _day_totals(trips: DataFrame, *more: Column) -> DataFrame:
 
 
 def _load_day_reached(batch: DataFrame) -> int:
-    """The batch's load day by `_CLOCK_QUORUM`, from its counts per day."""
-    day = F.unix_date(day_of("loaded_at")).alias("day")
+    """The batch's load day by `_CLOCK_QUORUM`. The aggregate holds one count per day."""
+    days = batch.select(day_number("loaded_at").alias("day"))
     reached = f"percentile_disc({_CLOCK_QUORUM}) WITHIN GROUP (ORDER BY day DESC)"
-    return batch.select(day).selectExpr(f"nvl(bigint({reached}), {_NO_DAY})").first()[0]
+    return days.selectExpr(f"coalesce(bigint({reached}), {_NO_DAY})").first()[0]

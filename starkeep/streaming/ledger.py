@@ -8,7 +8,7 @@ one entry per key. A batch writes only its own entries and reads only the partit
 
 from __future__ import annotations
 
-from collections.abc import Collection, Sequence
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -32,25 +32,28 @@ class Recorded(NamedTuple):
 
 
 def record(
-    target: Namespace, name: str, entries: DataFrame, key: Sequence[str], partitioning: Partitioning
+    target: Namespace, job: str, entries: DataFrame, key: Sequence[str], partitioning: Partitioning
 ) -> Recorded:
-    """Append a batch's entries to the named ledger, which the first batch creates."""
-    ledger = target.table_or_empty(name, entries.schema, partitioning)
+    """Append a batch's entries to a job's ledger, which the first batch creates."""
+    ledger = target.table_or_empty(f"{job}_ledger", entries.schema, partitioning)
     written = ledger.write(entries)
-    history = with_history(written.read(target.spark), ledger, written.partitions, key)
+    history = with_history(written.read(target.spark), ledger, key, written.partitions)
     return Recorded(ledger.append(written), history, written.partitions)
 
 
 def with_history(
-    new: DataFrame, ledger: Table, partitions: Collection[str], key: Sequence[str]
+    new: DataFrame, ledger: Table, key: Sequence[str], partitions: set[str] | None = None
 ) -> DataFrame:
     """The new rows and all earlier ones with their keys, told apart by `IS_NEW`.
 
-    Earlier rows of other keys may come too. After a small batch nearly all of those are dropped
-    in the scan, so that grouping by the key shuffles little more than the batch.
+    `partitions` are those of the new rows, if the caller knows them. Earlier rows of other keys
+    may come too. After a small batch nearly all of those are dropped in the scan, so that grouping
+    by the key shuffles little more than the batch.
     """
+    if partitions is None and ledger.version.folders:
+        partitions = ledger.version.partitioning.partitions_of(new)
     earlier = ledger.read(partitions=partitions)
     wanted = new.select(fingerprint(key).alias("_wanted"))
-    if is_small(wanted) and not is_small(earlier):
+    if not is_small(earlier) and is_small(wanted):
         earlier = earlier.join(F.broadcast(wanted), fingerprint(key) == F.col("_wanted"), "semi")
-    return union_labelled({True: new, False: earlier}, IS_NEW)
+    return union_labelled({False: earlier, True: new}, IS_NEW)

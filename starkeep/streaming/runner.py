@@ -1,4 +1,4 @@
-"""Run a step for every batch of new feed files, exactly once.
+"""Run a job for every batch of new feed files, exactly once.
 
 Spark's checkpoint remembers which files make up each batch, and after a stop it offers the last
 batch again. All tables that a batch changes are committed together with the batch's number, so a
@@ -7,32 +7,47 @@ batch that is offered twice is recognised, and one that was cut short has left n
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from abc import ABC, abstractmethod
+from collections.abc import Sequence
 from concurrent.futures import Future
+from typing import ClassVar
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from starkeep.model import FACT_TRIPS, TRIP_SCHEMA
 from starkeep.operators.union import union_labelled
-from starkeep.sources.namespace import Namespace, path_segment
+from starkeep.sources.namespace import Namespace
 from starkeep.sources.scratch import temporary_scratch
 from starkeep.sources.tables import Table
 from starkeep.sources.warehouse import UNSET, Warehouse
 
-# Takes a batch (`feed` and the trip columns) and the target, and returns the tables to commit.
-Step = Callable[[DataFrame, Namespace], Sequence[Table]]
+
+class StreamJob(ABC):
+    """What a stream does with each batch.
+
+    table_name: the job's main table, which also names its checkpoint.
+    columns: what it needs of `feed` and the trip columns. Spark prunes columns only before it
+        hands a batch over, so the others are left unread there.
+    """
+
+    table_name: ClassVar[str]
+    columns: ClassVar[Sequence[str]]
+
+    @abstractmethod
+    def apply(self, batch: DataFrame, target: Namespace) -> list[Table]:
+        """Write what the batch changes, and return those tables for one commit."""
 
 
 def trip_stream(warehouse: Warehouse, files_per_batch: int | None = None) -> DataFrame:
-    """The Parquet files that arrive in the trip feeds' folders, with the name of their `feed`."""
+    """The Parquet files that arrive in or below the trip feeds' folders, each with its `feed`."""
 
     def feed_stream(feed: str) -> DataFrame:
-        reader = warehouse.spark.readStream.schema(TRIP_SCHEMA)
         # By default Spark skips files that are a week older than the newest one it has seen.
-        reader = reader.option("maxFileAge", "36500d")
+        options = {"maxFileAge": "36500d", "recursiveFileLookup": True}
         if files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", files_per_batch)
+            options["maxFilesPerTrigger"] = files_per_batch
+        reader = warehouse.spark.readStream.schema(TRIP_SCHEMA).options(**options)
         return reader.parquet(warehouse.standardized.path(feed, FACT_TRIPS.kind))
 
     return union_labelled({feed: feed_stream(feed) for feed in FACT_TRIPS.feeds}, "feed")
@@ -40,15 +55,14 @@ def trip_stream(warehouse: Warehouse, files_per_batch: int | None = None) -> Dat
 
 def start_stream(
     warehouse: Warehouse,
-    name: str,
-    step: Step,
+    job: StreamJob,
     repo: str = UNSET,
     branch: str = UNSET,
     *,
     every: str | None = None,
     files_per_batch: int | None = None,
 ) -> StreamingQuery:
-    """Start or resume the stream called `name`.
+    """Start a job, or resume it where it stopped.
 
     It looks for files `every` so often (such as '5 minutes'), or else works off what has arrived
     and ends.
@@ -57,16 +71,17 @@ def start_stream(
     # Batch numbers belong to a checkpoint, and so does the query's id.
     query_id: Future[str] = Future()
 
-    def apply(batch: DataFrame, number: int) -> None:
+    def apply_once(batch: DataFrame, number: int) -> None:
         mark = f"stream/{query_id.result()}"
         if number > target.state().marks.get(mark, -1):
             with temporary_scratch(warehouse.spark):
-                target.commit(*step(batch, target), marks={mark: number})
+                target.commit(*job.apply(batch, target), marks={mark: number})
 
     query = (
         trip_stream(warehouse, files_per_batch)
-        .writeStream.foreachBatch(apply)
-        .option("checkpointLocation", f"{target.root}/_streams/{path_segment(name)}")
+        .selectExpr(*job.columns)
+        .writeStream.foreachBatch(apply_once)
+        .option("checkpointLocation", f"{target.root}/_streams/{job.table_name}")
         .trigger(**({"processingTime": every} if every else {"availableNow": True}))
         .start()
     )
