@@ -7,7 +7,7 @@ weekdays and of weekends. On that scale the odd absurd duration has little pull.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starkeep.model import TRIP_KEY
@@ -43,38 +43,33 @@ def fit_durations(training: DataFrame) -> DataFrame:
     One aggregation gives the moments of each slot; the slopes come from the covariances within
     slots. Without training rows the figures are null.
     """
+    # x is the logarithm of the distance, q its square, and y the logarithm of the minutes.
     observations = training.select(
         F.expr(_SLOT).alias("slot"),
-        _log_distance().alias("a"),
-        (_log_distance() ** 2).alias("b"),
+        _log_distance().alias("x"),
+        (_log_distance() * _log_distance()).alias("q"),
         F.ln("trip_time_mn").alias("y"),
     )
-    pairs = ("aa", "ab", "bb", "ay", "by")
-    moments = observations.groupBy("slot").agg(
-        F.count("*").alias("n"),
-        *[F.expr(f"sum({name}) AS sum_{name}") for name in "aby"],
-        *[F.expr(f"covar_pop({p}, {q}) AS cov_{p}{q}") for p, q in pairs],
+    pairs = ("xx", "xq", "qq", "xy", "qy")
+    per_slot = observations.groupBy("slot").agg(
+        F.expr("struct(count(*) AS n, sum(x) AS x, sum(q) AS q, sum(y) AS y) AS sums"),
+        *[F.covar_pop(a, b).alias(a + b) for a, b in pairs],
     )
-    slots = training.sparkSession.range(_SLOTS, numPartitions=1).selectExpr("int(id) AS slot")
-    all_slots = Window.partitionBy(F.col("slot") >= 0)
-
-    def overall(amount: str) -> Column:
-        return F.sum(F.expr(amount)).over(all_slots) / F.sum("n").over(all_slots)
-
-    determinant = f"((aa + {_RIDGE}) * (bb + {_RIDGE}) - ab * ab)"
+    pooled = per_slot.agg(
+        F.expr("map_from_entries(collect_list(struct(slot, sums))) AS slots"),
+        *[F.expr(f"sum(sums.{name}) / sum(sums.n) AS mean_{name}") for name in "xqy"],
+        *[F.expr(f"sum(sums.n * {pair}) / sum(sums.n) AS {pair}") for pair in pairs],
+    )
+    own_rest = "zeroifnull(own.y - linear * own.x - quadratic * own.q)"
+    usual_rest = "(mean_y - linear * mean_x - quadratic * mean_q)"
+    offset = f"({own_rest} + {_PRIOR_TRIPS} * {usual_rest}) / (zeroifnull(own.n) + {_PRIOR_TRIPS})"
     return (
-        slots.join(F.broadcast(moments), "slot", "left")
-        .withColumns({pair: overall(f"n * cov_{pair}") for pair in pairs})
-        .withColumn("linear", F.expr(f"(ay * (bb + {_RIDGE}) - `by` * ab) / {determinant}"))
-        .withColumn("quadratic", F.expr(f"(`by` * (aa + {_RIDGE}) - ay * ab) / {determinant}"))
-        .withColumn("rest", F.expr("sum_y - linear * sum_a - quadratic * sum_b"))
-        .withColumn("usual", overall("rest"))
-        .selectExpr(
-            "slot",
-            f"(nvl(rest, 0) + {_PRIOR_TRIPS} * usual) / (nvl(n, 0) + {_PRIOR_TRIPS}) AS offset",
-            "linear",
-            "quadratic",
-        )
+        pooled.withColumns({name: F.col(name) + _RIDGE for name in ("xx", "qq")})
+        .withColumn("linear", F.expr("(xy * qq - qy * xq) / (xx * qq - xq * xq)"))
+        .withColumn("quadratic", F.expr("(qy * xx - xy * xq) / (xx * qq - xq * xq)"))
+        .withColumn("slot", F.expr(f"explode(sequence(0, {_SLOTS - 1}))"))
+        .withColumn("own", F.expr("slots[slot]"))
+        .selectExpr("slot", f"{offset} AS offset", "linear", "quadratic")
     )
 
 

@@ -1,8 +1,7 @@
 """Joins that stay balanced when one key holds a large part of a table.
 
-Adaptive execution doesn't split skewed full outer joins, nor joins whose other side comes
-straight from an aggregate on the same key. Merges and lookups are just those, so hot keys
-are dealt with here.
+Adaptive execution doesn't split a skewed join whose other side comes straight from an aggregate
+on the same key. Lookups are just such joins, so hot keys are dealt with here.
 """
 
 from __future__ import annotations
@@ -60,23 +59,6 @@ def join_many_to_one(
     return join_on(pieces, copies, [*key, SALT], how, null_safe).drop(SALT, WAYS)
 
 
-def full_join_many_to_one(
-    many: DataFrame, one: DataFrame, key: Sequence[str], null_safe: bool = False
-) -> DataFrame:
-    """Like `join_many_to_one`, but keeps the unmatched rows of both sides.
-
-    The rows of hot keys aren't shuffled at all: their partners, one per hot key, are broadcast.
-    The other rows meet on the bare key, so a side that was just grouped by it isn't shuffled again.
-    """
-    hot = hot_keys(many, key)
-    if hot is None:
-        return join_on(many, one, key, "full", null_safe)
-    hot_rows, other_rows = split_hot(many, key, hot)
-    hot_partners, other_partners = split_hot(one, key, hot, null_safe)
-    shuffled = join_on(other_rows, other_partners, key, "full", null_safe)
-    return shuffled.union(join_on(hot_rows, F.broadcast(hot_partners), key, "left", null_safe))
-
-
 def split_hot(
     rows: DataFrame, key: Sequence[str], hot: DataFrame, null_safe: bool = True
 ) -> tuple[DataFrame, DataFrame]:

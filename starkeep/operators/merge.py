@@ -6,7 +6,7 @@ inserted on every run, and a compared column counts as changed only if both valu
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from starkeep.errors import AmbiguousMerge
 from starkeep.functions.columns import all_quoted, is_complete, quoted
 from starkeep.operators.dedupe import keep_greatest
-from starkeep.operators.joins import full_join_many_to_one, join_many_to_one, split_hot
+from starkeep.operators.joins import join_many_to_one, join_on, split_hot
 from starkeep.operators.skew import hot_keys
 from starkeep.operators.union import require_columns, union_padded
 
@@ -58,24 +58,34 @@ def compare(stored: DataFrame, incoming: DataFrame, rule: MergeRule) -> DataFram
     """Pair every stored row with its incoming row, and add the incoming rows that have none.
 
     Returns the key, the structs `_old` and `_new` with the other columns, and `_action`.
-    Each side is shuffled once: the join reuses the order that removing repeats leaves.
     Raises `AmbiguousMerge` if the rule doesn't dedupe and several rows match one stored row.
+
+    No row is shuffled twice: the join reuses the order that removing repeats leaves. Spark can't
+    split a skewed full outer join, so the rows of hot keys are led around it.
     """
     require_columns(incoming.schema, stored.schema, "The feed")
     incoming = incoming.selectExpr(*all_quoted(stored.columns))
-    unmatched = []
-    if rule.dedupe:
-        incoming = keep_greatest(incoming, rule.key)
-    else:
+    key, null_safe, around = rule.key, rule.null_safe, []
+
+    def old(rows: DataFrame) -> DataFrame:
+        return _side(rows, "_old", rule)
+
+    def new(rows: DataFrame) -> DataFrame:
+        return _side(keep_greatest(rows, key) if rule.dedupe else rows, "_new", rule)
+
+    if not rule.dedupe:
         _refuse_ambiguous(stored, incoming, rule)
-        # A repeated key is now known to match nothing, so hot ones can go around the join.
-        hot = hot_keys(incoming, rule.key)
-        if hot is not None:
-            repeated, incoming = split_hot(incoming, rule.key, hot)
-            unmatched.append(_side(repeated, "_new", rule))
-    old, new = _side(stored, "_old", rule), _side(incoming, "_new", rule)
-    joined = full_join_many_to_one(old, new, rule.key, rule.null_safe)
-    return _with_action(union_padded([joined, *unmatched]), stored.columns, rule)
+        if (hot := hot_keys(incoming, key)) is not None:
+            # These keys are repeated, and so are now known to match nothing.
+            unmatched, incoming = split_hot(incoming, key, hot)
+            around.append(new(unmatched))
+    if (hot := hot_keys(stored, key)) is not None:
+        # Each hot key has at most one partner, so the partners are as few as the hot keys.
+        hot_rows, stored = split_hot(stored, key, hot)
+        partners, incoming = split_hot(incoming, key, hot, null_safe)
+        around.append(join_on(old(hot_rows), F.broadcast(new(partners)), key, "left", null_safe))
+    joined = join_on(old(stored), new(incoming), key, "full", null_safe)
+    return _with_action(union_padded([joined, *around]), stored.columns, rule)
 
 
 def classify(

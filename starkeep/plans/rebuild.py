@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -88,13 +88,15 @@ def _log_entries(history: DataFrame, months: Sequence[int]) -> DataFrame:
             money_total("total_amount").alias("amount"),
         )
     )
-    # This window sees one row per month of a single commit.
-    so_far = Window.partitionBy(F.col("batch_no").isNull()).orderBy("batch_no")
-    month = F.element_at(F.lit(list(months)), F.col("batch_no"))
+    month = F.nullif(F.element_at(F.lit(list(months)), F.col("after")), F.lit(_NO_MONTH))
     return (
-        per_batch.withColumn("rows_after", F.sum("row_count").over(so_far))
-        .withColumn("amount_after", F.sum("amount").over(so_far).cast(MONEY))
-        .where("batch_no > 0")
-        .withColumn("load_month", F.date_from_unix_date(F.nullif(month, F.lit(_NO_MONTH))))
-        .select("load_month", "inserted", "updated", "rows_after", "amount_after")
+        per_batch.withColumn("after", F.explode(F.sequence("batch_no", F.lit(len(months)))))
+        .where("after > 0")
+        .groupBy(F.date_from_unix_date(month).alias("load_month"))
+        .agg(
+            F.expr("sum(if(batch_no = after, inserted, 0)) AS inserted"),
+            F.expr("sum(if(batch_no = after, updated, 0)) AS updated"),
+            F.sum("row_count").alias("rows_after"),
+            money_total("amount").alias("amount_after"),
+        )
     )

@@ -3,17 +3,18 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Mapping
 from dataclasses import dataclass
 from datetime import datetime
 from uuid import uuid4
 
 from starkeep.errors import AmbiguousMerge, RunFailed
-from starkeep.model import DIMENSIONS, FACT_TRIPS, StarTable
+from starkeep.model import STAR, StarTable
 from starkeep.parallel import in_parallel
 from starkeep.plans.quality_run import Publish, QualityReport, run_quality
 from starkeep.plans.refresh import merge_into, read_feeds
 from starkeep.plans.run import COMMITTED, WRITTEN, Progress, Run, log_progress
-from starkeep.sources.namespace import Namespace
+from starkeep.sources.namespace import REFERENCE, Namespace
 from starkeep.sources.warehouse import UNSET, Warehouse, is_given
 
 _LOG = logging.getLogger(__name__)
@@ -57,6 +58,7 @@ def refresh_star(
     branch: str = UNSET,
     job_id: str = "",
     *,
+    star: Mapping[str, StarTable] = STAR,
     started_at: datetime | None = None,
     publish: Publish = Publish.ALWAYS,
     resume: bool = False,
@@ -73,7 +75,7 @@ def refresh_star(
     """
     with warehouse.target(repo, branch).locked(take_over=resume) as target:
         record = _last_run(target) if resume else _record_run(target, Run.start(job_id, started_at))
-        report = StarReport(merge_star(warehouse, target, record["run_id"], progress))
+        report = StarReport(merge_star(warehouse, target, star, record["run_id"], progress))
         if report.refused:
             _LOG.error("Run %s failed; refused: %s", record["job_id"], ", ".join(report.refused))
         if report.refused or not is_given(repo):
@@ -82,6 +84,7 @@ def refresh_star(
             warehouse,
             repo,
             branch,
+            selection=",".join(star),
             job_id=record["job_id"],
             started_at=datetime.fromisoformat(record["started_at"]),
             publish=publish,
@@ -92,9 +95,13 @@ def refresh_star(
 
 
 def merge_star(
-    warehouse: Warehouse, target: Namespace, run_id: str = "", progress: Progress = log_progress
+    warehouse: Warehouse,
+    target: Namespace,
+    star: Mapping[str, StarTable] = STAR,
+    run_id: str = "",
+    progress: Progress = log_progress,
 ) -> list[MergeTask]:
-    """Merge all dimensions and, if none was refused, the fact table.
+    """Merge all dimensions and, if none was refused, the fact tables.
 
     Each table notes the run that merged it in the same commit as its rows. So there is no moment
     at which a merge is applied but not recorded, and a second call for `run_id` skips it.
@@ -115,10 +122,12 @@ def merge_star(
             progress(COMMITTED, spec.name)
         return MergeTask(spec.name, MERGED, done["inserted"], done["updated"])
 
-    tasks = in_parallel(warehouse.spark, merge, DIMENSIONS)
+    dimensions = [spec for spec in star.values() if spec.kind == REFERENCE]
+    facts = [spec for spec in star.values() if spec.kind != REFERENCE]
+    tasks = in_parallel(warehouse.spark, merge, dimensions)
     if any(task.status == REFUSED for task in tasks):
-        return [*tasks, MergeTask(FACT_TRIPS.name, SKIPPED)]
-    return [*tasks, merge(FACT_TRIPS)]
+        return tasks + [MergeTask(spec.name, SKIPPED) for spec in facts]
+    return tasks + [merge(spec) for spec in facts]
 
 
 def _record_run(target: Namespace, run: Run) -> dict[str, str]:
