@@ -145,6 +145,19 @@ def _table_job(warehouse: Warehouse, args: Arguments) -> None:
     _TABLE_JOBS[args.command](warehouse, args.repo, args.branch)
 
 
+def _print_run(report: StarReport) -> None:
+    for task in report.merges:
+        print(f"{task.table_name}: {task.status}, {task.inserted} inserted, {task.updated} updated")
+    if report.quality:
+        _print_checks(report.quality)
+
+
+def _print_checks(report: QualityReport) -> None:
+    for check in report.checks:
+        name = report.published.get(check.table_name)
+        print(f"{check.table_name}: {check.outcome}" + (f", published as {name}" if name else ""))
+
+
 def _month(text: str) -> date:
     return date.fromisoformat(f"{text}-01")
 

@@ -1,8 +1,11 @@
-"""Compare a DataFrame with the rows of a DuckDB statement over the same extract."""
+"""Compare a DataFrame with expected rows, or with a DuckDB statement over the same extract."""
 
 from __future__ import annotations
 
+import io
 import math
+from collections.abc import Iterable
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -10,6 +13,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 
 def run_sql(folder: str, statement: str) -> pa.Table:
@@ -23,7 +27,8 @@ def run_sql(folder: str, statement: str) -> pa.Table:
 
 def read_rows(folder: str, *table_names: str) -> list[dict]:
     """All rows of some tables of an extract, for a check in plain Python."""
-    return [row for name in table_names for row in pq.read_table(f"{folder}/{name}.parquet").to_pylist()]
+    tables = [pq.read_table(f"{folder}/{name}.parquet") for name in table_names]
+    return [row for table in tables for row in table.to_pylist()]
 
 
 def rows_of(rows: DataFrame | pa.Table) -> list[tuple]:
@@ -38,6 +43,25 @@ def in_order(rows) -> list[tuple]:
     return sorted(plain, key=lambda row: [(_rank(value), value or 0) for value in row])
 
 
+def assert_rows(rows: DataFrame, expected: Iterable[dict | tuple]) -> None:
+    """Require these rows, repeats included, in any order. Of a dict, the rows' columns count."""
+    tuples = [[row[c] for c in rows.columns] if isinstance(row, dict) else row for row in expected]
+    assert rows_of(rows) == in_order(tuples)
+
+
+def plan_of(rows: DataFrame, mode: str = "simple") -> str:
+    """The physical plan as text."""
+    with redirect_stdout(io.StringIO()) as text:
+        rows.explain(mode)
+    return text.getvalue()
+
+
+def largest_task_share(rows: DataFrame) -> float:
+    """The share of the rows that the fullest task of the last stage holds."""
+    sizes = [size for _, size in rows.groupBy(F.spark_partition_id()).count().collect()]
+    return max(sizes) / sum(sizes)
+
+
 def assert_matches_sql(rows: DataFrame, folder: str, statement: str) -> None:
     """Require the same column names, types and rows; doubles may differ by rounding."""
     found, expected = rows.toArrow(), run_sql(folder, statement)
