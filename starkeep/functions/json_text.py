@@ -26,12 +26,16 @@ def json_objects(text: Column | str, path: str, fields: str) -> Column:
 
 def json_integer(variant: Column | str) -> Column:
     """The value if it is a JSON integer that fits 64 bits; null for 5.0, "5" and true."""
-    return F.to_json(variant).try_cast("bigint")
+    return _exactly(variant, "BIGINT")
 
 
 def json_is_false(variant: Column | str) -> Column:
     """True for JSON `false` alone, not for 0, "false" or an absent value."""
-    return F.to_json(variant).eqNullSafe("false")
+    return _exactly(variant, "BOOLEAN").eqNullSafe(False)
+
+
+def _exactly(variant: Column | str, type_name: str) -> Column:
+    return F.when(F.schema_of_variant(variant) == type_name, F.variant_get(variant, "$", type_name))
 
 
 def _only_if(value: Column, test: Callable[[Column], Column]) -> Column:

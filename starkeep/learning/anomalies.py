@@ -7,6 +7,8 @@ and quartiles, which the faults among the stored trips hardly move.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -23,9 +25,14 @@ SIGNALS = {
     "tip": "nullif(tip_amount, 0)",
 }
 
-# Peers, from the closest to all trips. A trip is held against the first that there are enough of.
-_PEER_COLUMNS = ("everyone", "distance_band", "rate_code_id")
+# A trip's peers share both of these with it. If those are too few they share only the first,
+# and failing that they are all trips.
+_PEER_COLUMNS = ("distance_band", "rate_code_id")
+
+# Each band is about 28 % longer than the one before. The last has no end, and the two below 0
+# are for negative and unknown distances.
 _BANDS_PER_LOG_UNIT = 4
+_UNKNOWN_BAND, _NEGATIVE_BAND, _LAST_BAND = -2, -1, 40
 
 # Signals are learned in steps of 1 %, which keeps exact quartiles cheap at any number of trips.
 _STEP = 0.01
@@ -51,7 +58,7 @@ def fit_peers(trips: DataFrame, min_peers: int = 30) -> DataFrame:
     )
     group = ["depth", *_PEER_COLUMNS, "signal"]
     histogram = (
-        steps.withColumn("depth", F.explode(F.lit([1, 2, 3])))
+        steps.withColumn("depth", F.explode(F.lit([0, 1, 2])))
         .withColumns(
             {name: F.when(F.col("depth") > i, F.col(name)) for i, name in enumerate(_PEER_COLUMNS)}
         )
@@ -77,19 +84,16 @@ def score_trips(trips: DataFrame, peers: DataFrame, threshold: float = 6.0) -> D
     The score is the largest distance of any signal from its peers' centre, in spreads. It is
     null for a trip without any signal that could be compared.
     """
-    scored = _with_signals(trips)
-    depths = range(len(_PEER_COLUMNS), 0, -1)
-    for depth in depths:
-        key = _PEER_COLUMNS[:depth]
-        usual = [
-            F.expr(f"max(struct(centre, spread)) FILTER (WHERE signal = '{name}') AS {name}_{depth}")
-            for name in SIGNALS
-        ]
-        scored = join_many_to_one(scored, peers.where(f"depth = {depth}").groupBy(*key).agg(*usual), key)
+    every_band = f"sequence({_UNKNOWN_BAND}, {_LAST_BAND})"
+    wide = peers.where("depth < 2").withColumn(
+        "distance_band", F.expr(f"explode(if(depth = 0, {every_band}, array(distance_band)))")
+    )
+    scored = _with_usual(_with_signals(trips), peers.where("depth = 2"), _PEER_COLUMNS, "close")
+    scored = _with_usual(scored, wide, _PEER_COLUMNS[:1], "wide")
 
     def deviation(name: str) -> str:
-        closest = f"coalesce({', '.join(f'{name}_{depth}' for depth in depths)})"
-        return f"abs({name} - {closest}.centre) / {closest}.spread AS {name}"
+        gaps = [f"abs({name} - {p}_{name}_centre) / {p}_{name}_spread" for p in ("close", "wide")]
+        return f"coalesce({', '.join(gaps)}) AS {name}"
 
     cause = " ".join(f"WHEN {name} THEN '{name}'" for name in SIGNALS)
     return (
@@ -104,6 +108,18 @@ def score_trips(trips: DataFrame, peers: DataFrame, threshold: float = 6.0) -> D
     )
 
 
+def _with_usual(trips: DataFrame, peers: DataFrame, key: Sequence[str], prefix: str) -> DataFrame:
+    """Add the centre and spread of each signal among the deepest of `peers` with a trip's key."""
+    figures = [
+        F.expr(f"max_by({figure}, depth) FILTER (WHERE signal = '{name}')").alias(
+            f"{prefix}_{name}_{figure}"
+        )
+        for name in SIGNALS
+        for figure in ("centre", "spread")
+    ]
+    return join_many_to_one(trips, peers.groupBy(*key).agg(*figures), key)
+
+
 def _with_signals(trips: DataFrame) -> DataFrame:
     # NaN and infinity stand for a value beyond all others, not for a missing one.
     def scaled(expression: str) -> Column:
@@ -111,9 +127,9 @@ def _with_signals(trips: DataFrame) -> DataFrame:
         bounded = F.when(value.isNotNull(), F.coalesce(finite(value), F.lit(1e300)))
         return F.signum(bounded) * F.log1p(F.abs(bounded))
 
-    return trips.withColumns({name: scaled(value) for name, value in SIGNALS.items()}).withColumns(
-        {
-            "everyone": F.lit(True),
-            "distance_band": F.floor(F.col("distance") * _BANDS_PER_LOG_UNIT).cast("int"),
-        }
-    )
+    band = f"""
+        CASE WHEN distance IS NULL THEN {_UNKNOWN_BAND}
+             WHEN distance < 0 THEN {_NEGATIVE_BAND}
+             ELSE least(int(distance * {_BANDS_PER_LOG_UNIT}), {_LAST_BAND}) END"""
+    signals = {name: scaled(value) for name, value in SIGNALS.items()}
+    return trips.withColumns(signals).withColumn("distance_band", F.expr(band))

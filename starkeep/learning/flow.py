@@ -1,7 +1,14 @@
-"""Where vehicles end up in the long run: PageRank on the zones, weighted by trips."""
+"""Where vehicles end up in the long run: PageRank on the zones, weighted by trips.
+
+Every jump starts a walk afresh from an evenly chosen zone. So a zone's long-run share is its share
+of the visits that one walk makes until it jumps, and jumps need no edges between all zones.
+"""
 
 from __future__ import annotations
 
+from itertools import combinations_with_replacement, pairwise
+
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,11 +19,7 @@ from starkeep.operators.sizing import is_small
 from starkeep.operators.union import union_padded
 from starkeep.sources.scratch import materialize
 
-# A walker that has just jumped is equally likely to be in any zone. That state is one extra node,
-# with an id that no 32-bit zone id can have, so jumps need no edge between every two zones.
-_ANYWHERE = 1 << 32
-
-_STEPS_PER_CHECKPOINT = 6
+_STEPS_PER_CHECKPOINT = 8
 
 
 def flow_rank(trips: DataFrame, follow: float = 0.85, tolerance: float = 1e-10) -> DataFrame:
@@ -24,74 +27,105 @@ def flow_rank(trips: DataFrame, follow: float = 0.85, tolerance: float = 1e-10)
 
     A walker follows a random trip out of its zone with probability `follow`, and otherwise, or if
     there is none, jumps to any zone. The score is the zone's long-run share of its visits. Trips
-    are read once, into counts per route. The power iteration runs on those, until one more step
-    moves all scores together by less than `tolerance`.
+    are read once, into counts per route. The iteration runs on those, until one more step would
+    move all zones' visits together by less than `tolerance`.
     """
     if not 0 <= follow < 1:
         raise ValueError("The probability of following a trip must be from 0 to under 1")
     counts = trips.where(is_complete(ZONE_COLUMNS)).groupBy(*ZONE_COLUMNS).count()
-    routes = materialize(counts.toDF("node", "next", "trips"), "routes")
+    routes = materialize(counts.toDF("zone", "next", "trips"), "routes")
     zones = materialize(_traffic(routes), "zones")
-    zone_count = max(zones.count(), 1)
-    moves = materialize(_moves(routes, zones, zone_count, follow), "moves")
-
-    shares = _long_run(moves, tolerance, few_nodes=is_small(zones))
-    jumped = shares.where(F.col("node") == _ANYWHERE).first()
-    by_jump = jumped.share / zone_count if jumped else 0.0
-    return zones.join(shares, "node", "left").select(
-        F.col("node").alias("location_id"),
-        (F.zeroifnull("share") + by_jump).alias("score"),
+    visits = _visits(zones, _moves(routes, zones, follow), tolerance)
+    (all_visits,) = visits.agg(total("visits")).first()
+    return zones.join(visits, "zone").select(
+        F.col("zone").alias("location_id"),
+        (F.col("visits") / all_visits).alias("score"),
         "departures",
         "arrivals",
     )
 
 
 def _traffic(routes: DataFrame) -> DataFrame:
-    """Each zone at either end of a route, with its `departures` and `arrivals`."""
-    starts = routes.selectExpr("node", "trips AS departures")
-    ends = routes.selectExpr("next AS node", "trips AS arrivals")
-    return (
-        union_padded([starts, ends])
-        .groupBy("node")
-        .agg(total("departures").alias("departures"), total("arrivals").alias("arrivals"))
+    """Each zone at either end of a route, with its `departures`, `arrivals` and `round_trips`."""
+    starts = routes.selectExpr("zone", "trips AS departures", "if(zone = next, trips, 0) AS inside")
+    ends = routes.selectExpr("next AS zone", "trips AS arrivals")
+    return union_padded([starts, ends]).groupBy("zone").agg(
+        total("departures").alias("departures"),
+        total("arrivals").alias("arrivals"),
+        total("inside").alias("round_trips"),
     )
 
 
-def _moves(routes: DataFrame, zones: DataFrame, zone_count: int, follow: float) -> DataFrame:
-    """The `chance` of going from a `node` to the `next`; a node's chances add up to 1."""
-    rides = join_many_to_one(routes, zones, ["node"]).select(
-        "node", "next", (follow * F.col("trips") / F.col("departures")).alias("chance")
-    )
-    jump_chance = F.when(F.col("departures") > 0, 1 - follow).otherwise(1.0)
-    from_zones = rides.union(zones.select("node", F.lit(_ANYWHERE), jump_chance))
-    from_anywhere = (
-        from_zones.groupBy("next")
-        .agg((F.sum("chance") / zone_count).alias("chance"))
-        .withColumn("node", F.lit(_ANYWHERE))
-    )
-    return from_zones.unionByName(from_anywhere)
+def _moves(routes: DataFrame, zones: DataFrame, follow: float) -> DataFrame:
+    """The `chance` of riding from a `zone` to the `next`. Every zone has a move to itself."""
+    rides = routes.where("zone <> next").union(zones.select("zone", "zone", "round_trips"))
+    chance = follow * F.col("trips") / F.greatest("departures", F.lit(1))
+    return join_many_to_one(rides, zones, ["zone"]).select("zone", "next", chance.alias("chance"))
+
 
+def _visits(zones: DataFrame, moves: DataFrame, tolerance: float) -> DataFrame:
+    """Each `zone` with the `visits` that one walk is expected to pay it."""
+    start, few_zones = 1 / max(zones.count(), 1), is_small(zones)
+    # Few zones are broadcast, and if the moves lie by destination a step then shuffles nothing.
+    moves = moves.repartition("next").cache() if few_zones else materialize(moves, "moves")
+    visits, change = zones.select("zone", F.lit(start).alias("visits")), float("inf")
+    try:
+        while change >= tolerance:
+            visits, change = _extrapolate(_iterate(visits, moves, start, few_zones))
+    finally:
+        moves.unpersist()
+    return visits
 
-def _long_run(moves: DataFrame, tolerance: float, few_nodes: bool) -> DataFrame:
-    """Each `node` with its `share` of walkers once further steps no longer change it."""
 
-    def arrivals(shares: DataFrame) -> DataFrame:
-        if few_nodes:
-            leaving = moves.join(F.broadcast(shares), "node")
+def _iterate(visits: DataFrame, moves: DataFrame, start: float, few_zones: bool) -> DataFrame:
+    """Each zone with one column for its visits so far and one for those after each further step.
+
+    A zone is visited by the walks that start there and by the rides that arrive. Its move to
+    itself carries the earlier columns along, so a step reads the one before only once.
+    """
+    steps = visits.toDF("zone", "step_0")
+    for number in range(1, _STEPS_PER_CHECKPOINT + 1):
+        earlier = steps.columns[1:]
+        if few_zones:
+            leaving = moves.join(F.broadcast(steps), "zone")
         else:
-            leaving = join_many_to_one(moves, shares, ["node"], "inner")
-        return leaving.selectExpr("next AS node", "share * chance AS share")
-
-    shares = moves.where(F.col("node") == _ANYWHERE).selectExpr("next AS node", "chance AS share")
-    while True:
-        for _ in range(_STEPS_PER_CHECKPOINT - 1):
-            shares = arrivals(shares).groupBy("node").agg(F.sum("share").alias("share"))
-        last_step = materialize(
-            union_padded([arrivals(shares), shares.toDF("node", "before")])
-            .groupBy("node")
-            .agg(total("share").alias("share"), total("before").alias("before")),
-            "shares",
+            leaving = join_many_to_one(moves, steps, ["zone"], "inner")
+        steps = leaving.groupBy(F.col("next").alias("zone")).agg(
+            *[F.expr(f"sum({name}) FILTER (WHERE zone = next) AS {name}") for name in earlier],
+            F.expr(f"{start!r}d + sum({earlier[-1]} * chance) AS step_{number}"),
         )
-        shares = last_step.drop("before")
-        if last_step.agg(total(F.expr("abs(share - before)"))).first()[0] < tolerance:
-            return shares
+    return materialize(steps, "steps")
+
+
+def _extrapolate(steps: DataFrame) -> tuple[DataFrame, float]:
+    """The best guess at the final visits, and a bound on how far one more step would move it.
+
+    This is reduced rank extrapolation (Sidi, 2008): the weighted mean of the steps whose changes
+    cancel best. The last step is taken instead if that does better, so the iteration always ends.
+    """
+    names = steps.columns[1:]
+    changes = [f"({after} - {before})" for before, after in pairwise(names)]
+
+    def sums(terms: list[str]) -> list[float]:
+        return list(steps.selectExpr(*[f"zeroifnull(sum({term}))" for term in terms]).first())
+
+    def mean(weights: np.ndarray, terms: list[str]) -> str:
+        return " + ".join(f"{weight!r}d * {term}" for weight, term in zip(weights.tolist(), terms))
+
+    products = np.zeros((len(changes), len(changes)))
+    upper = np.triu_indices(len(changes))
+    products[upper] = products.T[upper] = sums(
+        [f"{a} * {b}" for a, b in combinations_with_replacement(changes, 2)]
+    )
+    candidates = [np.eye(len(changes))[-1], _cancelling_weights(products)]
+    left = sums([f"abs({mean(weights, changes)})" for weights in candidates])
+    best = candidates[np.argmin(left)]
+    return steps.selectExpr("zone", f"{mean(best, names[1:])} AS visits"), min(left)
+
+
+def _cancelling_weights(products: np.ndarray) -> np.ndarray:
+    """The weights with sum 1 that give the shortest mean of vectors with these inner products."""
+    identity = np.eye(len(products))
+    last, shifts = identity[-1], identity[:-1] - identity[-1]
+    amounts = np.linalg.lstsq(shifts @ products @ shifts.T, -shifts @ products @ last, rcond=None)[0]
+    return last + amounts @ shifts

@@ -59,13 +59,16 @@ def join_many_to_one(
     return join_on(pieces, copies, [*key, SALT], how, null_safe).drop(SALT, WAYS)
 
 
-def split_hot(
-    rows: DataFrame, key: Sequence[str], hot: DataFrame, null_safe: bool = True
+def split_by_keys(
+    rows: DataFrame, key: Sequence[str], few: DataFrame, null_safe: bool = True
 ) -> tuple[DataFrame, DataFrame]:
-    """The rows that have one of the `hot_keys`, and all the others."""
+    """The rows whose key is among `few`, and all the others. Neither part is shuffled.
+
+    `few` is broadcast, so it must be small or hold nothing but hot keys.
+    """
     return (
-        join_on(rows, F.broadcast(hot), key, "semi", null_safe),
-        join_on(rows, F.broadcast(hot), key, "anti", null_safe),
+        join_on(rows, F.broadcast(few), key, "semi", null_safe),
+        join_on(rows, F.broadcast(few), key, "anti", null_safe),
     )
 
 

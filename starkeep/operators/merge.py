@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from starkeep.errors import AmbiguousMerge
 from starkeep.functions.columns import all_quoted, is_complete, quoted
 from starkeep.operators.dedupe import keep_greatest
-from starkeep.operators.joins import join_many_to_one, join_on, split_hot
+from starkeep.operators.joins import join_many_to_one, join_on, split_by_keys
+from starkeep.operators.sizing import is_small
 from starkeep.operators.skew import hot_keys
 from starkeep.operators.union import require_columns, union_padded
 
@@ -60,12 +61,14 @@ def compare(stored: DataFrame, incoming: DataFrame, rule: MergeRule) -> DataFram
     Returns the key, the structs `_old` and `_new` with the other columns, and `_action`.
     Raises `AmbiguousMerge` if the rule doesn't dedupe and several rows match one stored row.
 
-    No row is shuffled twice: the join reuses the order that removing repeats leaves. Spark can't
-    split a skewed full outer join, so the rows of hot keys are led around it.
+    No row is shuffled twice: the join reuses the order that removing repeats leaves. Spark can
+    neither split nor broadcast a full outer join, so two kinds of rows are led around it without
+    a shuffle: those of hot keys, and the stored rows that a small feed doesn't mention.
     """
     require_columns(incoming.schema, stored.schema, "The feed")
     incoming = incoming.selectExpr(*all_quoted(stored.columns))
     key, null_safe, around = rule.key, rule.null_safe, []
+    small_feed = is_small(incoming) and not is_small(stored)
 
     def old(rows: DataFrame) -> DataFrame:
         return _side(rows, "_old", rule)
@@ -77,13 +80,16 @@ def compare(stored: DataFrame, incoming: DataFrame, rule: MergeRule) -> DataFram
         _refuse_ambiguous(stored, incoming, rule)
         if (hot := hot_keys(incoming, key)) is not None:
             # These keys are repeated, and so are now known to match nothing.
-            unmatched, incoming = split_hot(incoming, key, hot)
+            unmatched, incoming = split_by_keys(incoming, key, hot)
             around.append(new(unmatched))
     if (hot := hot_keys(stored, key)) is not None:
         # Each hot key has at most one partner, so the partners are as few as the hot keys.
-        hot_rows, stored = split_hot(stored, key, hot)
-        partners, incoming = split_hot(incoming, key, hot, null_safe)
+        hot_rows, stored = split_by_keys(stored, key, hot)
+        partners, incoming = split_by_keys(incoming, key, hot, null_safe)
         around.append(join_on(old(hot_rows), F.broadcast(new(partners)), key, "left", null_safe))
+    if small_feed:
+        stored, not_sent = split_by_keys(stored, key, incoming, null_safe)
+        around.append(old(not_sent))
     joined = join_on(old(stored), new(incoming), key, "full", null_safe)
     return _with_action(union_padded([joined, *around]), stored.columns, rule)
 

@@ -20,6 +20,15 @@ def is_small(rows: DataFrame) -> bool:
     return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
 
 
+def spread(rows: DataFrame) -> DataFrame:
+    """The same rows on all cores, for work that costs far more than reading them.
+
+    Spark gives a small input a single task, and well compressed text can be very many rows.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores) if is_small(rows) else rows
+
+
 def sized(rows: DataFrame, purpose: str) -> DataFrame:
     """The same rows, computed once and with their true size unless they are known to be small.
 

@@ -103,22 +103,11 @@ def with_changes(table: Table, changes: DataFrame, rule: MergeRule) -> Table:
 
     updates = sized(keep_greatest(images(UPDATE_AFTER), rule.key), "updates")
     updated = apply_updates(stored, updates, rule)
-    return rewrite(table, touched, updated, images(INSERT), in_file_order=is_small(updates))
-
-
-def rewrite(
-    table: Table,
-    partitions: set[str] | None,
-    stored: DataFrame,
-    added: DataFrame,
-    in_file_order: bool,
-) -> Table:
-    """The table with `stored` and `added` in place of the rows of some partitions.
-
-    Stored rows that no join has shuffled are `in_file_order` and go straight back to disk.
-    """
-    rows = stored.union(table.cluster(added)) if in_file_order else stored.union(added)
-    return table.replace(table.write(rows, clustered=in_file_order), partitions)
+    if is_small(updates):
+        # The updates are broadcast, so stored rows go back to disk in the order of their files.
+        rows = updated.union(table.cluster(images(INSERT)))
+        return table.replace(table.write(rows, clustered=True), touched)
+    return table.replace(updated.union(images(INSERT)), touched)
 
 
 def partitions_touched(table: Table, rows: DataFrame, rule: MergeRule) -> set[str] | None:

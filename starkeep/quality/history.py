@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from starkeep.functions.columns import total
 from starkeep.functions.json_text import json_integer, json_is_false, json_objects
 from starkeep.operators.running import greatest_before
+from starkeep.operators.sizing import spread
 from starkeep.quality.suites import ROW_COUNT
 
 # The checks of one table on one branch form a series in time.
@@ -27,11 +28,11 @@ def checks(log: DataFrame) -> DataFrame:
 
 
 def evaluations(log: DataFrame) -> DataFrame:
-    """One row per expectation result in the log; messages and cut-off JSON give none."""
+    """The log with one row per expectation result; messages and cut-off JSON give none."""
+    others = [name for name in log.columns if name != "expectation_result"]
     items = json_objects("expectation_result", "$", _RESULT_FIELDS)
-    return log.select(*_SERIES, "checked_at", F.inline(items)).select(
-        *_SERIES,
-        "checked_at",
+    return log.select(*others, F.inline(items)).select(
+        *others,
         "expectation_config.expectation_type",
         F.col("expectation_config.kwargs.column").alias("column_name"),
         json_is_false("success").alias("failed"),
@@ -58,14 +59,20 @@ def latest_status(log: DataFrame) -> DataFrame:
 def expectation_failures(log: DataFrame) -> DataFrame:
     """Per table, expectation type and column: how often it failed, and on how many branches."""
     expectation = ("table_name", "expectation_type", "column_name")
+    # A table mostly logs the same result run after run, and parsing costs more than grouping.
+    results = (
+        log.distinct()
+        .groupBy(*_SERIES, "expectation_result")
+        .agg(F.count("*").alias("runs"), F.max("checked_at").alias("last_run_at"))
+    )
     per_branch = (
-        evaluations(log.distinct())
+        evaluations(spread(results))
         .groupBy(*expectation, "repo", "branch")
         .agg(
-            F.expr("count(*) AS evaluations"),
-            F.expr("count_if(failed) AS failures"),
-            F.expr("max(checked_at) FILTER (WHERE failed) AS last_failed_at"),
-            F.expr("sum(unexpected_count) AS unexpected_rows"),
+            F.expr("sum(runs) AS evaluations"),
+            F.expr("sum(if(failed, runs, 0)) AS failures"),
+            F.expr("max(last_run_at) FILTER (WHERE failed) AS last_failed_at"),
+            F.expr("sum(runs * unexpected_count) AS unexpected_rows"),
         )
     )
     return per_branch.groupBy(*expectation).agg(
@@ -98,7 +105,7 @@ def failure_streaks(log: DataFrame) -> DataFrame:
 def row_count_drops(log: DataFrame) -> DataFrame:
     """The checks that counted fewer rows than the one before, although merges never delete."""
     counts = (
-        evaluations(log)
+        evaluations(spread(log))
         .where(f"expectation_type = '{ROW_COUNT}' AND observed_count IS NOT NULL")
         .groupBy(*_SERIES, "checked_at")
         .agg(F.max("observed_count").alias("row_count"))

@@ -16,10 +16,11 @@ from typing import Any, Literal
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from starkeep.errors import SchemaMismatch
-from starkeep.functions.clock import day_of, month_of
+from starkeep.functions.clock import day_number, day_of, month_of
 from starkeep.functions.columns import all_quoted
 from starkeep.operators.union import require_columns
 from starkeep.sources.files import Folder
@@ -161,13 +162,15 @@ class Table:
     def cluster(self, rows: DataFrame) -> DataFrame:
         """Bring rows together by partition, so that no task writes many tiny files.
 
-        A large partition is still split over as many tasks as its size calls for.
+        A month is cut into weeks, which lets time filters skip files, and a large piece is still
+        split over as many tasks as its size calls for.
         """
         partitioning = self.version.partitioning
         if partitioning is None:
             return rows
-        labelled = rows.withColumn("_partition", partitioning.value())
-        return labelled.hint("rebalance", "_partition").drop("_partition")
+        week = F.floor(day_number(partitioning.column) / 7)
+        piece = {"_partition": partitioning.value(), "_week": week}
+        return rows.withColumns(piece).hint("rebalance", *piece).drop(*piece)
 
     def new_folder(self) -> str:
         """An unused path for rows of this table."""

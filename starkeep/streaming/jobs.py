@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starkeep.functions.clock import hour_of
@@ -25,13 +25,12 @@ from starkeep.model import (
     by_pickup,
 )
 from starkeep.operators.dedupe import keep_greatest
-from starkeep.operators.joins import join_many_to_one
-from starkeep.operators.sizing import is_small, sized
-from starkeep.operators.union import union_by_name, union_labelled
-from starkeep.plans.refresh import partitions_touched, rewrite
+from starkeep.operators.supersede import supersede
+from starkeep.operators.union import union_labelled
+from starkeep.plans.refresh import partitions_touched
 from starkeep.sources.namespace import Namespace
 from starkeep.sources.tables import Partitioning, Table, Unit
-from starkeep.streaming.ledger import IS_NEW, record, with_history
+from starkeep.streaming.ledger import IS_NEW, record
 from starkeep.streaming.runner import StreamJob
 
 # Which version of a trip is the newest matters only as far as it decides the amount.
@@ -50,19 +49,14 @@ class UpsertFact(StreamJob):
 
     def apply(self, batch: DataFrame, target: Namespace) -> list[Table]:
         fact = target.table(self.table_name)
-        keys = sized(batch.selectExpr(*TRIP_SORT_KEY, "true AS sent").distinct(), "keys")
-        touched = partitions_touched(fact, keys, FACT_TRIPS.rule)
-        stored = fact.read(partitions=touched)
-        flagged = join_many_to_one(stored, keys, TRIP_SORT_KEY, null_safe=True)
-        rivals = flagged.where("sent").drop("sent")
-        others = flagged.where("sent IS NULL").drop("sent")
-        newest = keep_greatest(union_by_name([rivals, batch]), TRIP_SORT_KEY)
-        return [rewrite(fact, touched, others, newest, in_file_order=is_small(keys))]
+        touched = partitions_touched(fact, batch, FACT_TRIPS.rule)
+        rows = supersede(fact.read(partitions=touched), batch, TRIP_SORT_KEY)
+        return [fact.replace(fact.write(rows, clustered=True), touched)]
 
 
 @dataclass(frozen=True)
 class DropResends(StreamJob):
-    """Append each trip version the first time it comes. A version is a row without its load time."""
+    """Append each trip version, a row without its load time, the first time that it comes."""
 
     unit: Unit = "day"
 
@@ -71,13 +65,11 @@ class DropResends(StreamJob):
 
     def apply(self, batch: DataFrame, target: Namespace) -> list[Table]:
         versions = target.table_or_empty(self.table_name, batch.schema, by_pickup(self.unit))
-        unseen = (
-            with_history(batch, versions, TRIP_KEY)
-            .groupBy(*self.columns)
-            .agg(F.bool_and(IS_NEW).alias(IS_NEW))
-            .where(IS_NEW)
-        )
-        return [versions.append(unseen.drop(IS_NEW))]
+        return [record(versions, batch, TRIP_KEY, self._news).ledger]
+
+    def _news(self, history: DataFrame) -> DataFrame:
+        versions = history.groupBy(*self.columns).agg(F.bool_and(IS_NEW).alias("unseen"))
+        return versions.where("unseen").drop("unseen")
 
 
 @dataclass(frozen=True)
@@ -90,27 +82,28 @@ class TotalZoneHours(StreamJob):
     columns = (*TRIP_KEY, *_UP_TO_AMOUNT)
 
     def apply(self, batch: DataFrame, target: Namespace) -> list[Table]:
-        entries = keep_greatest(batch.where("pickup_date IS NOT NULL"), TRIP_SORT_KEY)
-        ledger, history, touched = record(
-            target, self.table_name, entries, TRIP_KEY, by_pickup(self.unit)
-        )
-        moves = self._moves(history)
+        entries = batch.where("pickup_date IS NOT NULL")
+        ledger = target.table_or_empty("counted_trips", entries.schema, by_pickup(self.unit))
+        ledger, news, touched = record(ledger, entries, TRIP_KEY, self._news)
+        hour = hour_of("pickup_date").alias("pickup_hour")
+        moves = news.select(hour, "pickup_location_id", "trips", "amount")
         totals = _beside(ledger, target, self.table_name, self._added(moves), "pickup_hour")
         moved = self._added(totals.read(partitions=touched).union(moves))
         return [ledger, totals.replace(moved, touched)]
 
     @staticmethod
-    def _moves(history: DataFrame) -> DataFrame:
-        """For each trip, what its newest version adds beyond the one that was counted so far."""
+    def _news(history: DataFrame) -> DataFrame:
+        """Each trip with a newer version `now`, and what that adds beyond the one that `was`."""
         version = F.struct(*_UP_TO_AMOUNT)
         return (
             history.groupBy(*TRIP_SORT_KEY)
             .agg(F.max(version).alias("now"), F.max(F.when(~F.col(IS_NEW), version)).alias("was"))
-            .select(
-                hour_of("pickup_date").alias("pickup_hour"),
-                "pickup_location_id",
-                F.expr("if(was IS NULL, 1L, 0L) AS trips"),
-                F.expr("zeroifnull(now.total_amount) - zeroifnull(was.total_amount) AS amount"),
+            .where("now IS DISTINCT FROM was")
+            .selectExpr(
+                *TRIP_KEY,
+                "now.*",
+                "if(was IS NULL, 1L, 0L) AS trips",
+                "zeroifnull(now.total_amount) - zeroifnull(was.total_amount) AS amount",
             )
         )
 
@@ -129,40 +122,40 @@ class CheckLoads(StreamJob):
 
     table_name = "load_checks"
     columns = ("feed", "loaded_at", *TRIP_KEY)
+    _key = ("feed", "load_hour", *TRIP_KEY)
+    _counts = ("row_count", "incomplete_rows", "unexpected_count")
 
     def apply(self, batch: DataFrame, target: Namespace) -> list[Table]:
-        key = ["feed", "load_hour", *TRIP_KEY]
-        entries = batch.withColumn("load_hour", hour_of("loaded_at")).groupBy(*key).count()
+        hourly = batch.withColumn("load_hour", hour_of("loaded_at"))
+        entries = hourly.selectExpr(*self._key, "1L AS row_count")
         by_load = Partitioning(f"load_{self.unit}", "load_hour", self.unit)
-        ledger, history, touched = record(target, self.table_name, entries, key, by_load)
-        moves = self._moves(history, key)
+        ledger = target.table_or_empty("loaded_trip_keys", entries.schema, by_load)
+        ledger, news, touched = record(ledger, entries, self._key, self._news)
+        moves = news.drop(*TRIP_KEY)
         checks = _beside(ledger, target, self.table_name, self._added(moves), "load_hour")
         moved = self._added(checks.read(moves.columns, touched).union(moves))
         return [ledger, checks.replace(moved, touched)]
 
-    @staticmethod
-    def _moves(history: DataFrame, key: list[str]) -> DataFrame:
+    def _news(self, history: DataFrame) -> DataFrame:
         """For each key of a load, what its rows `now` add to the counts beyond what it `was`."""
-        earlier = F.when(~F.col(IS_NEW), F.col("count"))
+        earlier = F.when(~F.col(IS_NEW), F.col("row_count"))
         return (
-            history.groupBy(*key)
-            .agg(total("count").alias("now"), total(earlier).alias("was"))
+            history.groupBy(*self._key)
+            .agg(total("row_count").alias("now"), total(earlier).alias("was"))
+            .where("now > was")
             .withColumn("complete", is_complete(TRIP_KEY))
             .selectExpr(
-                "feed",
-                "load_hour",
+                *self._key,
                 "now - was AS row_count",
                 "if(complete, 0, now - was) AS incomplete_rows",
                 "if(complete, if(now > 1, now, 0) - if(was > 1, was, 0), 0) AS unexpected_count",
             )
         )
 
-    @staticmethod
-    def _added(rows: DataFrame) -> DataFrame:
-        counts = ("row_count", "incomplete_rows", "unexpected_count")
+    def _added(self, rows: DataFrame) -> DataFrame:
         return (
             rows.groupBy("feed", "load_hour")
-            .agg(*[F.sum(name).alias(name) for name in counts])
+            .agg(*[F.sum(name).alias(name) for name in self._counts])
             .withColumn("success", F.expr("incomplete_rows = 0 AND unexpected_count = 0"))
         )
 
@@ -178,20 +171,15 @@ class MatchFeeds(StreamJob):
 
     def apply(self, batch: DataFrame, target: Namespace) -> list[Table]:
         report = F.struct("loaded_at", "total_amount")
-        by_feed = {feed: F.when(F.col("feed") == feed, report) for feed in (YELLOW, GREEN)}
-        entries = self._latest(batch.where(is_complete(TRIP_KEY)).withColumns(by_feed))
-        ledger, history, touched = record(
-            target, self.table_name, entries, TRIP_KEY, by_pickup(self.unit)
-        )
-        found = (
-            self._latest(history, F.bool_or(IS_NEW).alias(IS_NEW))
-            .where(f"{IS_NEW} AND {YELLOW} IS NOT NULL AND {GREEN} IS NOT NULL")
-            .selectExpr(
-                *TRIP_KEY,
-                f"{YELLOW}.total_amount AS yellow_amount",
-                f"{GREEN}.total_amount AS green_amount",
-                f"{YELLOW}.total_amount <=> {GREEN}.total_amount AS agree",
-            )
+        by_feed = [F.when(F.col("feed") == feed, report).alias(feed) for feed in (YELLOW, GREEN)]
+        entries = batch.where(is_complete(TRIP_KEY)).select(*TRIP_KEY, *by_feed)
+        ledger = target.table_or_empty("reported_trips", entries.schema, by_pickup(self.unit))
+        ledger, news, touched = record(ledger, entries, TRIP_KEY, self._news)
+        found = news.where(is_complete([YELLOW, GREEN])).selectExpr(
+            *TRIP_KEY,
+            f"{YELLOW}.total_amount AS yellow_amount",
+            f"{GREEN}.total_amount AS green_amount",
+            f"{YELLOW}.total_amount <=> {GREEN}.total_amount AS agree",
         )
         matches = _beside(ledger, target, self.table_name, found, "pickup_date")
         both = union_labelled({True: found, False: matches.read(partitions=touched)}, IS_NEW)
@@ -199,10 +187,11 @@ class MatchFeeds(StreamJob):
         return [ledger, matches.replace(current, touched)]
 
     @staticmethod
-    def _latest(rows: DataFrame, *more: Column) -> DataFrame:
-        """Each trip with the latest report of either feed, in a column named after the feed."""
+    def _news(history: DataFrame) -> DataFrame:
+        """Each trip of the batch with the latest report of either feed, named after the feed."""
         reports = [F.max(feed).alias(feed) for feed in (YELLOW, GREEN)]
-        return rows.groupBy(*TRIP_SORT_KEY).agg(*reports, *more)
+        trips = history.groupBy(*TRIP_SORT_KEY).agg(*reports, F.bool_or(IS_NEW).alias("in_batch"))
+        return trips.where("in_batch").drop("in_batch")
 
 
 def _beside(ledger: Table, target: Namespace, name: str, like: DataFrame, time: str) -> Table:

@@ -8,7 +8,7 @@ one entry per key. A batch writes only its own entries and reads only the partit
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -17,43 +17,41 @@ from pyspark.sql import functions as F
 from starkeep.functions.columns import fingerprint
 from starkeep.operators.sizing import is_small
 from starkeep.operators.union import union_labelled
-from starkeep.sources.namespace import Namespace
-from starkeep.sources.tables import Partitioning, Table
+from starkeep.sources.tables import Table
 
 IS_NEW = "is_new"
 
 
 class Recorded(NamedTuple):
-    """The ledger to commit, the batch's entries `with_history`, and their partitions."""
+    """The ledger to commit, the `news` that it gained as they were written, and their partitions."""
 
     ledger: Table
-    history: DataFrame
+    news: DataFrame
     partitions: set[str]
 
 
 def record(
-    target: Namespace, job: str, entries: DataFrame, key: Sequence[str], partitioning: Partitioning
+    ledger: Table, entries: DataFrame, key: Sequence[str], news: Callable[[DataFrame], DataFrame]
 ) -> Recorded:
-    """Append a batch's entries to a job's ledger, which the first batch creates."""
-    ledger = target.table_or_empty(f"{job}_ledger", entries.schema, partitioning)
-    written = ledger.write(entries)
-    history = with_history(written.read(target.spark), ledger, key, written.partitions)
-    return Recorded(ledger.append(written), history, written.partitions)
+    """Append to a ledger what a batch's entries change in it.
+
+    `news` gets the entries `with_history` and returns those worth keeping. It may add columns for
+    the job's own use, which the ledger doesn't show.
+    """
+    written = ledger.write(news(with_history(entries, ledger, key)))
+    return Recorded(ledger.append(written), written.read(ledger.spark), written.partitions)
 
 
-def with_history(
-    new: DataFrame, ledger: Table, key: Sequence[str], partitions: set[str] | None = None
-) -> DataFrame:
+def with_history(new: DataFrame, ledger: Table, key: Sequence[str]) -> DataFrame:
     """The new rows and all earlier ones with their keys, told apart by `IS_NEW`.
 
-    `partitions` are those of the new rows, if the caller knows them. Earlier rows of other keys
-    may come too. After a small batch nearly all of those are dropped in the scan, so that grouping
-    by the key shuffles little more than the batch.
+    Earlier rows of other keys may come too. After a small batch nearly all of those are dropped
+    in the scan, so that grouping by the key shuffles little more than the batch.
     """
-    if partitions is None and ledger.version.folders:
-        partitions = ledger.version.partitioning.partitions_of(new)
-    earlier = ledger.read(partitions=partitions)
-    wanted = new.select(fingerprint(key).alias("_wanted"))
-    if not is_small(earlier) and is_small(wanted):
-        earlier = earlier.join(F.broadcast(wanted), fingerprint(key) == F.col("_wanted"), "semi")
+    layout = ledger.version
+    touched = layout.partitioning.partitions_of(new) if layout.folders else set()
+    earlier = ledger.read(partitions=touched)
+    if is_small(new) and not is_small(earlier):
+        wanted = F.broadcast(new.select(fingerprint(key).alias("_wanted")))
+        earlier = earlier.join(wanted, fingerprint(key) == F.col("_wanted"), "semi")
     return union_labelled({False: earlier, True: new}, IS_NEW)

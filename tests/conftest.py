@@ -25,6 +25,9 @@ settings.register_profile(
 )
 settings.load_profile("spark")
 
+# Tiny queries end long before Java's optimizing compiler would pay off.
+JAVA_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> SparkSession:
@@ -34,6 +37,7 @@ def spark(tmp_path_factory) -> SparkSession:
         "local[*]",
         {
             "spark.checkpoint.dir": str(folder / "shared"),
+            "spark.driver.extraJavaOptions": JAVA_OPTIONS,
             "spark.driver.memory": "4g",
             "spark.sql.session.timeZone": "America/New_York",
             "spark.sql.shuffle.partitions": "8",

@@ -8,6 +8,7 @@ from hypothesis import strategies as st
 
 from starkeep.errors import AmbiguousMerge, SchemaMismatch
 from starkeep.operators.merge import MergeRule, change_feed, classify, upsert
+from starkeep.operators.sizing import SMALL_BYTES_SETTING
 from starkeep.sources.literal import literal_rows
 from starkeep.sources.scratch import materialize
 from tests import by_hand
@@ -32,14 +33,18 @@ def frames(spark, *row_lists):
     return [literal_rows(spark, rows, SCHEMA) for rows in row_lists]
 
 
+def merged_by_hand(stored, incoming, rule):
+    names = ("id", "label", "size", "note")
+    old, new = ([dict(zip(names, row)) for row in rows] for rows in (stored, incoming))
+    return [(*row.values(), action) for row, action in by_hand.merge(old, new, rule)]
+
+
 @pytest.mark.parametrize("null_safe", [False, True])
 @given(stored=tables, incoming=tables)
 def test_agrees_with_a_merge_by_hand(spark, null_safe, stored, incoming):
     rule = replace(RULE, dedupe=True, null_safe=null_safe)
-    old, new = frames(spark, stored, incoming)
-    as_dicts = [[dict(zip(old.columns, row)) for row in rows] for rows in (stored, incoming)]
-    expected = [(*row.values(), action) for row, action in by_hand.merge(*as_dicts, rule)]
-    assert_rows(classify(old, new, rule), expected)
+    found = classify(*frames(spark, stored, incoming), rule)
+    assert_rows(found, merged_by_hand(stored, incoming, rule))
 
 
 def test_a_null_on_one_side_is_no_change_unless_another_column_differs(spark):
@@ -98,6 +103,18 @@ def test_each_side_is_shuffled_once(spark):
     assert plan_of(upsert(old, new, replace(RULE, dedupe=True))).count("Exchange hash") == 2
 
 
+@pytest.mark.parametrize("null_safe", [False, True])
+def test_a_small_feed_leaves_the_other_rows_of_a_large_table_unshuffled(spark, configure, null_safe):
+    configure(SMALL_BYTES_SETTING, 1000)
+    rule = replace(RULE, dedupe=True, null_safe=null_safe)
+    stored = [(key, "a", 1, "x") for key in (*range(60), *[0] * 30, 5, None)]
+    incoming = [(key, "b", 1, "y") for key in (0, 5, 5, 99, None)] + [(6, "a", 1, "y")]
+    merged = classify(*frames(spark, stored, incoming), rule)
+    assert_rows(merged, merged_by_hand(stored, incoming, rule))
+    not_sent = plan_of(merged).split("\n   +- ")[-1]
+    assert "LeftAnti" in not_sent and "Exchange hash" not in not_sent
+
+
 @pytest.mark.parametrize("hot_id", ["0", "NULL"])
 def test_a_key_with_a_third_of_the_rows_fills_no_task(spark, as_if_large, configure, hot_id):
     configure("spark.sql.adaptive.coalescePartitions.enabled", False)
