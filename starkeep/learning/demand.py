@@ -46,7 +46,7 @@ def cluster_zones(trips: DataFrame, clusters: int = 4) -> DataFrame:
     profiles = materialize(profiles, "profiles")
     clusters = min(clusters, profiles.select("profile").distinct().count())
     if clusters < 2:
-        return profiles.selectExpr("pickup_location_id", "trips", "1 AS cluster_no", "0d AS distance")
+        return profiles.drop("profile").selectExpr("*", "1 AS cluster_no", "0d AS distance")
 
     points = profiles.withColumn("features", array_to_vector("profile"))
     for seed in _SEEDS:

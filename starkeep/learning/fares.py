@@ -20,14 +20,18 @@ def fit_tariffs(trips: DataFrame, min_trips: int = 30) -> DataFrame:
     however unevenly the trips are spread over them. The figures are null where distance and
     time don't vary independently, since many tariffs then fit equally well.
     """
+    # k stands for kilometres, m for minutes and y for the amount.
     observations = trips.where(_USABLE).selectExpr(
-        "rate_code_id", "trip_distance AS k", "double(trip_time_mn) AS m", "double(total_amount) AS y"
+        "rate_code_id",
+        "trip_distance AS k",
+        "double(trip_time_mn) AS m",
+        "double(total_amount) AS y",
     )
     moments = observations.groupBy("rate_code_id").agg(
         F.count("*").alias("trips"),
         F.expr("min(k) < max(k) AND min(m) < max(m) AS both_vary"),
         *[F.expr(f"avg({a}) AS mean_{a}") for a in "kmy"],
-        *[F.expr(f"covar_pop({a}, {b}) AS {a}{b}") for a, b in ("kk", "km", "mm", "ky", "my", "yy")],
+        *[F.covar_pop(a, b).alias(a + b) for a, b in ("kk", "km", "mm", "ky", "my", "yy")],
     )
     unique = f"both_vary AND kk * mm - km * km > {_COLLINEAR} * kk * mm"
     return (

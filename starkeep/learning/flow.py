@@ -127,5 +127,6 @@ def _cancelling_weights(products: np.ndarray) -> np.ndarray:
     """The weights with sum 1 that give the shortest mean of vectors with these inner products."""
     identity = np.eye(len(products))
     last, shifts = identity[-1], identity[:-1] - identity[-1]
-    amounts = np.linalg.lstsq(shifts @ products @ shifts.T, -shifts @ products @ last, rcond=None)[0]
+    normal_equations = shifts @ products @ shifts.T, -shifts @ products @ last
+    amounts, *_ = np.linalg.lstsq(*normal_equations, rcond=None)
     return last + amounts @ shifts

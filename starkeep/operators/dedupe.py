@@ -26,7 +26,7 @@ def keep_greatest(
     groups = rows.groupBy(*all_quoted(key)).agg(
         F.expr(f"max(struct({', '.join(ranking)})) AS _greatest"), F.expr("count(*) AS _copies")
     )
-    columns = [quoted(name) if name in key else f"_greatest.{quoted(name)}" for name in rows.columns]
+    columns = [quoted(c) if c in key else f"_greatest.{quoted(c)}" for c in rows.columns]
     if copies:
         columns.append(f"_copies AS {quoted(copies)}")
     return groups.selectExpr(*columns)

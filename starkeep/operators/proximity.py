@@ -95,7 +95,8 @@ def _runs(rows: DataFrame, same: Sequence[str], start: str, end: str, reach: int
         )
         .where("_keep")
         .withColumn("_id", F.when(F.col("_opens"), F.monotonically_increasing_id()))
-        .select(*rows.columns, "_x", "_y", F.last("_id", ignorenulls=True).over(so_far).alias("_run"))
+        .withColumn("_run", F.last("_id", ignorenulls=True).over(so_far))
+        .select(*rows.columns, "_x", "_y", "_run")
     )
     return materialize(runs, "runs")
 
@@ -104,7 +105,8 @@ def _links_within_cells(cells: DataFrame, same: Sequence[str]) -> DataFrame:
     """An edge from every run of a cell to the cell's least run."""
     cell = ["_cell_x", "_cell_y", *same]
     shared = cells.groupBy(*cell).agg(F.min("_run").alias("b"), F.max("_run").alias("last"))
-    return join_many_to_one(cells, shared.where("b < last"), cell, "inner").selectExpr("_run AS a", "b")
+    linked = join_many_to_one(cells, shared.where("b < last"), cell, "inner")
+    return linked.selectExpr("_run AS a", "b")
 
 
 def _links_between_cells(cells: DataFrame, same: Sequence[str], reach: int) -> DataFrame:

@@ -38,9 +38,11 @@ def replay(stored: DataFrame, batches: DataFrame, batch_count: int, rule: MergeR
             (done, next) -> if({rule.changed("element_at(done, -1)", "next")},
                                array_append(done, next), done))"""
     )
-    versions = per_batch.select(
-        *key, can_match.alias("_matches"), F.when(can_match, accepted).otherwise(F.col("_sent")).alias("_all")
-    ).selectExpr("*", "posexplode(_all) AS (_place, _row)")
+    versions = (
+        per_batch.withColumn("_matches", can_match)
+        .withColumn("_all", F.when(can_match, accepted).otherwise(F.col("_sent")))
+        .selectExpr(*key, "_matches", "_all", "posexplode(_all) AS (_place, _row)")
+    )
     history = versions.selectExpr(
         *[quoted(name) if name in rule.key else f"_row.{quoted(name)}" for name in stored.columns],
         f"""CASE WHEN _row.batch_no = 0 THEN '{KEEP}'

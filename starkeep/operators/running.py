@@ -71,4 +71,5 @@ def _fold_before(
         .where("_carried IS NOT NULL")
     )
     parts = ranged.withColumn("_in_range", before(piece, order))
-    return join_on(parts, F.broadcast(carried), piece, "left", null_safe=True).drop("_value", "_range")
+    completed = join_on(parts, F.broadcast(carried), piece, "left", null_safe=True)
+    return completed.drop("_value", "_range")

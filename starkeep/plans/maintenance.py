@@ -70,9 +70,8 @@ def repair_duplicates(warehouse: Warehouse, repo: str = UNSET, branch: str = UNS
     """
     target = warehouse.target(repo, branch)
     fact, key = target.table(FACT_TRIPS.name), FACT_TRIPS.rule.key
-    written = fact.write(
-        keep_greatest(fact.read(), key, copies="removed").withColumn("removed", F.expr("removed - 1"))
-    )
+    kept = keep_greatest(fact.read(), key, copies="copies")
+    written = fact.write(kept.withColumn("removed", F.col("copies") - 1).drop("copies"))
     repaired = written.read(warehouse.spark)
     survivors = sized(repaired.where("removed > 0").drop("removed"), "survivors")
     copies = join_many_to_one(fact.read(), survivors.select(*key), key, "semi", null_safe=True)
@@ -90,9 +89,9 @@ def infer_zones(warehouse: Warehouse, repo: str = UNSET, branch: str = UNSET) ->
     fact, zones = target.tables([FACT_TRIPS.name, DIM_ZONE.name]).values()
     trips = union_by_name([fact.read(), read_feeds(warehouse, FACT_TRIPS)])
     used = trips.select(F.explode(F.array(*ZONE_COLUMNS)).alias("location_id")).dropna().distinct()
-    placeholders = used.join(zones.read("location_id").distinct(), "location_id", "anti").withColumns(
-        {**{name: F.lit(PLACEHOLDER) for name in DIM_ZONE.rule.compared}, "inferred": F.lit(True)}
-    )
+    unknown = used.join(zones.read("location_id").distinct(), "location_id", "anti")
+    labels = {name: F.lit(PLACEHOLDER) for name in DIM_ZONE.rule.compared}
+    placeholders = unknown.withColumns({**labels, "inferred": F.lit(True)})
     stored = zones.read().withColumn("inferred", F.lit(False))
     written = zones.write(stored.unionByName(placeholders, allowMissingColumns=True))
     return Rewrite(target.commit(zones.replace(written))[0], written.read(warehouse.spark))
@@ -105,7 +104,7 @@ def roll_back(
     branch: str = UNSET,
     table_names: Sequence[str] = tuple(STAR),
 ) -> list[Table]:
-    """Make the tables what they were at an earlier commit. This is a new commit; nothing is lost."""
+    """Make the tables what they were at an earlier commit. Later commits stay readable."""
     target = warehouse.target(repo, branch)
     earlier = target.tables(table_names, target.state(commit_number))
     return target.point_at({name: table.version for name, table in earlier.items()})

@@ -127,7 +127,9 @@ class _LogEntries:
         rows = [(*origin, check.table_name, check.success_text, check.detail) for check in checks]
         return literal_rows(self.warehouse.spark, rows, LOG_SCHEMA)
 
-    def write(self, log: CheckLog, checks: Sequence[Check], skip_logged: bool) -> dict[str, Version]:
+    def write(
+        self, log: CheckLog, checks: Sequence[Check], skip_logged: bool
+    ) -> dict[str, Version]:
         """Write each table's row, ready to be appended when its turn comes."""
         table = log.table()
         logged = self._logged(table.read()) if skip_logged else set()

@@ -79,7 +79,8 @@ def amount_drift(trips: DataFrame, stored: DataFrame) -> DataFrame:
     One is added to every bin's count, so that empty bins have a share too.
     """
     month = ["feed", "load_month"]
-    sent = trips.groupBy("feed", month_of("loaded_at").alias("load_month"), F.expr(_AMOUNT_BIN)).count()
+    monthly = trips.withColumn("load_month", month_of("loaded_at"))
+    sent = monthly.groupBy(*month, F.expr(_AMOUNT_BIN)).count()
     known = stored.groupBy(F.expr(_AMOUNT_BIN)).agg(F.count("*").alias("stored"))
     every_bin = (
         sent.groupBy(*month)

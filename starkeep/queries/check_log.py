@@ -18,7 +18,8 @@ _CHECKS_SQL = """(
 
 _EVALUATIONS_SQL = """(
     SELECT *, unnest(items) AS item
-    FROM (SELECT *, json_extract(if(json_valid(expectation_result), expectation_result, '0'), '$[*]') AS items
+    FROM (SELECT *, json_extract(
+              if(json_valid(expectation_result), expectation_result, '0'), '$[*]') AS items
           FROM (SELECT DISTINCT * FROM check_log))
     WHERE len([1 FOR e IN items IF json_type(e) <> 'OBJECT']) = 0)"""
 
@@ -85,13 +86,15 @@ def log_row_count_drops(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 ROW_COUNT_DROPS_SQL = f"""
-    SELECT *, lag(checked_at) OVER series AS previous_at, lag(row_count) OVER series AS previous_count
+    SELECT *, lag(checked_at) OVER series AS previous_at,
+        lag(row_count) OVER series AS previous_count
     FROM (
         SELECT repo, branch, table_name, checked_at,
             max(TRY_CAST(item ->> '$.result.observed_value' AS BIGINT)) AS row_count
         FROM {_EVALUATIONS_SQL}
         WHERE json_type(item, '$.result.observed_value') LIKE '%BIGINT'
-          AND (item ->> '$.expectation_config.expectation_type') = 'expect_table_row_count_to_be_between'
+          AND (item ->> '$.expectation_config.expectation_type')
+              = 'expect_table_row_count_to_be_between'
         GROUP BY ALL)
     WINDOW series AS (PARTITION BY repo, branch, table_name ORDER BY checked_at)
     QUALIFY row_count < previous_count"""

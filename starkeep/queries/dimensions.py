@@ -84,7 +84,7 @@ REFRESHED_ZONES_SQL = _refreshed_sql(DIM_ZONE)
 
 
 def infer_missing_zones(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The zones with an `inferred` placeholder for each id that only trips know, so all can join."""
+    """The zones with an `inferred` placeholder for each id that only trips know."""
     return infer_zones(stage(spark, sf_dir, DIM_ZONE, FACT_TRIPS)).annotated
 
 

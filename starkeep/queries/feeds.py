@@ -19,7 +19,8 @@ def read_table_columns(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Three columns of the green feed, found in a warehouse by zone, kind and name."""
     zone = empty_warehouse(spark).standardized
     zone.save(GREEN, Extract(spark, sf_dir).read(GREEN), TRANSACTIONAL)
-    return zone.table(GREEN, TRANSACTIONAL).read(["pickup_date", "pickup_location_id", "total_amount"])
+    table = zone.table(GREEN, TRANSACTIONAL)
+    return table.read(["pickup_date", "pickup_location_id", "total_amount"])
 
 
 GREEN_COLUMNS_SQL = "SELECT pickup_date, pickup_location_id, total_amount FROM green_trips"
@@ -70,7 +71,8 @@ def _key_counts_sql(table: StarTable) -> str:
     key = ", ".join(table.rule.key)
     complete = sql.each("{0} IS NOT NULL", table.rule.key, " AND ")
     sent, held = (
-        f"SELECT {key} FROM {rows} WHERE {complete} GROUP BY ALL" for rows in (feed, sql.given(table))
+        f"SELECT {key} FROM {rows} WHERE {complete} GROUP BY ALL"
+        for rows in (feed, sql.given(table))
     )
     return f"""
         SELECT '{table.name}' AS table_name, count(*) AS feed_rows,
@@ -99,7 +101,8 @@ VENDOR_ACCOUNTS_SQL = f"""
         count(*) FILTER (kind = 'matched') AS matched,
         count(*) FILTER (kind = 'keep') AS stored_only,
         {sql.money("if(kind = 'kept', total_amount, 0)")} AS kept_amount,
-        {sql.money("if(kind IN ('insert', 'update', 'noop', 'keep'), total_amount, 0)")} AS table_amount
+        {sql.money("if(kind IN ('insert', 'update', 'noop', 'keep'), total_amount, 0)")}
+            AS table_amount
     FROM (
         SELECT vendor_id, total_amount, 'sent' AS kind FROM {sql.SENT}
         UNION ALL SELECT vendor_id, total_amount, 'kept' FROM {sql.kept()}
@@ -116,7 +119,8 @@ def missed_updates(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 _DIFFERING_SQL = sql.each(
-    "if(s.{0} IS DISTINCT FROM i.{0}, '{0}', NULL)", (*MEASURES, "tip_amount", "trip_mode_id", "remark")
+    "if(s.{0} IS DISTINCT FROM i.{0}, '{0}', NULL)",
+    (*MEASURES, "tip_amount", "trip_mode_id", "remark"),
 )
 MISSED_UPDATES_SQL = f"""
     SELECT {sql.each("s.{0}", TRIP_KEY)}, concat_ws(',', {_DIFFERING_SQL}) AS differing,
@@ -126,6 +130,30 @@ MISSED_UPDATES_SQL = f"""
     WHERE NOT {sql.changed()} AND differing <> ''"""
 
 
+def backfill_preview(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """For each pickup month, the rows that a backfill would remove, add and correct."""
+    extract = Extract(spark, sf_dir)
+    return merge_audit.preview_backfill(extract.stored_trips(), extract.sent_trips())
+
+
+BACKFILL_EFFECTS_SQL = f"""
+    WITH sent AS {sql.kept()}, held AS {sql.kept("fact_trips")}
+    SELECT {sql.month("pickup_date")} AS pickup_month,
+        count(*) FILTER (kind = 'stored') AS rows_before,
+        count(*) FILTER (kind = 'withdrawn') AS withdrawn,
+        rows_before - withdrawn - count(*) FILTER (kind = 'both') AS extra_copies,
+        count(*) FILTER (kind = 'sent') - count(*) FILTER (kind = 'both') AS missing,
+        count(*) FILTER (kind = 'differs') - missing AS stale,
+        count(*) FILTER (kind = 'sent') AS rows_after
+    FROM (
+        SELECT *, 'stored' AS kind FROM fact_trips
+        UNION ALL SELECT *, 'sent' FROM sent
+        UNION ALL SELECT *, 'withdrawn' FROM fact_trips s ANTI JOIN sent i ON {sql.SAME_TRIP}
+        UNION ALL SELECT *, 'both' FROM sent i SEMI JOIN held s ON {sql.SAME_TRIP}
+        UNION ALL SELECT *, 'differs' FROM (FROM sent EXCEPT FROM held))
+    WHERE pickup_date IS NOT NULL GROUP BY 1"""
+
+
 def duplicate_trip_report(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The trips that are sent more than once, by which feed, and whether the copies disagree."""
     return merge_audit.duplicate_trips(Extract(spark, sf_dir).trip_feeds())

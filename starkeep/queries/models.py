@@ -20,12 +20,14 @@ def learn_fare_model(spark: SparkSession, sf_dir: str) -> DataFrame:
 # One regressor after the other: the price per minute comes from what distance leaves unexplained.
 TARIFFS_SQL = """
     WITH usable AS (
-        SELECT rate_code_id, trip_distance AS km, trip_time_mn::DOUBLE AS mn, total_amount::DOUBLE AS y
+        SELECT rate_code_id, trip_distance AS km, trip_time_mn::DOUBLE AS mn,
+            total_amount::DOUBLE AS y
         FROM fact_trips
         WHERE rate_code_id IS NOT NULL AND trip_distance > 0 AND trip_distance <= 200
           AND trip_time_mn BETWEEN 1 AND 300 AND total_amount > 0 AND total_amount <= 1000),
     rests AS (
-        SELECT *, mn - km * regr_slope(mn, km) OVER (PARTITION BY rate_code_id) AS rest FROM usable),
+        SELECT *, mn - km * regr_slope(mn, km) OVER (PARTITION BY rate_code_id) AS rest
+        FROM usable),
     timed AS (
         SELECT *, CASE WHEN isfinite(rest) AND var_pop(mn) OVER code > 0
             AND covar_pop(rest, rest) OVER code > 1e-12 * var_pop(mn) OVER code
@@ -50,7 +52,7 @@ def predict_trip_minutes(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def learn_value_ranges(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Each measure's usual range per rate code in the fact table, and the feed values outside it."""
+    """Each measure's usual stored range per rate code, and the feed values outside it."""
     extract = Extract(spark, sf_dir)
     learned = saved("value_ranges", ranges.fit_ranges(extract.stored_trips()))
     return ranges.check_ranges(extract.sent_trips(), learned)
@@ -68,7 +70,8 @@ VALUE_RANGES_SQL = f"""
         SELECT rate_code_id, measure, count(*) AS trained_on,
             min(value) FILTER (100 * place >= n) AS low,
             min(value) FILTER (100 * place >= 99 * n) AS high
-        FROM (SELECT *, row_number() OVER (PARTITION BY rate_code_id, measure ORDER BY value) AS place,
+        FROM (SELECT *,
+                  row_number() OVER (PARTITION BY rate_code_id, measure ORDER BY value) AS place,
                   count(*) OVER (PARTITION BY rate_code_id, measure) AS n
               FROM {_values_sql("fact_trips")})
         GROUP BY ALL HAVING count(*) >= 100)

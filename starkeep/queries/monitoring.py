@@ -93,7 +93,8 @@ def _profile_sql(table: str, column: str, kind: str) -> str:
             min({number}) FILTER (isfinite({number})) AS min_number,
             max({number}) FILTER (isfinite({number})) AS max_number,
             min({time}) AS min_time, max({time}) AS max_time, max(length({text}))::INT AS max_length
-        FROM (SELECT {column}, count({column}) OVER (PARTITION BY {column}) AS copies FROM {table})"""
+        FROM (SELECT {column}, count({column}) OVER (PARTITION BY {column}) AS copies
+              FROM {table})"""
 
 
 COLUMN_PROFILES_SQL = " UNION ALL ".join(
@@ -124,10 +125,12 @@ def daily_volume_alerts(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 VOLUME_ALERTS_SQL = f"""
     WITH counts AS (
-        SELECT feed, CAST(loaded_at AS DATE) AS load_day, count(*) AS n FROM {sql.FEEDS} GROUP BY ALL),
+        SELECT feed, CAST(loaded_at AS DATE) AS load_day, count(*) AS n
+        FROM {sql.FEEDS} GROUP BY ALL),
     days AS (
         SELECT feed, load_day, coalesce(n, 0) AS row_count
-        FROM (SELECT feed, unnest(generate_series(min(load_day), max(load_day), INTERVAL 1 DAY))::DATE AS load_day
+        FROM (SELECT feed, unnest(
+                  generate_series(min(load_day), max(load_day), INTERVAL 1 DAY))::DATE AS load_day
               FROM counts GROUP BY feed)
         LEFT JOIN counts USING (feed, load_day)),
     baselines AS (
@@ -142,7 +145,8 @@ VOLUME_ALERTS_SQL = f"""
 def amount_drift(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How far each feed's monthly amounts have moved from those in the fact table."""
     extract = Extract(spark, sf_dir)
-    return monitors.amount_drift(union_labelled(extract.trip_feeds(), "feed"), extract.stored_trips())
+    sent = union_labelled(extract.trip_feeds(), "feed")
+    return monitors.amount_drift(sent, extract.stored_trips())
 
 
 _BIN_SHARES_SQL = sql.each(

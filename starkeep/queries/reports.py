@@ -46,7 +46,8 @@ def borough_revenue_rollup(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 REVENUE_ROLLUP_SQL = f"""
-    SELECT CAST(3 - grouping(pickup_month) - grouping(borough) - grouping(payment_type_id) AS INT) AS depth,
+    SELECT
+        (3 - grouping(pickup_month) - grouping(borough) - grouping(payment_type_id))::INT AS depth,
         pickup_month, borough, payment_type_id, count(*) AS trips,
         {sql.money("total_amount")} AS amount, {sql.money("tip_amount")} AS tips
     FROM (SELECT *, {sql.month("pickup_date")} AS pickup_month FROM fact_trips)
@@ -62,7 +63,8 @@ def top_routes_per_zone(spark: SparkSession, sf_dir: str) -> DataFrame:
 TOP_ROUTES_SQL = f"""
     SELECT pickup_location_id, dropoff_location_id,
         row_number() OVER (
-            PARTITION BY pickup_location_id ORDER BY count(*) DESC, dropoff_location_id)::INT AS place,
+            PARTITION BY pickup_location_id ORDER BY count(*) DESC, dropoff_location_id
+        )::INT AS place,
         count(*) AS trips, {sql.money("total_amount")} AS amount,
         median(trip_time_mn)::DOUBLE AS median_minutes
     FROM fact_trips WHERE pickup_location_id IS NOT NULL AND dropoff_location_id IS NOT NULL

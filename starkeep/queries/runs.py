@@ -54,7 +54,8 @@ def appended_log(warehouse: Warehouse, since: Table | None = None) -> DataFrame:
 def merge_tasks(spark: SparkSession, report: StarReport) -> DataFrame:
     """One row per table with the `status` of its merge and the rows `inserted` and `updated`."""
     rows = [(task.table_name, task.status, task.inserted, task.updated) for task in report.merges]
-    return literal_rows(spark, rows, "table_name string, status string, inserted long, updated long")
+    schema = "table_name string, status string, inserted long, updated long"
+    return literal_rows(spark, rows, schema)
 
 
 def with_row_counts(per_table: DataFrame, **counted: Mapping[str, DataFrame]) -> DataFrame:
@@ -117,9 +118,8 @@ def star_refresh_curated(spark: SparkSession, sf_dir: str) -> DataFrame:
     warehouse = stage_star(spark, sf_dir)
     before = star_rows(warehouse.curated)
     tasks = merge_tasks(spark, refresh_star(warehouse))
-    return with_row_counts(tasks, rows_before=before, rows_after=star_rows(warehouse.curated)).select(
-        "table_name", "status", "rows_before", "inserted", "updated", "rows_after"
-    )
+    tasks = with_row_counts(tasks, rows_before=before, rows_after=star_rows(warehouse.curated))
+    return tasks.select("table_name", "status", "rows_before", "inserted", "updated", "rows_after")
 
 
 CURATED_RUN_SQL = f"""

@@ -32,14 +32,21 @@ def month(time: str) -> str:
     return f"CAST(date_trunc('month', {time}) AS DATE)"
 
 
+def _union(template: str, names: Iterable[str]) -> str:
+    return "(" + each(template, names, " UNION ALL ") + ")"
+
+
 COLUMNS = ", ".join(TRIP_COLUMNS)
 KEY = ", ".join(TRIP_KEY)
 COMPLETE = "(" + each("{0} IS NOT NULL", TRIP_KEY, " AND ") + ")"
+SAME_TRIP = each("s.{0} IS NOT DISTINCT FROM i.{0}", TRIP_KEY, " AND ")
 
 # The trips of both feeds; the same with their `feed`; and with the fact table, by `table_name`.
-SENT = "(" + each(f"SELECT {COLUMNS} FROM {{0}}", FACT_TRIPS.feeds, " UNION ALL ") + ")"
-FEEDS = "(" + each(f"SELECT '{{0}}' AS feed, {COLUMNS} FROM {{0}}", FACT_TRIPS.feeds, " UNION ALL ") + ")"
-TRIP_TABLES = f"(SELECT 'fact_trips' AS table_name, {COLUMNS} FROM fact_trips UNION ALL FROM {FEEDS})"
+SENT = _union(f"SELECT {COLUMNS} FROM {{0}}", FACT_TRIPS.feeds)
+FEEDS = _union(f"SELECT '{{0}}' AS feed, {COLUMNS} FROM {{0}}", FACT_TRIPS.feeds)
+TRIP_TABLES = _union(
+    f"SELECT '{{0}}' AS table_name, {COLUMNS} FROM {{0}}", (*FACT_TRIPS.feeds, FACT_TRIPS.name)
+)
 
 
 def kept(trips: str = SENT) -> str:
@@ -60,7 +67,9 @@ def changed(rule: MergeRule = FACT_TRIPS.rule) -> str:
     return "coalesce(" + each(f"s.{{0}} {differs} i.{{0}}", rule.compared, " OR ") + ", false)"
 
 
-def classified(stored: str = "fact_trips", incoming: str = kept(), rule: MergeRule = FACT_TRIPS.rule) -> str:
+def classified(
+    stored: str = "fact_trips", incoming: str = kept(), rule: MergeRule = FACT_TRIPS.rule
+) -> str:
     """The merged table with `action`, for two tables with the same column order."""
     on = matches(rule)
     return f"""(
@@ -74,7 +83,9 @@ def classified(stored: str = "fact_trips", incoming: str = kept(), rule: MergeRu
         SELECT s.*, 'keep' FROM merge_stored s ANTI JOIN merge_incoming i ON {on})"""
 
 
-def merged(stored: str = "fact_trips", incoming: str = kept(), rule: MergeRule = FACT_TRIPS.rule) -> str:
+def merged(
+    stored: str = "fact_trips", incoming: str = kept(), rule: MergeRule = FACT_TRIPS.rule
+) -> str:
     """The merged table."""
     return f"(SELECT * EXCLUDE (action) FROM {classified(stored, incoming, rule)})"
 
@@ -99,7 +110,8 @@ def refused(dimension: StarTable, feed: str = "") -> str:
     """Whether a feed, by default the dimension's own, repeats a key that the dimension holds."""
     (key,) = dimension.rule.key
     return f"""EXISTS (
-        SELECT 1 FROM {feed or dimension.feeds[0]} WHERE {key} IN (SELECT {key} FROM {given(dimension)})
+        SELECT 1 FROM {feed or dimension.feeds[0]}
+        WHERE {key} IN (SELECT {key} FROM {given(dimension)})
         GROUP BY {key} HAVING count(*) > 1)"""
 
 
@@ -118,7 +130,7 @@ def star_run(feeds: Mapping[str, str] | None = None) -> str:
     blocked = "(" + " OR ".join(refused(table, feed[table]) for table in DIMENSIONS) + ")"
     tables = {table: refreshed_dimension(table, feed[table]) for table in DIMENSIONS}
     tables[FACT_TRIPS] = _unless(blocked, "fact_trips", kept(), FACT_TRIPS.rule)
-    status = {table: f"if({refused(table, feed[table])}, 'refused', 'merged')" for table in DIMENSIONS}
+    status = {t: f"if({refused(t, feed[t])}, 'refused', 'merged')" for t in DIMENSIONS}
     status[FACT_TRIPS] = f"if({blocked}, 'skipped', 'merged')"
     merges = " UNION ALL ".join(
         f"""SELECT '{table.name}' AS table_name, {status[table]} AS status, {blocked} AS blocked,
@@ -172,14 +184,16 @@ def validation(refreshed: bool = False) -> str:
     """
     rows = {table: f"new_{table.name}" if refreshed else given(table) for table in STAR.values()}
     sizes = " UNION ALL ".join(
-        f"SELECT '{table.name}' AS table_name, count(*) AS row_count FROM {rows[table]}" for table in rows
+        f"SELECT '{table.name}' AS table_name, count(*) AS row_count FROM {rows[table]}"
+        for table in rows
     )
     columns = " UNION ALL ".join(
         f"""SELECT '{table.name}' AS table_name, '{column}' AS column_name,
             typeof(any_value(value)) AS data_type,
             CAST(coalesce(sum(n), 0) AS BIGINT) AS element_count,
             CAST(coalesce(sum(n) FILTER (value IS NULL), 0) AS BIGINT) AS missing_count,
-            CAST(coalesce(sum(n) FILTER (value IS NOT NULL AND n > 1), 0) AS BIGINT) AS unexpected_count
+            CAST(coalesce(sum(n) FILTER (value IS NOT NULL AND n > 1), 0) AS BIGINT)
+                AS unexpected_count
         FROM (SELECT {column} AS value, count(*) AS n FROM {rows[table]} GROUP BY 1)"""
         for table in rows
         for column in columns_of(table)
@@ -198,7 +212,8 @@ def validation(refreshed: bool = False) -> str:
             WHEN 'expect_column_values_to_be_of_type' THEN observed_type = type_name
             WHEN 'expect_column_values_to_be_unique' THEN unexpected_count = 0
             WHEN 'expect_table_row_count_to_be_between'
-                THEN coalesce(row_count >= min_value, true) AND coalesce(row_count <= max_value, true)
+                THEN coalesce(row_count >= min_value, true)
+                 AND coalesce(row_count <= max_value, true)
             END, false) AS success
         FROM suite_items JOIN ({sizes}) ON file_name = table_name || '.data.expectations.json'
         LEFT JOIN table_columns USING (table_name, column_name)),

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starkeep.model import FACT_TRIPS, TRIP_KEY
+from starkeep.model import FACT_TRIPS
 from starkeep.plans.maintenance import partition_fact
 from starkeep.queries import sql_parts as sql
 from starkeep.queries.staging import empty_warehouse
@@ -35,12 +35,11 @@ def stream_fact_upsert(spark: SparkSession, sf_dir: str) -> DataFrame:
     return warehouse.curated.table(FACT_TRIPS.name).read()
 
 
-_SAME_TRIP_SQL = sql.each("s.{0} IS NOT DISTINCT FROM i.{0}", TRIP_KEY, " AND ")
 STREAMED_TRIPS_SQL = f"""
     WITH rivals AS (
-        SELECT s.* FROM fact_trips s SEMI JOIN {sql.SENT} i ON {_SAME_TRIP_SQL}
+        SELECT s.* FROM fact_trips s SEMI JOIN {sql.SENT} i ON {sql.SAME_TRIP}
         UNION ALL FROM {sql.SENT})
-    SELECT s.* FROM fact_trips s ANTI JOIN {sql.SENT} i ON {_SAME_TRIP_SQL}
+    SELECT s.* FROM fact_trips s ANTI JOIN {sql.SENT} i ON {sql.SAME_TRIP}
     UNION ALL FROM {sql.kept("rivals")}"""
 
 
@@ -84,7 +83,8 @@ def stream_cross_feed_matches(spark: SparkSession, sf_dir: str) -> DataFrame:
     return _final_table(spark, sf_dir, jobs.MatchFeeds(unit="month"))
 
 
-_LATEST_AMOUNT_SQL = "first(total_amount ORDER BY loaded_at DESC NULLS LAST, total_amount DESC NULLS LAST)"
+_LATEST_AMOUNT_SQL = """
+    first(total_amount ORDER BY loaded_at DESC NULLS LAST, total_amount DESC NULLS LAST)"""
 CROSS_FEED_MATCHES_SQL = f"""
     SELECT *, yellow_amount IS NOT DISTINCT FROM green_amount AS agree
     FROM (SELECT {sql.KEY}, {_LATEST_AMOUNT_SQL} AS yellow_amount FROM yellow_trips GROUP BY ALL)

@@ -62,7 +62,9 @@ def expect_column_type(spark: SparkSession, sf_dir: str) -> DataFrame:
     return _results(spark, sf_dir, COLUMN_TYPE, *columns)
 
 
-TYPE_RESULTS_SQL = _results_sql(COLUMN_TYPE, "column_name, type_name AS expected_type, observed_type")
+TYPE_RESULTS_SQL = _results_sql(
+    COLUMN_TYPE, "column_name, type_name AS expected_type, observed_type"
+)
 
 
 def expect_values_unique(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -98,7 +100,7 @@ BRANCH_VERDICTS_SQL = f"""
 
 
 def list_repeated_values(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The values that make any branch's uniqueness expectations fail, with their numbers of rows."""
+    """The values that make any branch's uniqueness expectations fail, and their `copies`."""
     files, tables = _inputs(spark, sf_dir)
     return repeated_values(suites_of(files, tables), tables)
 

@@ -7,6 +7,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starkeep.functions.clock import month_of
 from starkeep.functions.columns import is_complete, money_total, total
 from starkeep.model import (
     FACT_TRIPS,
@@ -96,6 +97,33 @@ def missed_updates(stored: DataFrame, sent: DataFrame) -> DataFrame:
     )
 
 
+def preview_backfill(stored: DataFrame, sent: DataFrame) -> DataFrame:
+    """Per pickup month, what rebuilding it from the feeds would do, so that none is wiped blindly.
+
+    It would remove the rows of `withdrawn` trips and the `extra_copies` of the others, add the
+    `missing` trips, and correct the `stale` ones, whose newest stored version isn't the sent one.
+    """
+    version = f"struct({', '.join(TRIP_VERSION_ORDER)})"
+    per_trip = (
+        union_labelled({False: stored, True: sent}, "is_sent")
+        .where("pickup_date IS NOT NULL")
+        .groupBy(*TRIP_SORT_KEY)
+        .agg(
+            F.expr("count_if(NOT is_sent) AS copies"),
+            F.expr(f"max({version}) FILTER (WHERE NOT is_sent) AS old"),
+            F.expr(f"max({version}) FILTER (WHERE is_sent) AS new"),
+        )
+    )
+    return per_trip.groupBy(month_of("pickup_date").alias("pickup_month")).agg(
+        F.expr("sum(copies) AS rows_before"),
+        F.expr("sum(if(new IS NULL, copies, 0)) AS withdrawn"),
+        F.expr("sum(if(new IS NULL, 0, greatest(copies - 1, 0))) AS extra_copies"),
+        F.expr("count_if(old IS NULL) AS missing"),
+        F.expr("count_if(old <> new) AS stale"),
+        F.expr("count(new) AS rows_after"),
+    )
+
+
 def duplicate_trips(feeds: Mapping[str, DataFrame]) -> DataFrame:
     """Each trip key that is sent more than once: by which feed, and in how many `variants`."""
     variants = (
@@ -124,7 +152,7 @@ def duplicate_trips(feeds: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def near_duplicate_trips(sent: DataFrame, tolerance_seconds: int = 5) -> DataFrame:
-    """Group the trip keys that differ only by a few seconds, as retries with a drifting clock do."""
+    """Group trip keys that differ only by a few seconds, as retries with a drifting clock do."""
     times = ("pickup_date", "dropoff_date")
     ids = [name for name in TRIP_KEY if name not in times]
     return nearby_groups(sent, ids, *times, tolerance_seconds).selectExpr(

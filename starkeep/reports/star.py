@@ -34,7 +34,8 @@ def trip_details(trips: DataFrame, dimensions: Mapping[str, DataFrame]) -> DataF
     for column, labels in _LABELS.items():
         table = FOREIGN_KEYS[column]
         (key,) = table.rule.key
-        lookup = keep_greatest(dimensions[table.name], [key]).selectExpr(f"{key} AS {column}", *labels)
+        one_per_key = keep_greatest(dimensions[table.name], [key])
+        lookup = one_per_key.selectExpr(f"{key} AS {column}", *labels)
         trips = join_many_to_one(trips, lookup, [column])
     return trips
 

@@ -1,7 +1,11 @@
 """An extract: one flat folder with a Parquet file or folder per table, `<name>.parquet`.
 
-It holds the feeds, the stored star, `check_suites` (the suite files as rows) and `check_log`.
-The four small code dimensions share the file `dim_codes`, told apart by `dim_name`.
+    yellow_trips, green_trips     the trip feeds
+    zone_feed, mode_feed, payment_type_feed, rate_code_feed, trip_type_feed
+    fact_trips, dim_zone          stored tables
+    dim_codes                     the four small code dimensions, told apart by `dim_name`
+    check_suites                  the suite files as rows: `branch`, `file_name` and `body`
+    check_log                     what earlier quality runs found
 """
 
 from __future__ import annotations

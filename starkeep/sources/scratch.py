@@ -54,7 +54,7 @@ def _application_folder(spark: SparkSession) -> str:
     shared = spark.conf.get(_SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if not shared:
         if not context.master.startswith("local"):
-            raise StarkeepError(f"Set {_SHARED_FOLDER_SETTING} to a folder that all executors share")
+            raise StarkeepError(f"Set {_SHARED_FOLDER_SETTING} to a folder that executors share")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="starkeep-"))
         shared = context.getCheckpointDir()
     return f"{shared.rstrip('/')}/starkeep-{context.applicationId}"

@@ -97,7 +97,8 @@ class Version:
 
     def read(self, spark: SparkSession, partitions: Collection[str] | None = None) -> DataFrame:
         """All rows, or only those of some partitions, whose folders alone are then listed."""
-        folders = [f for f in self.folders if partitions is None or self.partition_of(f) in partitions]
+        wanted = self.partitions if partitions is None else partitions
+        folders = [folder for folder in self.folders if self.partition_of(folder) in wanted]
         if not folders:
             return literal_rows(spark, [], self.schema)
         return spark.read.schema(self.schema).format(self.format).load(folders)
@@ -176,7 +177,9 @@ class Table:
         """An unused path for rows of this table."""
         return f"{self.path}/_versions/{uuid4().hex}"
 
-    def replace(self, rows: DataFrame | Version, partitions: Collection[str] | None = None) -> Table:
+    def replace(
+        self, rows: DataFrame | Version, partitions: Collection[str] | None = None
+    ) -> Table:
         """The table with these rows in place of all its rows, or of those in `partitions`.
 
         Rows may carry more columns than the table; the table doesn't show those.

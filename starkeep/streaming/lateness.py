@@ -1,8 +1,8 @@
 """Close pickup days after an allowed lateness, and route later rows to a backfill table.
 
 Spark's watermark doesn't fit: it drops late rows without a trace, and one meter whose clock is
-years ahead would close every day at once. Here time advances with the loads instead, and every
-row ends up in one of two tables. The only state is one row per day that is still open.
+years ahead would close every day at once. Here time advances with the loads of the slowest feed
+instead, and every row ends up in one of two tables. The only state is one row per open day.
 """
 
 from __future__ import annotations
@@ -26,7 +26,7 @@ BACKFILL_TABLE = "backfill_trips"
 OPEN_DAYS_TABLE = "open_pickup_days"
 CLOSED_DAYS_TABLE = "closed_pickup_days"
 
-# Time has reached a load day once this share of a batch was loaded then or later,
+# A feed has reached a load day once this share of its batch was loaded then or later,
 # so a few wrong load times can't close days early.
 _CLOCK_QUORUM = 0.01
 
@@ -51,17 +51,20 @@ class RouteLateRows(StreamJob):
     def apply(self, batch: DataFrame, target: Namespace) -> list[Table]:
         open_days = target.table_or_empty(OPEN_DAYS_TABLE, _day_totals(batch).schema)
         first_open = open_days.version.marks.get("first_open_day", _NO_DAY)
+        clocks = dict(open_days.version.marks.get("load_days", {}))
         judged = batch.withColumn("reason", self._reason(first_open))
         on_time = target.table_or_empty(ON_TIME_TABLE, batch.schema, by_pickup(self.unit))
         backfill = target.table_or_empty(BACKFILL_TABLE, judged.schema, by_pickup(self.unit))
 
-        accepted, refused, today = together(
+        accepted, refused, reached = together(
             target.spark,
             lambda: on_time.write(judged.where("reason IS NULL").drop("reason")),
             lambda: backfill.write(judged.where("reason IS NOT NULL")),
-            lambda: _load_day_reached(batch),
+            lambda: _load_days_reached(batch),
         )
-        first_open = max(first_open, today - self.lateness_days)
+        clocks.update({feed: max(day, clocks.get(feed, day)) for feed, day in reached.items()})
+        first_open = max(first_open, min(clocks.values(), default=_NO_DAY) - self.lateness_days)
+        open_days = open_days.marked(first_open_day=first_open, load_days=clocks)
         days = _close_days(target, open_days, accepted.read(target.spark), first_open)
         return [on_time.append(accepted), backfill.append(refused), *days]
 
@@ -102,7 +105,7 @@ def _close_days(
     is_open = day_number("pickup_day") >= first_open
     return together(
         target.spark,
-        lambda: open_days.replace(days.where(is_open)).marked(first_open_day=first_open),
+        lambda: open_days.replace(days.where(is_open)),
         lambda: closed_days.append(days.where(~is_open)),
     )
 
@@ -113,8 +116,8 @@ def _day_totals(trips: DataFrame, *more: Column) -> DataFrame:
     )
 
 
-def _load_day_reached(batch: DataFrame) -> int:
-    """The batch's load day by `_CLOCK_QUORUM`. The aggregate holds one count per day."""
-    days = batch.select(day_number("loaded_at").alias("day"))
-    reached = f"percentile_disc({_CLOCK_QUORUM}) WITHIN GROUP (ORDER BY day DESC)"
-    return days.selectExpr(f"coalesce(bigint({reached}), {_NO_DAY})").first()[0]
+def _load_days_reached(batch: DataFrame) -> dict[str, int]:
+    """Each feed's load day by `_CLOCK_QUORUM`. The aggregate holds one count per feed and day."""
+    days = batch.select("feed", day_number("loaded_at").alias("day")).dropna()
+    reached = f"bigint(percentile_disc({_CLOCK_QUORUM}) WITHIN GROUP (ORDER BY day DESC))"
+    return dict(days.groupBy("feed").agg(F.expr(reached)).collect())

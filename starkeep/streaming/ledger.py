@@ -23,7 +23,7 @@ IS_NEW = "is_new"
 
 
 class Recorded(NamedTuple):
-    """The ledger to commit, the `news` that it gained as they were written, and their partitions."""
+    """The ledger to commit, the `news` that it gained, as written, and their partitions."""
 
     ledger: Table
     news: DataFrame

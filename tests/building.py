@@ -9,7 +9,7 @@ from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starkeep.model import DIMENSIONS, FACT_TRIPS, GREEN, TRIP_COLUMNS, TRIP_SCHEMA, YELLOW, StarTable
+from starkeep.model import DIMENSIONS, FACT_TRIPS, TRIP_COLUMNS, TRIP_SCHEMA, StarTable
 from starkeep.quality.suites import suite_file_name
 from starkeep.sources.literal import literal_rows
 from starkeep.sources.warehouse import Warehouse
@@ -63,9 +63,11 @@ def put_trips(
     send_trips(warehouse, yellow, green)
 
 
-def send_trips(warehouse: Warehouse, yellow: Sequence[dict] = (), green: Sequence[dict] = ()) -> None:
+def send_trips(
+    warehouse: Warehouse, yellow: Sequence[dict] = (), green: Sequence[dict] = ()
+) -> None:
     """Replace what the trip feeds hold."""
-    for feed, rows in ((YELLOW, yellow), (GREEN, green)):
+    for feed, rows in zip(FACT_TRIPS.feeds, (yellow, green)):
         warehouse.standardized.save(feed, trips(warehouse.spark, rows), FACT_TRIPS.kind)
 
 
@@ -80,7 +82,8 @@ def codes(spark: SparkSession, dimension: StarTable, rows: Sequence[tuple]) -> D
 def put_dimension(
     warehouse: Warehouse, dimension: StarTable, stored: Sequence[tuple], feed: Sequence[tuple]
 ) -> None:
-    warehouse.curated.save(dimension.name, codes(warehouse.spark, dimension, stored), dimension.kind)
+    rows = codes(warehouse.spark, dimension, stored)
+    warehouse.curated.save(dimension.name, rows, dimension.kind)
     send_codes(warehouse, dimension, feed)
 
 

@@ -28,7 +28,7 @@ def with_odd_rows(extract: str, folder: Path) -> str:
 
 def without_rows(extract: str, folder: Path) -> str:
     """A copy in which only the suites are left."""
-    return _copy(extract, folder, lambda name, table: table if name == "check_suites" else table[:0])
+    return _copy(extract, folder, lambda name, rows: rows if name == "check_suites" else rows[:0])
 
 
 def _hot_rows(count: int) -> list[dict]:

@@ -53,7 +53,8 @@ def test_odd_trips_get_a_verdict_too(spark, peers):
         trip(trip_distance=math.nan, remark="not a number"),
         trip(rate_code_id=12345, remark="unknown rate code"),
     ]
-    scored = score_trips(trips(spark, rows), peers).selectExpr("remark", "isnull(score)", "anomalous")
+    verdict = ("remark", "isnull(score)", "anomalous")
+    scored = score_trips(trips(spark, rows), peers).selectExpr(*verdict)
     expected = [("nothing known", True, False), ("not a number", False, True)]
     assert_rows(scored, [*expected, ("unknown rate code", False, False)])
 

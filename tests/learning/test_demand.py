@@ -27,8 +27,10 @@ def test_every_zone_is_with_the_nearest_of_four_means(spark, request, extract, m
     places = np.array(numbers) - 1
     centres = np.array([profiles[places == place].mean(axis=0) for place in range(4)])
     assert distances == pytest.approx(np.linalg.norm(profiles - centres[places], axis=1))
-    assert distances == pytest.approx(np.linalg.norm(profiles[:, None] - centres, axis=2).min(axis=1))
-    assert np.square(distances).sum() <= max_spread * np.square(profiles - profiles.mean(axis=0)).sum()
+    to_every_centre = np.linalg.norm(profiles[:, None] - centres, axis=2)
+    assert distances == pytest.approx(to_every_centre.min(axis=1))
+    unclustered = np.square(profiles - profiles.mean(axis=0)).sum()
+    assert np.square(distances).sum() <= max_spread * unclustered
 
 
 @pytest.mark.parametrize("hours, numbers", [([], []), ([0, 0], [1, 1]), ([5, 0, 5], [1, 2, 1])])

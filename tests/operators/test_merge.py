@@ -99,12 +99,13 @@ def test_applying_the_change_feed_gives_the_merged_table(spark, stored, incoming
 
 
 def test_each_side_is_shuffled_once(spark):
-    old, new = (materialize(f, "side") for f in frames(spark, [(1, "a", 1, "x")], [(1, "b", 1, "x")]))
+    sides = frames(spark, [(1, "a", 1, "x")], [(1, "b", 1, "x")])
+    old, new = (materialize(rows, "side") for rows in sides)
     assert plan_of(upsert(old, new, replace(RULE, dedupe=True))).count("Exchange hash") == 2
 
 
 @pytest.mark.parametrize("null_safe", [False, True])
-def test_a_small_feed_leaves_the_other_rows_of_a_large_table_unshuffled(spark, configure, null_safe):
+def test_a_small_feed_leaves_the_rest_of_a_large_table_unshuffled(spark, configure, null_safe):
     configure(SMALL_BYTES_SETTING, 1000)
     rule = replace(RULE, dedupe=True, null_safe=null_safe)
     stored = [(key, "a", 1, "x") for key in (*range(60), *[0] * 30, 5, None)]
@@ -119,7 +120,8 @@ def test_a_small_feed_leaves_the_other_rows_of_a_large_table_unshuffled(spark, c
 def test_a_key_with_a_third_of_the_rows_fills_no_task(spark, as_if_large, configure, hot_id):
     configure("spark.sql.adaptive.coalescePartitions.enabled", False)
     rows = spark.range(30_000, numPartitions=8)
-    stored = rows.selectExpr(f"int(if(id % 3 = 0, {hot_id}, id)) AS id", "'a' AS label", "1 AS size")
+    key = f"int(if(id % 3 = 0, {hot_id}, id)) AS id"
+    stored = rows.selectExpr(key, "'a' AS label", "1 AS size")
     incoming = stored.selectExpr("id", "'b' AS label", "size")
     merged = upsert(stored, incoming, replace(RULE, dedupe=True, null_safe=True))
     assert largest_task_share(merged) < 0.15

@@ -13,7 +13,7 @@ from tests.comparing import assert_rows
 @pytest.mark.parametrize(
     "operator, fold", [(total_before, sum), (greatest_before, lambda v: max(v, default=None))]
 )
-def test_a_group_that_spans_many_ranges_is_folded_as_one(spark, any_size, configure, operator, fold):
+def test_a_group_in_many_ranges_is_folded_as_one(spark, any_size, configure, operator, fold):
     configure("spark.sql.adaptive.coalescePartitions.enabled", False)
     draw = random.Random(1)
     rows = [

@@ -20,7 +20,7 @@ def random_rows(seed, keys):
 @pytest.mark.parametrize(
     "small_bytes", [10**6, 2000, -1], ids=["both small", "only the batch small", "both large"]
 )
-def test_only_the_keys_that_are_sent_are_reduced_to_their_greatest_row(spark, configure, small_bytes):
+def test_only_sent_keys_are_reduced_to_their_greatest_row(spark, configure, small_bytes):
     configure(SMALL_BYTES_SETTING, small_bytes)
     sent_hot, unsent_hot = 100, 101
     stored = random_rows(1, [*range(20), *range(20), None, None, *[sent_hot, unsent_hot] * 30])

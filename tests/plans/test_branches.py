@@ -54,7 +54,7 @@ def test_a_sample_holds_every_row_of_about_its_share_of_keys(spark, larger_extra
         return Counter(key[1] and (key[1].year, key[1].month) for key in keys)
 
     names = [*FACT_TRIPS.feeds, FACT_TRIPS.name]
-    rows = [{**row, "table_name": name} for name in names for row in read_rows(larger_extract, name)]
+    rows = [{**row, "table_name": n} for n in names for row in read_rows(larger_extract, n)]
     sample = branch_sample(spark, larger_extract)
     chosen, every = {key_of(row) for row in sample.collect()}, {key_of(row) for row in rows}
 

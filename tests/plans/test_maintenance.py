@@ -23,7 +23,8 @@ def test_a_backfill_replaces_exactly_one_month_and_can_be_run_again(warehouse, u
     if unit:
         maintenance.partition_fact(warehouse, unit=unit)
     for _ in range(2):
-        assert_rows(maintenance.backfill_month(warehouse, date(2024, 2, 9)).read(), others + rebuilt)
+        table = maintenance.backfill_month(warehouse, date(2024, 2, 9))
+        assert_rows(table.read(), others + rebuilt)
 
 
 def test_a_repair_keeps_what_it_removes_and_leaves_snapshots_readable(warehouse, any_size):

@@ -89,7 +89,8 @@ def test_without_a_log_table_the_results_are_only_handed_back(warehouse, branch)
 
 @pytest.mark.parametrize("publish, names", [(Publish.IF_PASSED, ["dim_good"]), (Publish.NEVER, [])])
 def test_publishing_can_depend_on_the_result(warehouse, branch, publish, names):
-    report = run_quality(warehouse, "rides", "main", "dim_good,dim_bad,dim_no_suite", publish=publish)
+    selection = "dim_good,dim_bad,dim_no_suite"
+    report = run_quality(warehouse, "rides", "main", selection, publish=publish)
     assert list(report.published) == names
 
 

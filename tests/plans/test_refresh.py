@@ -17,7 +17,8 @@ def test_a_refresh_on_a_branch_leaves_the_curated_zone_alone(warehouse):
     branch = create_branch(warehouse, "rides", "main", [FACT_TRIPS.name])
     merged = refresh_table(warehouse, FACT_TRIPS, "rides", "main")
     assert (merged.inserted, merged.updated) == (1, 1)
-    assert_rows(branch.table(FACT_TRIPS.name).read(), [trip(1, passenger_count=2), trip(2), trip(3)])
+    expected = [trip(1, passenger_count=2), trip(2), trip(3)]
+    assert_rows(branch.table(FACT_TRIPS.name).read(), expected)
     assert_rows(warehouse.curated.table(FACT_TRIPS.name).read(), [trip(1), trip(2)])
 
 
@@ -45,7 +46,9 @@ def test_a_refused_merge_does_not_even_insert(warehouse):
     assert warehouse.curated.state() == before
 
 
-@pytest.mark.parametrize("null_safe, first, second", [(False, (1, 0), (1, 0)), (True, (1, 1), (0, 0))])
+@pytest.mark.parametrize(
+    "null_safe, first, second", [(False, (1, 0), (1, 0)), (True, (1, 1), (0, 0))]
+)
 def test_only_a_null_safe_refresh_can_be_run_again(warehouse, null_safe, first, second):
     put_trips(warehouse, [trip(1, total_amount=None)], [trip(1), trip(2, vendor_id=None)])
     runs = [refresh_table(warehouse, FACT_TRIPS, null_safe=null_safe) for _ in range(2)]

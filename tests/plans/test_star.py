@@ -8,7 +8,7 @@ from starkeep.operators.merge import MergeRule
 from starkeep.operators.value_counts import row_counts
 from starkeep.plans.branches import create_branch
 from starkeep.plans.run import COMMITTED, LOGGED, PUBLISHED, WRITTEN
-from starkeep.plans.star import MERGED, REFUSED, SKIPPED, refresh_star
+from starkeep.plans.star import MERGED, REFUSED, SKIPPED, MergeTask, refresh_star
 from starkeep.quality.check_log import CheckLog
 from starkeep.sources.literal import literal_rows
 from starkeep.sources.warehouse import Warehouse
@@ -23,7 +23,8 @@ def branch(warehouse):
 
 
 def sizes(namespace):
-    return dict(row_counts({n: table.read() for n, table in namespace.tables(STAR).items()}).collect())
+    tables = {name: table.read() for name, table in namespace.tables(STAR).items()}
+    return dict(row_counts(tables).collect())
 
 
 def test_dimensions_come_first_then_the_fact_table_then_the_checks(warehouse, branch):
@@ -32,7 +33,7 @@ def test_dimensions_come_first_then_the_fact_table_then_the_checks(warehouse, br
     assert {name for _, name in steps[:10]} == {dimension.name for dimension in DIMENSIONS}
     assert steps[10:12] == [(WRITTEN, FACT_TRIPS.name), (COMMITTED, FACT_TRIPS.name)]
     assert steps[12:] == [(step, name) for name in STAR for step in (LOGGED, PUBLISHED)]
-    assert {(task.status, task.inserted, task.updated) for task in report.merges} == {(MERGED, 1, 1)}
+    assert report.merges == [MergeTask(name, MERGED, inserted=1, updated=1) for name in STAR]
     assert sizes(branch) == dict.fromkeys(STAR, 2)
     assert sizes(warehouse.curated) == dict.fromkeys(STAR, 1)
 
@@ -61,7 +62,7 @@ def test_a_refused_dimension_holds_back_what_follows_until_its_feed_is_fixed(war
     assert sizes(branch) == dict.fromkeys(STAR, 2)
 
 
-def test_a_run_that_is_stopped_after_each_kind_of_step_does_everything_once(spark, warehouse, branch):
+def test_a_run_stopped_after_each_kind_of_step_does_everything_once(spark, warehouse, branch):
     stops = {(step, name) for step in (WRITTEN, COMMITTED) for name in ("dim_mode", "fact_trips")}
     stops |= {(LOGGED, "dim_rate_code"), (PUBLISHED, "dim_zone")}
 

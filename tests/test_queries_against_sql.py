@@ -44,6 +44,7 @@ SQL = {
     feeds.merge_preflight: feeds.KEY_COUNTS_SQL,
     feeds.load_reconciliation: feeds.VENDOR_ACCOUNTS_SQL,
     feeds.missed_updates: feeds.MISSED_UPDATES_SQL,
+    feeds.backfill_preview: feeds.BACKFILL_EFFECTS_SQL,
     feeds.duplicate_trip_report: feeds.DUPLICATE_TRIPS_SQL,
     feeds.near_duplicate_trip_groups: feeds.RETRY_GROUPS_SQL,
     runs.quality_run_selected: runs.SELECTED_OUTCOMES_SQL,
