@@ -11,8 +11,8 @@ from datetime import date
 
 from starkeep.errors import StarkeepError
 from starkeep.model import STAR
-from starkeep.plans import branches, fact_loads, loading, maintenance
-from starkeep.plans.quality_run import ALL_TABLES, Publish, QualityReport, run_quality
+from starkeep.plans import branches, fact_loads, loading, maintenance, quality_run
+from starkeep.plans.quality_run import ALL_TABLES, Publish, QualityReport
 from starkeep.plans.rebuild import replay_loads
 from starkeep.plans.refresh import refresh_table
 from starkeep.plans.star import StarReport, refresh_star
@@ -34,6 +34,7 @@ _TABLE_JOBS = {
     "repair-duplicates": maintenance.repair_duplicates,
     "infer-zones": maintenance.infer_zones,
     "replay-loads": replay_loads,
+    "draft-suites": quality_run.write_missing_suites,
 }
 
 _STREAM_JOBS = {
@@ -97,7 +98,7 @@ def _refresh_table(warehouse: Warehouse, args: Arguments) -> None:
 
 def _check(warehouse: Warehouse, args: Arguments) -> None:
     """Check a branch's tables against its suites, log the results and publish the tables."""
-    report = run_quality(
+    report = quality_run.run_quality(
         warehouse, args.repo, args.branch, args.tables, args.job_id, publish=Publish(args.publish)
     )
     _print_checks(report)

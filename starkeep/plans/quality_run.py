@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import logging
 from collections.abc import Sequence
 from dataclasses import dataclass, field
@@ -16,6 +17,8 @@ from starkeep.model import STAR
 from starkeep.plans.run import LOGGED, PUBLISHED, Progress, Run, log_progress
 from starkeep.quality.check_log import CHECK_LOG, LOG_SCHEMA, CheckLog
 from starkeep.quality.expectations import BAD_NAME
+from starkeep.quality.profile import draft_suites
+from starkeep.quality.suites import suite_file_name
 from starkeep.quality.validation import Check, check_tables
 from starkeep.sources.catalog import Catalog
 from starkeep.sources.literal import literal_rows
@@ -102,6 +105,19 @@ def run_quality(
     return report
 
 
+def write_missing_suites(
+    warehouse: Warehouse, repo: str, branch: str, selection: str = ALL_TABLES
+) -> None:
+    """Draft a suite, for a person to edit, for each of a branch's tables that has none."""
+    source, folder = warehouse.branch(repo, branch), warehouse.suite_folder(branch)
+    present = folder.names()
+    names = [name for name in select_tables(selection) if suite_file_name(name) not in present]
+    if names:
+        tables = {name: table.read() for name, table in source.tables(names).items()}
+        for file_name, body in draft_suites(tables).collect():
+            folder.create_text(file_name, json.dumps(json.loads(body), indent=2))
+
+
 def _try_publish(catalog: Catalog, check: Check, report: QualityReport) -> bool:
     if check.table is None:
         report.problems[check.table_name] = "Not published: there is no such table"

@@ -61,12 +61,6 @@ class Folder:
             raise OSError(f"Cannot create {self.path}/{name}")
         return False
 
-    def take_in(self, path: str, name: str) -> None:
-        """Make a folder that was prepared elsewhere appear in this one, whole, under a new name."""
-        self._fs.mkdirs(self._at())
-        if not self._fs.rename(self._hadoop_path(path), self._at(name)):
-            raise OSError(f"Cannot move {path} to {self.path}/{name}")
-
     @contextmanager
     def temporary_subfolder(self) -> Iterator[str]:
         """Make a folder with a new name, and remove it with its content when the block ends."""

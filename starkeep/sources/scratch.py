@@ -20,7 +20,7 @@ _TEMPORARY_FOLDER: ContextVar[str | None] = ContextVar("temporary_folder", defau
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
     """An unused path in the cluster's shared checkpoint folder."""
-    return f"{_application_folder(spark)}/{purpose}-{uuid4().hex}"
+    return f"{_TEMPORARY_FOLDER.get() or _application_folder(spark)}/{purpose}-{uuid4().hex}"
 
 
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
@@ -29,15 +29,14 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     This cuts the lineage like a checkpoint. Being Parquet, the result also has a true size
     and lets later steps read only the columns they need.
     """
-    parent = _TEMPORARY_FOLDER.get() or _application_folder(rows.sparkSession)
-    folder = f"{parent}/{purpose}-{uuid4().hex}"
+    folder = new_folder(rows.sparkSession, purpose)
     rows.write.parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
 @contextmanager
 def temporary_scratch(spark: SparkSession) -> Iterator[None]:
-    """Remove whatever is materialized inside the block when it ends.
+    """Put the block's new folders into one that it makes itself and removes when it ends.
 
     For work whose results are all in tables by then, such as a scheduled job or a stream's batch.
     """

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from starkeep.errors import SchemaMismatch
-from starkeep.functions.clock import day_number, day_of, month_of
+from starkeep.functions.clock import day_of, month_of
 from starkeep.functions.columns import all_quoted
 from starkeep.operators.union import require_columns
 from starkeep.sources.files import Folder
@@ -34,6 +34,9 @@ NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 # A partition that appends have split into this many folders is rewritten as one.
 MAX_FOLDERS_PER_PARTITION = 64
 
+# The pieces that a partition is cut into for writing, before Spark splits large ones by size.
+_PIECES_PER_PARTITION = 4
+
 
 def digest(*parts: str) -> str:
     """Sixteen hexadecimal digits that stand for these texts."""
@@ -163,14 +166,13 @@ class Table:
     def cluster(self, rows: DataFrame) -> DataFrame:
         """Bring rows together by partition, so that no task writes many tiny files.
 
-        A month is cut into weeks, which lets time filters skip files, and a large piece is still
-        split over as many tasks as its size calls for.
+        No partition is left to one task, even if most of its rows are copies of each other.
         """
         partitioning = self.version.partitioning
         if partitioning is None:
             return rows
-        week = F.floor(day_number(partitioning.column) / 7)
-        piece = {"_partition": partitioning.value(), "_week": week}
+        salt = F.spark_partition_id() % _PIECES_PER_PARTITION
+        piece = {"_partition": partitioning.value(), "_salt": salt}
         return rows.withColumns(piece).hint("rebalance", *piece).drop(*piece)
 
     def new_folder(self) -> str:

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from uuid import uuid4
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,8 +12,6 @@ from starkeep.functions.clock import day_number
 from starkeep.model import FACT_TRIPS
 from starkeep.operators.union import union_by_name
 from starkeep.parallel import in_parallel
-from starkeep.sources.files import Folder
-from starkeep.sources.tables import write_groups
 from starkeep.sources.warehouse import Warehouse
 from starkeep.streaming.runner import StreamJob, start_stream
 
@@ -21,34 +19,31 @@ from starkeep.streaming.runner import StreamJob, start_stream
 def play_back(
     warehouse: Warehouse, feeds: Mapping[str, DataFrame], job: StreamJob, deliveries: int = 3
 ) -> None:
-    """Deliver the feeds' rows, unchanged, to a warehouse in about equal parts by load day.
+    """Deliver all of the feeds' rows, unchanged, to a warehouse in about equal parts by load day.
 
     The job is started after each delivery and ends when it has caught up, as it would under a
     scheduler. So every part but the first is handled by a stream resumed from its checkpoint.
     """
-    spark = warehouse.spark
-    delivery = _delivery_number(union_by_name(feeds.values()), deliveries)
-    inboxes = {f: Folder(spark, warehouse.standardized.path(f, FACT_TRIPS.kind)) for f in feeds}
-
-    def prepare(feed: str) -> dict[str, str]:
-        folder = f"{warehouse.root}/_playback/{uuid4().hex}"
-        parts = write_groups(feeds[feed].withColumn("delivery", delivery), "delivery", folder)
-        if "0" not in parts:
-            # A stream needs a first file, even an empty one, to have a batch that makes its tables.
-            feeds[feed].limit(0).write.mode("append").parquet(inboxes[feed].path)
-        return parts
-
-    prepared = dict(zip(feeds, in_parallel(spark, prepare, feeds)))
-    for number in map(str, range(deliveries)):
-        for feed, parts in prepared.items():
-            if number in parts:
-                inboxes[feed].take_in(parts[number], f"delivery-{uuid4().hex}")
+    for period in _load_periods(union_by_name(feeds.values()), deliveries):
+        _deliver(warehouse, {feed: rows.where(period) for feed, rows in feeds.items()})
         start_stream(warehouse, job).awaitTermination()
 
 
-def _delivery_number(trips: DataFrame, deliveries: int) -> Column:
-    """Which delivery a row is in, from 0. Finding the cuts takes one count per load day."""
-    day = day_number("loaded_at")
-    shares = [part / deliveries for part in range(1, deliveries + 1)]
-    last_days = trips.agg(F.percentile(day, shares)).first()[0] or []
-    return sum((F.when(day > last, 1).otherwise(0) for last in last_days), F.lit(0))
+def _deliver(warehouse: Warehouse, feeds: Mapping[str, DataFrame]) -> None:
+    def append(feed: str) -> None:
+        feeds[feed].write.mode("append").parquet(warehouse.standardized.path(feed, FACT_TRIPS.kind))
+
+    in_parallel(warehouse.spark, append, feeds)
+
+
+def _load_periods(trips: DataFrame, count: int) -> list[Column]:
+    """Conditions of which each row meets exactly one; rows without a load time come first.
+
+    Finding the cuts between them takes one count per load day.
+    """
+    shares = [part / count for part in range(1, count + 1)]
+    last_days = trips.agg(F.percentile(day_number("loaded_at"), shares)).first()[0] or []
+    cuts = [F.date_from_unix_date(F.lit(int(day) + 1)) for day in last_days[:-1]]
+    loaded = F.col("loaded_at")
+    past = [loaded.isNotNull() & (loaded >= cut.cast("timestamp_ntz")) for cut in cuts]
+    return [start & ~end for start, end in pairwise([F.lit(True), *past, F.lit(False)])]

@@ -8,7 +8,7 @@ import pytest
 
 from starkeep.model import STAR
 from starkeep.parallel import in_parallel
-from starkeep.plans.quality_run import Publish, run_quality, select_tables
+from starkeep.plans.quality_run import Publish, run_quality, select_tables, write_missing_suites
 from starkeep.plans.run import Run
 from starkeep.quality.check_log import CheckLog
 from starkeep.quality.history import evaluations
@@ -102,6 +102,14 @@ def test_runs_that_log_at_the_same_time_lose_no_rows(spark, warehouse, branch):
     assert_rows(CheckLog(warehouse).table().read("job_id"), [(job_id,) for job_id in "123456"])
 
 
+def test_suites_are_drafted_only_for_tables_without_one(warehouse, branch):
+    selection = "dim_no_suite,dim_bad"
+    for _ in range(2):
+        write_missing_suites(warehouse, "rides", "main", selection)
+    report = run_quality(warehouse, "rides", "main", selection)
+    assert [check.outcome for check in report.checks] == ["passed", "failed"]
+
+
 def test_a_selection_is_a_list_of_names_or_all():
     assert select_tables("dim_zone, fact_trips,,dim_zone") == ["dim_zone", "fact_trips"]
     assert select_tables("dim_zone,All") == list(STAR)
