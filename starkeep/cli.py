@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 import pkgutil
+import re
 from argparse import ArgumentParser, ArgumentTypeError
 from argparse import Namespace as Arguments
 from collections.abc import Callable, Sequence
@@ -11,7 +12,7 @@ from datetime import date
 
 from starkeep.errors import StarkeepError
 from starkeep.model import STAR
-from starkeep.plans import branches, fact_loads, loading, maintenance, quality_run
+from starkeep.plans import branches, derived, fact_loads, loading, maintenance, quality_run
 from starkeep.plans.quality_run import ALL_TABLES, Publish, QualityReport
 from starkeep.plans.rebuild import replay_loads
 from starkeep.plans.refresh import refresh_table
@@ -34,6 +35,8 @@ _TABLE_JOBS = {
     "repair-duplicates": maintenance.repair_duplicates,
     "infer-zones": maintenance.infer_zones,
     "replay-loads": replay_loads,
+    "flatten": derived.flatten_star,
+    "learn": derived.learn_models,
     "draft-suites": quality_run.write_missing_suites,
 }
 
@@ -175,7 +178,8 @@ def _parser() -> ArgumentParser:
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
 
     def add(name: str, run: Callable, described_by: Callable | None = None) -> ArgumentParser:
-        summary = (described_by or run).__doc__.splitlines()[0]
+        headline = (described_by or run).__doc__.splitlines()[0]
+        summary = re.sub(r"; returns .*", ".", headline)
         command = commands.add_parser(name, help=summary, description=summary)
         command.set_defaults(run=run)
         command.add_argument("warehouse", help="the warehouse's root folder")

@@ -12,7 +12,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starkeep.functions.columns import finite
 from starkeep.operators.joins import join_many_to_one
 from starkeep.operators.quantiles import percentile, values_at_ranks
 
@@ -122,14 +121,15 @@ def _with_usual(trips: DataFrame, peers: DataFrame, key: Sequence[str], prefix:
 
 def _with_signals(trips: DataFrame) -> DataFrame:
     # NaN and infinity stand for a value beyond all others, not for a missing one.
-    def scaled(expression: str) -> Column:
-        value = F.expr(f"double({expression})")
-        bounded = F.when(value.isNotNull(), F.coalesce(finite(value), F.lit(1e300)))
-        return F.signum(bounded) * F.log1p(F.abs(bounded))
+    def scaled(name: str) -> Column:
+        return F.expr(f"signum(nanvl({name}, 1d)) * log1p(least(abs({name}), 1e300))")
 
     band = f"""
         CASE WHEN distance IS NULL THEN {_UNKNOWN_BAND}
              WHEN distance < 0 THEN {_NEGATIVE_BAND}
              ELSE least(int(distance * {_BANDS_PER_LOG_UNIT}), {_LAST_BAND}) END"""
-    signals = {name: scaled(value) for name, value in SIGNALS.items()}
-    return trips.withColumns(signals).withColumn("distance_band", F.expr(band))
+    return (
+        trips.withColumns({name: F.expr(f"double({value})") for name, value in SIGNALS.items()})
+        .withColumns({name: scaled(name) for name in SIGNALS})
+        .withColumn("distance_band", F.expr(band))
+    )

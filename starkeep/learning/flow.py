@@ -6,6 +6,7 @@ of the visits that one walk makes until it jumps, and jumps need no edges betwee
 
 from __future__ import annotations
 
+import math
 from itertools import combinations_with_replacement, pairwise
 
 import numpy as np
@@ -20,6 +21,7 @@ from starkeep.operators.union import union_padded
 from starkeep.sources.scratch import materialize
 
 _STEPS_PER_CHECKPOINT = 8
+_ZONES_PER_TASK = 64
 
 
 def flow_rank(trips: DataFrame, follow: float = 0.85, tolerance: float = 1e-10) -> DataFrame:
@@ -65,9 +67,13 @@ def _moves(routes: DataFrame, zones: DataFrame, follow: float) -> DataFrame:
 
 def _visits(zones: DataFrame, moves: DataFrame, tolerance: float) -> DataFrame:
     """Each `zone` with the `visits` that one walk is expected to pay it."""
-    start, few_zones = 1 / max(zones.count(), 1), is_small(zones)
-    # Few zones are broadcast, and if the moves lie by destination a step then shuffles nothing.
-    moves = moves.repartition("next").cache() if few_zones else materialize(moves, "moves")
+    zone_count, few_zones = max(zones.count(), 1), is_small(zones)
+    if few_zones:
+        # Few zones are broadcast, and if the moves lie by destination a step shuffles nothing.
+        moves = moves.repartition(math.ceil(zone_count / _ZONES_PER_TASK), "next").cache()
+    else:
+        moves = materialize(moves, "moves")
+    start = 1 / zone_count
     visits, change = zones.select("zone", F.lit(start).alias("visits")), float("inf")
     try:
         while change >= tolerance:

@@ -13,10 +13,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starkeep.errors import AmbiguousMerge
-from starkeep.functions.columns import all_quoted, is_complete, quoted
+from starkeep.functions.columns import all_quoted, quoted
 from starkeep.operators.dedupe import keep_greatest
 from starkeep.operators.joins import join_many_to_one, join_on, split_by_keys
-from starkeep.operators.sizing import is_small
+from starkeep.operators.sizing import is_small, sized
 from starkeep.operators.skew import hot_keys
 from starkeep.operators.union import require_columns, union_padded
 
@@ -138,27 +138,15 @@ def apply_updates(stored: DataFrame, updates: DataFrame, rule: MergeRule) -> Dat
     return _with_action(joined, stored.columns, rule).selectExpr(*_merged_row(stored.columns, rule))
 
 
-def key_census(stored: DataFrame, incoming: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Each key of either side, nulls equal, with its `stored_rows` and `incoming_rows`."""
-    names = all_quoted(key)
-    return (
-        stored.selectExpr(*names, "true AS _stored")
-        .union(incoming.selectExpr(*names, "false AS _stored"))
-        .groupBy(*names)
-        .agg(
-            F.expr("count_if(_stored) AS stored_rows"),
-            F.expr("count_if(NOT _stored) AS incoming_rows"),
-        )
-    )
-
-
 def _refuse_ambiguous(stored: DataFrame, incoming: DataFrame, rule: MergeRule) -> None:
-    census = key_census(stored, incoming, rule.key)
-    matchable = census if rule.null_safe else census.where(is_complete(rule.key))
-    example = matchable.where("stored_rows > 0 AND incoming_rows > 1").first()
-    if example:
+    """A feed repeats few keys if any, so this seldom has to shuffle the stored ones."""
+    names = all_quoted(rule.key)
+    copies = incoming.groupBy(*names).agg(F.count("*").alias("_copies"))
+    repeated = sized(copies.where("_copies > 1"), "repeated-keys")
+    found = join_many_to_one(stored.selectExpr(*names), repeated, rule.key, "inner", rule.null_safe)
+    if example := found.first():
         key = ", ".join(f"{name}={example[name]!r}" for name in rule.key)
-        raise AmbiguousMerge(f"{example.incoming_rows} feed rows match the stored key {key}")
+        raise AmbiguousMerge(f"{example['_copies']} feed rows match the stored key {key}")
 
 
 def _side(rows: DataFrame, side: str, rule: MergeRule) -> DataFrame:

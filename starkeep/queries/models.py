@@ -4,17 +4,23 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starkeep.learning import anomalies, demand, durations, fares, flow, ranges
-from starkeep.model import MEASURES
+from starkeep.learning import anomalies, demand, durations, flow, ranges
+from starkeep.model import FACT_TRIPS, MEASURES
 from starkeep.operators.union import union_labelled
+from starkeep.plans import derived
 from starkeep.queries import sql_parts as sql
-from starkeep.queries.staging import saved
+from starkeep.queries.staging import stage
 from starkeep.sources.extract import Extract
 
 
+def _learned(spark: SparkSession, folder: str, model: str) -> DataFrame:
+    (table,) = derived.learn_models(stage(spark, folder, FACT_TRIPS), names=[model])
+    return table.read()
+
+
 def learn_fare_model(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each rate code's base fare and prices per kilometre and minute, as the trips imply them."""
-    return saved("tariffs", fares.fit_tariffs(Extract(spark, sf_dir).stored_trips()))
+    return _learned(spark, sf_dir, derived.TARIFFS)
 
 
 # One regressor after the other: the price per minute comes from what distance leaves unexplained.
@@ -45,17 +51,14 @@ TARIFFS_SQL = """
 
 def predict_trip_minutes(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Predicted durations for trips that lack one ('fill') and for held-out days ('test')."""
-    trips = Extract(spark, sf_dir).stored_trips()
-    training = durations.with_roles(trips).where("role = 'train'")
-    model = saved("duration_model", durations.fit_durations(training))
-    return durations.held_out_and_missing(trips, model)
+    model = _learned(spark, sf_dir, derived.DURATIONS)
+    return durations.held_out_and_missing(Extract(spark, sf_dir).stored_trips(), model)
 
 
 def learn_value_ranges(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each measure's usual stored range per rate code, and the feed values outside it."""
-    extract = Extract(spark, sf_dir)
-    learned = saved("value_ranges", ranges.fit_ranges(extract.stored_trips()))
-    return ranges.check_ranges(extract.sent_trips(), learned)
+    learned = _learned(spark, sf_dir, derived.RANGES)
+    return ranges.check_ranges(Extract(spark, sf_dir).sent_trips(), learned)
 
 
 def _values_sql(trips: str) -> str:
@@ -92,6 +95,5 @@ def zone_flow_rank(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def trip_anomaly_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every feed row with a score for how unlike similar stored trips it is, and why."""
-    extract = Extract(spark, sf_dir)
-    peers = saved("trip_peers", anomalies.fit_peers(extract.stored_trips()))
-    return anomalies.score_trips(union_labelled(extract.trip_feeds(), "feed"), peers)
+    sent = union_labelled(Extract(spark, sf_dir).trip_feeds(), "feed")
+    return anomalies.score_trips(sent, _learned(spark, sf_dir, derived.PEERS))

@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starkeep.model import CODE_DIMENSIONS, DIM_ZONE, FACT_TRIPS, STAR, StarTable
+from starkeep.model import CODE_DIMENSIONS, DIM_ZONE, FACT_TRIPS, StarTable
+from starkeep.plans.derived import flatten_star
 from starkeep.queries import sql_parts as sql
-from starkeep.queries.staging import saved
+from starkeep.queries.staging import stage_star
 from starkeep.reports import star
 from starkeep.sources.extract import Extract
 
@@ -18,8 +19,7 @@ def _boroughs_sql(zones: str, name: str) -> str:
 
 def star_trip_details(spark: SparkSession, sf_dir: str) -> DataFrame:
     """A wide table, written and read back, of every trip with the labels of all dimensions."""
-    tables = Extract(spark, sf_dir).read_all(STAR)
-    return saved("trip_details", star.trip_details(tables[FACT_TRIPS.name], tables))
+    return flatten_star(stage_star(spark, sf_dir)).read()
 
 
 def _labels_sql(table: StarTable) -> str:

@@ -19,7 +19,7 @@ from starkeep.model import (
     YELLOW,
 )
 from starkeep.operators.dedupe import keep_greatest
-from starkeep.operators.merge import INSERT, KEEP, NOOP, classify, compare, key_census
+from starkeep.operators.merge import INSERT, KEEP, NOOP, classify, compare
 from starkeep.operators.proximity import nearby_groups
 from starkeep.operators.union import union_labelled, union_padded
 
@@ -37,7 +37,15 @@ def preflight(stored: DataFrame, feed: DataFrame, key: Sequence[str]) -> DataFra
         "ambiguous_keys": "incoming_rows > 1 AND stored_rows > 0",
         "stored_repeated_keys": "stored_rows > 1",
     }
-    return key_census(stored, feed, key).agg(
+    per_key = (
+        union_labelled({False: stored.select(*key), True: feed.select(*key)}, "is_sent")
+        .groupBy(*key)
+        .agg(
+            F.expr("count_if(NOT is_sent) AS stored_rows"),
+            F.expr("count_if(is_sent) AS incoming_rows"),
+        )
+    )
+    return per_key.agg(
         total("incoming_rows").alias("feed_rows"),
         total(F.when(~complete, F.col("incoming_rows"))).alias("null_key_rows"),
         *[F.count_if(complete & F.expr(test)).alias(name) for name, test in tests.items()],

@@ -20,6 +20,7 @@ from pyspark.sql.types import StructType
 from starkeep.model import CODE_DIMENSIONS, FACT_TRIPS
 from starkeep.operators.union import union_by_name
 from starkeep.parallel import in_parallel, together
+from starkeep.sources.files import Folder
 from starkeep.sources.tables import Version, write_groups
 
 CODES_FILE = "dim_codes"
@@ -33,7 +34,7 @@ class Extract:
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark
-        self._folder = str(folder).rstrip("/")
+        self._folder = Folder(spark, str(folder)).absolute_path()
 
     def version(self, name: str) -> Version:
         """A table's file, to be used in a warehouse where it lies."""

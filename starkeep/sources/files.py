@@ -24,6 +24,11 @@ class Folder:
     def _at(self, name: str = ""):
         return self._hadoop_path(f"{self.path}/{name}")
 
+    def absolute_path(self) -> str:
+        """The path in a form that leads to this folder from any working directory."""
+        folder = self._at()
+        return self.path if folder.isAbsolute() else self._fs.makeQualified(folder).toString()
+
     def names(self, subfolder: str = "") -> list[str]:
         """The sorted names in this folder or one below it; none if it doesn't exist."""
         folder = self._at(subfolder)

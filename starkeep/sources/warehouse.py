@@ -36,7 +36,7 @@ class Warehouse:
 
     def __init__(self, spark: SparkSession, root: str, plain_format: str = "parquet") -> None:
         self.spark = spark
-        self.root = root.rstrip("/")
+        self.root = Folder(spark, root).absolute_path()
         self._plain_format = plain_format
 
     @property

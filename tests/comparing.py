@@ -2,10 +2,8 @@
 
 from __future__ import annotations
 
-import io
 import math
 from collections.abc import Iterable
-from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -49,11 +47,9 @@ def assert_rows(rows: DataFrame, expected: Iterable[dict | tuple]) -> None:
     assert rows_of(rows) == in_order(tuples)
 
 
-def plan_of(rows: DataFrame, mode: str = "simple") -> str:
-    """The physical plan as text."""
-    with redirect_stdout(io.StringIO()) as text:
-        rows.explain(mode)
-    return text.getvalue()
+def plan_of(rows: DataFrame) -> str:
+    """The physical plan as text, as it is before the rows are computed."""
+    return rows.select("*")._jdf.queryExecution().executedPlan().toString()
 
 
 def largest_task_share(rows: DataFrame) -> float:

@@ -25,8 +25,8 @@ settings.register_profile(
 )
 settings.load_profile("spark")
 
-# Tiny queries end long before Java's optimizing compiler would pay off.
-JAVA_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+# With these, every operator takes the way that it takes for data too large to broadcast.
+AS_IF_LARGE = {SMALL_BYTES_SETTING: "-1", "spark.sql.autoBroadcastJoinThreshold": "-1"}
 
 
 @pytest.fixture(scope="session")
@@ -37,7 +37,6 @@ def spark(tmp_path_factory) -> SparkSession:
         "local[*]",
         {
             "spark.checkpoint.dir": str(folder / "shared"),
-            "spark.driver.extraJavaOptions": JAVA_OPTIONS,
             "spark.driver.memory": "4g",
             "spark.sql.session.timeZone": "America/New_York",
             "spark.sql.shuffle.partitions": "8",
@@ -64,9 +63,8 @@ def configure(spark) -> Iterator:
 
 @pytest.fixture
 def as_if_large(configure) -> None:
-    """Make every operator take the way that it takes for data too large to broadcast."""
-    configure(SMALL_BYTES_SETTING, -1)
-    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    for name, value in AS_IF_LARGE.items():
+        configure(name, value)
 
 
 @pytest.fixture(params=["small", "large"])

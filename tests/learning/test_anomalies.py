@@ -11,7 +11,7 @@ from starkeep.queries.models import trip_anomaly_scores
 from starkeep.sources.extract import Extract
 from starkeep.sources.scratch import materialize
 from tests.building import trip, trips
-from tests.comparing import assert_rows, read_rows
+from tests.comparing import assert_rows, plan_of, read_rows
 
 
 @pytest.fixture(scope="module")
@@ -64,3 +64,4 @@ def test_every_feed_row_is_scored_exactly_once(spark, request, extract, any_size
     folder = request.getfixturevalue(extract)
     scored = trip_anomaly_scores(spark, folder)
     assert_rows(scored.select(*TRIP_COLUMNS), read_rows(folder, "yellow_trips", "green_trips"))
+    assert "NestedLoop" not in plan_of(scored)

@@ -1,11 +1,13 @@
 from __future__ import annotations
 
+import os
 from pathlib import Path
 
 import pytest
 
 from starkeep.model import by_pickup
 from starkeep.sources.catalog import Catalog, schema_name
+from starkeep.sources.warehouse import Warehouse
 from tests.building import trip, trips
 from tests.comparing import assert_rows
 
@@ -34,3 +36,9 @@ def test_a_snapshot_changes_only_when_it_is_published_again(spark, warehouse, pa
     assert catalog.publish(table) == catalog.publish(table) == name
     assert_rows(spark.sql(f"SELECT * FROM {name}"), [*first, trip(1)])
     assert set(Path(warehouse.root).rglob("*.parquet")) == files
+
+
+def test_a_warehouse_at_a_relative_path_publishes_its_own_files(spark, tmp_path):
+    warehouse = Warehouse(spark, os.path.relpath(tmp_path / "team's warehouse"))
+    table = warehouse.branch("rides", "main").save("trips", trips(spark, [trip()]))
+    assert_rows(spark.table(Catalog(warehouse, "rides", "main").publish(table)), [trip()])

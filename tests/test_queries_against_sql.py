@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from starkeep.queries import (
@@ -17,7 +19,8 @@ from starkeep.queries import (
     streams,
     suites,
 )
-from tests.comparing import assert_matches_sql
+from tests.comparing import assert_matches_sql, plan_of
+from tests.conftest import AS_IF_LARGE
 
 SQL = {
     dimensions.dim_mode_refresh: dimensions.REFRESHED_MODES_SQL,
@@ -88,18 +91,36 @@ SQL = {
     models.learn_value_ranges: models.VALUE_RANGES_SQL,
 }
 
-pytestmark = pytest.mark.parametrize("query", SQL)
+# Each extract, with the settings that it is run with.
+SETTINGS = {"usual_extract": {}, "odd_extract": AS_IF_LARGE, "empty_extract": {}}
+
+# These publish under the same catalog names, so they must take turns.
+PUBLISHING = {
+    branches.publish_snapshot,
+    runs.audit_then_publish,
+    runs.star_refresh_branch,
+    runs.star_refresh_restart,
+}
 
 
-def test_on_usual_data(spark, usual_extract, query):
-    assert_matches_sql(query(spark, usual_extract), usual_extract, SQL[query])
+@pytest.fixture(scope="module", params=SETTINGS)
+def comparisons(request, spark):
+    """The selected tests' comparisons on one extract, side by side since each uses few cores."""
+    folder, session = request.getfixturevalue(request.param), spark.newSession()
+    for name, value in SETTINGS[request.param].items():
+        session.conf.set(name, value)
 
+    def compare(query):
+        rows = query(session, folder)
+        assert_matches_sql(rows, folder, SQL[query])
+        assert not any(cross_join in plan_of(rows) for cross_join in ("NestedLoop", "Cartesian"))
 
-def test_on_odd_and_skewed_data_with_the_plans_for_large_tables(
-    spark, odd_extract, as_if_large, query
-):
-    assert_matches_sql(query(spark, odd_extract), odd_extract, SQL[query])
+    cases = [item.callspec.params for item in request.session.items if item.parent is request.node]
+    selected = [case["query"] for case in cases if case["comparisons"] == request.param]
+    with ThreadPoolExecutor(1) as in_turn, ThreadPoolExecutor(4) as pool:
+        yield {q: (in_turn if q in PUBLISHING else pool).submit(compare, q) for q in selected}
 
 
-def test_on_empty_tables(spark, empty_extract, query):
-    assert_matches_sql(query(spark, empty_extract), empty_extract, SQL[query])
+@pytest.mark.parametrize("query", SQL)
+def test_the_query_agrees_with_its_sql(comparisons, query):
+    comparisons[query].result()
