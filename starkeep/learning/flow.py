@@ -7,14 +7,13 @@ of the visits that one walk makes until it jumps, and jumps need no edges betwee
 from __future__ import annotations
 
 import math
-from itertools import combinations_with_replacement, pairwise
 
-import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starkeep.functions.columns import is_complete, total
 from starkeep.model import ZONE_COLUMNS
+from starkeep.operators.extrapolation import extrapolate
 from starkeep.operators.joins import join_many_to_one
 from starkeep.operators.sizing import is_small
 from starkeep.operators.union import union_padded
@@ -48,19 +47,16 @@ def flow_rank(trips: DataFrame, follow: float = 0.85, tolerance: float = 1e-10)
 
 
 def _traffic(routes: DataFrame) -> DataFrame:
-    """Each zone at either end of a route, with its `departures`, `arrivals` and `round_trips`."""
+    """Each zone of a route, with its `departures`, `arrivals` and trips `inside`."""
     starts = routes.selectExpr("zone", "trips AS departures", "if(zone = next, trips, 0) AS inside")
     ends = routes.selectExpr("next AS zone", "trips AS arrivals")
-    return union_padded([starts, ends]).groupBy("zone").agg(
-        total("departures").alias("departures"),
-        total("arrivals").alias("arrivals"),
-        total("inside").alias("round_trips"),
-    )
+    counts = [total(name).alias(name) for name in ("departures", "arrivals", "inside")]
+    return union_padded([starts, ends]).groupBy("zone").agg(*counts)
 
 
 def _moves(routes: DataFrame, zones: DataFrame, follow: float) -> DataFrame:
     """The `chance` of riding from a `zone` to the `next`. Every zone has a move to itself."""
-    rides = routes.where("zone <> next").union(zones.select("zone", "zone", "round_trips"))
+    rides = routes.where("zone <> next").union(zones.select("zone", "zone", "inside"))
     chance = follow * F.col("trips") / F.greatest("departures", F.lit(1))
     return join_many_to_one(rides, zones, ["zone"]).select("zone", "next", chance.alias("chance"))
 
@@ -77,7 +73,9 @@ def _visits(zones: DataFrame, moves: DataFrame, tolerance: float) -> DataFrame:
     visits, change = zones.select("zone", F.lit(start).alias("visits")), float("inf")
     try:
         while change >= tolerance:
-            visits, change = _extrapolate(_iterate(visits, moves, start, few_zones))
+            steps = _iterate(visits, moves, start, few_zones)
+            guess, change = extrapolate(steps, steps.columns[1:])
+            visits = steps.select("zone", guess.alias("visits"))
     finally:
         moves.unpersist()
     return visits
@@ -101,38 +99,3 @@ def _iterate(visits: DataFrame, moves: DataFrame, start: float, few_zones: bool)
             F.expr(f"{start!r}d + sum({earlier[-1]} * chance) AS step_{number}"),
         )
     return materialize(steps, "steps")
-
-
-def _extrapolate(steps: DataFrame) -> tuple[DataFrame, float]:
-    """The best guess at the final visits, and a bound on how far one more step would move it.
-
-    This is reduced rank extrapolation (Sidi, 2008): the weighted mean of the steps whose changes
-    cancel best. The last step is taken instead if that does better, so the iteration always ends.
-    """
-    names = steps.columns[1:]
-    changes = [f"({after} - {before})" for before, after in pairwise(names)]
-
-    def sums(terms: list[str]) -> list[float]:
-        return list(steps.selectExpr(*[f"zeroifnull(sum({term}))" for term in terms]).first())
-
-    def mean(weights: np.ndarray, terms: list[str]) -> str:
-        return " + ".join(f"{weight!r}d * {term}" for weight, term in zip(weights.tolist(), terms))
-
-    products = np.zeros((len(changes), len(changes)))
-    upper = np.triu_indices(len(changes))
-    products[upper] = products.T[upper] = sums(
-        [f"{a} * {b}" for a, b in combinations_with_replacement(changes, 2)]
-    )
-    candidates = [np.eye(len(changes))[-1], _cancelling_weights(products)]
-    left = sums([f"abs({mean(weights, changes)})" for weights in candidates])
-    best = candidates[np.argmin(left)]
-    return steps.selectExpr("zone", f"{mean(best, names[1:])} AS visits"), min(left)
-
-
-def _cancelling_weights(products: np.ndarray) -> np.ndarray:
-    """The weights with sum 1 that give the shortest mean of vectors with these inner products."""
-    identity = np.eye(len(products))
-    last, shifts = identity[-1], identity[:-1] - identity[-1]
-    normal_equations = shifts @ products @ shifts.T, -shifts @ products @ last
-    amounts, *_ = np.linalg.lstsq(*normal_equations, rcond=None)
-    return last + amounts @ shifts

@@ -49,13 +49,13 @@ def refresh_with_quarantine(
     target = warehouse.target(repo, branch)
     fact, zones = target.tables([FACT_TRIPS.name, DIM_ZONE.name]).values()
     known = union_by_name([zones.read(), read_feeds(warehouse, DIM_ZONE)])
-    judged = with_rejection_reason(read_feeds(warehouse, FACT_TRIPS), known)
-    valid = judged.where("reason IS NULL").drop("reason")
-    quarantine = target.table_or_empty(QUARANTINE_TABLE, judged.schema)
+    screened = with_rejection_reason(read_feeds(warehouse, FACT_TRIPS), known)
+    valid = screened.where("reason IS NULL").drop("reason")
+    quarantine = target.table_or_empty(QUARANTINE_TABLE, screened.schema)
     written = together(
         warehouse.spark,
         lambda: merge_into(fact, valid, FACT_TRIPS.rule).table,
-        lambda: quarantine.replace(judged.where("reason IS NOT NULL")),
+        lambda: quarantine.replace(screened.where("reason IS NOT NULL")),
     )
     return target.commit(*written)
 

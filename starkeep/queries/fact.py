@@ -121,14 +121,14 @@ QUARANTINED_TRIPS_SQL = f"""
     WITH zones AS (
         SELECT location_id FROM (FROM dim_zone UNION ALL BY NAME FROM zone_feed)
         WHERE location_id IS NOT NULL),
-    judged AS (
+    screened AS (
         SELECT *, CASE WHEN NOT {sql.COMPLETE} THEN 'incomplete_key'
             WHEN dropoff_date < pickup_date THEN 'ends_before_start'
             WHEN pickup_location_id NOT IN (FROM zones) OR dropoff_location_id NOT IN (FROM zones)
             THEN 'unknown_zone' END AS reason
         FROM {sql.SENT}),
-    valid AS (SELECT {sql.COLUMNS} FROM judged WHERE reason IS NULL)
-    SELECT * FROM judged WHERE reason IS NOT NULL
+    valid AS (SELECT {sql.COLUMNS} FROM screened WHERE reason IS NULL)
+    SELECT * FROM screened WHERE reason IS NOT NULL
     UNION ALL SELECT *, NULL FROM {sql.merged(incoming=sql.kept("valid"))}"""
 
 

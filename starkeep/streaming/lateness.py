@@ -52,14 +52,14 @@ class RouteLateRows(StreamJob):
         open_days = target.table_or_empty(OPEN_DAYS_TABLE, _day_totals(batch).schema)
         first_open = open_days.version.marks.get("first_open_day", _NO_DAY)
         clocks = dict(open_days.version.marks.get("load_days", {}))
-        judged = batch.withColumn("reason", self._reason(first_open))
+        screened = batch.withColumn("reason", self._reason(first_open))
         on_time = target.table_or_empty(ON_TIME_TABLE, batch.schema, by_pickup(self.unit))
-        backfill = target.table_or_empty(BACKFILL_TABLE, judged.schema, by_pickup(self.unit))
+        backfill = target.table_or_empty(BACKFILL_TABLE, screened.schema, by_pickup(self.unit))
 
         accepted, refused, reached = together(
             target.spark,
-            lambda: on_time.write(judged.where("reason IS NULL").drop("reason")),
-            lambda: backfill.write(judged.where("reason IS NOT NULL")),
+            lambda: on_time.write(screened.where("reason IS NULL").drop("reason")),
+            lambda: backfill.write(screened.where("reason IS NOT NULL")),
             lambda: _load_days_reached(batch),
         )
         clocks.update({feed: max(day, clocks.get(feed, day)) for feed, day in reached.items()})

@@ -13,7 +13,7 @@ from tests.building import put_trips, trip, trips
 from tests.comparing import assert_rows
 
 
-def test_stored_models_judge_a_later_load(spark, warehouse):
+def test_stored_models_check_a_later_load(spark, warehouse):
     put_trips(warehouse, [trip(24 * 60 + number) for number in range(100)])
     derived.learn_models(warehouse)
     stored = {name: warehouse.curated.table(name, DERIVED).read() for name in derived.MODELS}

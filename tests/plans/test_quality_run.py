@@ -20,7 +20,7 @@ from starkeep.sources.namespace import REFERENCE
 from tests.building import put_suites, suite
 from tests.comparing import assert_rows, run_sql
 
-AWKWARD_NAME = "driver's \"note\"\\\n"
+AWKWARD_NAME = "rider's \"note\"\\\n"
 PASSING = suite((VALUES_UNIQUE, {"column": "id"}))
 FAILING = suite((COLUMN_EXISTS, {"column": AWKWARD_NAME}), (ROW_COUNT, {"max_value": 3}))
 

@@ -69,7 +69,7 @@ def test_only_months_with_changes_are_rewritten(warehouse, any_size):
     assert_rows(table.read(), [not_sent, undated, *sent])
 
 
-def test_stored_repeats_are_each_judged_alone_in_a_partitioned_table(warehouse, any_size):
+def test_stored_repeats_are_each_compared_alone_in_a_partitioned_table(warehouse, any_size):
     current, corrected = trip(remark="kept", passenger_count=2), trip(passenger_count=2)
     put_trips(warehouse, [trip(), trip(), current], [corrected])
     partition_fact(warehouse, unit="day")
