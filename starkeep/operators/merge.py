@@ -16,7 +16,7 @@ from starkeep.errors import AmbiguousMerge
 from starkeep.functions.columns import all_quoted, quoted
 from starkeep.operators.dedupe import keep_greatest
 from starkeep.operators.joins import join_many_to_one, join_on, split_by_keys
-from starkeep.operators.sizing import is_small, sized
+from starkeep.operators.sizing import is_small_beside, sized
 from starkeep.operators.skew import hot_keys
 from starkeep.operators.union import require_columns, union_padded
 
@@ -68,7 +68,7 @@ def compare(stored: DataFrame, incoming: DataFrame, rule: MergeRule) -> DataFram
     require_columns(incoming.schema, stored.schema, "The feed")
     incoming = incoming.selectExpr(*all_quoted(stored.columns))
     key, null_safe, around = rule.key, rule.null_safe, []
-    small_feed = is_small(incoming) and not is_small(stored)
+    small_feed = is_small_beside(incoming, stored)
 
     def old(rows: DataFrame) -> DataFrame:
         return _side(rows, "_old", rule)

@@ -9,6 +9,9 @@ from starkeep.sources.scratch import materialize
 SMALL_BYTES_SETTING = "spark.starkeep.smallInputBytes"
 _DEFAULT_SMALL_BYTES = 8 * 1024 * 1024
 
+# Filtering a table by broadcast keys pays off only if it spares most of the table a shuffle.
+_MUCH_LARGER = 8
+
 
 def is_small(rows: DataFrame) -> bool:
     """Whether the rows are known to be small, without running a job.
@@ -17,7 +20,14 @@ def is_small(rows: DataFrame) -> bool:
     filters or grouping. Data of unknown size is never small.
     """
     limit = int(rows.sparkSession.conf.get(SMALL_BYTES_SETTING, str(_DEFAULT_SMALL_BYTES)))
-    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
+    return _estimated_bytes(rows) <= limit
+
+
+def is_small_beside(rows: DataFrame, table: DataFrame) -> bool:
+    """Whether the rows are small and the table is far from it."""
+    if not is_small(rows) or is_small(table):
+        return False
+    return _estimated_bytes(table) >= _MUCH_LARGER * _estimated_bytes(rows)
 
 
 def spread(rows: DataFrame) -> DataFrame:
@@ -35,3 +45,7 @@ def sized(rows: DataFrame, purpose: str) -> DataFrame:
     For a summary of a large table that several later steps read, or that may turn out small.
     """
     return rows if is_small(rows) else materialize(rows, purpose)
+
+
+def _estimated_bytes(rows: DataFrame) -> int:
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()

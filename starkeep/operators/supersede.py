@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from starkeep.functions.columns import all_quoted
 from starkeep.operators.dedupe import keep_greatest
 from starkeep.operators.joins import split_by_keys
-from starkeep.operators.sizing import is_small
+from starkeep.operators.sizing import is_small_beside
 from starkeep.operators.skew import hot_keys
 from starkeep.operators.union import union_by_name, union_labelled
 
@@ -21,7 +21,7 @@ def supersede(stored: DataFrame, incoming: DataFrame, key: Sequence[str]) -> Dat
     Stored rows of other keys stay, repeats included. Apart from a few, rows come out in the order
     of their files or in ranges of the key, so they can be written without another shuffle.
     """
-    if is_small(incoming) and not is_small(stored):
+    if is_small_beside(incoming, stored):
         return _by_broadcast(stored, incoming, key)
     hot = hot_keys(union_by_name([stored, incoming]), key)
     if hot is None:

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starkeep.functions.columns import fingerprint
-from starkeep.operators.sizing import is_small
+from starkeep.operators.sizing import is_small_beside
 from starkeep.operators.union import union_labelled
 from starkeep.sources.tables import Table
 
@@ -51,7 +51,7 @@ def with_history(new: DataFrame, ledger: Table, key: Sequence[str]) -> DataFrame
     layout = ledger.version
     touched = layout.partitioning.partitions_of(new) if layout.folders else set()
     earlier = ledger.read(partitions=touched)
-    if is_small(new) and not is_small(earlier):
+    if is_small_beside(new, earlier):
         wanted = F.broadcast(new.select(fingerprint(key).alias("_wanted")))
         earlier = earlier.join(wanted, fingerprint(key) == F.col("_wanted"), "semi")
     return union_labelled({False: earlier, True: new}, IS_NEW)

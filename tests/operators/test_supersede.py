@@ -8,7 +8,7 @@ from starkeep.operators.sizing import SMALL_BYTES_SETTING
 from starkeep.operators.supersede import supersede
 from starkeep.sources.literal import literal_rows
 from tests import by_hand
-from tests.comparing import assert_rows, largest_task_share
+from tests.comparing import assert_rows, largest_task_share, plan_of
 
 
 def random_rows(seed, keys):
@@ -23,7 +23,7 @@ def random_rows(seed, keys):
 def test_only_sent_keys_are_reduced_to_their_greatest_row(spark, configure, small_bytes):
     configure(SMALL_BYTES_SETTING, small_bytes)
     sent_hot, unsent_hot = 100, 101
-    stored = random_rows(1, [*range(20), *range(20), None, None, *[sent_hot, unsent_hot] * 30])
+    stored = random_rows(1, [*range(20), *range(20), None, None, *[sent_hot, unsent_hot] * 100])
     incoming = random_rows(2, [*range(10, 30), 10, 29, None, sent_hot])
 
     sent = {row["id"] for row in incoming}
@@ -36,6 +36,11 @@ def test_only_sent_keys_are_reduced_to_their_greatest_row(spark, configure, smal
     assert_rows(supersede(old, new, ["id"]), expected)
 
 
+def test_a_small_batch_does_not_sort_a_large_table(spark):
+    stored, incoming = (spark.range(size).selectExpr("id", "1 AS version") for size in (10**9, 10))
+    assert "rangepartitioning" not in plan_of(supersede(stored, incoming, ["id"]))
+
+
 def test_a_key_with_a_third_of_the_rows_fills_no_task(spark, as_if_large, configure):
     configure("spark.sql.adaptive.coalescePartitions.enabled", False)
     stored = spark.range(30_000, numPartitions=8).selectExpr("if(id % 3 = 0, 0, id) AS key", "id")
