@@ -3,12 +3,12 @@ from __future__ import annotations
 import pytest
 
 from starkeep.cli import main
-from starkeep.model import DIM_ZONE, FACT_TRIPS, STAR
+from starkeep.model import DIM_ZONE, DIMENSIONS, FACT_TRIPS, STAR
 from starkeep.quality.check_log import CheckLog
 from starkeep.queries.fact import REFRESHED_TRIPS_SQL
 from starkeep.queries.reports import TOP_ROUTES_SQL
 from starkeep.sources.namespace import DERIVED
-from tests.building import put_dimension, put_star, put_trips, send_codes, trip, trips
+from tests.building import put_dimension, put_star, put_trips, send_codes, send_trips, trip, trips
 from tests.comparing import assert_matches_sql, assert_rows
 
 
@@ -54,6 +54,35 @@ def test_each_way_to_refresh_the_fact_table_is_a_command(warehouse, command):
     assert_rows(warehouse.curated.table(FACT_TRIPS.name).read(), [trip(month=1), trip(month=3)])
 
 
+def test_a_branch_is_promoted_once_it_has_suites_and_that_can_be_undone(warehouse, capsys):
+    put_star(warehouse)
+    on_branch = [warehouse.root, "--repo", "rides", "--branch", "main"]
+    assert main(["status", warehouse.root]) == 0
+    commit = capsys.readouterr().out.split()[1]
+
+    commands = ("branch", "promote", "draft-suites")
+    assert [main([command, *on_branch]) for command in commands] == [0, 1, 0]
+    # The first attempt has merged the feeds; their null keys must not be inserted again.
+    send_trips(warehouse)
+    for dimension in DIMENSIONS:
+        send_codes(warehouse, dimension, [])
+    assert main(["promote", *on_branch]) == 0
+    assert warehouse.curated.table(FACT_TRIPS.name).read().count() == 2
+
+    assert main(["roll-back", warehouse.root, commit]) == 0
+    assert_rows(warehouse.curated.table(FACT_TRIPS.name).read(), [trip(1)])
+
+
+def test_the_status_lists_the_tables_that_other_commands_have_made(warehouse, capsys):
+    put_star(warehouse)
+    for command in ("repair-duplicates", "infer-zones", "replay-loads", "flatten", "learn"):
+        assert main([command, warehouse.root]) == 0
+    assert main(["status", warehouse.root]) == 0
+    status = capsys.readouterr().out
+    for name in ("removed_trip_copies", "fact_trips_rebuilt", "trip_details", "tariffs"):
+        assert f"/{name}: version" in status
+
+
 def test_a_stream_works_off_the_files_that_have_arrived(spark, warehouse):
     for feed in FACT_TRIPS.feeds:
         trips(spark, [trip()]).write.parquet(warehouse.standardized.path(feed, FACT_TRIPS.kind))
