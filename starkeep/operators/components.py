@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starkeep.operators.joins import join_many_to_one
 from starkeep.sources.scratch import materialize
 
 
@@ -47,6 +46,9 @@ def _moves(edges: DataFrame, step: int) -> DataFrame:
 
 
 def _follow(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
-    """Replace the nodes in a column by their labels, where they have one."""
-    labelled = join_many_to_one(rows, labels.toDF(column, "_label"), [column])
-    return labelled.withColumn(column, F.coalesce("_label", column)).drop("_label")
+    """Replace the nodes in a column by their labels, where they have one.
+
+    The labels are stored, so adaptive execution can split the rows of a node with many edges.
+    """
+    labelled = rows.join(labels.toDF(column, "_label"), column, "left")
+    return labelled.withColumn(column, F.coalesce("_label", column)).select(*rows.columns)

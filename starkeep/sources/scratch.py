@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from uuid import uuid4
 
+from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession
 
 from starkeep.errors import StarkeepError
@@ -52,8 +52,8 @@ def _application_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     shared = spark.conf.get(_SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if not shared:
-        if not context.master.startswith("local"):
+        if context.master.partition("[")[0] != "local":
             raise StarkeepError(f"Set {_SHARED_FOLDER_SETTING} to a folder that executors share")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="starkeep-"))
-        shared = context.getCheckpointDir()
+        # In a single process, the session's own folder will do. Spark removes it when it stops.
+        shared = SparkFiles.getRootDirectory()
     return f"{shared.rstrip('/')}/starkeep-{context.applicationId}"
