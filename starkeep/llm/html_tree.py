@@ -5,7 +5,19 @@ from __future__ import annotations
 import re
 from collections import Counter
 from dataclasses import dataclass
-from html.parser import HTMLParser
+from html import unescape
+
+# Python's own HTML parser raises errors on some broken pages, so markup is found by this.
+_MARKUP = re.compile(
+    r"""<!--(?:-?>|.*?(?:-->|\Z))
+      | <(?P<end>/?)(?P<tag>[a-zA-Z][^\s/>]*)(?P<attrs>(?:=\s*"[^"]*"|=\s*'[^']*'|[^>])*+)>?
+      | <[!?/][^>]*>?""",
+    re.DOTALL | re.VERBOSE,
+)
+_ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
+
+# A decimal reference, and the few digits that decide its character.
+_LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 
 # HTML's elements by what they mean for the text.
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
@@ -15,6 +27,7 @@ _BLOCKS = PARAGRAPHS | frozenset(
     form header hgroup hr main menu nav ol section table tr ul""".split()
 )
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+_RAW_TEXT = frozenset("script style textarea title".split())
 _NOT_CONTENT = frozenset(
     """aside audio button canvas dialog footer iframe label menu nav noscript object script select
     style svg template textarea title video""".split()
@@ -68,8 +81,7 @@ class Block:
 def parse_page(html: str) -> tuple[list[Block], list[Element]]:
     """The visible blocks and the elements in page order, without what is marked as not content."""
     parser = _PageParser()
-    parser.feed(html)
-    parser.close()
+    parser.read(html)
     return parser.blocks, parser.elements
 
 
@@ -80,11 +92,10 @@ class _Open:
     skipped: bool
 
 
-class _PageParser(HTMLParser):
+class _PageParser:
     """Keeps a stack of open tags, so neither depth nor unclosed tags cost more than linear time."""
 
     def __init__(self) -> None:
-        super().__init__(convert_charrefs=True)
         self.blocks: list[Block] = []
         self.elements = [Element("", None, 0)]
         self._stack = [_Open("", self.elements[0], False)]
@@ -93,39 +104,53 @@ class _PageParser(HTMLParser):
         self._linked = 0
         self._after_break = False
 
-    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+    def read(self, html: str) -> None:
+        """Fill `blocks` and `elements` from a whole page."""
+        at = 0
+        while markup := _MARKUP.search(html, at):
+            self._text(html[at : markup.start()])
+            at, tag = markup.end(), (markup["tag"] or "").lower()
+            if markup["end"]:
+                self._end_tag(tag)
+            elif tag and markup["attrs"].endswith("/") and tag in _NOT_CONTENT:
+                continue
+            elif tag in _RAW_TEXT:
+                at = re.compile(rf"</{tag}\b|\Z", re.IGNORECASE).search(html, at).start()
+            elif tag:
+                self._start_tag(tag, markup["attrs"])
+        self._text(html[at:])
+        while len(self._stack) > 1:
+            self._pop()
+        self._end_block()
+        self.elements[0].end = len(self.blocks)
+
+    def _start_tag(self, tag: str, attrs: str) -> None:
         if tag in _BLOCKS:
-            self.handle_endtag("p")
+            self._end_tag("p")
             while (around := self._stack[-1].element.tag) in _IMPLIED_ENDS.get(tag, ()):
-                self.handle_endtag(around)
+                self._end_tag(around)
             self._end_block()
         elif tag == "a":
-            self.handle_endtag("a")
+            self._end_tag("a")
         elif tag == "br":
             self._line_break()
         if tag not in _VOID:
-            self._push(tag, dict(attrs))
+            self._push(tag, {k.lower(): v.strip("\"'") for k, v in _ATTRIBUTE.findall(attrs)})
 
-    def handle_endtag(self, tag: str) -> None:
+    def _end_tag(self, tag: str) -> None:
         if self._open_tags[tag]:
             while self._pop() != tag:
                 pass
 
-    def handle_data(self, data: str) -> None:
-        if not self._stack[-1].skipped:
+    def _text(self, raw: str) -> None:
+        if raw and not self._stack[-1].skipped:
+            data = unescape(_LONG_REFERENCE.sub(r"&#\1", raw))
             self._parts.append(data)
             self._after_break &= data.isspace()
             if self._open_tags["a"]:
                 self._linked += len(data.strip())
 
-    def close(self) -> None:
-        super().close()
-        while len(self._stack) > 1:
-            self._pop()
-        self._end_block()
-        self.elements[0].end = len(self.blocks)
-
-    def _push(self, tag: str, attrs: dict[str, str | None]) -> None:
+    def _push(self, tag: str, attrs: dict[str, str]) -> None:
         around = self._stack[-1]
         words = _naming_words(attrs)
         element = around.element
@@ -137,14 +162,14 @@ class _PageParser(HTMLParser):
         self._stack.append(_Open(tag, element, around.skipped or self._skips(tag, attrs, words)))
         self._open_tags[tag] += 1
 
-    def _skips(self, tag: str, attrs: dict[str, str | None], words: set[str]) -> bool:
+    def _skips(self, tag: str, attrs: dict[str, str], words: set[str]) -> bool:
         if tag in ("html", "body", "main"):
             return False
         marks = (words | {tag}) & _SURROUNDINGS
         if self._open_tags["article"]:
             # An article's own header holds its headline.
             marks.discard("header")
-        style = (attrs.get("style") or "").replace(" ", "").lower()
+        style = attrs.get("style", "").replace(" ", "").lower()
         hidden = "hidden" in attrs or "display:none" in style or "visibility:hidden" in style
         return tag in _NOT_CONTENT or hidden or bool(marks)
 
@@ -171,9 +196,9 @@ class _PageParser(HTMLParser):
         self._parts, self._linked = [], 0
 
 
-def _naming_words(attrs: dict[str, str | None]) -> set[str]:
+def _naming_words(attrs: dict[str, str]) -> set[str]:
     words = set()
-    for name in " ".join(attrs.get(key) or "" for key in ("class", "id", "role")).split():
+    for name in " ".join(attrs.get(key, "") for key in ("class", "id", "role")).split():
         parts = {part.lower() for part in re.findall(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])", name)}
         if not parts & _DESCRIPTIONS:
             words |= parts
