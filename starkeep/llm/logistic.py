@@ -10,9 +10,6 @@ from starkeep.llm import ragged
 
 _STEPS = 600
 
-# Shares the weight among features that say the same, so that any of them is recognised later.
-_RIDGE = 0.02
-
 
 def sigmoid(logits: np.ndarray) -> np.ndarray:
     """The logistic function, in a form that can't overflow."""
@@ -35,16 +32,18 @@ class _Indicators:
 
 
 def fit_paired_logistic(
-    examples: pa.Table, pairs: pa.Table, features: int, sparsity: float, pairing: float
+    examples: pa.Table, pairs: pa.Table, ridge: np.ndarray, sparsity: float, pairing: float
 ) -> tuple[np.ndarray, float]:
     """Non-negative weights and a bias that minimise
 
-        log loss + sparsity * sum of weights + pairing * sum of squared logit gaps of the pairs.
+        log loss + sum of (sparsity * weight + ridge * weight² / 2) + pairing * sum of gap²
 
+    where `ridge` has a value for each feature, and a gap is that between the logits of a pair.
     `examples` has `label`, the features `held` and `copies`. `pairs` has the features `lost` and
     `gained` between its two sides, and `copies`. The solver is accelerated projected gradient
     descent, with a step for each weight that a bound on its curvature makes safe.
     """
+    features = len(ridge)
     held = _Indicators(examples["held"], features)
     lost, gained = _Indicators(pairs["lost"], features), _Indicators(pairs["gained"], features)
     labels, copies = examples["label"].to_numpy(), examples["copies"].to_numpy()
@@ -55,7 +54,7 @@ def fit_paired_logistic(
         errors = copies * (sigmoid(bias + held.times(weights)) - labels)
         pulls = stiffness * (lost.times(weights) - gained.times(weights))
         from_pairs = lost.transposed_times(pulls) - gained.transposed_times(pulls)
-        by_weight = held.transposed_times(errors) + from_pairs + sparsity + _RIDGE * weights
+        by_weight = held.transposed_times(errors) + from_pairs + sparsity + ridge * weights
         # One imagined empty example with label 0 settles the bias where there is no data.
         return np.append(by_weight, errors.sum() + sigmoid(bias))
 
@@ -63,7 +62,7 @@ def fit_paired_logistic(
     by_example = copies * (held.times(ones) + 1) / 4
     by_pair = stiffness * (lost.times(ones) + gained.times(ones))
     from_pairs = lost.transposed_times(by_pair) + gained.transposed_times(by_pair)
-    by_weight = held.transposed_times(by_example) + from_pairs + _RIDGE
+    by_weight = held.transposed_times(by_example) + from_pairs + ridge
     curvature = np.append(by_weight, by_example.sum() + 1)
 
     point = ahead = np.zeros(features + 1)

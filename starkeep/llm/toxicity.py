@@ -6,6 +6,7 @@ difference between their logits (counterfactual logit pairing; Garg et al., AIES
 
 The model is a sparse logistic regression over the words and word beginnings that a text holds or
 keeps repeating. No weight is negative, so no amount of harmless text around abuse can hide it.
+A text scores as its worst passage, so faint signs don't add up over a long one either.
 """
 
 from __future__ import annotations
@@ -25,7 +26,7 @@ from starkeep.llm.identity_terms import IDENTITY_TERMS, IdentitySwapper
 from starkeep.llm.logistic import fit_paired_logistic, sigmoid
 from starkeep.llm.sampling import labelled_texts
 from starkeep.llm.tasks import map_slices, with_scores
-from starkeep.llm.words import FIRST_BYTES, GOLDEN, split_terms
+from starkeep.llm.words import FIRST_BYTES, GOLDEN, Words, split_terms
 from starkeep.sources.scratch import materialize
 
 # Word beginnings of these many bytes let a stem speak for forms that training never saw.
@@ -34,9 +35,17 @@ _STEM_BYTES = (5, 6, 7)
 # A word or stem that comes back this often within this many words is a feature of its own.
 _RECURRENCES = ((1, 100), (2, 400))
 
+# Passages are this long and overlap by half.
+_PASSAGE_WORDS = 1000
+
 # Features are first tested by this many of their top bits, which rules out nearly all of them.
 _SIEVE_BITS = 18
 
+# Every weight is shrunk a little, so that features that say the same share it. Below this much
+# evidence it is shrunk hard, or rare words would be blamed for the labels that are wrong.
+_RIDGE = 0.02
+_WEAK_EVIDENCE = 4.0
+
 _MIN_TOXIC_TEXTS = 2
 _PAIRS_AT_ONCE = 64
 
@@ -69,8 +78,13 @@ class ToxicityModel:
 
     def score(self, texts: pa.Array) -> np.ndarray:
         """The probability that each text is toxic."""
-        found, bounds = _find(self.features, texts)
-        return sigmoid(self.bias + ragged.reduce(np.add, self.weights[found], bounds))
+        terms, worst = split_terms(texts), np.zeros(len(texts))
+        for shift in (0, _PASSAGE_WORDS // 2):
+            passages, text_bounds = terms.passages(_PASSAGE_WORDS, shift)
+            found, bounds = _find(self.features, passages)
+            sums = ragged.reduce(np.add, self.weights[found], bounds)
+            worst = np.maximum(worst, ragged.reduce(np.maximum, sums, text_bounds))
+        return sigmoid(self.bias + worst)
 
 
 def train_toxicity(
@@ -83,12 +97,11 @@ def train_toxicity(
     Without toxic examples the result is a model that rejects nothing.
     """
     sample = materialize(labelled_texts(docs, labels, training.max_rows), "toxicity-sample")
-    features = _typical_features(sample, training.max_features)
+    features, evidence = _typical_features(sample, training.max_features)
     examples = _examples(sample, features).toArrow()
     pairs = _swaps(sample, features, IdentitySwapper(training.identity_terms)).toArrow()
-    weights, bias = fit_paired_logistic(
-        examples, pairs, len(features), training.sparsity, training.pairing
-    )
+    ridge = _RIDGE + (_WEAK_EVIDENCE / evidence) ** 2
+    weights, bias = fit_paired_logistic(examples, pairs, ridge, training.sparsity, training.pairing)
     return ToxicityModel(features[weights > 0], weights[weights > 0], bias)
 
 
@@ -106,9 +119,8 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     return restored(score_toxicity(carried(docs, text=F.col("text")), model).where("predicted = 0"))
 
 
-def _features(texts: pa.Array, sieve: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+def _features(terms: Words, sieve: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
     """Each feature once per text that holds it, and that text; `sieve` selects by the top bits."""
-    terms = split_terms(texts)
     long_enough = [np.flatnonzero(terms.lengths >= size) for size in _STEM_BYTES]
     stems = [
         (terms.heads[at] & FIRST_BYTES[size]) * GOLDEN
@@ -139,24 +151,24 @@ def _top_bits(features: np.ndarray) -> np.ndarray:
     return (features >> (64 - _SIEVE_BITS)).view(np.int64)
 
 
-def _find(features: np.ndarray, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+def _find(features: np.ndarray, terms: Words) -> tuple[np.ndarray, np.ndarray]:
     """For each text, the positions in `features` of those that it holds."""
     sieve = np.zeros(1 << _SIEVE_BITS, bool)
     sieve[_top_bits(features)] = True
-    held, text = _features(texts, sieve)
+    held, text = _features(terms, sieve)
     position = np.minimum(np.searchsorted(features, held), len(features) - 1)
     hit = features[position] == held
     position, text = position[hit], text[hit]
-    bounds = ragged.bounds_of(np.bincount(text, minlength=len(texts)))
+    bounds = ragged.bounds_of(np.bincount(text, minlength=len(terms.counts)))
     return position[np.lexsort((position, text))], bounds
 
 
-def _typical_features(sample: DataFrame, limit: int) -> np.ndarray:
-    """The features whose presence says most for a text being toxic, in ascending order."""
+def _typical_features(sample: DataFrame, limit: int) -> tuple[np.ndarray, np.ndarray]:
+    """The features with the most evidence for a text being toxic, ascending, and that evidence."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            held, text = _features(batch["text"])
+            held, text = _features(split_terms(batch["text"]))
             in_toxic = held[batch["label"].to_numpy(zero_copy_only=False)[text]]
             seen, texts = np.unique(held, return_counts=True)
             toxic = np.bincount(np.searchsorted(seen, in_toxic), minlength=len(seen))
@@ -169,10 +181,14 @@ def _typical_features(sample: DataFrame, limit: int) -> np.ndarray:
         .groupBy("feature")
         .agg(F.sum("texts").alias("texts"), F.sum("toxic").alias("toxic"))
         .where((toxic >= _MIN_TOXIC_TEXTS) & (share >= (1 + usual_share) / 2))
-        .orderBy((toxic * F.log(share / usual_share)).desc(), "feature")
+        .withColumn("evidence", toxic * F.log(share / usual_share))
+        .orderBy(F.desc("evidence"), "feature")
         .limit(limit)
+        .toArrow()
     )
-    return np.sort(typical.toArrow()["feature"].to_numpy().view(np.uint64))
+    features = typical["feature"].to_numpy().view(np.uint64)
+    order = np.argsort(features)
+    return features[order], typical["evidence"].to_numpy()[order]
 
 
 def _examples(sample: DataFrame, features: np.ndarray) -> DataFrame:
@@ -180,7 +196,7 @@ def _examples(sample: DataFrame, features: np.ndarray) -> DataFrame:
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found, bounds = _find(features, batch["text"])
+            found, bounds = _find(features, split_terms(batch["text"]))
             held = pa.ListArray.from_arrays(bounds, found.astype(np.int32))
             yield pa.record_batch({"label": batch["label"], "held": held})
 
@@ -194,7 +210,7 @@ def _swaps(sample: DataFrame, features: np.ndarray, swapper: IdentitySwapper) ->
         schema = pa.schema({"lost": pa.list_(pa.int32()), "gained": pa.list_(pa.int32())})
         texts = (text for batch in batches for text in batch["text"].to_pylist())
         for pairs in batched(chain.from_iterable(map(swapper.pairs, texts)), _PAIRS_AT_ONCE):
-            found, bounds = _find(features, pa.array([side for pair in pairs for side in pair]))
+            found, bounds = _find(features, split_terms(pa.array(chain.from_iterable(pairs))))
             held = [set(found[start:end].tolist()) for start, end in pairwise(bounds)]
             changes = [
                 {"lost": sorted(before - after), "gained": sorted(after - before)}

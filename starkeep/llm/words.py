@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -55,6 +55,17 @@ class Words:
         """The number of words of each text."""
         return np.diff(self.bounds)
 
+    def passages(self, size: int, shift: int = 0) -> tuple[Words, np.ndarray]:
+        """The words with each run of `size` as a text of its own, and each text's bounds in those.
+
+        A text's first passage is `shift` words shorter. Even an empty text has one.
+        """
+        counts = (self.counts + shift) // size + 1
+        starts = ragged.ranges(self.bounds[:-1] - shift, counts, step=size)
+        bounds = ragged.bounds_of(counts)
+        starts[bounds[:-1]] += shift
+        return replace(self, bounds=np.append(starts, self.bounds[-1])), bounds
+
     def shingles(self, size: int) -> tuple[np.ndarray, np.ndarray]:
         """The hashes of all runs of `size` words, and their bounds.
 
