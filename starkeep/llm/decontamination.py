@@ -12,10 +12,11 @@ windows stays within the radius, which is the likelier the fewer words were chan
 from __future__ import annotations
 
 import math
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -120,46 +121,63 @@ class _ItemIndex:
         hamming = HammingIndex(self._prints, self._matching.radius)
         for batch in batches:
             words, doc_ids = split_terms(batch["text"]), batch["doc_id"].to_pylist()
-            best = {}
-            for text, item, start, end in sorted(self._candidates(words, hamming)):
-                similarity = self._similarity(item, words, start, end)
-                if similarity > best.get((text, item), [0])[-1]:
-                    best[text, item] = start - words.bounds[text], end - start, similarity
-            leaks = [
-                dict(zip(_LEAKS.names, (doc_ids[text], self._ids[item], *match), strict=True))
-                for (text, item), match in best.items()
-                if match[-1] >= self._matching.threshold
-            ]
+            leaks = []
+            for (text, item), stretches in self._candidates(words, hamming).items():
+                similarity, start, end = self._most_similar(item, words, sorted(stretches))
+                if similarity >= self._matching.threshold:
+                    place = start - words.bounds[text], end - start
+                    leak = doc_ids[text], self._ids[item], *place, similarity
+                    leaks.append(dict(zip(_LEAKS.names, leak, strict=True)))
             yield pa.RecordBatch.from_pylist(leaks, _LEAKS)
 
-    def _candidates(self, words: Words, hamming: HammingIndex) -> set[tuple[int, int, int, int]]:
-        """(text, item, start, end) for each stretch of words that lines up with an item."""
+    def _candidates(self, words: Words, hamming: HammingIndex) -> dict[tuple, set[tuple]]:
+        """By text and item, the start and end of each stretch of words that lines up with it."""
         starts, ends = np.hstack([_windows(words, rung) for rung in self._rungs])
         prints = window_simhashes(words.hashes, _weights(words.lengths), starts, ends)
-        found = set()
+        found = defaultdict(set)
         for window, entry in hamming.search(prints):
             text = np.searchsorted(words.bounds, starts[window], side="right") - 1
             item, shift = self._items[entry], starts[window] - self._starts[entry]
             start = np.maximum(self._words.bounds[item] + shift, words.bounds[text])
             end = np.minimum(self._words.bounds[item + 1] + shift, words.bounds[text + 1])
-            found.update(map(tuple, np.column_stack([text, item, start, end]).tolist()))
+            for row in np.column_stack([text, item, start, end]).tolist():
+                found[row[0], row[1]].add((row[2], row[3]))
         return found
 
-    def _similarity(self, item: int, words: Words, start: int, end: int) -> float:
-        wanted = self._shingles(self._words, *self._words.bounds[item : item + 2])
-        seen = self._shingles(words, start, end)
-        common = (wanted & seen).total()
-        return common / (wanted.total() + seen.total() - common)
+    def _most_similar(self, item: int, words: Words, stretches: list[tuple]) -> tuple:
+        """The similarity, start and end of the best of these ascending stretches.
 
-    def _shingles(self, words: Words, start: int, end: int) -> Counter:
-        """Each shingle of a stretch, with the weight of its words times how often it comes."""
+        Neighbouring stretches differ in few shingles, so only those are counted in and out.
+        """
         size = self._matching.shingle_words
-        hashes = words.hashes[start:end].tolist()
-        weights = _weights(words.lengths[start:end]).tolist()
-        shingles = Counter()
-        for at in range(len(hashes) - size + 1):
-            shingles[tuple(hashes[at : at + size])] += sum(weights[at : at + size])
-        return shingles
+        first, last = self._words.bounds[item : item + 2]
+        wanted, seen = Counter(), Counter()
+        for shingle, weight in _shingles(self._words, size, first, last - size + 1):
+            wanted[shingle] += weight
+
+        best, common, union = (-1.0, 0, 0), 0, wanted.total()
+        left = right = 0
+        for start, end in stretches:
+            stop = max(start, end - size + 1)
+            leaving = _shingles(words, size, left, min(start, right))
+            entering = _shingles(words, size, max(start, right), stop)
+            for shingle, change in chain(((s, -weight) for s, weight in leaving), entering):
+                before = min(seen[shingle], wanted[shingle])
+                seen[shingle] += change
+                gain = min(seen[shingle], wanted[shingle]) - before
+                common, union = common + gain, union + change - gain
+            left, right = start, stop
+            if common / union > best[0]:
+                best = common / union, start, end
+        return best
+
+
+def _shingles(words: Words, size: int, start: int, stop: int) -> Iterator[tuple[tuple, int]]:
+    """The shingles that begin at these words, each with the sum of its words' weights."""
+    hashes = words.hashes[start : stop + size - 1].tolist()
+    weights = _weights(words.lengths[start : stop + size - 1]).tolist()
+    for at in range(stop - start):
+        yield tuple(hashes[at : at + size]), sum(weights[at : at + size])
 
 
 def _windows(words: Words, rung: int) -> tuple[np.ndarray, np.ndarray]:
