@@ -25,10 +25,10 @@ def exact_duplicates(docs: DataFrame, false_suspicion: float = 0.001) -> DataFra
     rows each count and get the same answer. `false_suspicion` is the share of unique texts that
     is shuffled in vain; each halving adds one bit per fingerprint.
     """
-    text = _normalised(F.col(f"{ROW}.text"))
-    marked = mark_suspects(ids_and_texts(docs), false_suspicion).withColumn("text", text)
+    texts = ids_and_texts(docs).withColumn("text", _normalised(F.col("text")))
+    marked = restored(mark_suspects(texts, F.col("text"), false_suspicion), "suspect")
     digests = marked.select(
-        f"{ROW}.doc_id",
+        "doc_id",
         F.sha2("text", 256).alias("text_sha256"),
         F.when(F.col("suspect"), F.col("text")).alias("text"),
     )
@@ -53,7 +53,7 @@ def drop_exact_duplicates(docs: DataFrame, false_suspicion: float = 0.001) -> Da
     Of repeated rows one stays. Each task sends at most one row per group into the shuffle, and
     rows known to be unique stay where they are.
     """
-    marked = mark_suspects(docs, false_suspicion)
+    marked = mark_suspects(docs, _normalised(F.col("text")), false_suspicion)
     doc_id, text = F.col(f"{ROW}.doc_id"), F.col(f"{ROW}.text")
     first = F.min_by(ROW, F.struct(doc_id.isNull(), doc_id, text))
     survivors = marked.where("suspect").groupBy(_normalised(text)).agg(first.alias(ROW))

@@ -1,106 +1,112 @@
-"""Find out which texts may have a copy somewhere, moving a few bytes per row and no text.
+"""Find out which rows may have a copy somewhere, moving two bytes per row and none of its data.
 
 This is the distributed single-shot Bloom filter of Sanders, Schlag and Müller (2013):
 
-1. Each partition sorts the short fingerprints of its texts and sends every owner those of its
+1. Each partition sorts the short fingerprints of its rows and sends every owner those of its
    range, Golomb-coded.
 2. Each owner answers every message with a bitmap of the fingerprints that it got more than once.
-3. Each partition reads its rows again beside the answers, and marks the suspects.
+3. Each partition sorts its rows by fingerprint, where they lie, and reads the bitmaps beside them.
 
-Only `RDD.zip` brings data to an existing partition without a shuffle or a broadcast, so the first
-and last steps work on an RDD. Nothing is cached: Spark recomputes whatever an executor loses.
+Nothing is cached or kept in a task, so Spark can recompute whatever an executor loses.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
-from itertools import repeat
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import xxhash
-from pyspark.sql import DataFrame, Row
-from pyspark.sql.types import BooleanType, StructType
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from starkeep.llm import golomb
-from starkeep.llm.carrying import ROW
+from starkeep.llm.carrying import ROW, carried
+from starkeep.llm.partitions import pinned, zipped
 from starkeep.llm.tasks import ship_package
 
-_MESSAGE = "owner int, sender int, sender_rows long, code binary"
-_WHITE_SPACE = b" \t\n\v\f\r"
+# A message has distinct fingerprints, the positions of those that its sender has several times,
+# and the running total of their extra rows. So a hot one costs its owner no more than any other.
+_MESSAGE = pa.schema(
+    {
+        "owner": pa.int32(),
+        "sender": pa.int32(),
+        "prints": pa.binary(),
+        "repeated": pa.binary(),
+        "extra": pa.binary(),
+    }
+)
+_ANSWER = "owner int, sender int, repeated binary, extra binary, size long, bitmap binary"
+
 _ROWS_PER_OWNER = 1 << 21
 
 
-def mark_suspects(docs: DataFrame, false_suspicion: float) -> DataFrame:
-    """Each row as the struct `ROW`, with `suspect` false only if no other text can be its copy.
+def mark_suspects(rows: DataFrame, key: Column, false_suspicion: float) -> DataFrame:
+    """Each row as the struct `ROW`, with `suspect` false only if no other row has its key.
 
-    Fingerprints ignore ASCII white space. Of the texts that are unique even then, about the share
-    `false_suspicion` is suspected. `docs` must give the same rows each time that it is read.
+    Of the rows with a unique key, about the share `false_suspicion` is suspected all the same.
+    `rows` must give the same rows each time that it is read.
     """
-    spark = docs.sparkSession
-    schema = StructType().add(ROW, docs.schema).add("suspect", BooleanType())
-    if not (count := docs.count()):
-        return spark.createDataFrame([], schema)
-    ship_package(spark)
-    rows = docs.rdd
-    senders = rows.getNumPartitions()
-    parallel = min(senders, spark.sparkContext.defaultParallelism)
+    if not (count := rows.count()):
+        return carried(rows, suspect=F.lit(False))
+    ship_package(rows.sparkSession)
+    hashed, senders = pinned(carried(rows, hash=F.xxhash64(key)))
+    parallel = min(senders, rows.sparkSession.sparkContext.defaultParallelism)
     owners = max(math.ceil(count / _ROWS_PER_OWNER), parallel)
-    exchange = Exchange(owners, span=math.ceil(count / false_suspicion / owners))
-
-    messages = spark.createDataFrame(rows.mapPartitionsWithIndex(exchange.send), _MESSAGE)
-    answers = messages.groupBy("owner").applyInArrow(answer, f"{_MESSAGE}, bitmap binary")
-    delivered = answers.repartitionById(senders, "sender").rdd.mapPartitions(exchange.receive)
-    marked = rows.zip(delivered).mapPartitions(exchange.mark)
-    return spark.createDataFrame(marked, schema, verifySchema=False)
-
-
-@dataclass(frozen=True)
-class Exchange:
-    """What a partition does. Owner i has the `span` fingerprints from i * span on."""
-
-    owners: int
-    span: int
-
-    def send(self, sender: int, rows: Iterable[Row]) -> Iterator[tuple]:
-        """One message per owner. However many copies a text has here, at most two are sent."""
-        prints = np.fromiter(map(self._fingerprint, rows), np.int64)
-        distinct, copies = np.unique(prints, return_counts=True)
-        owner, offsets = np.divmod(np.repeat(distinct, np.minimum(copies, 2)), self.span)
-        addressed, firsts = np.unique(owner, return_index=True)
-        for to, part in zip(addressed.tolist(), np.split(offsets, firsts)[1:], strict=True):
-            yield to, sender, len(prints), golomb.encode(part)
-
-    def receive(self, answers: Iterable[Row]) -> Iterator[set[int] | None]:
-        """One item per row of the partition: all its suspect fingerprints first, then nothing."""
-        suspects, rows = set(), 0
-        for reply in answers:
-            sent = golomb.decode(reply.code) + reply.owner * self.span
-            repeated = np.unpackbits(np.frombuffer(reply.bitmap, np.uint8), count=len(sent))
-            suspects.update(sent[repeated == 1].tolist())
-            rows = reply.sender_rows
-        if rows:
-            yield suspects
-            yield from repeat(None, rows - 1)
-
-    def mark(self, pairs: Iterable[tuple[Row, set[int] | None]]) -> Iterator[tuple[Row, bool]]:
-        """Each row with whether it is a suspect. Rows may come in another order than before."""
-        suspects = set()
-        for row, delivered in pairs:
-            suspects = delivered or suspects
-            yield row, self._fingerprint(row) in suspects
-
-    def _fingerprint(self, row: Row) -> int:
-        visible = (row["text"] or "").encode().translate(None, _WHITE_SPACE)
-        return xxhash.xxh3_64_intdigest(visible) % (self.owners * self.span)
+    span = math.ceil(count / false_suspicion / owners)
+    printed = hashed.withColumn("print", F.pmod("hash", F.lit(owners * span)))
+
+    verdicts = (
+        printed.select(F.spark_partition_id().alias("sender"), "print")
+        .mapInArrow(partial(send, span=span), from_arrow_schema(_MESSAGE))
+        .groupBy("owner")
+        .applyInArrow(answer, _ANSWER)
+        .repartitionById(senders, "sender")
+        .mapInArrow(receive, "suspect boolean")
+    )
+    return zipped(printed.sortWithinPartitions("print").select(ROW), verdicts)
+
+
+def send(batches: Iterable[pa.RecordBatch], span: int) -> Iterator[pa.RecordBatch]:
+    """A partition's messages. Owner i has the `span` fingerprints from i * span on."""
+    if not (batches := [batch for batch in batches if len(batch)]):
+        return
+    own = pa.Table.from_batches(batches)
+    prints, copies = np.unique(own["print"].to_numpy(), return_counts=True)
+    owners, firsts = np.unique(prints // span, return_index=True)
+    parts = np.split(prints % span, firsts[1:]), np.split(copies - 1, firsts[1:])
+    messages = [
+        {
+            "owner": owner,
+            "sender": own["sender"][0],
+            "prints": golomb.encode(offsets),
+            "repeated": golomb.encode(np.flatnonzero(extra)),
+            "extra": golomb.encode(np.cumsum(extra[extra > 0])),
+        }
+        for owner, offsets, extra in zip(owners.tolist(), *parts, strict=True)
+    ]
+    yield pa.RecordBatch.from_pylist(messages, _MESSAGE)
 
 
 def answer(messages: pa.Table) -> pa.Table:
-    """What an owner does. Tasks remember nothing, so each bitmap goes back with its message."""
-    lists = [golomb.decode(code) for code in messages["code"].to_pylist()]
-    _, which, copies = np.unique(np.concatenate(lists), return_inverse=True, return_counts=True)
-    repeated = np.split(copies[which] > 1, np.cumsum([len(sent) for sent in lists])[:-1])
-    bitmaps = pa.array([np.packbits(bits).tobytes() for bits in repeated], pa.binary())
-    return messages.append_column("bitmap", bitmaps)
+    """An owner's answers: each message with a bitmap in place of its fingerprints."""
+    lists = [golomb.decode(code) for code in messages["prints"].to_pylist()]
+    sizes = np.array([len(prints) for prints in lists])
+    _, which, senders = np.unique(np.concatenate(lists), return_inverse=True, return_counts=True)
+    shared = np.split(senders[which] > 1, np.cumsum(sizes)[:-1])
+    bitmaps = pa.array([np.packbits(bits).tobytes() for bits in shared], pa.binary())
+    answers = messages.drop_columns("prints").append_column("size", pa.array(sizes))
+    return answers.append_column("bitmap", bitmaps)
+
+
+def receive(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Whether each of a partition's rows is a suspect, in the order of their fingerprints."""
+    answers = [reply for batch in batches for reply in batch.to_pylist()]
+    for reply in sorted(answers, key=lambda reply: reply["owner"]):
+        shared = np.unpackbits(np.frombuffer(reply["bitmap"], np.uint8), count=reply["size"])
+        repeated, extra = golomb.decode(reply["repeated"]), golomb.decode(reply["extra"])
+        copies = np.ones(reply["size"], np.int64)
+        copies[repeated] += np.diff(extra, prepend=0)
+        yield pa.record_batch({"suspect": np.repeat((shared == 1) | (copies > 1), copies)})

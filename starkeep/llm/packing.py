@@ -70,6 +70,8 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, packing: Packing = Pack
         own_texts = shard["text"].combine_chunks()
         ids, bounds = encoder_for(definition).encode(own_texts)
         ids, tokens = np.insert(ids, bounds[1:], packing.end_id), np.diff(bounds) + 1
+        # Arrow would keep the tokenizer's working memory, which the index can't reuse.
+        pa.default_memory_pool().release_unused()
         order = _fill_windows(InvertedIndex(TermCounts.of(own_texts), corpus), tokens, packing)
         return _cut(shard, ids, tokens, order, packing.window)
 
