@@ -12,7 +12,7 @@ from typing import Literal
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starkeep.functions.columns import quoted
+from starkeep.functions.columns import all_quoted, quoted
 from starkeep.operators.sizing import is_small
 from starkeep.operators.skew import WAYS, hot_keys
 
@@ -64,12 +64,10 @@ def split_by_keys(
 ) -> tuple[DataFrame, DataFrame]:
     """The rows whose key is among `few`, and all the others. Neither part is shuffled.
 
-    `few` is broadcast, so it must be small or hold nothing but hot keys.
+    The distinct keys of `few` are broadcast, so it must be small or hold nothing but hot keys.
     """
-    return (
-        join_on(rows, F.broadcast(few), key, "semi", null_safe),
-        join_on(rows, F.broadcast(few), key, "anti", null_safe),
-    )
+    keys = F.broadcast(few.selectExpr(*all_quoted(key)).distinct())
+    return join_on(rows, keys, key, "semi", null_safe), join_on(rows, keys, key, "anti", null_safe)
 
 
 def with_salt(rows: DataFrame, key: Sequence[str], hot: DataFrame | None) -> DataFrame:

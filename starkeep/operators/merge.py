@@ -19,6 +19,7 @@ from starkeep.operators.joins import join_many_to_one, join_on, split_by_keys
 from starkeep.operators.sizing import is_small_beside, sized
 from starkeep.operators.skew import hot_keys
 from starkeep.operators.union import require_columns, union_padded
+from starkeep.parallel import together
 
 # What a merge does to a row: adds it, replaces it, finds it unchanged, or isn't sent it.
 INSERT, UPDATE, NOOP, KEEP = "insert", "update", "noop", "keep"
@@ -76,13 +77,20 @@ def compare(stored: DataFrame, incoming: DataFrame, rule: MergeRule) -> DataFram
     def new(rows: DataFrame) -> DataFrame:
         return _side(keep_greatest(rows, key) if rule.dedupe else rows, "_new", rule)
 
-    if not rule.dedupe:
-        _refuse_ambiguous(stored, incoming, rule)
-        if (hot := hot_keys(incoming, key)) is not None:
-            # These keys are repeated, and so are now known to match nothing.
-            unmatched, incoming = split_by_keys(incoming, key, hot)
-            around.append(new(unmatched))
-    if (hot := hot_keys(stored, key)) is not None:
+    def hot_repeats() -> DataFrame | None:
+        return None if rule.dedupe else hot_keys(incoming, key)
+
+    hot, repeated, _ = together(
+        stored.sparkSession,
+        lambda: hot_keys(stored, key),
+        hot_repeats,
+        lambda: _refuse_ambiguous(stored, incoming, rule),
+    )
+    if repeated is not None:
+        # The merge wasn't refused, so these keys match nothing.
+        unmatched, incoming = split_by_keys(incoming, key, repeated)
+        around.append(new(unmatched))
+    if hot is not None:
         # Each hot key has at most one partner, so the partners are as few as the hot keys.
         hot_rows, stored = split_by_keys(stored, key, hot)
         partners, incoming = split_by_keys(incoming, key, hot, null_safe)
@@ -140,6 +148,8 @@ def apply_updates(stored: DataFrame, updates: DataFrame, rule: MergeRule) -> Dat
 
 def _refuse_ambiguous(stored: DataFrame, incoming: DataFrame, rule: MergeRule) -> None:
     """A feed repeats few keys if any, so this seldom has to shuffle the stored ones."""
+    if rule.dedupe:
+        return
     names = all_quoted(rule.key)
     copies = incoming.groupBy(*names).agg(F.count("*").alias("_copies"))
     repeated = sized(copies.where("_copies > 1"), "repeated-keys")

@@ -2,32 +2,40 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from starkeep.sources.scratch import materialize
 
 SMALL_BYTES_SETTING = "spark.starkeep.smallInputBytes"
+SMALL_ROWS_SETTING = "spark.starkeep.smallInputRows"
 _DEFAULT_SMALL_BYTES = 8 * 1024 * 1024
+_DEFAULT_SMALL_ROWS = 500_000
 
 # Filtering a table by broadcast keys pays off only if it spares most of the table a shuffle.
 _MUCH_LARGER = 8
 
 
-def is_small(rows: DataFrame) -> bool:
-    """Whether the rows are known to be small, without running a job.
+def small_row_limit(spark: SparkSession) -> int:
+    """The most rows that are ever broadcast or left to one task."""
+    return int(spark.conf.get(SMALL_ROWS_SETTING, str(_DEFAULT_SMALL_ROWS)))
 
-    The size is the optimizer's, which starts from the files read and takes no credit for
-    filters or grouping. Data of unknown size is never small.
+
+def is_small(rows: DataFrame, row_count: int | None = None) -> bool:
+    """Whether the rows are few in bytes and in number.
+
+    Bytes alone bound nothing, since millions of copies of a row compress to almost none. So rows
+    that pass that test are counted, unless the caller knows their `row_count`.
     """
-    limit = int(rows.sparkSession.conf.get(SMALL_BYTES_SETTING, str(_DEFAULT_SMALL_BYTES)))
-    return _estimated_bytes(rows) <= limit
+    if not _is_cheap_to_read(rows):
+        return False
+    return (rows.count() if row_count is None else row_count) <= small_row_limit(rows.sparkSession)
 
 
 def is_small_beside(rows: DataFrame, table: DataFrame) -> bool:
     """Whether the rows are small and the table is far from it."""
-    if not is_small(rows) or is_small(table):
+    if _is_cheap_to_read(table) or _estimated_bytes(table) < _MUCH_LARGER * _estimated_bytes(rows):
         return False
-    return _estimated_bytes(table) >= _MUCH_LARGER * _estimated_bytes(rows)
+    return is_small(rows)
 
 
 def spread(rows: DataFrame) -> DataFrame:
@@ -36,15 +44,21 @@ def spread(rows: DataFrame) -> DataFrame:
     Spark gives a small input a single task, and well compressed text can be very many rows.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if is_small(rows) else rows
+    return rows.repartition(cores) if _is_cheap_to_read(rows) else rows
 
 
 def sized(rows: DataFrame, purpose: str) -> DataFrame:
-    """The same rows, computed once and with their true size unless they are known to be small.
+    """The same rows, computed once and with their true size unless they are cheap to compute.
 
     For a summary of a large table that several later steps read, or that may turn out small.
     """
-    return rows if is_small(rows) else materialize(rows, purpose)
+    return rows if _is_cheap_to_read(rows) else materialize(rows, purpose)
+
+
+def _is_cheap_to_read(rows: DataFrame) -> bool:
+    """By the optimizer's size, which starts from the files and takes no credit for filters."""
+    limit = int(rows.sparkSession.conf.get(SMALL_BYTES_SETTING, str(_DEFAULT_SMALL_BYTES)))
+    return _estimated_bytes(rows) <= limit
 
 
 def _estimated_bytes(rows: DataFrame) -> int:

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from starkeep.functions.columns import all_quoted
 from starkeep.operators.sizing import is_small
-from starkeep.sources.scratch import materialize
 
 WAYS = "_ways"
 
@@ -39,19 +38,19 @@ def frequent_keys(rows: DataFrame, key: Sequence[str], share: float, row_count:
 def hot_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame | None:
     """The keys too large for one task, each with the number of `WAYS` to split it; None if none.
 
-    Every key listed has been seen more than once. The list is short enough to broadcast
-    however large the table is.
+    Every key listed has been seen more than once. The list is short enough to keep in memory and
+    to broadcast however large the table is, so nothing is written.
     """
-    if is_small(rows):
+    row_count = rows.count()
+    if is_small(rows, row_count):
         return None
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    row_count = rows.count()
     frequent = frequent_keys(rows, key, max(1 / partitions, _MIN_HOT_SHARE), row_count)
     rows_per_piece = max(1.0, _PIECE * row_count / partitions)
-    hot = materialize(
+    hot = (
         frequent.withColumn(WAYS, F.ceil(F.col("estimated_rows") / rows_per_piece).cast("int"))
         .where(F.col(WAYS) > 1)
-        .drop("estimated_rows"),
-        "hot-keys",
+        .drop("estimated_rows")
     )
-    return None if hot.isEmpty() else hot
+    listed = hot.toArrow()
+    return rows.sparkSession.createDataFrame(listed, hot.schema) if listed.num_rows else None

@@ -3,7 +3,7 @@ from __future__ import annotations
 import pytest
 
 from starkeep.operators.joins import join_many_to_one
-from starkeep.operators.sizing import SMALL_BYTES_SETTING, is_small
+from starkeep.operators.sizing import SMALL_BYTES_SETTING, SMALL_ROWS_SETTING, is_small
 from starkeep.operators.skew import hot_keys
 from starkeep.sources.literal import literal_rows
 from tests.comparing import assert_rows, largest_task_share, plan_of
@@ -53,3 +53,10 @@ def test_data_of_unknown_size_is_not_small(spark):
 def test_only_keys_with_a_large_share_are_hot(skewed, as_if_large):
     assert_rows(hot_keys(skewed, ["key"]).select("key"), [(0,)])
     assert hot_keys(skewed, ["id"]) is None
+
+
+def test_few_bytes_do_not_hide_many_rows_or_their_hot_key(skewed, configure):
+    assert is_small(skewed) and hot_keys(skewed, ["key"]) is None
+    configure(SMALL_ROWS_SETTING, 10_000)
+    assert not is_small(skewed)
+    assert_rows(hot_keys(skewed, ["key"]).select("key"), [(0,)])

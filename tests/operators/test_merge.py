@@ -5,10 +5,11 @@ from dataclasses import replace
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
+from pyspark.sql import DataFrameWriter
 
 from starkeep.errors import AmbiguousMerge, SchemaMismatch
 from starkeep.operators.merge import MergeRule, change_feed, classify, upsert
-from starkeep.operators.sizing import SMALL_BYTES_SETTING
+from starkeep.operators.sizing import SMALL_BYTES_SETTING, SMALL_ROWS_SETTING
 from starkeep.sources.literal import literal_rows
 from starkeep.sources.scratch import materialize
 from tests import by_hand
@@ -112,8 +113,31 @@ def test_a_small_feed_leaves_the_rest_of_a_large_table_unshuffled(spark, configu
     incoming = [(key, "b", 1, "y") for key in (0, 5, 5, 99, None)] + [(6, "a", 1, "y")]
     merged = classify(*frames(spark, stored, incoming), rule)
     assert_rows(merged, merged_by_hand(stored, incoming, rule))
-    not_sent = plan_of(merged).split("\n   +- ")[-1]
-    assert "LeftAnti" in not_sent and "Exchange hash" not in not_sent
+    not_sent, _, keys = plan_of(merged).split("\n   +- ")[-1].rpartition("BroadcastExchange")
+    assert "LeftAnti" in not_sent and "Exchange hash" not in not_sent.split("BroadcastExchange")[0]
+    assert "HashAggregate(keys=[id" in keys
+
+
+def test_a_feed_that_is_small_only_in_bytes_is_not_broadcast(spark, configure):
+    configure(SMALL_BYTES_SETTING, 100_000)
+    configure(SMALL_ROWS_SETTING, 10_000)
+    values = "'a' AS label", "hash(id) AS size"
+    stored = materialize(spark.range(100_000).selectExpr("id", *values), "stored")
+    copies = spark.range(50_000, numPartitions=1).selectExpr("7L AS id").selectExpr("id", *values)
+    rule = replace(RULE, dedupe=True)
+    plans = [
+        plan_of(upsert(stored, materialize(feed, "feed"), rule))
+        for feed in (copies.limit(10_000), copies)
+    ]
+    assert ["Broadcast" in plan for plan in plans] == [True, False]
+
+
+def test_a_dry_run_on_large_skewed_tables_writes_nothing(spark, as_if_large, monkeypatch):
+    monkeypatch.delattr(DataFrameWriter, "parquet")
+    stored, incoming = [(0, "a", 1, "x")] * 50 + [(1, "a", 1, "x")], [(0, "b", 1, "y")] * 50
+    rule = replace(RULE, dedupe=True)
+    found = classify(*frames(spark, stored, incoming), rule)
+    assert_rows(found, merged_by_hand(stored, incoming, rule))
 
 
 @pytest.mark.parametrize("hot_id", ["0", "NULL"])
