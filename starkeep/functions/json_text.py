@@ -7,21 +7,32 @@ from collections.abc import Callable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
 
 def json_objects(text: Column | str, path: str, fields: str) -> Column:
     """The array of objects at `path` (such as `$` or `$.items`), as structs with `fields`.
 
     Null unless the text is exactly one JSON value and the path holds an array of nothing but
-    objects. An object that repeats a key is ambiguous and makes the text invalid. Fields that
-    are absent or don't fit their type are null.
+    objects. Fields that are absent or don't fit their type are null, and of a repeated one the
+    last counts. Other keys are skipped, whatever they hold and however often they come.
     """
+
+    def listed(*values: Column | str) -> Column:
+        return F.concat(F.lit("["), F.concat_ws(",", *values), F.lit("]"))
+
     # Spark stops after the first JSON value and ignores whatever follows it. Parsed as the list
     # [text, hash of text], the hash comes second only if the text is one value and nothing else.
     seal = F.xxhash64(text).cast("string")
-    sealed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), seal, F.lit("]")))
-    whole = _only_if(sealed, lambda value: F.try_variant_get(value, "$[1]", "string") == seal)
-    items = F.try_variant_get(whole, path.replace("$", "$[0]", 1), f"array<struct<{fields}>>")
-    return _only_if(items, lambda array: F.forall(array, lambda item: item.isNotNull()))
+    is_whole = F.get(F.from_json(listed(text, seal), "array<string>", _STRICT), 1) == seal
+
+    keys, shape = path.split(".")[1:], f"array<struct<{fields}>>"
+    for key in reversed(keys):
+        shape = f"struct<{key}: {shape}>"
+    items = F.get(F.from_json(listed(text), f"array<{shape}>", _STRICT), 0)
+    for key in keys:
+        items = items[key]
+    return F.when(is_whole, _only_if(items, lambda array: F.forall(array, F.isnotnull)))
 
 
 def json_integer(variant: Column | str) -> Column:

@@ -17,7 +17,7 @@ _SERIES = ("repo", "branch", "table_name")
 _RESULT_FIELDS = """
     success variant,
     expectation_config struct<expectation_type string, kwargs struct<column string>>,
-    result struct<observed_value variant, unexpected_count bigint>"""
+    result struct<observed_value variant, unexpected_count variant>"""
 
 
 def checks(log: DataFrame) -> DataFrame:
@@ -37,7 +37,7 @@ def evaluations(log: DataFrame) -> DataFrame:
         F.col("expectation_config.kwargs.column").alias("column_name"),
         json_is_false("success").alias("failed"),
         json_integer("result.observed_value").alias("observed_count"),
-        "result.unexpected_count",
+        json_integer("result.unexpected_count").alias("unexpected_count"),
     )
 
 
