@@ -19,9 +19,9 @@ from starkeep.model import (
     YELLOW,
 )
 from starkeep.operators.dedupe import keep_greatest
-from starkeep.operators.merge import INSERT, KEEP, NOOP, classify, compare
+from starkeep.operators.merge import INSERT, NOOP, UPDATE, compare
 from starkeep.operators.proximity import nearby_groups
-from starkeep.operators.union import union_labelled, union_padded
+from starkeep.operators.union import union_labelled
 
 
 def preflight(stored: DataFrame, feed: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -59,24 +59,28 @@ def reconcile_load(stored: DataFrame, sent: DataFrame) -> DataFrame:
     """
     # Later columns can only break ties between rows whose measures are equal.
     needed = [*TRIP_KEY, "loaded_at", *MEASURES]
-    stored, sent = stored.select(*needed), sent.select(*needed)
-    entries = [
-        sent.selectExpr("vendor_id", "1 AS sent"),
-        keep_greatest(sent, TRIP_SORT_KEY).selectExpr(
-            "vendor_id", "1 AS kept", "total_amount AS kept_amount"
-        ),
-        classify(stored, sent, FACT_TRIPS.rule).select("vendor_id", "action", "total_amount"),
-    ]
-    ledger = union_padded(entries)
-    inserted = F.count_if(F.col("action") == INSERT)
-    return ledger.groupBy("vendor_id").agg(
-        F.count("sent").alias("feed_rows"),
-        (F.count("sent") - F.count("kept")).alias("dropped"),
-        inserted.alias("inserted"),
-        (F.count("kept") - inserted).alias("matched"),
-        F.count_if(F.col("action") == KEEP).alias("stored_only"),
+    kept = keep_greatest(sent.select(*needed), TRIP_SORT_KEY, copies="copies")
+    before = stored.select(*needed, F.lit(0).cast("bigint").alias("copies"))
+    after = F.when(F.col("_action").isin(INSERT, UPDATE), F.col("_new")).otherwise(F.col("_old"))
+    # A sent trip is paired with each of its stored repeats, but counts once.
+    per_trip = (
+        compare(before, kept, FACT_TRIPS.rule)
+        .groupBy(*TRIP_SORT_KEY)
+        .agg(
+            F.max("_new.copies").alias("sent"),
+            F.count("_old.copies").alias("stored"),
+            F.max("_new.total_amount").alias("kept_amount"),
+            F.sum(after["total_amount"]).alias("table_amount"),
+        )
+    )
+    return per_trip.groupBy("vendor_id").agg(
+        total("sent").alias("feed_rows"),
+        total(F.col("sent") - 1).alias("dropped"),
+        F.expr("count_if(stored = 0) AS inserted"),
+        F.expr("count_if(stored > 0 AND sent > 0) AS matched"),
+        F.expr("sum(if(sent IS NULL, stored, 0)) AS stored_only"),
         money_total("kept_amount").alias("kept_amount"),
-        money_total("total_amount").alias("table_amount"),
+        money_total("table_amount").alias("table_amount"),
     )
 
 
