@@ -8,15 +8,18 @@ import re
 from argparse import ArgumentParser, ArgumentTypeError
 from argparse import Namespace as Arguments
 from collections.abc import Callable, Sequence
-from datetime import date
+from datetime import date, datetime
 
 from starkeep.errors import StarkeepError
 from starkeep.model import STAR
 from starkeep.plans import branches, derived, fact_loads, loading, maintenance, quality_run
+from starkeep.plans.merge_back import merge_back
 from starkeep.plans.quality_run import ALL_TABLES, Publish, QualityReport
 from starkeep.plans.rebuild import replay_loads
 from starkeep.plans.refresh import refresh_table
+from starkeep.plans.serving import serve_tables
 from starkeep.plans.star import StarReport, refresh_star
+from starkeep.quality.check_log import SERVED_LOG, CheckLog
 from starkeep.session import build_session
 from starkeep.sources.extract import Extract
 from starkeep.sources.scratch import temporary_scratch
@@ -35,6 +38,9 @@ _TABLE_JOBS = {
     "repair-duplicates": maintenance.repair_duplicates,
     "infer-zones": maintenance.infer_zones,
     "replay-loads": replay_loads,
+    "merge-back": merge_back,
+    "compact": maintenance.compact_tables,
+    "history": derived.build_history,
     "flatten": derived.flatten_star,
     "learn": derived.learn_models,
     "draft-suites": quality_run.write_missing_suites,
@@ -73,6 +79,7 @@ def _load(warehouse: Warehouse, args: Arguments) -> None:
     """Start a warehouse with the tables, feeds and check log of an extract."""
     extract = Extract(warehouse.spark, args.extract)
     loading.load_tables(warehouse, extract, list(STAR.values()))
+    loading.lay_out_tables(warehouse, list(STAR.values()))
     loading.load_check_log(warehouse, extract)
     for branch in args.suites:
         loading.export_suites(warehouse, extract, branch, STAR)
@@ -85,10 +92,8 @@ def _branch(warehouse: Warehouse, args: Arguments) -> None:
 
 def _refresh(warehouse: Warehouse, args: Arguments) -> None:
     """Refresh the whole star; on a branch, also check and publish it."""
-    publish = Publish(args.publish)
-    report = refresh_star(
-        warehouse, args.repo, args.branch, args.job_id, publish=publish, resume=args.resume
-    )
+    options = {"publish": Publish(args.publish), "resume": args.resume, "take_over": args.take_over}
+    report = refresh_star(warehouse, args.repo, args.branch, args.job_id, **options)
     _print_run(report)
     report.raise_if_failed()
 
@@ -109,12 +114,30 @@ def _check(warehouse: Warehouse, args: Arguments) -> None:
 
 def _promote(warehouse: Warehouse, args: Arguments) -> None:
     """Refresh and check a branch, and make it the curated zone if every table passes."""
-    promotion = branches.promote_branch(warehouse, args.repo, args.branch, args.job_id)
+    promotion = branches.promote_branch(
+        warehouse, args.repo, args.branch, args.job_id, overwrite=args.overwrite
+    )
     _print_run(promotion.report)
     if not promotion.promoted:
         raise StarkeepError(f"Branch {args.branch} of {args.repo} was not promoted")
 
 
+def _serve(warehouse: Warehouse, args: Arguments) -> None:
+    """Make the curated tables readable under fixed catalog names and at fixed paths."""
+    for name, path in serve_tables(warehouse).values():
+        print(f"{name}: {path}")
+
+
+def _serve_log(warehouse: Warehouse, args: Arguments) -> None:
+    """Give the check log a catalog name, under which later runs show too."""
+    CheckLog(warehouse).serve(args.name)
+
+
+def _archive_log(warehouse: Warehouse, args: Arguments) -> None:
+    """Move old checks to the archive, keeping each table's latest, and compact the log."""
+    CheckLog(warehouse).archive(args.before)
+
+
 def _partition(warehouse: Warehouse, args: Arguments) -> None:
     """Store the fact table by pickup month or day."""
     maintenance.partition_fact(warehouse, args.repo, args.branch, args.unit)
@@ -186,7 +209,7 @@ def _parser() -> ArgumentParser:
         command.add_argument(
             "--plain-format", default="parquet", help="format of tables that other systems write"
         )
-        if run is not _load:
+        if run not in (_load, _serve, _serve_log, _archive_log):
             command.add_argument("--repo", default=UNSET, help="without one, the curated zone")
             command.add_argument("--branch", default=UNSET)
         if run in (_refresh, _check, _promote):
@@ -200,14 +223,19 @@ def _parser() -> ArgumentParser:
     load.add_argument("extract", help="a folder with one Parquet file per table")
     load.add_argument("--suites", nargs="*", default=["main"], metavar="BRANCH")
     add("branch", _branch)
-    add("refresh", _refresh).add_argument(
-        "--resume", action="store_true", help="finish the last run instead of starting a new one"
-    )
+    refresh = add("refresh", _refresh)
+    refresh.add_argument("--resume", action="store_true", help="finish the last run")
+    refresh.add_argument("--take-over", action="store_true", help="end the hold of a killed run")
     one_table = add("refresh-table", _refresh_table)
     one_table.add_argument("table", choices=list(STAR))
     one_table.add_argument("--null-safe", action="store_true", help="treat null as a value")
     add("check", _check).add_argument("--tables", default=ALL_TABLES, help="names with commas")
-    add("promote", _promote)
+    add("promote", _promote).add_argument(
+        "--overwrite", action="store_true", help="even if the curated zone has changed meanwhile"
+    )
+    add("serve", _serve)
+    add("serve-log", _serve_log).add_argument("--name", default=SERVED_LOG, help="as schema.table")
+    add("archive-log", _archive_log).add_argument("before", type=datetime.fromisoformat)
     for name, job in _TABLE_JOBS.items():
         add(name, _table_job, described_by=job)
     add("partition", _partition).add_argument("unit", choices=["month", "day"])

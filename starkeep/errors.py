@@ -17,6 +17,10 @@ class SchemaMismatch(StarkeepError):
     """Columns are missing, unexpected or of another type."""
 
 
+class UnsupportedFormat(StarkeepError):
+    """A table is kept in a format, such as Delta, that the library cannot write or pin."""
+
+
 class AmbiguousMerge(StarkeepError):
     """Several incoming rows match one stored row, so there is no single right update."""
 

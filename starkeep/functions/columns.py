@@ -20,6 +20,11 @@ def all_quoted(names: Iterable[str]) -> list[str]:
     return [quoted(name) for name in names]
 
 
+def text_literal(text: str) -> str:
+    """The SQL literal for exactly this text."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def as_column(column: Column | str) -> Column:
     """Accept a column or its name, as Spark's own functions do."""
     return F.col(column) if isinstance(column, str) else column

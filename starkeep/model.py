@@ -51,11 +51,15 @@ def by_pickup(unit: Unit) -> Partitioning:
 
 @dataclass(frozen=True)
 class StarTable:
-    """A stored table, the feeds of the standardized zone that fill it, and its merge rule."""
+    """A stored table, the feeds of the standardized zone that fill it, and its merge rule.
+
+    A table that isn't partitioned gets the `layout` when it is loaded or first refreshed.
+    """
 
     name: str
     feeds: tuple[str, ...]
     rule: MergeRule
+    layout: Partitioning | None = None
 
     @property
     def kind(self) -> str:
@@ -77,7 +81,10 @@ DIM_ZONE = _dimension(
     "dim_zone", "zone_feed", "location_id", "borough", "zone_name", "service_zone"
 )
 FACT_TRIPS = StarTable(
-    "fact_trips", (YELLOW, GREEN), MergeRule(TRIP_SORT_KEY, MEASURES, dedupe=True)
+    "fact_trips",
+    (YELLOW, GREEN),
+    MergeRule(TRIP_SORT_KEY, MEASURES, dedupe=True),
+    by_pickup("month"),
 )
 
 CODE_DIMENSIONS = (DIM_MODE, DIM_PAYMENT_TYPE, DIM_RATE_CODE, DIM_TRIP_TYPE)

@@ -22,18 +22,18 @@ def supersede(stored: DataFrame, incoming: DataFrame, key: Sequence[str]) -> Dat
     of their files or in ranges of the key, so they can be written without another shuffle.
     """
     if is_small_beside(incoming, stored):
-        return _by_broadcast(stored, incoming, key)
+        return supersede_few(stored, incoming, key)
     hot = hot_keys(union_by_name([stored, incoming]), key)
     if hot is None:
         return _by_sorting(stored, incoming, key)
     hot_stored, stored = split_by_keys(stored, key, hot)
     hot_incoming, incoming = split_by_keys(incoming, key, hot)
-    return _by_sorting(stored, incoming, key).union(_by_broadcast(hot_stored, hot_incoming, key))
+    return _by_sorting(stored, incoming, key).union(supersede_few(hot_stored, hot_incoming, key))
 
 
-def _by_broadcast(stored: DataFrame, incoming: DataFrame, key: Sequence[str]) -> DataFrame:
-    """For few incoming keys, with any number of rows each."""
-    rivals, others = split_by_keys(stored, key, incoming.selectExpr(*all_quoted(key)).distinct())
+def supersede_few(stored: DataFrame, incoming: DataFrame, key: Sequence[str]) -> DataFrame:
+    """`supersede` for few incoming keys, with any number of rows each. Only those are shuffled."""
+    rivals, others = split_by_keys(stored, key, incoming)
     return others.union(keep_greatest(union_by_name([rivals, incoming]), key))
 
 

@@ -6,14 +6,14 @@ so branching and promoting copy no rows.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starkeep.errors import StarkeepError
+from starkeep.errors import ConcurrentChange, StarkeepError
 from starkeep.functions.columns import fingerprint
 from starkeep.model import FACT_TRIPS, STAR, TRIP_KEY
 from starkeep.operators.multiset import differences
@@ -22,7 +22,7 @@ from starkeep.plans.quality_run import Publish, run_quality
 from starkeep.plans.star import StarReport, merge_star
 from starkeep.sources.catalog import Catalog
 from starkeep.sources.namespace import Namespace
-from starkeep.sources.tables import Table
+from starkeep.sources.tables import Table, Version
 from starkeep.sources.warehouse import Warehouse
 
 _SAMPLE_RESOLUTION = 1 << 40
@@ -43,11 +43,21 @@ def create_branch(
     target = warehouse.branch(repo, branch)
     if target.state().versions:
         raise StarkeepError(f"Branch {branch} of {repo} exists already")
-    tables = warehouse.curated.tables(table_names)
-    target.point_at({name: table.version for name, table in tables.items()})
+    versions = {name: t.version for name, t in warehouse.curated.tables(table_names).items()}
+    target.point_at(versions, marks=_as_base(versions))
     return target
 
 
+def base_versions(branch: Namespace) -> dict[str, Version]:
+    """The curated tables as they were when the branch began or was last promoted."""
+    saved = branch.state().marks.get("base", {})
+    return {name: Version.from_json(entry) for name, entry in saved.items()}
+
+
+def _as_base(versions: Mapping[str, Version]) -> dict[str, dict]:
+    return {"base": {name: version.to_json() for name, version in versions.items()}}
+
+
 def audit_branch(
     warehouse: Warehouse,
     repo: str,
@@ -63,7 +73,13 @@ def audit_branch(
     with warehouse.branch(repo, branch).locked() as target:
         merges = merge_star(warehouse, target)
         quality = run_quality(
-            warehouse, repo, branch, job_id=job_id, started_at=started_at, publish=publish
+            warehouse,
+            repo,
+            branch,
+            job_id=job_id,
+            started_at=started_at,
+            publish=publish,
+            held=target,
         )
     return StarReport(merges, quality)
 
@@ -74,17 +90,29 @@ def promote_branch(
     branch: str,
     job_id: str = "",
     started_at: datetime | None = None,
+    overwrite: bool = False,
 ) -> Promotion:
     """Refresh and check a branch. If all is well, the curated zone takes all of its tables.
 
-    It takes the very versions that passed, in one commit, so no reader sees a mix. They replace
-    whatever the curated zone holds; its earlier commits stay readable.
+    It takes the very versions that passed, in one commit, so no reader sees a mix. If the curated
+    zone has changed since the branch began, promoting would lose that. It then raises
+    `ConcurrentChange`, unless told to `overwrite`. Earlier commits stay readable.
     """
+    source, curated = warehouse.branch(repo, branch), warehouse.curated
+    current, bases = curated.tables(STAR), base_versions(source)
+    moved = [n for n, t in current.items() if n not in bases or bases[n].id != t.version.id]
+    if moved and not overwrite:
+        raise ConcurrentChange(
+            f"The curated {', '.join(moved)} changed since branch {branch} began; "
+            "merge the branch back, or overwrite them"
+        )
     report = audit_branch(warehouse, repo, branch, job_id, started_at, Publish.NEVER)
     checks = report.quality.checks
     if report.refused or not all(check.passed for check in checks):
         return Promotion(report, False)
-    warehouse.curated.point_at({check.table_name: check.table.version for check in checks})
+    passed = {check.table_name: check.table.version for check in checks}
+    curated.commit(*[current[name].at(version) for name, version in passed.items()])
+    source.commit(marks=_as_base(passed))
     return Promotion(report, True)
 
 
@@ -112,12 +140,14 @@ def fill_sample_branch(
 ) -> list[Table]:
     """Write the same sample of trips from both feeds and the curated fact table to a branch."""
     target = warehouse.branch(repo, branch)
-    sources = [warehouse.standardized.table(feed, FACT_TRIPS.kind) for feed in FACT_TRIPS.feeds]
-    sources.append(warehouse.curated.table(FACT_TRIPS.name))
-
-    def sampled(source: Table) -> Table:
-        layout = source.version
-        table = target.blank_table(source.name, layout.schema, layout.partitioning, source.kind)
-        return table.replace(sample_trips(source.read(), share, seed))
+    kind = FACT_TRIPS.kind
+    sources = {feed: warehouse.standardized.feed(feed, kind) for feed in FACT_TRIPS.feeds}
+    fact = warehouse.curated.table(FACT_TRIPS.name)
+    sources[fact.name] = fact.read()
+
+    def sampled(name: str) -> Table:
+        layout = fact.version.partitioning if name == fact.name else None
+        table = target.blank_table(name, sources[name].schema, layout, kind)
+        return table.replace(sample_trips(sources[name], share, seed))
 
     return target.commit(*in_parallel(warehouse.spark, sampled, sources))

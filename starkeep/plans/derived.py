@@ -1,19 +1,25 @@
-"""Store what is derived from the star beside it: the wide trip table and the learned models."""
+"""Store what is derived from the star beside it: wide trips, their history, and models."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from starkeep.functions.clock import wall_clock
 from starkeep.learning import anomalies, durations, fares, ranges
-from starkeep.model import FACT_TRIPS, STAR
+from starkeep.model import FACT_TRIPS, STAR, TRIP_COLUMNS, TRIP_KEY
+from starkeep.operators.versions import version_history
 from starkeep.parallel import in_parallel
+from starkeep.plans.refresh import read_feeds
 from starkeep.reports.star import trip_details
 from starkeep.sources.tables import Table
 from starkeep.sources.warehouse import UNSET, Warehouse
 
 DETAILS_TABLE = "trip_details"
+HISTORY_TABLE = "trip_history"
 
 TARIFFS = "tariffs"
 DURATIONS = "duration_model"
@@ -41,6 +47,19 @@ def flatten_star(warehouse: Warehouse, repo: str = UNSET, branch: str = UNSET) -
     return target.save(DETAILS_TABLE, trip_details(tables[FACT_TRIPS.name], tables))
 
 
+def build_history(warehouse: Warehouse, repo: str = UNSET, branch: str = UNSET) -> Table:
+    """Store every version of every trip in the feeds, with the loads between which it held."""
+    sent = read_feeds(warehouse, FACT_TRIPS).select(*TRIP_COLUMNS)
+    history = version_history(sent, TRIP_KEY, "loaded_at")
+    return warehouse.target(repo, branch).save(HISTORY_TABLE, history)
+
+
+def trips_as_of(history: Table, time: datetime) -> DataFrame:
+    """Each trip that had been loaded by then, in the version that held at that time."""
+    at, start, end = wall_clock(time.isoformat()), F.col("valid_from"), F.col("valid_to")
+    return history.read().where((start.isNull() | (start <= at)) & (end.isNull() | (end > at)))
+
+
 def learn_models(
     warehouse: Warehouse,
     repo: str = UNSET,

@@ -34,7 +34,7 @@ def refresh_incrementally(warehouse: Warehouse, repo: str = UNSET, branch: str =
     fresh = read_feeds(warehouse, FACT_TRIPS)
     if mark:
         fresh = fresh.where((F.col("loaded_at") > wall_clock(mark)) | F.col("loaded_at").isNull())
-    merged = merge_into(fact, fresh, FACT_TRIPS.rule).table
+    merged = merge_into(fact, fresh, FACT_TRIPS.rule, FACT_TRIPS.layout).table
     return target.commit(merged.marked(loaded_until=_latest_load(fresh) or mark))[0]
 
 
@@ -54,7 +54,7 @@ def refresh_with_quarantine(
     quarantine = target.table_or_empty(QUARANTINE_TABLE, screened.schema)
     written = together(
         warehouse.spark,
-        lambda: merge_into(fact, valid, FACT_TRIPS.rule).table,
+        lambda: merge_into(fact, valid, FACT_TRIPS.rule, FACT_TRIPS.layout).table,
         lambda: quarantine.replace(screened.where("reason IS NOT NULL")),
     )
     return target.commit(*written)

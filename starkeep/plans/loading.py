@@ -1,4 +1,4 @@
-"""Start a warehouse from an extract. Its large tables are used where they lie, not copied."""
+"""Start a warehouse from an extract. Its feeds and its log are used where they lie."""
 
 from __future__ import annotations
 
@@ -26,6 +26,12 @@ def load_tables(warehouse: Warehouse, extract: Extract, specs: Sequence[StarTabl
         zone.point_at({name: versions[name] for name in kinds}, kinds)
 
 
+def lay_out_tables(warehouse: Warehouse, specs: Sequence[StarTable]) -> None:
+    """Partition the curated tables that have a layout, so that jobs write only what changes."""
+    curated = warehouse.curated
+    curated.commit(*[curated.table(spec.name).laid_out(spec.layout) for spec in specs])
+
+
 def load_check_log(warehouse: Warehouse, extract: Extract) -> Table:
     """Start the warehouse's check log as the extract's."""
     versions = {CHECK_LOG: extract.version(CHECK_LOG)}

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -14,9 +14,10 @@ from starkeep.model import DIM_ZONE, FACT_TRIPS, STAR, ZONE_COLUMNS, by_pickup
 from starkeep.operators.dedupe import keep_greatest
 from starkeep.operators.joins import join_many_to_one
 from starkeep.operators.multiset import surplus
-from starkeep.operators.sizing import sized
-from starkeep.operators.union import union_by_name
-from starkeep.plans.refresh import read_feeds
+from starkeep.operators.union import union_by_name, union_padded
+from starkeep.parallel import together
+from starkeep.plans.refresh import partitions_touched, read_feeds
+from starkeep.sources.scratch import materialize
 from starkeep.sources.tables import Table, Unit
 from starkeep.sources.warehouse import UNSET, Warehouse
 
@@ -35,7 +36,7 @@ class Rewrite:
 def partition_fact(
     warehouse: Warehouse, repo: str = UNSET, branch: str = UNSET, unit: Unit = "month"
 ) -> Table:
-    """Store the fact table by pickup month or day. From then on jobs rewrite only what changes."""
+    """Store the fact table anew, by pickup month or day."""
     target = warehouse.target(repo, branch)
     fact = target.table(FACT_TRIPS.name)
     return target.commit(fact.emptied(by_pickup(unit)).replace(fact.read()))[0]
@@ -49,13 +50,13 @@ def backfill_month(
     Unlike a merge, this removes withdrawn trips and takes corrections to and from null.
     """
     target = warehouse.target(repo, branch)
-    fact = target.table(FACT_TRIPS.name)
+    fact = target.table(FACT_TRIPS.name).laid_out(FACT_TRIPS.layout)
     first_day = month.replace(day=1).isoformat()
     start, pickup = wall_clock(first_day), F.col("pickup_date")
     in_month = (pickup >= start) & (pickup < start + F.expr("INTERVAL 1 MONTH"))
 
-    partitioning, partitions = fact.version.partitioning, None
-    if partitioning and partitioning.column == "pickup_date":
+    partitions = None
+    if fact.version.partitioning.column == "pickup_date":
         partitions = {label for label in fact.version.partitions if label[:-2] == first_day[:-2]}
     others = fact.read(partitions=partitions).where(pickup.isNull() | ~in_month)
     feeds = read_feeds(warehouse, FACT_TRIPS)
@@ -66,18 +67,45 @@ def backfill_month(
 def repair_duplicates(warehouse: Warehouse, repo: str = UNSET, branch: str = UNSET) -> Rewrite:
     """Keep one stored row per trip key and move the others to a side table.
 
-    The annotation is `removed`, the number of other rows that had the key.
+    Only partitions with a repeated key are rewritten. The annotation is `removed`, the number of
+    other rows that had the key.
     """
-    target = warehouse.target(repo, branch)
-    fact, key = target.table(FACT_TRIPS.name), FACT_TRIPS.rule.key
-    kept = keep_greatest(fact.read(), key, copies="copies")
-    written = fact.write(kept.withColumn("removed", F.col("copies") - 1).drop("copies"))
-    repaired = written.read(warehouse.spark)
-    survivors = sized(repaired.where("removed > 0").drop("removed"), "survivors")
-    copies = join_many_to_one(fact.read(), survivors.select(*key), key, "semi", null_safe=True)
+    target, key = warehouse.target(repo, branch), FACT_TRIPS.rule.key
+    fact = target.table(FACT_TRIPS.name).laid_out(FACT_TRIPS.layout)
+    repeated = fact.read(key).groupBy(*key).count().where("count > 1").drop("count")
+    repeated = materialize(repeated, "repeated-keys")
+    touched = partitions_touched(fact, repeated, FACT_TRIPS.rule)
+    copies, single = (
+        join_many_to_one(fact.read(partitions=touched), repeated, key, how, null_safe=True)
+        for how in ("semi", "anti")
+    )
+    survivors = materialize(keep_greatest(copies, key, copies="copies"), "survivors")
+    counted = survivors.withColumn("removed", F.col("copies") - 1).drop("copies")
     side = target.table_or_empty(REMOVED_TABLE, fact.version.schema)
-    fact, _ = target.commit(fact.replace(written), side.append(surplus(copies, survivors)))
-    return Rewrite(fact, repaired)
+    written = together(
+        warehouse.spark,
+        lambda: fact.replace(union_padded([single, counted]), touched),
+        lambda: side.append(surplus(copies, survivors.drop("copies"))),
+    )
+    fact, _ = target.commit(*written)
+    rewritten = replace(fact.version, schema=counted.schema).read(warehouse.spark, touched)
+    others = fact.read(partitions=() if touched is None else fact.version.partitions - touched)
+    return Rewrite(fact, union_padded([rewritten, others]).fillna({"removed": 0}))
+
+
+def compact_tables(
+    warehouse: Warehouse, repo: str = UNSET, branch: str = UNSET, max_folders: int = 8
+) -> None:
+    """Rewrite the partitions that appends have split into many folders.
+
+    Rows that are appended meanwhile stay.
+    """
+    target = warehouse.target(repo, branch)
+    for address in target.state().versions:
+        kind, name = address.split("/")
+        compacted = target.table(name, kind).compacted(max_folders)
+        if compacted.version != compacted.base:
+            target.commit(compacted.rebased(target.table(name, kind)))
 
 
 def infer_zones(warehouse: Warehouse, repo: str = UNSET, branch: str = UNSET) -> Rewrite:

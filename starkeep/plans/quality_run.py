@@ -12,17 +12,17 @@ from enum import Enum
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starkeep.functions.clock import wall_clock
 from starkeep.model import STAR
 from starkeep.plans.run import LOGGED, PUBLISHED, Progress, Run, log_progress
-from starkeep.quality.check_log import CHECK_LOG, LOG_SCHEMA, CheckLog
+from starkeep.quality.check_log import CHECK_LOG, ENTRY, LOG_SCHEMA, CheckLog
 from starkeep.quality.expectations import BAD_NAME
 from starkeep.quality.profile import draft_suites
 from starkeep.quality.suites import suite_file_name
 from starkeep.quality.validation import Check, check_tables
 from starkeep.sources.catalog import Catalog
 from starkeep.sources.literal import literal_rows
-from starkeep.sources.tables import Version, write_groups
+from starkeep.sources.namespace import Namespace
+from starkeep.sources.tables import Version, digest
 from starkeep.sources.warehouse import Warehouse
 
 _LOG = logging.getLogger(__name__)
@@ -74,6 +74,7 @@ def run_quality(
     log_table: str | None = CHECK_LOG,
     publish: Publish = Publish.ALWAYS,
     resume: bool = False,
+    held: Namespace | None = None,
     progress: Progress = log_progress,
 ) -> QualityReport:
     """Check the selected tables, then log and publish them one by one.
@@ -81,11 +82,12 @@ def run_quality(
     Trouble with one name is reported and never stops the others. What is published is the very
     version that was checked. Without `log_table` the results are only handed back. With `resume`,
     tables that this run has logged before aren't logged again.
+
+    A run that holds the branch passes its handle as `held`. Nothing is logged or published while
+    another run holds the branch, or after one has taken it over: that raises `RunInProgress`.
     """
-    run = Run.start(job_id, started_at)
-    checks = check_tables(
-        warehouse.branch(repo, branch), warehouse.suite_folder(branch), select_tables(selection)
-    )
+    run, source = Run.start(job_id, started_at), held or warehouse.branch(repo, branch)
+    checks = check_tables(source, warehouse.suite_folder(branch), select_tables(selection))
     named = [check for check in checks if check.outcome != BAD_NAME]
     entries = _LogEntries(warehouse, run, repo, branch)
     report = QualityReport(checks, entries.rows(named))
@@ -95,9 +97,11 @@ def run_quality(
     unlogged = entries.write(log, named, skip_logged=resume) if log else {}
     catalog = None if publish is Publish.NEVER else Catalog(warehouse, repo, branch)
     for check in named:
-        if check.table_name in unlogged:
-            log.append(unlogged[check.table_name])
+        if (entry := entries.key(check.table_name)) in unlogged:
+            source.require_access()
+            log.append_entry(entry, unlogged[entry])
             progress(LOGGED, check.table_name)
+        source.require_access()
         if publish.allows(check) and _try_publish(catalog, check, report):
             progress(PUBLISHED, check.table_name)
     for name, problem in report.problems.items():
@@ -143,25 +147,23 @@ class _LogEntries:
         rows = [(*origin, check.table_name, check.success_text, check.detail) for check in checks]
         return literal_rows(self.warehouse.spark, rows, LOG_SCHEMA)
 
+    def key(self, table_name: str) -> str:
+        """What tells this run's row for a table from every other row."""
+        started = self.run.started_at.isoformat()
+        return digest(self.run.job_id, started, self.repo, self.branch, table_name)
+
     def write(
         self, log: CheckLog, checks: Sequence[Check], skip_logged: bool
     ) -> dict[str, Version]:
-        """Write each table's row, ready to be appended when its turn comes."""
-        table = log.table()
-        logged = self._logged(table.read()) if skip_logged else set()
+        """Write each table's row under its key, ready to be appended when its turn comes."""
+        logged = self._logged(log) if skip_logged else set()
         due = [check for check in checks if check.table_name not in logged]
         if not due:
             return {}
-        rows, names = self.rows(due), [check.table_name for check in due]
-        numbered = rows.withColumn("entry", F.array_position(F.lit(names), F.col("table_name")) - 1)
-        folders = write_groups(numbered, "entry", table.new_folder())
-        return {names[int(entry)]: Version(rows.schema, (path,)) for entry, path in folders.items()}
-
-    def _logged(self, log: DataFrame) -> set[str]:
-        own = log.where(
-            (F.col("job_id") == self.run.job_id)
-            & (F.col("checked_at") == wall_clock(self.run.checked_at.isoformat()))
-            & (F.col("repo") == self.repo)
-            & (F.col("branch") == self.branch)
-        )
+        names = [check.table_name for check in due]
+        keys = F.map_from_arrays(F.lit(names), F.lit([self.key(name) for name in names]))
+        return log.write_entries(self.rows(due).withColumn(ENTRY, keys[F.col("table_name")]))
+
+    def _logged(self, log: CheckLog) -> set[str]:
+        own = log.of_run(self.run.job_id, self.run.checked_at, self.repo, self.branch)
         return {name for (name,) in own.select("table_name").distinct().collect()}

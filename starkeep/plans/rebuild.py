@@ -38,16 +38,19 @@ def replay_loads(
 
     The log says for each month what it inserted and updated and what the table held after it.
     Table, log and the last month applied are committed together, so after a stop the same call
-    goes on with the next month. The table is built beside the fact table, not over it.
+    goes on with the next month. After a finished rebuild it starts from nothing again.
+    The table is built beside the fact table, not over it.
     """
     target = warehouse.target(repo, branch)
     trip_schema = StructType.fromDDL(TRIP_SCHEMA)
     rebuilt = target.table_or_empty(REBUILT_TABLE, trip_schema, kind=FACT_TRIPS.kind)
     log = target.table_or_empty(REPLAY_LOG_TABLE, StructType.fromDDL(_LOG_SCHEMA))
+    applied = rebuilt.version.marks.get("stopped_after")
+    if applied is None:
+        rebuilt, log, applied = rebuilt.emptied(None), log.emptied(None), _NO_MONTH - 1
 
     feeds = read_feeds(warehouse, FACT_TRIPS)
     month = F.coalesce(day_number(month_of("loaded_at")), F.lit(_NO_MONTH))
-    applied = rebuilt.version.marks.get("replayed_until", _NO_MONTH - 1)
     due = sorted(m for (m,) in feeds.select(month).distinct().collect() if m > applied)
 
     for first in range(0, len(due), months_per_commit):
@@ -57,11 +60,11 @@ def replay_loads(
         versions = replay(rebuilt.read(), batches, len(months), FACT_TRIPS.rule)
         current, history = _write_versions(versions, rebuilt.new_folder())
         rebuilt, log = target.commit(
-            rebuilt.replace(current).marked(replayed_until=months[-1]),
+            rebuilt.replace(current).marked(stopped_after=months[-1]),
             log.append(_log_entries(history.read(warehouse.spark), months)),
         )
         progress(COMMITTED, REBUILT_TABLE)
-    return [rebuilt, log]
+    return target.commit(rebuilt.marked(stopped_after=None), log)
 
 
 def _write_versions(versions: DataFrame, folder: str) -> tuple[Version, Version]:

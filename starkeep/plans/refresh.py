@@ -22,7 +22,7 @@ from starkeep.operators.merge import (
 from starkeep.operators.sizing import is_small, sized
 from starkeep.operators.union import union_by_name
 from starkeep.sources.scratch import materialize
-from starkeep.sources.tables import Table
+from starkeep.sources.tables import Partitioning, Table
 from starkeep.sources.warehouse import UNSET, Warehouse
 
 
@@ -45,15 +45,19 @@ def refresh_table(
     repo: str = UNSET,
     branch: str = UNSET,
     null_safe: bool = False,
+    compact: bool = False,
 ) -> Merged:
     """Merge a table's feeds into it, all or nothing.
 
+    With `compact`, a partition that only gains rows is rewritten too, and so stays one folder.
+
     Raises `TableNotFound` if the table doesn't exist, `SchemaMismatch` if a feed doesn't fit it
     and `AmbiguousMerge` if the merge is refused. The table is unchanged in each case.
     """
     target = warehouse.target(repo, branch)
     rule = replace(spec.rule, null_safe=True) if null_safe else spec.rule
-    merged = merge_into(target.table(spec.name), read_feeds(warehouse, spec), rule)
+    table = target.table(spec.name)
+    merged = merge_into(table, read_feeds(warehouse, spec), rule, spec.layout, compact)
     return replace(merged, table=target.commit(merged.table)[0])
 
 
@@ -61,27 +65,40 @@ def read_feeds(warehouse: Warehouse, spec: StarTable) -> DataFrame:
     """All rows of a table's feeds. They come from the standardized zone, also for a branch."""
     zone = warehouse.standardized
     state = zone.state()
-    return union_by_name(zone.table(feed, spec.kind, state).read() for feed in spec.feeds)
+    return union_by_name(zone.feed(feed, spec.kind, state) for feed in spec.feeds)
 
 
-def merge_into(table: Table, incoming: DataFrame, rule: MergeRule) -> Merged:
-    """Write the merged table, for the caller to commit.
+def merge_into(
+    table: Table,
+    incoming: DataFrame,
+    rule: MergeRule,
+    layout: Partitioning | None = None,
+    compact: bool = False,
+) -> Merged:
+    """Write what the merge changes, and return the table for the caller to commit.
 
-    An unpartitioned table is joined and rewritten in one pass. For a partitioned one the changes
-    are found first, from the key and compared columns, and only their partitions are rewritten.
+    The changes are found first, from the key and compared columns, and then applied by
+    `with_changes`. Two kinds of unpartitioned table are instead joined and rewritten in a single
+    pass: a small one, and one that has yet to get its `layout`.
     """
-    if table.version.partitioning:
-        changes = materialize(find_changes(table, incoming, rule, before_images=False), "changes")
-        counts = dict(changes.groupBy("change_type").count().collect())
-        merged = with_changes(table, changes, rule)
-        return Merged(merged, counts.get(INSERT, 0), counts.get(UPDATE_AFTER, 0), changes)
-    observed = Observation()
-    rows = classify(table.read(), incoming, rule, "_done").observe(
+    if not table.version.partitioning and (layout or is_small(table.read())):
+        return _merge_whole(table, incoming, rule, layout)
+    changes = materialize(find_changes(table, incoming, rule, before_images=False), "changes")
+    counts = dict(changes.groupBy("change_type").count().collect())
+    merged = with_changes(table, changes, rule, compact) if counts else table
+    return Merged(merged, counts.get(INSERT, 0), counts.get(UPDATE_AFTER, 0), changes)
+
+
+def _merge_whole(
+    table: Table, incoming: DataFrame, rule: MergeRule, layout: Partitioning | None
+) -> Merged:
+    blank, observed = table.emptied(layout), Observation()
+    rows = blank.cluster(classify(table.read(), incoming, rule, "_done")).observe(
         observed,
         F.expr(f"count_if(_done = '{INSERT}') AS inserted"),
         F.expr(f"count_if(_done = '{UPDATE}') AS updated"),
     )
-    return Merged(table.replace(rows.drop("_done")), **observed.get)
+    return Merged(blank.replace(blank.write(rows.drop("_done"), clustered=True)), **observed.get)
 
 
 def find_changes(
@@ -92,22 +109,28 @@ def find_changes(
     return change_feed(stored, incoming, rule, before_images)
 
 
-def with_changes(table: Table, changes: DataFrame, rule: MergeRule) -> Table:
-    """The table with a change feed applied. Partitions without changes keep their files."""
-    touched = partitions_touched(table, changes, rule)
-    stored = table.read(partitions=touched)
+def with_changes(table: Table, changes: DataFrame, rule: MergeRule, compact: bool = False) -> Table:
+    """The table with a change feed applied.
+
+    Only partitions with updates are rewritten. Inserts into the others are appended, unless
+    `compact` asks to rewrite those too.
+    """
+    table = table.in_parquet()
 
     def images(change_type: str) -> DataFrame:
         of_type = changes.where(F.col("change_type") == change_type)
-        return of_type.selectExpr(*all_quoted(stored.columns))
+        return of_type.selectExpr(*all_quoted(table.version.schema.names))
 
+    rewritten = partitions_touched(table, changes if compact else images(UPDATE_AFTER), rule)
     updates = sized(keep_greatest(images(UPDATE_AFTER), rule.key), "updates")
-    updated = apply_updates(stored, updates, rule)
+    if not compact and rewritten is None and updates.isEmpty():
+        return table.append(images(INSERT))
+    updated = apply_updates(table.read(partitions=rewritten), updates, rule)
     if is_small(updates):
         # The updates are broadcast, so stored rows go back to disk in the order of their files.
         rows = updated.union(table.cluster(images(INSERT)))
-        return table.replace(table.write(rows, clustered=True), touched)
-    return table.replace(updated.union(images(INSERT)), touched)
+        return table.replace(table.write(rows, clustered=True), rewritten)
+    return table.replace(updated.union(images(INSERT)), rewritten)
 
 
 def partitions_touched(table: Table, rows: DataFrame, rule: MergeRule) -> set[str] | None:

@@ -62,6 +62,7 @@ def refresh_star(
     started_at: datetime | None = None,
     publish: Publish = Publish.ALWAYS,
     resume: bool = False,
+    take_over: bool = False,
     progress: Progress = log_progress,
 ) -> StarReport:
     """Refresh every table of the curated zone or of a branch; check and publish a branch's.
@@ -72,8 +73,11 @@ def refresh_star(
     `resume` takes up the target's last run, with its job id and time, after a stop, a crash or a
     repaired feed. It does only what that run hadn't finished. Starting anew instead would insert
     the rows with null keys a second time.
+
+    A run that was killed still holds the target, and can't be told from a live one. `take_over`
+    takes the target from it; should it be alive, it can no longer commit, log or publish.
     """
-    with warehouse.target(repo, branch).locked(take_over=resume) as target:
+    with warehouse.target(repo, branch).locked(take_over) as target:
         record = _last_run(target) if resume else _record_run(target, Run.start(job_id, started_at))
         report = StarReport(merge_star(warehouse, target, star, record["run_id"], progress))
         if report.refused:
@@ -89,6 +93,7 @@ def refresh_star(
             started_at=datetime.fromisoformat(record["started_at"]),
             publish=publish,
             resume=resume,
+            held=target,
             progress=progress,
         )
         return StarReport(report.merges, quality)
@@ -113,7 +118,7 @@ def merge_star(
         done = table.version.marks.get("last_merge", {})
         if done.get("run_id") != run_id:
             try:
-                merged = merge_into(table, read_feeds(warehouse, spec), spec.rule)
+                merged = merge_into(table, read_feeds(warehouse, spec), spec.rule, spec.layout)
             except AmbiguousMerge as refusal:
                 return MergeTask(spec.name, REFUSED, reason=str(refusal))
             progress(WRITTEN, spec.name)

@@ -1,17 +1,28 @@
-"""The check log: one row per quality run and table, only ever appended to."""
+"""The check log: one row per quality run and table. Runs only ever append to it."""
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from contextlib import suppress
+from datetime import datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from starkeep.errors import ConcurrentChange
-from starkeep.sources.tables import Table, Version
+from starkeep.functions.clock import wall_clock
+from starkeep.operators.joins import join_many_to_one
+from starkeep.operators.sizing import sized
+from starkeep.sources.catalog import Schema
+from starkeep.sources.tables import Table, Version, write_groups
 from starkeep.sources.warehouse import QUALITY, Warehouse
 
 CHECK_LOG = "check_log"
+SERVED_LOG = "default.data_quality_results"
+
+# The column by whose value the folder of one run's row for one table is named.
+ENTRY = "entry"
 
 LOG_SCHEMA = """
     job_id string, checked_at timestamp_ntz, repo string, branch string, table_name string,
@@ -22,6 +33,7 @@ class CheckLog:
     """A log table that the runs of all branches share. The first append creates it."""
 
     def __init__(self, warehouse: Warehouse, name: str = CHECK_LOG) -> None:
+        self._warehouse = warehouse
         self._zone = warehouse.zone(QUALITY)
         self._name = name
         self._schema = StructType.fromDDL(LOG_SCHEMA)
@@ -30,14 +42,77 @@ class CheckLog:
         """The log as it is now."""
         return self._zone.table_or_empty(self._name, self._schema)
 
-    def append(self, rows: DataFrame | Version) -> None:
+    def archive_table(self) -> Table:
+        """The checks that `archive` has moved out of the log."""
+        return self._zone.table_or_empty(f"{self._name}_archive", self._schema)
+
+    def of_run(self, job_id: str, checked_at: datetime, repo: str, branch: str) -> DataFrame:
+        """The rows that one run has logged."""
+        rows = self.table().read()
+        return rows.where(
+            (F.col("job_id") == job_id)
+            & (F.col("checked_at") == wall_clock(checked_at.isoformat()))
+            & (F.col("repo") == repo)
+            & (F.col("branch") == branch)
+        )
+
+    def append(self, rows: DataFrame) -> None:
         """Add rows, all or none. They travel as data, so no text in them needs escaping."""
-        written = rows if isinstance(rows, Version) else self.table().write(rows)
+        written = self.table().write(rows)
+        self._change(lambda log: [log.append(written)])
+
+    def write_entries(self, rows: DataFrame) -> dict[str, Version]:
+        """Write rows apart by their `ENTRY`, so that each can be appended when its turn comes."""
+        folders = write_groups(rows, ENTRY, self.table().new_folder())
+        return {entry: Version(self._schema, (folder,)) for entry, folder in folders.items()}
+
+    def append_entry(self, entry: str, written: Version) -> None:
+        """Add an entry unless the log has it. The commit decides, so no race can add it twice."""
+
+        def add(log: Table) -> list[Table]:
+            present = any(folder.endswith(f"/{ENTRY}={entry}") for folder in log.version.folders)
+            return [] if present else [log.append(written)]
+
+        self._change(add)
+
+    def serve(self, name: str = SERVED_LOG) -> None:
+        """Show the log, created if it is missing, as `schema.table`, now and after every change."""
+        self._change(lambda log: [log.marked(served_as=name)])
+
+    def archive(self, cutoff: datetime) -> None:
+        """Move the checks before `cutoff` to the archive, and compact the rest.
+
+        The latest check of each table on each branch stays, however old. Both tables change in
+        one commit, which keeps whatever runs have appended meanwhile.
+        """
+        log, series = self.table(), ["repo", "branch", "table_name"]
+        latest = log.read().groupBy(*series).agg(F.max("checked_at").alias("latest"))
+        is_old = F.col("checked_at") < F.least("latest", wall_clock(cutoff.isoformat()))
+        sorted_out = (
+            join_many_to_one(log.read(), sized(latest, "latest-checks"), series, null_safe=True)
+            .select(*self._schema.names, F.when(is_old, "old").otherwise("kept").alias("age"))
+            .hint("rebalance")
+        )
+        folders = write_groups(sorted_out, "age", log.new_folder())
+        kept, old = (
+            Version(self._schema, (folders[age],) if age in folders else ())
+            for age in ("kept", "old")
+        )
+        self._change(lambda now: [log.replace(kept).rebased(now), self.archive_table().append(old)])
+
+    def _change(self, change: Callable[[Table], list[Table]]) -> None:
         # A run on another branch may append at the same time; appends don't conflict, so go again.
         while True:
+            changed = change(self.table())
             with suppress(ConcurrentChange):
-                self._zone.commit(self.table().append(written))
-                return
+                self._zone.commit(*changed)
+                break
+        # Likewise for the name: whoever publishes an outdated version notices, and mends it.
+        shown = None
+        while (log := self.table()).version != shown and "served_as" in log.version.marks:
+            schema, _, name = log.version.marks["served_as"].partition(".")
+            Schema(self._warehouse, schema).publish(log, name)
+            shown = log.version
 
 
 def log_results(warehouse: Warehouse, results: DataFrame, log_table: str | None) -> DataFrame:

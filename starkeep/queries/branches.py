@@ -1,21 +1,26 @@
-"""Snapshots, comparisons and samples of the fact table on branches."""
+"""Snapshots, comparisons, merges and samples of the fact table on branches."""
 
 from __future__ import annotations
 
 from dataclasses import replace
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starkeep.functions.columns import money_total
-from starkeep.model import FACT_TRIPS, GREEN, YELLOW
+from starkeep.model import FACT_TRIPS, GREEN, TRIP_KEY, YELLOW
+from starkeep.operators.three_way import changed_keys, with_origin
 from starkeep.operators.union import union_labelled
-from starkeep.parallel import in_parallel
+from starkeep.parallel import in_parallel, together
 from starkeep.plans.branches import diff_published, fill_sample_branch
+from starkeep.plans.maintenance import backfill_month
+from starkeep.plans.merge_back import merge_back
 from starkeep.plans.refresh import refresh_table
 from starkeep.queries import sql_parts as sql
 from starkeep.queries.staging import MAIN, REPO, stage
 from starkeep.sources.catalog import Catalog
+from starkeep.sources.scratch import materialize
 
 
 def publish_snapshot(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -66,6 +71,47 @@ BRANCH_DIFFERENCES_SQL = f"""
     GROUP BY ALL HAVING left_copies <> right_copies"""
 
 
+def branch_merge_back(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The fact table after a branch that rebuilt March 2024 is merged into a refreshed production.
+
+    `origin` says which side changed the row's trip.
+    """
+    warehouse = stage(spark, sf_dir, FACT_TRIPS, branches=["release"], lay_out=True)
+    base = warehouse.curated.table(FACT_TRIPS.name)
+    rebuilt, refreshed = together(
+        spark,
+        lambda: backfill_month(warehouse, date(2024, 3, 1), REPO, "release"),
+        lambda: refresh_table(warehouse, FACT_TRIPS).table,
+    )
+    changed = changed_keys(base.read(), rebuilt.read(), refreshed.read(), TRIP_KEY)
+    (merged, _), origins = together(
+        spark,
+        lambda: merge_back(warehouse, REPO, "release"),
+        lambda: materialize(changed, "origins"),
+    )
+    return with_origin(merged.read(), origins, TRIP_KEY)
+
+
+_IN_MARCH_SQL = f"{sql.month('pickup_date')} IS NOT DISTINCT FROM DATE '2024-03-01'"
+_STATE_SQL = f"list_sort(list(row({sql.COLUMNS})) FILTER (side = '{{0}}')) AS {{0}}_state"
+MERGED_BACK_TRIPS_SQL = f"""
+    WITH sides AS (
+        SELECT *, 'base' AS side FROM fact_trips
+        UNION ALL SELECT *, 'branch' FROM fact_trips WHERE NOT ({_IN_MARCH_SQL})
+        UNION ALL SELECT *, 'branch' FROM {sql.kept()} WHERE {_IN_MARCH_SQL}
+        UNION ALL SELECT *, 'curated' FROM {sql.merged()}),
+    origins AS (
+        SELECT {sql.KEY}, {sql.each(_STATE_SQL, ("base", "branch", "curated"))},
+            CASE WHEN branch_state IS NOT DISTINCT FROM curated_state
+                 THEN if(branch_state IS NOT DISTINCT FROM base_state, 'base', 'both')
+                 WHEN branch_state IS NOT DISTINCT FROM base_state THEN 'curated'
+                 WHEN curated_state IS NOT DISTINCT FROM base_state THEN 'branch'
+                 ELSE 'conflict' END AS origin
+        FROM sides GROUP BY {sql.KEY})
+    SELECT s.* EXCLUDE (side), origin FROM sides s JOIN origins i ON {sql.SAME_TRIP}
+    WHERE side = if(origin = 'branch', 'branch', 'curated')"""
+
+
 def branch_sample(spark: SparkSession, sf_dir: str) -> DataFrame:
     """A test branch's tables: the same 5 % of trips from both feeds and the fact table."""
     tables = fill_sample_branch(stage(spark, sf_dir, FACT_TRIPS), REPO, "sample")

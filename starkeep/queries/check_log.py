@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starkeep.functions.clock import wall_clock
+from starkeep.operators.union import union_labelled
+from starkeep.plans.loading import load_check_log
 from starkeep.quality import history
 from starkeep.quality.check_log import CHECK_LOG, CheckLog, log_results
 from starkeep.queries.staging import empty_warehouse
@@ -36,6 +40,23 @@ def append_check_log(spark: SparkSession, sf_dir: str) -> DataFrame:
 WHOLE_LOG_SQL = "SELECT * FROM check_log"
 
 
+def archive_check_log(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Archive the checks before April 2024; every row, and the table that it is now `kept_in`."""
+    warehouse = empty_warehouse(spark)
+    columns = load_check_log(warehouse, Extract(spark, sf_dir)).version.schema.names
+    log = CheckLog(warehouse)
+    log.archive(datetime(2024, 4, 1))
+    tables = {"log": log.table().read(), "archive": log.archive_table().read()}
+    return union_labelled(tables, "kept_in").select(*columns, "kept_in")
+
+
+ARCHIVED_LOG_SQL = """
+    SELECT *, if(checked_at < TIMESTAMP '2024-04-01'
+                 AND checked_at < max(checked_at) OVER (PARTITION BY repo, branch, table_name),
+                 'archive', 'log') AS kept_in
+    FROM check_log"""
+
+
 def log_latest_status(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The current status and the number of failures of every table on every branch."""
     return history.latest_status(Extract(spark, sf_dir).read(CHECK_LOG))
@@ -59,7 +80,8 @@ EXPECTATION_FAILURES_SQL = f"""
         count(*) AS evaluations, count(*) FILTER (failed) AS failures,
         count(DISTINCT (repo, branch)) FILTER (failed) AS failing_branches,
         max(checked_at) FILTER (failed) AS last_failed_at,
-        CAST(coalesce(sum(TRY_CAST(item ->> '$.result.unexpected_count' AS BIGINT)), 0) AS BIGINT)
+        CAST(coalesce(sum(TRY_CAST(item ->> '$.result.unexpected_count' AS BIGINT))
+            FILTER (json_type(item, '$.result.unexpected_count') LIKE '%BIGINT'), 0) AS BIGINT)
             AS unexpected_rows
     FROM (SELECT *, CAST(item -> 'success' AS VARCHAR) = 'false' AS failed FROM {_EVALUATIONS_SQL})
     GROUP BY ALL"""

@@ -13,7 +13,7 @@ from starkeep.functions.columns import money_total
 from starkeep.model import DIM_ZONE, FACT_TRIPS, TRIP_COLUMNS, TRIP_VERSION_ORDER
 from starkeep.operators.merge import INSERT, UPDATE_AFTER
 from starkeep.operators.union import union_labelled, union_padded
-from starkeep.plans import fact_loads, maintenance
+from starkeep.plans import derived, fact_loads, maintenance
 from starkeep.plans.rebuild import replay_loads
 from starkeep.plans.refresh import refresh_table
 from starkeep.queries import sql_parts as sql
@@ -66,7 +66,7 @@ def fact_refresh_partitioned(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Refresh a fact table stored by pickup month: what changed in each, and was it `rewritten`."""
     warehouse = stage(spark, sf_dir, FACT_TRIPS)
     before = maintenance.partition_fact(warehouse, unit="month")
-    merged = refresh_table(warehouse, FACT_TRIPS)
+    merged = refresh_table(warehouse, FACT_TRIPS, compact=True)
     after = merged.table.version
     rewritten = [after.partition_of(f) for f in after.folders if f not in before.version.folders]
 
@@ -102,7 +102,7 @@ MONTHLY_CHANGES_SQL = f"""
 
 def fact_refresh_incremental(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The fact table after merging only what was loaded since its latest row."""
-    return fact_loads.refresh_incrementally(stage(spark, sf_dir, FACT_TRIPS)).read()
+    return fact_loads.refresh_incrementally(stage(spark, sf_dir, FACT_TRIPS, lay_out=True)).read()
 
 
 _FRESH_SQL = f"""(
@@ -134,7 +134,7 @@ QUARANTINED_TRIPS_SQL = f"""
 
 def fact_change_feed(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The inserts of a refresh and the before and after images of its updates."""
-    _, changes = fact_loads.refresh_with_change_feed(stage(spark, sf_dir, FACT_TRIPS))
+    _, changes = fact_loads.refresh_with_change_feed(stage(spark, sf_dir, FACT_TRIPS, lay_out=True))
     return changes.read([*TRIP_COLUMNS, "change_type"])
 
 
@@ -148,7 +148,7 @@ TRIP_CHANGES_SQL = f"""
 
 def daily_summary_upkeep(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Trips and revenue per day and zone, stored first and then moved by a refresh's changes."""
-    warehouse = stage(spark, sf_dir, FACT_TRIPS)
+    warehouse = stage(spark, sf_dir, FACT_TRIPS, lay_out=True)
     fact_loads.build_summary(warehouse)
     _, summary = fact_loads.refresh_with_summary(warehouse)
     return summary.read()
@@ -207,3 +207,22 @@ REPLAYED_LOADS_SQL = f"""
         {sql.money("total_amount")} AS amount_after
     FROM states JOIN (SELECT DISTINCT batch_no, load_month FROM loads) USING (batch_no)
     GROUP BY load_month"""
+
+
+def trip_version_history(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every version of each trip with the period in which it held, to reproduce earlier figures."""
+    return derived.build_history(stage(spark, sf_dir, FACT_TRIPS)).read()
+
+
+_VALUES = TRIP_VERSION_ORDER[1:]
+TRIP_HISTORY_SQL = f"""
+    WITH loads AS (
+        FROM {sql.SENT} QUALIFY 1 = row_number() OVER (
+            PARTITION BY {sql.KEY}, loaded_at ORDER BY {sql.each("{0} DESC NULLS LAST", _VALUES)})),
+    starts AS (
+        FROM loads WINDOW trip AS (PARTITION BY {sql.KEY} ORDER BY loaded_at NULLS FIRST)
+        QUALIFY row_number() OVER trip = 1
+            OR {sql.each("{0} IS DISTINCT FROM lag({0}) OVER trip", _VALUES, " OR ")})
+    SELECT {sql.KEY}, {", ".join(_VALUES)}, CAST(row_number() OVER later AS INT) AS version_no,
+        loaded_at AS valid_from, lead(loaded_at) OVER later AS valid_to
+    FROM starts WINDOW later AS (PARTITION BY {sql.KEY} ORDER BY loaded_at NULLS FIRST)"""

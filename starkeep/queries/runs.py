@@ -7,7 +7,6 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Mapping
-from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,7 +27,6 @@ from starkeep.sources.catalog import Catalog
 from starkeep.sources.extract import Extract
 from starkeep.sources.literal import literal_rows
 from starkeep.sources.namespace import Namespace
-from starkeep.sources.tables import Table
 from starkeep.sources.warehouse import Warehouse
 
 
@@ -43,12 +41,9 @@ def published_rows(spark: SparkSession, quality: QualityReport | None) -> dict[s
     return {table: spark.table(name) for table, name in names.items()}
 
 
-def appended_log(warehouse: Warehouse, since: Table | None = None) -> DataFrame:
-    """The rows that the check log has gained since an earlier version of it."""
-    now = CheckLog(warehouse).table().version
-    earlier = since.version.folders if since else ()
-    added = tuple(folder for folder in now.folders if folder not in earlier)
-    return replace(now, folders=added).read(warehouse.spark)
+def logged_rows(warehouse: Warehouse, branch: str = MAIN) -> DataFrame:
+    """What the check log holds of the run that the ready-made jobs act as."""
+    return CheckLog(warehouse).of_run(JOB_ID, STARTED_AT, REPO, branch)
 
 
 def merge_tasks(spark: SparkSession, report: StarReport) -> DataFrame:
@@ -78,9 +73,9 @@ def with_log_rows(per_table: DataFrame, log: DataFrame) -> DataFrame:
 def quality_run_all(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Check and publish every table of the main branch; the rows that this adds to the log."""
     warehouse = stage_star(spark, sf_dir, MAIN)
-    earlier = load_check_log(warehouse, Extract(spark, sf_dir))
+    load_check_log(warehouse, Extract(spark, sf_dir))
     run_quality(warehouse, REPO, MAIN, job_id=JOB_ID, started_at=STARTED_AT)
-    return appended_log(warehouse, earlier)
+    return logged_rows(warehouse)
 
 
 _TROUBLED_BRANCH = "dev-broken"
@@ -91,10 +86,12 @@ def quality_run_selected(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Check and publish a list of names on a branch with faulty suites; how each name fared."""
     warehouse = stage(spark, sf_dir, *STAR.values(), branches=[_TROUBLED_BRANCH])
     export_suites(warehouse, Extract(spark, sf_dir), _TROUBLED_BRANCH, select_tables(_SELECTION))
-    report = run_quality(warehouse, REPO, _TROUBLED_BRANCH, _SELECTION)
+    report = run_quality(
+        warehouse, REPO, _TROUBLED_BRANCH, _SELECTION, JOB_ID, started_at=STARTED_AT
+    )
     rows = [(check.table_name, check.outcome) for check in report.checks]
     outcomes = literal_rows(spark, rows, "table_name string, outcome string")
-    logged = with_log_rows(outcomes, appended_log(warehouse))
+    logged = with_log_rows(outcomes, logged_rows(warehouse, _TROUBLED_BRANCH))
     return with_row_counts(logged, published_rows=published_rows(spark, report))
 
 
@@ -130,9 +127,9 @@ CURATED_RUN_SQL = f"""
 def star_refresh_branch(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Run the whole job on a branch, which leaves the curated zone alone; how each table fared."""
     warehouse = stage_star(spark, sf_dir, MAIN)
-    earlier = load_check_log(warehouse, Extract(spark, sf_dir))
-    report = refresh_star(warehouse, REPO, MAIN, JOB_ID)
-    logged = appended_log(warehouse, earlier).select("table_name", "expectation_success")
+    load_check_log(warehouse, Extract(spark, sf_dir))
+    report = refresh_star(warehouse, REPO, MAIN, JOB_ID, started_at=STARTED_AT)
+    logged = logged_rows(warehouse).select("table_name", "expectation_success")
     return with_row_counts(
         merge_tasks(spark, report).join(logged, "table_name", "left"),
         branch_rows=star_rows(warehouse.branch(REPO, MAIN)),
@@ -168,7 +165,7 @@ def star_refresh_restart(spark: SparkSession, sf_dir: str) -> DataFrame:
     It stops with the fact rows written but not yet current, and with three tables logged.
     """
     warehouse = stage_star(spark, sf_dir, MAIN)
-    earlier = load_check_log(warehouse, Extract(spark, sf_dir))
+    load_check_log(warehouse, Extract(spark, sf_dir))
     steps: Counter[str] = Counter()
 
     def interrupt(step: str, table_name: str) -> None:
@@ -181,13 +178,14 @@ def star_refresh_restart(spark: SparkSession, sf_dir: str) -> DataFrame:
     while report is None:
         try:
             reopened = Warehouse(spark, warehouse.root)
-            report = refresh_star(reopened, REPO, MAIN, JOB_ID, resume=resume, progress=interrupt)
+            options = {"started_at": STARTED_AT, "resume": resume, "progress": interrupt}
+            report = refresh_star(reopened, REPO, MAIN, JOB_ID, **options)
         except _Stopped:
             resume = True
 
     tables = star_rows(warehouse.branch(REPO, MAIN))
     return with_row_counts(
-        with_log_rows(merge_tasks(spark, report), appended_log(warehouse, earlier)),
+        with_log_rows(merge_tasks(spark, report), logged_rows(warehouse)),
         rows_after=tables,
         null_key_rows={n: rows.where(~is_complete(STAR[n].rule.key)) for n, rows in tables.items()},
         published_rows=published_rows(spark, report.quality),

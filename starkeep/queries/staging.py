@@ -9,7 +9,7 @@ from pyspark.sql import SparkSession
 
 from starkeep.model import STAR, StarTable
 from starkeep.plans.branches import create_branch
-from starkeep.plans.loading import export_suites, load_tables
+from starkeep.plans.loading import export_suites, lay_out_tables, load_tables
 from starkeep.sources.extract import Extract
 from starkeep.sources.scratch import new_folder
 from starkeep.sources.warehouse import Warehouse
@@ -26,11 +26,21 @@ def empty_warehouse(spark: SparkSession) -> Warehouse:
 
 
 def stage(
-    spark: SparkSession, folder: str, *specs: StarTable, branches: Sequence[str] = ()
+    spark: SparkSession,
+    folder: str,
+    *specs: StarTable,
+    branches: Sequence[str] = (),
+    lay_out: bool = False,
 ) -> Warehouse:
-    """A new warehouse with these stored tables, their feeds, and branches that start the same."""
+    """A new warehouse with these stored tables, their feeds, and branches that start the same.
+
+    An extract's fact table is one file. A merge partitions it in passing; for other jobs,
+    `lay_out` does that first.
+    """
     warehouse = empty_warehouse(spark)
     load_tables(warehouse, Extract(spark, folder), specs)
+    if lay_out:
+        lay_out_tables(warehouse, specs)
     for branch in branches:
         create_branch(warehouse, REPO, branch, [spec.name for spec in specs])
     return warehouse

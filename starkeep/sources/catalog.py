@@ -1,17 +1,18 @@
-"""Publish a branch's tables as snapshots that anybody can query by name.
+"""Publish tables as snapshots that anybody can query by name.
 
-A table's version is registered as an external table over its folders, and the published name
-is a view of it. No row is copied, later merges write other folders, and replacing the view
-moves all readers to the next snapshot in one step.
+A table's folders are registered as the partitions of an external table, and the published name is
+a view of those that make up one version. No row is copied, later merges write other folders, and
+replacing the view moves all readers to the next snapshot in one step.
 """
 
 from __future__ import annotations
 
 import re
+from posixpath import dirname
 
 from pyspark.sql import DataFrame
 
-from starkeep.functions.columns import all_quoted, quoted
+from starkeep.functions.columns import all_quoted, quoted, text_literal
 from starkeep.sources.tables import Table, digest
 from starkeep.sources.warehouse import Warehouse
 
@@ -28,24 +29,24 @@ def schema_name(repo: str, branch: str) -> str:
     return name if re.fullmatch(r"[a-z0-9]+", repo + branch) else f"{name}_{digest(repo, branch)}"
 
 
-class Catalog:
-    """The published snapshots of one branch. Its schemas are created if they are missing."""
+class Schema:
+    """The published snapshots in one schema of the catalog, which is created if it is missing."""
 
-    def __init__(self, warehouse: Warehouse, repo: str, branch: str) -> None:
+    def __init__(self, warehouse: Warehouse, schema: str) -> None:
         self.spark = warehouse.spark
-        self.schema = schema_name(repo, branch)
-        self._versions_schema = f"{self.schema}__versions"
-        for schema in (self.schema, self._versions_schema):
-            location = _literal(f"{warehouse.root}/catalog/{schema}")
-            self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {schema} LOCATION {location}")
-
-    def publish(self, table: Table) -> str:
-        """Make this version of the table the one under its published name, and return the name."""
-        name = self._published_name(table.name)
+        self.schema = schema
+        self._versions_schema = f"{schema}__versions"
+        for name in (schema, self._versions_schema):
+            location = text_literal(f"{warehouse.root}/catalog/{name}")
+            self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {quoted(name)} LOCATION {location}")
+
+    def publish(self, table: Table, name: str | None = None) -> str:
+        """Show this version of the table under a name, by default its own; returns the full one."""
+        table.version.require_plain_files()
+        view = self._published_name(name or table.name)
         columns = ", ".join(all_quoted(table.version.schema.names))
-        registered = self._register(table)
-        self.spark.sql(f"CREATE OR REPLACE VIEW {name} AS SELECT {columns} FROM {registered}")
-        return name
+        self.spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT {columns} {self._register(table)}")
+        return view
 
     def read(self, table_name: str) -> DataFrame:
         """The snapshot that is published now; the DataFrame keeps showing that one."""
@@ -55,28 +56,38 @@ class Catalog:
         return f"{self.schema}.{quoted(table_name)}"
 
     def _register(self, table: Table) -> str:
-        """Register the table's version, unless it is registered already."""
+        """Register those of the version's folders that aren't yet; returns SQL for its rows."""
         version = table.version
         columns = version.schema.toNullable().toDDL()
-        name = f"{self._versions_schema}.{quoted(f'{table.name}_{version.id}')}"
         if len(version.folders) == 1:
+            name = self._external_name(table, version.id)
             self.spark.sql(
                 f"CREATE TABLE IF NOT EXISTS {name} ({columns}) USING {version.format} "
-                f"LOCATION {_literal(version.folders[0])}"
+                f"LOCATION {text_literal(version.folders[0])}"
             )
-            return name
+            return f"FROM {name} WHERE {version.file_condition}"
+        name = self._external_name(table, digest(table.path, columns))
         self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {name} ({columns}, _folder INT) USING {version.format} "
-            f"PARTITIONED BY (_folder) LOCATION {_literal(f'{table.path}/_snapshots/{version.id}')}"
-        )
-        partitions = " ".join(
-            f"PARTITION (_folder = {number}) LOCATION {_literal(folder)}"
-            for number, folder in enumerate(version.folders)
+            f"CREATE TABLE IF NOT EXISTS {name} ({columns}, _folder STRING) USING parquet "
+            f"PARTITIONED BY (_folder) LOCATION {text_literal(f'{table.path}/_snapshots')}"
         )
-        if partitions:
-            self.spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {partitions}")
-        return name
+        if not version.folders:
+            return f"FROM {name} WHERE false"
+        # A partition must be a folder; the condition on file names picks a single file from it.
+        paths = {
+            f"'{digest(path)}'": text_literal(dirname(path) if version.is_file(path) else path)
+            for path in version.folders
+        }
+        partitions = (f"PARTITION (_folder = {key}) LOCATION {path}" for key, path in paths.items())
+        self.spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {' '.join(partitions)}")
+        return f"FROM {name} WHERE _folder IN ({', '.join(paths)}) AND {version.file_condition}"
+
+    def _external_name(self, table: Table, suffix: str) -> str:
+        return f"{self._versions_schema}.{quoted(f'{table.name}_{suffix}')}"
 
 
-def _literal(text: str) -> str:
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+class Catalog(Schema):
+    """The published snapshots of one branch."""
+
+    def __init__(self, warehouse: Warehouse, repo: str, branch: str) -> None:
+        super().__init__(warehouse, schema_name(repo, branch))

@@ -36,10 +36,19 @@ class Folder:
             return []
         return sorted(status.getPath().getName() for status in self._fs.listStatus(folder))
 
-    def last_name(self, pattern: str) -> str | None:
-        """The greatest file name that matches a glob, without fetching all the others."""
-        matches = self._fs.globStatus(self._at(pattern))
-        return matches[len(matches) - 1].getPath().getName() if matches else None
+    def exists(self, name: str) -> bool:
+        """Whether there is such a file or folder."""
+        return self._fs.exists(self._at(name))
+
+    def make(self, subfolder: str = "") -> None:
+        """Create this folder or one below it, unless it exists."""
+        self._fs.mkdirs(self._at(subfolder))
+
+    def move(self, name: str, new_name: str) -> None:
+        """Rename a file or folder, but never onto another."""
+        self._fs.mkdirs(self._at(new_name).getParent())
+        if self.exists(new_name) or not self._fs.rename(self._at(name), self._at(new_name)):
+            raise OSError(f"Cannot move {name} to {new_name} in {self.path}")
 
     def read_text(self, name: str) -> str:
         """The content of a UTF-8 file."""

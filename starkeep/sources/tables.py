@@ -19,9 +19,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from starkeep.errors import SchemaMismatch
+from starkeep.errors import ConcurrentChange, SchemaMismatch, UnsupportedFormat
 from starkeep.functions.clock import day_of, month_of
-from starkeep.functions.columns import all_quoted
+from starkeep.functions.columns import all_quoted, text_literal
 from starkeep.operators.union import require_columns
 from starkeep.sources.files import Folder
 from starkeep.sources.literal import literal_rows
@@ -31,8 +31,11 @@ Unit = Literal["month", "day"]
 # What Spark calls the folder of a null partition value.
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
-# A partition that appends have split into this many folders is rewritten as one.
-MAX_FOLDERS_PER_PARTITION = 64
+# Formats in which a table is nothing but its files, and the folders in which others keep a log.
+_FILE_FORMATS = ("avro", "csv", "json", "orc", "parquet")
+_FORMAT_BY_LOG = {"_delta_log": "delta", ".hoodie": "hudi", "metadata": "iceberg"}
+
+_OWN_FOLDERS = "_versions"
 
 # The pieces that a partition is cut into for writing, before Spark splits large ones by size.
 _PIECES_PER_PARTITION = 4
@@ -50,6 +53,13 @@ def write_groups(rows: DataFrame, column: str, folder: str) -> dict[str, str]:
     return {name.partition("=")[2]: f"{folder}/{name}" for name in names}
 
 
+def require_format(folder: Folder, format: str) -> None:
+    """Refuse a folder that another table format manages, whose files alone aren't its rows."""
+    for log, manager in _FORMAT_BY_LOG.items():
+        if manager != format and folder.exists(log):
+            raise UnsupportedFormat(f"{folder.path} is a table in {manager} format, not {format}")
+
+
 @dataclass(frozen=True)
 class Partitioning:
     """One folder `name=<first day>` per month or day of a time column, and one for null."""
@@ -62,10 +72,18 @@ class Partitioning:
         """The partition that a row belongs to."""
         return {"month": month_of, "day": day_of}[self.unit](self.column)
 
+    def label(self) -> Column:
+        """The name of the partition that a row belongs to."""
+        return F.coalesce(self.value().cast("string"), F.lit(NULL_PARTITION))
+
+    def row_counts(self, rows: DataFrame) -> dict[str, int]:
+        """How many of these rows fall into each partition; the calendar bounds their number."""
+        counts = rows.groupBy(self.value().alias("day")).count().selectExpr("string(day)", "count")
+        return {label or NULL_PARTITION: count for label, count in counts.collect()}
+
     def partitions_of(self, rows: DataFrame) -> set[str]:
-        """The partitions that these rows fall into; the calendar bounds their number."""
-        values = rows.select(self.value().alias("day")).distinct().selectExpr("string(day)")
-        return {label or NULL_PARTITION for (label,) in values.collect()}
+        """The partitions that these rows fall into."""
+        return set(self.row_counts(rows))
 
 
 @dataclass(frozen=True)
@@ -78,16 +96,38 @@ class Version:
     format: str = "parquet"
     # What jobs note about these rows, such as how far a feed has been merged into them.
     marks: Mapping[str, Any] = field(default_factory=dict)
+    # If one of the folders is another system's, the names of the files that it had when opened.
+    files: tuple[str, ...] = ()
 
     @classmethod
     def at(cls, spark: SparkSession, path: str, format: str = "parquet") -> Version:
-        """Data that already lies at a path, with the schema found there. Nothing is copied."""
-        return cls(spark.read.format(format).load(path).schema, (path,), format=format)
+        """The data that lies at a path now, with the schema found there. Nothing is copied."""
+        rows = spark.read.format(format).load(path)
+        files = rows.inputFiles() if format in _FILE_FORMATS else []
+        names = sorted({file.rpartition("/")[2] for file in files})
+        return cls(rows.schema, (path,), format=format, files=tuple(names))
 
     @property
     def id(self) -> str:
         """A short name that two versions share only if they show the same rows."""
-        return digest(self.schema.simpleString(), *self.folders)
+        return digest(self.schema.simpleString(), *self.folders, *self.files)
+
+    @property
+    def file_condition(self) -> str:
+        """The SQL condition that leaves out the files that another system has added since."""
+        if not self.files:
+            return "true"
+        is_own = f"contains(_metadata.file_path, '/{_OWN_FOLDERS}/')"
+        return f"({is_own} OR _metadata.file_name IN ({', '.join(map(text_literal, self.files))}))"
+
+    def is_file(self, folder: str) -> bool:
+        """Whether one of the `folders` is in fact a single file, as an extract's tables may be."""
+        return self.files == (folder.rpartition("/")[2],)
+
+    def require_plain_files(self) -> None:
+        """Refuse a table that its own format's readers would go on seeing in an older state."""
+        if self.format not in _FILE_FORMATS:
+            raise UnsupportedFormat(f"A table in {self.format} format can be read, but no more")
 
     @property
     def partitions(self) -> set[str]:
@@ -98,13 +138,24 @@ class Version:
         """The partition that a folder belongs to; an unpartitioned table has only one."""
         return folder.rpartition("=")[2] if self.partitioning else ""
 
+    def partition_ids(self) -> dict[str, str]:
+        """For each partition, a short name that changes whenever its rows may have."""
+        ids = {}
+        empty = dataclasses.replace(self, folders=()).id
+        for folder in self.folders:
+            label = self.partition_of(folder)
+            ids[label] = digest(ids.get(label, empty), folder)
+        return ids
+
     def read(self, spark: SparkSession, partitions: Collection[str] | None = None) -> DataFrame:
         """All rows, or only those of some partitions, whose folders alone are then listed."""
         wanted = self.partitions if partitions is None else partitions
         folders = [folder for folder in self.folders if self.partition_of(folder) in wanted]
         if not folders:
             return literal_rows(spark, [], self.schema)
-        return spark.read.schema(self.schema).format(self.format).load(folders)
+        rows = spark.read.schema(self.schema).format(self.format).load(folders)
+        can_grow = self.files and not any(map(self.is_file, folders))
+        return rows.where(self.file_condition) if can_grow else rows
 
     def to_json(self) -> dict[str, Any]:
         """The version as plain values, for a commit file."""
@@ -120,6 +171,7 @@ class Version:
             entry["partitioning"] and Partitioning(**entry["partitioning"]),
             entry["format"],
             entry["marks"],
+            tuple(entry.get("files", ())),
         )
 
 
@@ -177,7 +229,8 @@ class Table:
 
     def new_folder(self) -> str:
         """An unused path for rows of this table."""
-        return f"{self.path}/_versions/{uuid4().hex}"
+        self.version.require_plain_files()
+        return f"{self.path}/{_OWN_FOLDERS}/{uuid4().hex}"
 
     def replace(
         self, rows: DataFrame | Version, partitions: Collection[str] | None = None
@@ -191,15 +244,38 @@ class Table:
         return self._with([f for f in kept if old.partition_of(f) not in partitions], rows)
 
     def append(self, rows: DataFrame | Version) -> Table:
-        """The table with these rows added."""
-        old = self.version
-        sizes = Counter(old.partition_of(folder) for folder in old.folders)
-        split = {label for label, size in sizes.items() if size >= MAX_FOLDERS_PER_PARTITION}
-        if old.format != "parquet":
-            split = set(sizes)
-        table = self.replace(self.read(partitions=split), split) if split else self
+        """The table with these rows added. Its Parquet files all stay as they are."""
+        table = self.in_parquet()
         return table._with(table.version.folders, rows)
 
+    def in_parquet(self) -> Table:
+        """The table itself, or a Parquet copy of one that came in another format."""
+        return self if self.version.format == "parquet" else self.replace(self.read())
+
+    def laid_out(self, partitioning: Partitioning | None) -> Table:
+        """The table in this layout, unless it is partitioned already."""
+        if self.version.partitioning or not partitioning:
+            return self
+        return self.emptied(partitioning).replace(self.read())
+
+    def compacted(self, max_folders: int = 1) -> Table:
+        """The table with each partition that appends have split into more folders made one."""
+        sizes = Counter(map(self.version.partition_of, self.version.folders))
+        split = {label for label, size in sizes.items() if size > max_folders}
+        if not split:
+            return self
+        rows = self.read(partitions=split)
+        return self.replace(rows if self.version.partitioning else rows.hint("rebalance"), split)
+
+    def rebased(self, current: Table) -> Table:
+        """This change on top of the `current` table, which may have gained rows since the base."""
+        known = set(self.base.folders if self.base else ())
+        if not known <= set(current.version.folders):
+            raise ConcurrentChange(f"{self.path} was rewritten since it was read; run again")
+        gained = [folder for folder in current.version.folders if folder not in known]
+        folders, marks = (*self.version.folders, *gained), current.version.marks
+        return current.at(dataclasses.replace(self.version, folders=folders, marks=marks))
+
     def marked(self, **marks: Any) -> Table:
         """The table with notes that become visible in the same commit as its rows."""
         return self.at(dataclasses.replace(self.version, marks={**self.version.marks, **marks}))
@@ -215,5 +291,9 @@ class Table:
     def _with(self, folders: Sequence[str], rows: DataFrame | Version) -> Table:
         require_columns(rows.schema, self.version.schema, f"Data for {self.name}", extras=True)
         written = rows if isinstance(rows, Version) else self.write(rows)
-        everything = (*folders, *written.folders)
-        return self.at(dataclasses.replace(self.version, folders=everything, format=written.format))
+        changes = {
+            "folders": (*folders, *written.folders),
+            "format": written.format,
+            "files": self.version.files if folders else (),
+        }
+        return self.at(dataclasses.replace(self.version, **changes))

@@ -4,6 +4,7 @@
     <root>/zones/curated/<kind>/<table>         the star that production reads
     <root>/zones/quality/derived/check_log      what quality runs found
     <root>/repos/<repo>/<branch>/<kind>/<table> an isolated copy of the star
+    <root>/served/<zone>/<kind>/<table>         plain Parquet copies for other tools
     <root>/suites/<branch>/                     expectation suites, as JSON files
 """
 
@@ -63,6 +64,10 @@ class Warehouse:
         """Where a job writes: the branch if a repo is given, else the curated zone."""
         return self.branch(repo, branch) if is_given(repo) else self.curated
 
+    def served_path(self, zone: str, kind: str, name: str) -> str:
+        """Where other tools read a table once it is served. It never changes."""
+        return "/".join([self.root, "served", *map(path_segment, (zone, kind, name))])
+
     def suite_folder(self, branch: str) -> Folder:
         """The suites of a branch; branches of the same name share them across repos."""
         return Folder(self.spark, f"{self.root}/suites/{path_segment(branch)}")

@@ -25,12 +25,12 @@ from starkeep.model import (
     by_pickup,
 )
 from starkeep.operators.dedupe import keep_greatest
-from starkeep.operators.supersede import supersede
+from starkeep.operators.joins import split_by_keys
+from starkeep.operators.supersede import supersede, supersede_few
 from starkeep.operators.union import union_labelled
-from starkeep.plans.refresh import partitions_touched
 from starkeep.sources.namespace import Namespace
 from starkeep.sources.tables import Partitioning, Table, Unit
-from starkeep.streaming.ledger import IS_NEW, record
+from starkeep.streaming.ledger import IS_NEW, record, split_partitions
 from starkeep.streaming.runner import StreamJob
 
 # Which version of a trip is the newest matters only as far as it decides the amount.
@@ -40,18 +40,25 @@ _UP_TO_AMOUNT = TRIP_VERSION_ORDER[: TRIP_VERSION_ORDER.index("total_amount") +
 class UpsertFact(StreamJob):
     """Leave one row in the fact table for each streamed trip: its newest version so far.
 
-    Nulls in the key are equal here, so a batch that is sent again adds nothing. If the fact table
-    is partitioned, only the partitions that a batch touches are read and rewritten.
+    Nulls in the key are equal here, so a batch that is sent again adds nothing. Only partitions
+    that a batch touches are read. Of one that gets few rows, only the stored rows of their trips
+    are shuffled, and if it has none of those, it is appended to and not rewritten.
     """
 
     table_name = FACT_TRIPS.name
     columns = tuple(TRIP_COLUMNS)
 
     def apply(self, batch: DataFrame, target: Namespace) -> list[Table]:
-        fact = target.table(self.table_name)
-        touched = partitions_touched(fact, batch, FACT_TRIPS.rule)
-        rows = supersede(fact.read(partitions=touched), batch, TRIP_SORT_KEY)
-        return [fact.replace(fact.write(rows, clustered=True), touched)]
+        fact = target.table(self.table_name).laid_out(FACT_TRIPS.layout)
+        layout = fact.version.partitioning
+        sparse, dense = split_partitions(batch, layout)
+        few, many = (batch.where(layout.label().isin(labels)) for labels in (sparse, dense))
+        rivals, _ = split_by_keys(fact.read(TRIP_KEY, sparse), TRIP_KEY, few)
+        contested = layout.partitions_of(rivals)
+        rows = supersede_few(fact.read(partitions=contested), few, TRIP_SORT_KEY)
+        if dense:
+            rows = rows.union(supersede(fact.read(partitions=dense), many, TRIP_SORT_KEY))
+        return [fact.replace(fact.write(rows, clustered=True), {*contested, *dense})]
 
 
 @dataclass(frozen=True)

@@ -2,7 +2,8 @@
 
 Spark's watermark doesn't fit: it drops late rows without a trace, and one meter whose clock is
 years ahead would close every day at once. Here time advances with the loads of the slowest feed
-instead, and every row ends up in one of two tables. The only state is one row per open day.
+instead, and every row ends up in one of two tables. The only state is one row per open day and
+a few load times per feed.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 
 from starkeep.functions.clock import day_number, day_of
 from starkeep.functions.columns import money_total
-from starkeep.model import TRIP_COLUMNS, by_pickup
+from starkeep.model import FACT_TRIPS, TRIP_COLUMNS, by_pickup
 from starkeep.operators.union import union_labelled
 from starkeep.parallel import together
 from starkeep.sources.namespace import DERIVED, Namespace
@@ -26,9 +27,11 @@ BACKFILL_TABLE = "backfill_trips"
 OPEN_DAYS_TABLE = "open_pickup_days"
 CLOSED_DAYS_TABLE = "closed_pickup_days"
 
-# A feed has reached a load day once this share of its batch was loaded then or later,
-# so a few wrong load times can't close days early.
-_CLOCK_QUORUM = 0.01
+# Loads confirm an earlier one only if they follow it within this many hours.
+_CONFIRMING_HOURS = 72
+
+# The most unconfirmed load times that are remembered per feed; the earliest are.
+_MAX_UNCONFIRMED = 256
 
 # A day number before every real one.
 _NO_DAY = -(2**31)
@@ -40,10 +43,17 @@ class RouteLateRows(StreamJob):
 
     Accepted rows count towards their day's totals, which are final once the day is closed.
     All others go to the backfill table with a `reason`.
+
+    A feed's clock reaches an hourly load once `confirming_loads` later ones have closely followed
+    it. So a wrong load time moves no clock, however many rows carry it and however small its batch
+    is. Days wait for every feed, also for one that has yet to deliver, until it is more than
+    `idle_days` behind the foremost.
     """
 
     unit: Unit = "day"
     lateness_days: int = 3
+    confirming_loads: int = 3
+    idle_days: int = 30
 
     table_name = BACKFILL_TABLE
     columns = ("feed", *TRIP_COLUMNS)
@@ -51,23 +61,34 @@ class RouteLateRows(StreamJob):
     def apply(self, batch: DataFrame, target: Namespace) -> list[Table]:
         open_days = target.table_or_empty(OPEN_DAYS_TABLE, _day_totals(batch).schema)
         first_open = open_days.version.marks.get("first_open_day", _NO_DAY)
-        clocks = dict(open_days.version.marks.get("load_days", {}))
+        clocks = open_days.version.marks.get("clocks", {})
         screened = batch.withColumn("reason", self._reason(first_open))
         on_time = target.table_or_empty(ON_TIME_TABLE, batch.schema, by_pickup(self.unit))
         backfill = target.table_or_empty(BACKFILL_TABLE, screened.schema, by_pickup(self.unit))
 
-        accepted, refused, reached = together(
+        accepted, refused, loads = together(
             target.spark,
             lambda: on_time.write(screened.where("reason IS NULL").drop("reason")),
             lambda: backfill.write(screened.where("reason IS NOT NULL")),
-            lambda: _load_days_reached(batch),
+            lambda: _load_hours(batch),
         )
-        clocks.update({feed: max(day, clocks.get(feed, day)) for feed, day in reached.items()})
-        first_open = max(first_open, min(clocks.values(), default=_NO_DAY) - self.lateness_days)
-        open_days = open_days.marked(first_open_day=first_open, load_days=clocks)
+        clocks = {f: self._advance(clocks.get(f, {}), loads.get(f, [])) for f in FACT_TRIPS.feeds}
+        reached = [clock["day"] for clock in clocks.values()]
+        today = max(min(reached), max(reached) - self.idle_days)
+        first_open = max(first_open, today - self.lateness_days)
+        open_days = open_days.marked(first_open_day=first_open, clocks=clocks)
         days = _close_days(target, open_days, accepted.read(target.spark), first_open)
         return [on_time.append(accepted), backfill.append(refused), *days]
 
+    def _advance(self, clock: dict, new_hours: list[int]) -> dict:
+        """A feed's clock after more loads: its `day`, and the load hours still `unconfirmed`."""
+        day = clock.get("day", _NO_DAY)
+        hours = sorted({*clock.get("unconfirmed", []), *new_hours})
+        for hour, later in zip(hours, hours[self.confirming_loads :], strict=False):
+            if later - hour <= _CONFIRMING_HOURS:
+                day = max(day, hour // 24)
+        return {"day": day, "unconfirmed": [h for h in hours if h // 24 > day][:_MAX_UNCONFIRMED]}
+
     def _reason(self, first_open: int) -> Column:
         pickup_day, load_day = day_number("pickup_date"), day_number("loaded_at")
         return (
@@ -116,8 +137,7 @@ def _day_totals(trips: DataFrame, *more: Column) -> DataFrame:
     )
 
 
-def _load_days_reached(batch: DataFrame) -> dict[str, int]:
-    """Each feed's load day by `_CLOCK_QUORUM`. The aggregate holds one count per feed and day."""
-    days = batch.select("feed", day_number("loaded_at").alias("day")).dropna()
-    reached = f"bigint(percentile_disc({_CLOCK_QUORUM}) WITHIN GROUP (ORDER BY day DESC))"
-    return dict(days.groupBy("feed").agg(F.expr(reached)).collect())
+def _load_hours(batch: DataFrame) -> dict[str, list[int]]:
+    """Each feed's distinct load times, in hours since 1970; the calendar bounds their number."""
+    hour = day_number("loaded_at").cast("bigint") * 24 + F.hour("loaded_at")
+    return dict(batch.groupBy("feed").agg(F.collect_set(hour)).collect())

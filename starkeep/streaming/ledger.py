@@ -8,16 +8,18 @@ one entry per key. A batch writes only its own entries and reads only the partit
 
 from __future__ import annotations
 
+from bisect import bisect_right
 from collections.abc import Callable, Sequence
+from itertools import accumulate
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starkeep.functions.columns import fingerprint
-from starkeep.operators.sizing import is_small_beside
+from starkeep.operators.sizing import small_row_limit
 from starkeep.operators.union import union_labelled
-from starkeep.sources.tables import Table
+from starkeep.sources.tables import Partitioning, Table
 
 IS_NEW = "is_new"
 
@@ -45,13 +47,26 @@ def record(
 def with_history(new: DataFrame, ledger: Table, key: Sequence[str]) -> DataFrame:
     """The new rows and all earlier ones with their keys, told apart by `IS_NEW`.
 
-    Earlier rows of other keys may come too. After a small batch nearly all of those are dropped
-    in the scan, so that grouping by the key shuffles little more than the batch.
+    Earlier rows of other keys may come too, but hardly any from sparse partitions. So the days
+    that only get a few late rows add next to nothing to the shuffle that follows.
     """
-    layout = ledger.version
-    touched = layout.partitioning.partitions_of(new) if layout.folders else set()
-    earlier = ledger.read(partitions=touched)
-    if is_small_beside(new, earlier):
-        wanted = F.broadcast(new.select(fingerprint(key).alias("_wanted")))
-        earlier = earlier.join(wanted, fingerprint(key) == F.col("_wanted"), "semi")
+    layout = ledger.version.partitioning
+    sparse, dense = split_partitions(new, layout) if ledger.version.folders else ([], [])
+    keys = new.where(layout.label().isin(sparse)).select(fingerprint(key).alias("_wanted"))
+    matching = ledger.read(partitions=sparse).join(
+        F.broadcast(keys.distinct()), fingerprint(key) == F.col("_wanted"), "semi"
+    )
+    earlier = matching.union(ledger.read(partitions=dense))
     return union_labelled({False: earlier, True: new}, IS_NEW)
+
+
+def split_partitions(batch: DataFrame, layout: Partitioning) -> tuple[list[str], list[str]]:
+    """The partitions that a batch touches: the sparse ones, and the dense ones.
+
+    Sparse are those that get the fewest rows, as long as all of these together may be broadcast.
+    """
+    counts = layout.row_counts(batch)
+    labels = sorted(counts, key=lambda label: (counts[label], label))
+    totals = list(accumulate(counts[label] for label in labels))
+    sparse = bisect_right(totals, small_row_limit(batch.sparkSession))
+    return labels[:sparse], labels[sparse:]

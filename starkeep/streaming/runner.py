@@ -10,6 +10,7 @@ from __future__ import annotations
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
 from concurrent.futures import Future
+from dataclasses import replace
 from typing import ClassVar
 
 from pyspark.sql import DataFrame
@@ -17,6 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from starkeep.model import FACT_TRIPS, TRIP_SCHEMA
 from starkeep.operators.union import union_labelled
+from starkeep.sources.files import Folder
 from starkeep.sources.namespace import Namespace
 from starkeep.sources.scratch import temporary_scratch
 from starkeep.sources.tables import Table
@@ -47,8 +49,10 @@ def trip_stream(warehouse: Warehouse, files_per_batch: int | None = None) -> Dat
         options = {"maxFileAge": "36500d", "recursiveFileLookup": True}
         if files_per_batch:
             options["maxFilesPerTrigger"] = files_per_batch
+        folder = Folder(warehouse.spark, warehouse.standardized.path(feed, FACT_TRIPS.kind))
+        folder.make()
         reader = warehouse.spark.readStream.schema(TRIP_SCHEMA).options(**options)
-        return reader.parquet(warehouse.standardized.path(feed, FACT_TRIPS.kind))
+        return reader.parquet(folder.path)
 
     return union_labelled({feed: feed_stream(feed) for feed in FACT_TRIPS.feeds}, "feed")
 
@@ -65,9 +69,10 @@ def start_stream(
     """Start a job, or resume it where it stopped.
 
     It looks for files `every` so often (such as '5 minutes'), or else works off what has arrived
-    and ends.
+    and ends. Rows that were loaded into the feeds, and not delivered as files, are applied first.
     """
     target = warehouse.target(repo, branch)
+    _apply_loaded(warehouse, job, target)
     # Batch numbers belong to a checkpoint, and so does the query's id.
     query_id: Future[str] = Future()
 
@@ -87,3 +92,20 @@ def start_stream(
     )
     query_id.set_result(query.id)
     return query
+
+
+def _apply_loaded(warehouse: Warehouse, job: StreamJob, target: Namespace) -> None:
+    """Give the job, as one batch, those of the feeds' loaded folders that it hasn't had."""
+    mark = f"stream-loads/{job.table_name}"
+    done = target.state().marks.get(mark, [])
+    due = {}
+    for feed in FACT_TRIPS.feeds:
+        loaded = warehouse.standardized.loaded(feed, FACT_TRIPS.kind)
+        if loaded and (folders := tuple(f for f in loaded.folders if f not in done)):
+            due[feed] = replace(loaded, folders=folders)
+    if not due:
+        return
+    batch = union_labelled({feed: due[feed].read(warehouse.spark) for feed in due}, "feed")
+    done = [*done, *(folder for version in due.values() for folder in version.folders)]
+    with temporary_scratch(warehouse.spark):
+        target.commit(*job.apply(batch.selectExpr(*job.columns), target), marks={mark: done})

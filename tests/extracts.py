@@ -11,15 +11,38 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 
 from starkeep.model import TRIP_COLUMNS
+from starkeep.quality.suites import suite_file_name
 from tests.building import trip
 
+_ODD_SUITES = {
+    "dim_zone": """{"meta": {"n": 1, "n": 2}, "expectations": [
+        {"meta": [{"n": 1, "n": 1}], "expectation_type": "expect_table_row_count_to_be_between",
+         "kwargs": {"min_value": 1, "max_value": 2.5, "note": 1, "note": 2}},
+        {"expectation_type": "expect_column_values_to_be_unique", "kwargs": {"column": "borough"}},
+        {"kwargs": [1, {}], "expectation_type": "expect_column_to_exist"}, {}]}""",
+    "dim_mode": '{"expectations": [{}, 5]}',
+    "dim_rate_code": '[{"expectations": []}]',
+    "fact_trips": '{"expectations": []} {}',
+}
+
+_ODD_RESULTS = [
+    f"""[{{"meta": {{"n": 1, "n": 2}}, "success": {success},
+          "expectation_config": {{"expectation_type": "expect_table_row_count_to_be_between"}},
+          "result": {{"observed_value": {count}, "unexpected_count": {count}}}}}]"""
+    for success, count in [("false", 9), ('"false"', "true"), ("0", '"7"'), ("false", 3)]
+]
+
 
 def with_odd_rows(extract: str, folder: Path) -> str:
-    """A copy in which one trip key holds a third of each trip table, with made-up extreme rows."""
+    """A copy with made-up extreme rows in every table of the star, its suites and its log.
+
+    One trip key holds a third of each trip table.
+    """
 
     def change(name: str, table: pa.Table) -> pa.Table:
         if not name.endswith("_trips"):
-            return table
+            rows = pa.Table.from_pylist(_odd_rows(name, table), table.schema)
+            return pa.concat_tables([table, rows])
         rows = [*_hot_rows(table.num_rows // 2), *_extreme_rows(variant=len(name))]
         return pa.concat_tables([table, table[:20], pa.Table.from_pylist(rows, table.schema)])
 
@@ -31,6 +54,27 @@ def without_rows(extract: str, folder: Path) -> str:
     return _copy(extract, folder, lambda name, rows: rows if name == "check_suites" else rows[:0])
 
 
+def _odd_rows(name: str, table: pa.Table) -> list[dict]:
+    first, (key, *labels) = table.slice(0, 1).to_pylist()[0], table.column_names
+    if name == "check_suites":
+        return [
+            {"branch": "odd", "file_name": suite_file_name(table_name), "body": body}
+            for table_name, body in _ODD_SUITES.items()
+        ]
+    if name == "check_log":
+        return [
+            {**first, "checked_at": datetime(2024, 3, 10, 2, minute), "expectation_result": result}
+            for minute, result in enumerate(_ODD_RESULTS)
+        ] * 2
+    if name == "dim_codes":
+        return [first, {"dim_name": first["dim_name"]}, {**first, "dim_name": "DIM_MODE"}]
+    if name == "dim_zone" or name.endswith("_feed"):
+        new_key = pa.scalar(-(2**31)).cast(table.schema.field(key).type).as_py()
+        new = {key: new_key, **dict.fromkeys(labels, f"{name}'s \U0001f695\n")}
+        return [new, {}, {}, {**first, key: None}]
+    return []
+
+
 def _hot_rows(count: int) -> list[dict]:
     return [trip(passenger_count=n % 5 or None, trip_distance=n % 40 / 2) for n in range(count)]
 

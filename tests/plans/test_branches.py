@@ -5,7 +5,7 @@ from collections import Counter
 
 import pytest
 
-from starkeep.errors import StarkeepError
+from starkeep.errors import ConcurrentChange, StarkeepError
 from starkeep.model import DIM_ZONE, FACT_TRIPS, STAR, TRIP_KEY
 from starkeep.plans.branches import create_branch, promote_branch, sample_trips
 from starkeep.quality.suites import ROW_COUNT
@@ -46,6 +46,22 @@ def test_promotion_is_one_commit_and_needs_every_merge_and_check_to_succeed(ware
     assert folders(warehouse.curated) == folders(warehouse.branch("rides", "sound"))
 
 
+def test_promoting_over_a_changed_curated_zone_must_be_asked_for(spark, warehouse):
+    put_star(warehouse)
+    branch = create_branch(warehouse, "rides", "main")
+    put_suites(warehouse, "main", **dict.fromkeys(STAR, suite()))
+    curated = warehouse.curated
+    curated.commit(curated.table(FACT_TRIPS.name).append(trips(spark, [trip(9)])))
+    before = curated.state()
+    with pytest.raises(ConcurrentChange, match="curated fact_trips changed"):
+        promote_branch(warehouse, "rides", "main")
+    assert curated.state() == before
+
+    assert promote_branch(warehouse, "rides", "main", overwrite=True).promoted
+    assert promote_branch(warehouse, "rides", "main").promoted
+    assert folders(curated) == folders(branch)
+
+
 def test_a_sample_holds_every_row_of_about_its_share_of_keys(spark, larger_extract):
     def key_of(row):
         return tuple(row[name] for name in TRIP_KEY)

@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+from datetime import datetime
 from decimal import Decimal
 
 import pytest
@@ -25,3 +26,12 @@ def test_stored_models_check_a_later_load(spark, warehouse):
     assert_rows(scored.select("anomalous", "signal"), [(True, "fare")])
     predicted = predict_minutes(load, stored[derived.DURATIONS]).first()
     assert predicted.predicted_minutes == pytest.approx(12)
+
+
+def test_the_history_gives_the_trips_as_of_any_load(warehouse):
+    loads = {None: 1, datetime(2024, 4, 1): 2, datetime(2024, 5, 1): 2, datetime(2024, 6, 1): 1}
+    put_trips(warehouse, [], [trip(loaded_at=at, passenger_count=n) for at, n in loads.items()])
+    history = derived.build_history(warehouse)
+    for month, expected in {1: (1, 1), 4: (2, 2), 5: (2, 2), 6: (3, 1)}.items():
+        then = derived.trips_as_of(history, datetime(2024, month, 1))
+        assert_rows(then.select("version_no", "passenger_count"), [expected])

@@ -7,6 +7,7 @@ import pytest
 from starkeep.model import DIM_ZONE, FACT_TRIPS
 from starkeep.plans import maintenance
 from starkeep.plans.branches import create_branch
+from starkeep.plans.fact_loads import refresh_incrementally
 from starkeep.plans.refresh import refresh_table
 from starkeep.sources.catalog import Catalog
 from starkeep.sources.namespace import DERIVED
@@ -58,3 +59,20 @@ def test_a_refresh_can_be_rolled_back(warehouse):
     refresh_table(warehouse, FACT_TRIPS)
     maintenance.roll_back(warehouse, commit, table_names=[FACT_TRIPS.name])
     assert_rows(warehouse.curated.table(FACT_TRIPS.name).read(), [trip()])
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        refresh_incrementally,
+        maintenance.repair_duplicates,
+        lambda warehouse: maintenance.backfill_month(warehouse, date(2024, 3, 1)),
+    ],
+)
+def test_a_change_in_one_month_leaves_the_files_of_the_others(warehouse, job):
+    correction = trip(passenger_count=2, loaded_at=datetime(2024, 6, 1))
+    put_trips(warehouse, [trip(month=1), trip(), trip(), trip(pickup_date=None)], [correction])
+    before = maintenance.partition_fact(warehouse).version
+    job(warehouse)
+    after = warehouse.curated.table(FACT_TRIPS.name).version
+    assert set(map(after.partition_of, set(before.folders) ^ set(after.folders))) == {"2024-03-01"}

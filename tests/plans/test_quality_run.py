@@ -102,6 +102,15 @@ def test_runs_that_log_at_the_same_time_lose_no_rows(spark, warehouse, branch):
     assert_rows(CheckLog(warehouse).table().read("job_id"), [(job_id,) for job_id in "123456"])
 
 
+def test_one_run_that_is_started_twice_at_once_logs_once(spark, warehouse, branch):
+    def check(_):
+        options = {"started_at": datetime(2024, 8, 1), "publish": Publish.NEVER}
+        run_quality(warehouse, "rides", "main", "dim_no_suite", "7", **options)
+
+    in_parallel(spark, check, range(3))
+    assert CheckLog(warehouse).table().read().count() == 1
+
+
 def test_suites_are_drafted_only_for_tables_without_one(warehouse, branch):
     selection = "dim_no_suite,dim_bad"
     for _ in range(2):

@@ -48,3 +48,11 @@ def test_a_replay_that_is_stopped_equals_merging_month_by_month(warehouse):
         rebuilt, logged = replay_loads(warehouse)
         assert_rows(rebuilt.read(), table)
         assert_rows(logged.read(), log)
+
+
+def test_a_new_rebuild_starts_from_nothing_and_takes_later_loads(warehouse):
+    for sent in ([trip(1), trip(2)], [trip(1), trip(3, loaded_at=datetime(2024, 3, 20))], []):
+        send_trips(warehouse, sent)
+        rebuilt, log = replay_loads(warehouse)
+        assert_rows(rebuilt.read(), sent)
+        assert_rows(log.read("inserted"), [(2,)] if sent else [])

@@ -1,5 +1,7 @@
 from __future__ import annotations
 
+from pathlib import Path
+
 import pytest
 
 from starkeep.errors import AmbiguousMerge, SchemaMismatch, TableNotFound
@@ -60,7 +62,7 @@ def test_only_months_with_changes_are_rewritten(warehouse, any_size):
     sent = [unchanged, trip(month=3, passenger_count=2), trip(month=4), trip(1, pickup_date=None)]
     put_trips(warehouse, [not_sent, unchanged, trip(month=3), undated], sent)
     before = partition_fact(warehouse).version
-    table = refresh_table(warehouse, FACT_TRIPS).table
+    table = refresh_table(warehouse, FACT_TRIPS, compact=True).table
 
     new_folders = set(table.version.folders) - set(before.folders)
     rewritten = sorted(map(before.partition_of, new_folders))
@@ -76,3 +78,31 @@ def test_stored_repeats_are_each_compared_alone_in_a_partitioned_table(warehouse
     merged = refresh_table(warehouse, FACT_TRIPS)
     assert (merged.inserted, merged.updated) == (0, 2)
     assert_rows(merged.table.read(), [corrected, corrected, current])
+
+
+def test_writes_follow_the_size_of_the_change(spark, warehouse, any_size):
+    def written_by_refresh(*sent):
+        send_trips(warehouse, sent)
+        before = set(Path(warehouse.curated.root).rglob("*.parquet"))
+        refresh_table(warehouse, FACT_TRIPS)
+        files = set(Path(warehouse.curated.root).rglob("*.parquet")) - before
+        return spark.read.parquet(*map(str, files)) if files else trips(spark, [])
+
+    stored = [trip(month=1), trip(month=2), trip(1, month=2), trip(month=3)]
+    put_trips(warehouse, stored)
+    assert refresh_table(warehouse, FACT_TRIPS).table.version.partitioning == FACT_TRIPS.layout
+
+    new, corrected = trip(1, month=1), trip(month=2, passenger_count=2)
+    assert_rows(written_by_refresh(*stored), [])
+    assert_rows(written_by_refresh(*stored, new), [new])
+    assert_rows(written_by_refresh(corrected, trip(5)), [corrected, stored[2], trip(5)])
+    expected = [stored[0], new, corrected, *stored[2:], trip(5)]
+    assert_rows(warehouse.curated.table(FACT_TRIPS.name).read(), expected)
+
+
+def test_a_large_dimension_is_appended_to_unless_a_row_changes(warehouse, as_if_large):
+    put_dimension(warehouse, DIM_ZONE, [(1, "old")], [(1, "old"), (2, "new")])
+    before = warehouse.curated.table(DIM_ZONE.name).version.folders
+    table = refresh_table(warehouse, DIM_ZONE).table
+    assert table.version.folders[:-1] == before
+    assert_rows(table.read(["location_id", "borough"]), [(1, "old"), (2, "new")])

@@ -98,3 +98,27 @@ def test_a_star_of_other_tables_can_be_refreshed(spark, warehouse):
     report = refresh_star(warehouse, "shops", "main", star=star)
     assert [task.table_name for task in report.merges] == ["DimShop", "FacSale"]
     assert_rows(spark.table("data_quality_shops_main.FacSale"), [(1, 2)])
+
+
+def test_a_live_run_cannot_be_resumed(warehouse, branch):
+    def resume(step, table_name):
+        with pytest.raises(RunInProgress):
+            refresh_star(warehouse, "rides", "main", resume=True)
+
+    refresh_star(warehouse, "rides", "main", progress=resume)
+    assert CheckLog(warehouse).table().read().count() == len(STAR)
+
+
+@pytest.mark.parametrize("moment", [(COMMITTED, FACT_TRIPS.name), (LOGGED, "dim_mode")])
+def test_a_run_that_was_taken_over_neither_logs_nor_publishes(warehouse, branch, moment):
+    steps = []
+
+    def take_over(*step):
+        steps.append(step)
+        if step == moment:
+            refresh_star(warehouse, "rides", "main", resume=True, take_over=True)
+
+    with pytest.raises(RunInProgress):
+        refresh_star(warehouse, "rides", "main", progress=take_over)
+    assert steps[-1] == moment
+    assert_rows(CheckLog(warehouse).table().read("table_name"), [(name,) for name in STAR])

@@ -42,3 +42,17 @@ def test_a_warehouse_at_a_relative_path_publishes_its_own_files(spark, tmp_path)
     warehouse = Warehouse(spark, os.path.relpath(tmp_path / "team's warehouse"))
     table = warehouse.branch("rides", "main").save("trips", trips(spark, [trip()]))
     assert_rows(spark.table(Catalog(warehouse, "rides", "main").publish(table)), [trip()])
+
+
+def test_a_file_added_to_a_plain_table_changes_no_snapshot(spark, warehouse):
+    branch, catalog = warehouse.branch("rides", "main"), Catalog(warehouse, "rides", "main")
+    trips(spark, [trip()]).write.parquet(branch.path("fact_trips"))
+    plain = branch.table("fact_trips")
+    extended = plain.append(trips(spark, [trip(1)]))
+    catalog.publish(plain)
+    catalog.publish(extended, "extended")
+    trips(spark, [trip(2)]).write.mode("append").parquet(plain.path)
+    for rows in (catalog.read("fact_trips"), plain.read()):
+        assert_rows(rows, [trip()])
+    for rows in (catalog.read("extended"), extended.read()):
+        assert_rows(rows, [trip(), trip(1)])

@@ -67,3 +67,9 @@ def test_a_holder_that_was_taken_over_can_no_longer_commit(zone):
         second.commit()
         with pytest.raises(RunInProgress):
             first.commit()
+
+
+def test_a_new_handle_finds_the_last_of_any_number_of_commits(warehouse):
+    for number in range(1, 20):
+        warehouse.curated.commit()
+        assert warehouse.curated.state().number == number

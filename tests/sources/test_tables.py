@@ -2,9 +2,8 @@ from __future__ import annotations
 
 import pytest
 
-from starkeep.errors import SchemaMismatch
+from starkeep.errors import ConcurrentChange, SchemaMismatch
 from starkeep.model import by_pickup
-from starkeep.sources import tables
 from starkeep.sources.tables import NULL_PARTITION
 from tests.building import trip, trips
 from tests.comparing import assert_rows
@@ -31,13 +30,25 @@ def test_replacing_one_partition_keeps_the_folders_of_the_others(spark, monthly)
     assert_rows(replaced.read(), [JANUARY, trip(1, month=2), UNDATED])
 
 
-def test_appends_do_not_split_a_partition_without_end(spark, monthly, monkeypatch):
-    monkeypatch.setattr(tables, "MAX_FOLDERS_PER_PARTITION", 3)
+def test_appends_rewrite_nothing_and_compaction_only_what_they_split(spark, monthly):
     added = [trip(number, month=1) for number in range(1, 7)]
     for row in added:
-        monthly = monthly.append(trips(spark, [row]))
-        assert sum("2024-01-01" in folder for folder in monthly.version.folders) <= 3
-    assert_rows(monthly.read(), [JANUARY, FEBRUARY, UNDATED, *added])
+        before, monthly = monthly.version.folders, monthly.append(trips(spark, [row]))
+        assert monthly.version.folders[:-1] == before
+    compacted = monthly.compacted(max_folders=3)
+    assert len(compacted.version.folders) == 3
+    assert len(set(compacted.version.folders) & set(monthly.version.folders)) == 2
+    assert_rows(compacted.read(), [JANUARY, FEBRUARY, UNDATED, *added])
+
+
+def test_a_rewrite_can_follow_an_append_but_not_another_rewrite(spark, warehouse, monthly):
+    (table,) = warehouse.curated.commit(monthly)
+    rewritten = table.compacted(max_folders=0)
+    (table,) = warehouse.curated.commit(table.append(trips(spark, [trip(1)])))
+    (table,) = warehouse.curated.commit(rewritten.rebased(table))
+    assert_rows(table.read(), [JANUARY, FEBRUARY, UNDATED, trip(1)])
+    with pytest.raises(ConcurrentChange):
+        rewritten.rebased(table)
 
 
 def test_rows_that_do_not_fit_the_table_are_refused(spark, monthly):

@@ -1,8 +1,11 @@
 from __future__ import annotations
 
+from dataclasses import replace
+from pathlib import Path
+
 import pytest
 
-from starkeep.errors import BadName, SchemaMismatch, TableNotFound
+from starkeep.errors import BadName, SchemaMismatch, TableNotFound, UnsupportedFormat
 from starkeep.sources.literal import literal_rows
 from starkeep.sources.namespace import REFERENCE, TRANSACTIONAL, kind_of
 from starkeep.sources.warehouse import Warehouse
@@ -56,3 +59,14 @@ def test_files_that_another_system_wrote_are_a_table(spark, tmp_path, rows, plai
     rows.write.format(plain_format).save(zone.path("dim_label"))
     zone.commit(zone.table("dim_label").append(rows))
     assert_rows(zone.table("dim_label").read(), ROWS * 2)
+
+
+def test_a_table_with_a_log_of_its_own_is_neither_misread_nor_left_stale(warehouse, rows):
+    zone = warehouse.curated
+    rows.write.parquet(zone.path("dim_label"))
+    table = zone.table("dim_label")
+    with pytest.raises(UnsupportedFormat, match="delta"):
+        table.at(replace(table.version, format="delta")).replace(rows)
+    Path(table.path, "_delta_log").mkdir()
+    with pytest.raises(UnsupportedFormat, match="delta"):
+        zone.table("dim_label")

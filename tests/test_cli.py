@@ -3,12 +3,22 @@ from __future__ import annotations
 import pytest
 
 from starkeep.cli import main
-from starkeep.model import DIM_ZONE, DIMENSIONS, FACT_TRIPS, STAR
+from starkeep.model import DIM_ZONE, DIMENSIONS, FACT_TRIPS, STAR, YELLOW
 from starkeep.quality.check_log import CheckLog
 from starkeep.queries.fact import REFRESHED_TRIPS_SQL
 from starkeep.queries.reports import TOP_ROUTES_SQL
+from starkeep.queries.streams import TRIP_VERSIONS_SQL
 from starkeep.sources.namespace import DERIVED
-from tests.building import put_dimension, put_star, put_trips, send_codes, send_trips, trip, trips
+from tests.building import (
+    codes,
+    put_dimension,
+    put_star,
+    put_trips,
+    send_codes,
+    send_trips,
+    trip,
+    trips,
+)
 from tests.comparing import assert_matches_sql, assert_rows
 
 
@@ -25,6 +35,37 @@ def test_an_extract_is_loaded_branched_refreshed_and_published(spark, warehouse,
     assert_rows(logged.select("table_name"), [(name,) for name in (*STAR, "dim_zone")])
 
 
+def test_files_delivered_after_a_load_reach_refreshes_and_streams(spark, warehouse, usual_extract):
+    assert main(["load", warehouse.root, usual_extract]) == 0
+    assert warehouse.curated.table(FACT_TRIPS.name).version.partitioning == FACT_TRIPS.layout
+    assert main(["stream", warehouse.root, "drop-resends"]) == 0
+    versions = warehouse.curated.table("trip_versions", DERIVED).read()
+    assert_matches_sql(versions, usual_extract, TRIP_VERSIONS_SQL)
+
+    new, feeds = trip(vendor_id=-1), warehouse.standardized
+    trips(spark, [new]).write.parquet(feeds.path(YELLOW, FACT_TRIPS.kind) + "/monday")
+    codes(spark, DIM_ZONE, [(-1, "new")]).write.parquet(feeds.path("zone_feed", DIM_ZONE.kind))
+    assert main(["refresh", warehouse.root]) == 0
+    assert main(["stream", warehouse.root, "drop-resends"]) == 0
+    curated = warehouse.curated
+    fact = curated.table(FACT_TRIPS.name).read()
+    assert_rows(fact.where("vendor_id = -1"), [new])
+    assert_matches_sql(fact.where("NOT vendor_id <=> -1"), usual_extract, REFRESHED_TRIPS_SQL)
+    assert curated.table(DIM_ZONE.name).read().where("location_id = -1").count() == 1
+    assert curated.table("trip_versions", DERIVED).read().count() == versions.count() + 1
+
+
+def test_serving_and_housekeeping_are_commands(spark, warehouse):
+    put_star(warehouse)
+    on_branch = ["--repo", "rides", "--branch", "main"]
+    commands = [["branch", *on_branch], ["refresh", *on_branch], ["merge-back", *on_branch]]
+    commands += [["history"], ["compact"], ["serve"], ["serve-log"], ["archive-log", "2999-01-01"]]
+    for name, *arguments in commands:
+        assert main([name, warehouse.root, *arguments]) == 0
+    assert spark.table("curated.fact_trips").count() == 2
+    assert spark.table("default.data_quality_results").count() == len(STAR)
+
+
 def test_a_failed_job_exits_with_1_and_says_why(warehouse, caplog):
     put_star(warehouse)
     send_codes(warehouse, DIM_ZONE, [(1, "one"), (1, "other")])

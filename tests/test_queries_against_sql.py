@@ -5,6 +5,7 @@ from __future__ import annotations
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from starkeep.queries import (
     branches,
@@ -16,6 +17,7 @@ from starkeep.queries import (
     monitoring,
     reports,
     runs,
+    serving,
     streams,
     suites,
 )
@@ -58,6 +60,11 @@ SQL = {
     runs.branch_promote: runs.PROMOTIONS_SQL,
     branches.publish_snapshot: branches.SNAPSHOT_TOTALS_SQL,
     branches.branch_diff: branches.BRANCH_DIFFERENCES_SQL,
+    branches.branch_merge_back: branches.MERGED_BACK_TRIPS_SQL,
+    fact.trip_version_history: fact.TRIP_HISTORY_SQL,
+    serving.serve_curated_tables: serving.SERVED_TOTALS_SQL,
+    serving.serve_check_log: serving.SERVED_LOG_SQL,
+    check_log.archive_check_log: check_log.ARCHIVED_LOG_SQL,
     suites.load_suites: suites.SUITE_ITEMS_SQL,
     suites.expect_column_exists: suites.EXISTENCE_RESULTS_SQL,
     suites.expect_column_type: suites.TYPE_RESULTS_SQL,
@@ -103,8 +110,32 @@ PUBLISHING = {
 }
 
 
+def assert_no_cross_join(rows):
+    plan = plan_of(rows)
+    assert "NestedLoop" not in plan and "Cartesian" not in plan
+
+
+@pytest.fixture(scope="module")
+def checked_writes():
+    """Many queries only read back what they wrote, so the plan of every write is checked too."""
+    write = DataFrameWriter.parquet
+
+    def check_and_write(writer, *args, **kwargs):
+        assert_no_cross_join(writer._df)
+        write(writer, *args, **kwargs)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataFrameWriter, "parquet", check_and_write)
+        yield
+
+
+def test_a_cross_join_that_is_written_is_noticed(spark, checked_writes, tmp_path):
+    with pytest.raises(AssertionError):
+        spark.range(2).crossJoin(spark.range(2).toDF("other")).write.parquet(str(tmp_path / "out"))
+
+
 @pytest.fixture(scope="module", params=SETTINGS)
-def comparisons(request, spark):
+def comparisons(request, spark, checked_writes):
     """The selected tests' comparisons on one extract, side by side since each uses few cores."""
     folder, session = request.getfixturevalue(request.param), spark.newSession()
     for name, value in SETTINGS[request.param].items():
@@ -113,9 +144,10 @@ def comparisons(request, spark):
     def compare(query):
         rows = query(session, folder)
         assert_matches_sql(rows, folder, SQL[query])
-        assert not any(cross_join in plan_of(rows) for cross_join in ("NestedLoop", "Cartesian"))
+        assert_no_cross_join(rows)
 
-    cases = [item.callspec.params for item in request.session.items if item.parent is request.node]
+    items = request.session.items
+    cases = [item.callspec.params for item in items if "comparisons" in item.fixturenames]
     selected = [case["query"] for case in cases if case["comparisons"] == request.param]
     with ThreadPoolExecutor(1) as in_turn, ThreadPoolExecutor(4) as pool:
         yield {q: (in_turn if q in PUBLISHING else pool).submit(compare, q) for q in selected}
