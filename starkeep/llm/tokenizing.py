@@ -65,8 +65,10 @@ class Encoder:
         return ids.take(pc.subtract(pc.rank(plain, tiebreaker="first"), 1))
 
     def _merge(self, pieces: pa.Array) -> pa.LargeListArray:
-        joined = _SEPARATOR.join([*pieces.to_pylist(), ""])
-        ids = self._merger.encode_to_numpy(joined, allowed_special="all")
+        closed = pa.concat_arrays([pieces, pa.array([""], pieces.type)])
+        as_one_list = pa.ListArray.from_arrays([0, len(closed)], closed)
+        (joined,) = pc.binary_join(as_one_list, pa.scalar(_SEPARATOR, pieces.type))
+        ids = self._merger.encode_to_numpy(joined.as_py(), allowed_special="all")
         ends = np.flatnonzero(ids == _SEPARATOR_ID)
         bounds = np.append(0, ends - np.arange(len(ends)))
         return pa.LargeListArray.from_arrays(bounds, np.delete(ids, ends))
