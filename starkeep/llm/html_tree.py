@@ -165,8 +165,10 @@ class _PageParser:
     def _skips(self, tag: str, attrs: dict[str, str], words: set[str]) -> bool:
         if tag in ("html", "body", "main"):
             return False
-        marks = (words | {tag}) & _SURROUNDINGS
-        if self._open_tags["article"]:
+        # The names of headings and inside listings are about their text, as in `id="social-life"`.
+        is_text = tag in HEADINGS or self._open_tags["pre"]
+        marks = set() if is_text else (words | {tag}) & _SURROUNDINGS
+        if self._open_tags["article"] or words & (_CONTENT - {"main"}):
             # An article's own header holds its headline.
             marks.discard("header")
         style = attrs.get("style", "").replace(" ", "").lower()

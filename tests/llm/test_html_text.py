@@ -33,6 +33,9 @@ LAYOUTS = {
         <p>{THIRD}<tr><td>Imprint</table>""",
     "inside a form": f"<form><nav>{OTHER}</nav><div><h1>Title</h1>{BODY}</div></form>",
     "sections": f"<article><h1>Title</h1><section><div>{BODY}</div></section></article>",
+    "misleading names": f"""<div class="main-header">{OTHER}</div><div class="post">
+        <div class="post-header"><h1 id="social-life">Title</h1></div><p>{FIRST}</p>
+        <pre><span class="comment">{SECOND}</span></pre><p>{THIRD}</p></div>""",
     "unclosed tags": f"""<head><title>Tab</title><style>p {{}}</style><script>"</p>{OTHER}"</script>
         <body><!-- <p>{OTHER} --><article><h1>Title</h1><p><b>{FIRST}<br><p>{SECOND}</i></div>
         <p>{THIRD}""",
