@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import threading
 import zipfile
 from collections.abc import Callable, Iterable, Iterator
 from itertools import pairwise
@@ -19,19 +20,22 @@ from pyspark.sql.types import StructType
 _SLICE_BYTES = 1 << 19
 _ROW_BYTES = 256
 
+_SHIPPING = threading.Lock()
+
 
 def ship_package(spark: SparkSession) -> None:
     """Send the library's source to the executors, once per application."""
     package = Path(__file__).resolve().parents[1]
     archive = Path(SparkFiles.getRootDirectory(), "outgoing", f"{package.name}-source.zip")
-    # A package that isn't a folder came as an archive, which spark-submit has sent already.
-    if archive.exists() or not package.is_dir():
-        return
-    archive.parent.mkdir(exist_ok=True)
-    with zipfile.ZipFile(archive, "w", strict_timestamps=False) as sources:
-        for source in package.rglob("*.py"):
-            sources.write(source, source.relative_to(package.parent))
-    spark.sparkContext.addPyFile(str(archive))
+    with _SHIPPING:
+        # A package that isn't a folder came as an archive, which spark-submit has sent already.
+        if archive.exists() or not package.is_dir():
+            return
+        archive.parent.mkdir(exist_ok=True)
+        with zipfile.ZipFile(archive, "w", strict_timestamps=False) as sources:
+            for source in package.rglob("*.py"):
+                sources.write(source, source.relative_to(package.parent))
+        spark.sparkContext.addPyFile(str(archive))
 
 
 def slices(texts: pa.Array) -> Iterator[slice]:
