@@ -153,7 +153,7 @@ def _refuse_ambiguous(stored: DataFrame, incoming: DataFrame, rule: MergeRule) -
     names = all_quoted(rule.key)
     copies = incoming.groupBy(*names).agg(F.count("*").alias("_copies"))
     repeated = sized(copies.where("_copies > 1"), "repeated-keys")
-    found = join_many_to_one(stored.selectExpr(*names), repeated, rule.key, "inner", rule.null_safe)
+    found = join_on(stored.selectExpr(*names), repeated, rule.key, "inner", rule.null_safe)
     if example := found.first():
         key = ", ".join(f"{name}={example[name]!r}" for name in rule.key)
         raise AmbiguousMerge(f"{example['_copies']} feed rows match the stored key {key}")

@@ -12,6 +12,9 @@ from pyspark.sql import SparkSession
 # HDFS refuses to rename onto an existing file; a local disk doesn't, so threads take turns.
 _RENAMING = threading.Lock()
 
+# An answer from the JVM that exceeds its socket buffer waits 40 ms for an acknowledgement.
+_READ_BYTES = 4096
+
 
 class Folder:
     """A folder on a Hadoop file system, reached with the session's own credentials."""
@@ -54,7 +57,7 @@ class Folder:
         """The content of a UTF-8 file."""
         stream = self._fs.open(self._at(name))
         try:
-            return bytes(stream.readAllBytes()).decode()
+            return b"".join(iter(lambda: stream.readNBytes(_READ_BYTES), b"")).decode()
         finally:
             stream.close()
 
