@@ -44,6 +44,9 @@ _LEAKS = pa.schema(
 _SIZES = np.array([size << doubling for doubling in range(10) for size in (4, 6)])
 _STRIDES = np.maximum(_SIZES // 6, 1)
 
+# Smaller windows than this are often alike by chance, so only items that need them get them.
+_TELLING_SIZE = 12
+
 # A word weighs as much as it has bytes, up to this many. Common words are short ones.
 _MAX_WEIGHT = 8
 
@@ -105,6 +108,9 @@ class _ItemIndex:
         # are indexed at both its ends, so in a quotation some window of the text meets its twin.
         item = np.flatnonzero(words.counts >= matching.min_item_words)
         rung = np.searchsorted(_SIZES + _STRIDES - 1, words.counts[item], side="right") - 1
+        # Windows of the next smaller size have a better chance to lie clear of changed words.
+        has_smaller = _SIZES[rung] > _TELLING_SIZE
+        item, rung = np.append(item, item[has_smaller]), np.append(rung, rung[has_smaller] - 1)
         size, phases = _SIZES[rung], _STRIDES[rung]
         at_head = ragged.ranges(words.bounds[item], phases)
         at_tail = ragged.ranges(words.bounds[item + 1] - size - phases + 1, phases)
