@@ -66,10 +66,20 @@ def split_by_keys(
 
     The distinct keys of `few` are broadcast, so it must be small or hold nothing but hot keys.
     """
-    keys = F.broadcast(few.selectExpr(*all_quoted(key)).distinct())
+    keys = broadcast_keys(few, key)
     return join_on(rows, keys, key, "semi", null_safe), join_on(rows, keys, key, "anti", null_safe)
 
 
+def broadcast_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Each key once, to be broadcast.
+
+    Spark drops a plain `distinct` below a semi or anti join and then broadcasts every repeat.
+    It has to keep an aggregate whose count is tested.
+    """
+    counts = rows.groupBy(*all_quoted(key)).agg(F.count("*").alias("_copies"))
+    return F.broadcast(counts.where("_copies > 0").drop("_copies"))
+
+
 def with_salt(rows: DataFrame, key: Sequence[str], hot: DataFrame | None) -> DataFrame:
     """Add `SALT`, which splits the rows of each hot key, and `WAYS`, null for all other keys.
 

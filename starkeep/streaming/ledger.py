@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starkeep.functions.columns import fingerprint
+from starkeep.operators.joins import broadcast_keys
 from starkeep.operators.sizing import small_row_limit
 from starkeep.operators.union import union_labelled
 from starkeep.sources.tables import Partitioning, Table
@@ -54,7 +55,7 @@ def with_history(new: DataFrame, ledger: Table, key: Sequence[str]) -> DataFrame
     sparse, dense = split_partitions(new, layout) if ledger.version.folders else ([], [])
     keys = new.where(layout.label().isin(sparse)).select(fingerprint(key).alias("_wanted"))
     matching = ledger.read(partitions=sparse).join(
-        F.broadcast(keys.distinct()), fingerprint(key) == F.col("_wanted"), "semi"
+        broadcast_keys(keys, ["_wanted"]), fingerprint(key) == F.col("_wanted"), "semi"
     )
     earlier = matching.union(ledger.read(partitions=dense))
     return union_labelled({False: earlier, True: new}, IS_NEW)

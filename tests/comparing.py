@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import re
 from collections.abc import Iterable
 from pathlib import Path
 
@@ -52,6 +53,12 @@ def plan_of(rows: DataFrame) -> str:
     return rows.select("*")._jdf.queryExecution().executedPlan().toString()
 
 
+def assert_broadcasts_are_reduced(rows: DataFrame) -> None:
+    """Require a broadcast, and an aggregate between each one and the scan below it."""
+    _, *broadcasts = plan_of(rows).split("BroadcastExchange")
+    assert broadcasts and all("Aggregate" in re.split("Scan|Range", b)[0] for b in broadcasts)
+
+
 def largest_task_share(rows: DataFrame) -> float:
     """The share of the rows that the fullest task of the last stage holds."""
     sizes = [size for _, size in rows.groupBy(F.spark_partition_id()).count().collect()]

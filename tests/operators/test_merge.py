@@ -13,7 +13,13 @@ from starkeep.operators.sizing import SMALL_BYTES_SETTING, SMALL_ROWS_SETTING
 from starkeep.sources.literal import literal_rows
 from starkeep.sources.scratch import materialize
 from tests import by_hand
-from tests.comparing import assert_rows, largest_task_share, plan_of, rows_of
+from tests.comparing import (
+    assert_broadcasts_are_reduced,
+    assert_rows,
+    largest_task_share,
+    plan_of,
+    rows_of,
+)
 
 SCHEMA = "id int, label string, size int, note string"
 RULE = MergeRule(key=("id",), compared=("label", "size"))
@@ -113,9 +119,15 @@ def test_a_small_feed_leaves_the_rest_of_a_large_table_unshuffled(spark, configu
     incoming = [(key, "b", 1, "y") for key in (0, 5, 5, 99, None)] + [(6, "a", 1, "y")]
     merged = classify(*frames(spark, stored, incoming), rule)
     assert_rows(merged, merged_by_hand(stored, incoming, rule))
-    not_sent, _, keys = plan_of(merged).split("\n   +- ")[-1].rpartition("BroadcastExchange")
-    assert "LeftAnti" in not_sent and "Exchange hash" not in not_sent.split("BroadcastExchange")[0]
-    assert "HashAggregate(keys=[id" in keys
+    not_sent = plan_of(merged).split("\n   +- ")[-1].split("BroadcastExchange")[0]
+    assert "LeftAnti" in not_sent and "Exchange hash" not in not_sent
+
+
+def test_the_repeats_of_a_feed_are_removed_below_every_broadcast(spark, configure):
+    configure(SMALL_BYTES_SETTING, 1000)
+    stored, incoming = [(key, "a", 1, "x") for key in range(200)], [(5, "b", 1, "y")] * 3
+    merged = upsert(*frames(spark, stored, incoming), replace(RULE, dedupe=True))
+    assert_broadcasts_are_reduced(merged)
 
 
 def test_a_feed_that_is_small_only_in_bytes_is_not_broadcast(spark, configure):
