@@ -62,10 +62,11 @@ def reconcile_load(stored: DataFrame, sent: DataFrame) -> DataFrame:
     kept = keep_greatest(sent.select(*needed), TRIP_SORT_KEY, copies="copies")
     before = stored.select(*needed, F.lit(0).cast("bigint").alias("copies"))
     after = F.when(F.col("_action").isin(INSERT, UPDATE), F.col("_new")).otherwise(F.col("_old"))
-    # A sent trip is paired with each of its stored repeats, but counts once.
+    # A sent trip is paired with each of its stored repeats, but counts once. With a null in its
+    # key it is inserted, and so must not be grouped with the stored rows that look like it.
     per_trip = (
         compare(before, kept, FACT_TRIPS.rule)
-        .groupBy(*TRIP_SORT_KEY)
+        .groupBy(*TRIP_SORT_KEY, F.col("_action") == INSERT)
         .agg(
             F.max("_new.copies").alias("sent"),
             F.count("_old.copies").alias("stored"),
