@@ -124,7 +124,7 @@ def _promote(warehouse: Warehouse, args: Arguments) -> None:
 
 def _serve(warehouse: Warehouse, args: Arguments) -> None:
     """Make the curated tables readable under fixed catalog names and at fixed paths."""
-    for name, path in serve_tables(warehouse).values():
+    for name, path in serve_tables(warehouse, take_over=args.take_over).values():
         print(f"{name}: {path}")
 
 
@@ -217,15 +217,17 @@ def _parser() -> ArgumentParser:
         if run in (_refresh, _check):
             choices = [choice.value for choice in Publish]
             command.add_argument("--publish", choices=choices, default=Publish.ALWAYS.value)
+        if run in (_refresh, _serve):
+            command.add_argument("--take-over", action="store_true", help="end a killed run's hold")
         return command
 
     load = add("load", _load)
     load.add_argument("extract", help="a folder with one Parquet file per table")
     load.add_argument("--suites", nargs="*", default=["main"], metavar="BRANCH")
     add("branch", _branch)
-    refresh = add("refresh", _refresh)
-    refresh.add_argument("--resume", action="store_true", help="finish the last run")
-    refresh.add_argument("--take-over", action="store_true", help="end the hold of a killed run")
+    add("refresh", _refresh).add_argument(
+        "--resume", action="store_true", help="finish the last run instead of starting a new one"
+    )
     one_table = add("refresh-table", _refresh_table)
     one_table.add_argument("table", choices=list(STAR))
     one_table.add_argument("--null-safe", action="store_true", help="treat null as a value")

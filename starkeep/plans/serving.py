@@ -24,16 +24,22 @@ class Served(NamedTuple):
 
 
 def serve_tables(
-    warehouse: Warehouse, table_names: Sequence[str] = tuple(STAR), schema: str = CURATED
+    warehouse: Warehouse,
+    table_names: Sequence[str] = tuple(STAR),
+    schema: str = CURATED,
+    take_over: bool = False,
 ) -> dict[str, Served]:
     """Make the curated tables, as they are now, readable without this library.
 
     A name moves to the new version in one step and copies nothing. A path gets copies of the
     partitions that have changed. It is absent while its files are swapped, but never shows a mix.
     Raises `UnsupportedFormat`, and serves nothing, if a table or a path has a format like Delta.
+
+    Refreshes and streams may go on meanwhile, but only one job serves at a time. `take_over` ends
+    the hold of one that was killed.
     """
-    with warehouse.curated.locked() as curated:
-        tables = curated.tables(table_names)
+    with warehouse.zone("serving").locked(take_over):
+        tables = warehouse.curated.tables(table_names)
         paths = {n: warehouse.served_path(CURATED, table.kind, n) for n, table in tables.items()}
         for name, table in tables.items():
             table.version.require_plain_files()

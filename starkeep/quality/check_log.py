@@ -77,6 +77,8 @@ class CheckLog:
 
     def serve(self, name: str = SERVED_LOG) -> None:
         """Show the log, created if it is missing, as `schema.table`, now and after every change."""
+        # A name that can't be given must fail here, and not in every later run.
+        self._publish(self.table(), name)
         self._change(lambda log: [log.marked(served_as=name)])
 
     def archive(self, cutoff: datetime) -> None:
@@ -110,10 +112,13 @@ class CheckLog:
         # Likewise for the name: whoever publishes an outdated version notices, and mends it.
         shown = None
         while (log := self.table()).version != shown and "served_as" in log.version.marks:
-            schema, _, name = log.version.marks["served_as"].partition(".")
-            Schema(self._warehouse, schema).publish(log, name)
+            self._publish(log, log.version.marks["served_as"])
             shown = log.version
 
+    def _publish(self, log: Table, full_name: str) -> None:
+        schema, _, name = full_name.rpartition(".")
+        Schema(self._warehouse, schema or "default").publish(log, name)
+
 
 def log_results(warehouse: Warehouse, results: DataFrame, log_table: str | None) -> DataFrame:
     """Append results to the named log and hand them back. Without a name, nothing is written."""

@@ -74,3 +74,9 @@ def test_a_path_that_holds_another_table_format_is_refused(spark, warehouse):
     with pytest.raises(UnsupportedFormat, match="delta"):
         serve(warehouse)
     assert_served(spark, served, STORED)
+
+
+def test_tables_can_be_served_while_a_run_holds_the_zone(spark, warehouse):
+    put_trips(warehouse, STORED)
+    with warehouse.curated.locked():
+        assert_served(spark, serve(warehouse), STORED)

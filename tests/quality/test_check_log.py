@@ -3,12 +3,14 @@ from __future__ import annotations
 from datetime import datetime
 
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from starkeep.model import STAR
 from starkeep.plans.branches import create_branch
 from starkeep.plans.quality_run import Publish, run_quality
 from starkeep.quality.check_log import ENTRY, LOG_SCHEMA, CheckLog
+from starkeep.sources.catalog import Schema
 from starkeep.sources.literal import literal_rows
 from starkeep.sources.namespace import Namespace
 from tests.building import Stop, put_star
@@ -85,3 +87,12 @@ def test_a_served_log_follows_appends_and_archiving(spark, warehouse):
         assert_rows(spark.table("quality.checks"), shown)
     CheckLog(warehouse).archive(CUTOFF)
     assert_rows(spark.table("quality.checks"), KEPT)
+
+
+def test_a_name_that_is_taken_is_left_alone_and_stops_no_later_run(spark, warehouse, log):
+    name = f"{Schema(warehouse, 'occupied').schema}.checks"
+    spark.range(1).write.saveAsTable(name)
+    with pytest.raises(AnalysisException):
+        log.serve(name)
+    log.append(literal_rows(spark, OLD, LOG_SCHEMA))
+    assert_rows(spark.table(name), [(0,)])

@@ -70,3 +70,14 @@ def test_a_table_with_a_log_of_its_own_is_neither_misread_nor_left_stale(warehou
     Path(table.path, "_delta_log").mkdir()
     with pytest.raises(UnsupportedFormat, match="delta"):
         zone.table("dim_label")
+
+
+def test_a_feed_is_its_committed_rows_and_its_delivered_files_each_once(warehouse, rows):
+    zone = warehouse.standardized
+    Path(zone.save("loaded", rows, REFERENCE).path, "monday", "_temporary").mkdir(parents=True)
+    assert_rows(zone.feed("loaded", REFERENCE), ROWS)
+
+    rows.write.parquet(zone.path("delivered", REFERENCE))
+    zone.commit(zone.table("delivered", REFERENCE).append(rows))
+    rows.write.parquet(zone.path("delivered", REFERENCE) + "/monday")
+    assert_rows(zone.feed("delivered", REFERENCE), ROWS * 3)
