@@ -8,17 +8,20 @@ from pyspark.sql import functions as F
 from starkeep.sources.scratch import materialize
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, ordered_steps: int = 0) -> DataFrame:
     """Each `node` that edges (`a`, `b`) link to another, with one node of its `component`.
 
     In every step each node moves to whichever of itself and its neighbours has the least hash.
     That shrinks any graph by a constant factor on average, so even a chain of n nodes is done
     in about log n steps, each on less data than the last.
+
+    In the first `ordered_steps` the least node counts, and not the least hash. That hardly
+    shortens a sorted chain, but it ends a star around its least node at once, whatever its size.
     """
     edges = _simple(edges)
     moves = []
     while not edges.isEmpty():
-        moves.append(_moves(edges, step=len(moves)))
+        moves.append(_moves(edges, seed=None if len(moves) < ordered_steps else len(moves)))
         edges = _simple(_follow(_follow(edges, "a", moves[-1]), "b", moves[-1]))
     if not moves:
         return edges.toDF("node", "component")
@@ -34,9 +37,9 @@ def _simple(edges: DataFrame) -> DataFrame:
     return materialize(links.distinct(), "edges")
 
 
-def _moves(edges: DataFrame, step: int) -> DataFrame:
+def _moves(edges: DataFrame, seed: int | None) -> DataFrame:
     def rank(column: str) -> str:
-        return f"xxhash64({step}, {column})"
+        return column if seed is None else f"xxhash64({seed}, {column})"
 
     offers = edges.selectExpr(
         "explode(array(a, b)) AS node", f"if({rank('a')} <= {rank('b')}, a, b) AS offer"

@@ -1,24 +1,36 @@
 from __future__ import annotations
 
 from collections import defaultdict
+from unittest.mock import Mock
 
+import pytest
+
+from starkeep.operators import components
 from starkeep.operators.components import connected_components
 from starkeep.sources.literal import literal_rows
 
 
-def groups_of(spark, edges):
-    members = defaultdict(set)
-    for node, label in connected_components(literal_rows(spark, edges, "a long, b long")).collect():
+def groups_of(spark, edges, ordered_steps=0):
+    members, rows = defaultdict(set), literal_rows(spark, edges, "a long, b long")
+    for node, label in connected_components(rows, ordered_steps).collect():
         members[label].add(node)
     return sorted(members.values(), key=min)
 
 
-def test_chains_stars_and_cycles_are_each_one_component(spark):
+@pytest.mark.parametrize("ordered_steps", [0, 2])
+def test_chains_stars_and_cycles_are_each_one_component(spark, ordered_steps):
     chain = [(n, n + 1) for n in range(60)]
     star = [(100, n) for n in range(101, 130)]
     cycle = [(200, 201), (201, 202), (202, 200), (201, 200)]
     expected = [set(range(61)), set(range(100, 130)), {200, 201, 202}]
-    assert groups_of(spark, chain + star + cycle) == expected
+    assert groups_of(spark, chain + star + cycle, ordered_steps) == expected
+
+
+def test_an_ordered_step_ends_a_star_around_its_least_node(spark, monkeypatch):
+    moves = Mock(wraps=components._moves)
+    monkeypatch.setattr(components, "_moves", moves)
+    assert groups_of(spark, [(0, n) for n in range(1000)], ordered_steps=1) == [set(range(1000))]
+    assert moves.call_count == 1
 
 
 def test_a_loop_links_nothing(spark):
