@@ -5,8 +5,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starkeep.sources.scratch import materialize
-
 ROW = "row"
 
 
@@ -19,12 +17,3 @@ def restored(rows: DataFrame, *added: str) -> DataFrame:
     """The columns of `ROW` again, then the `added` working columns, which replace namesakes."""
     own = [name for name in rows.schema[ROW].dataType.names if name.lower() not in added]
     return rows.select(*(F.col(ROW)[name].alias(name) for name in own), *added)
-
-
-def without_ids(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
-    """The rows whose `doc_id` isn't in `unwanted`, where null matches null.
-
-    The ids are stored first. Knowing their size, Spark shuffles the texts only if it has to.
-    """
-    ids = materialize(unwanted.select("doc_id").distinct(), "unwanted-ids")
-    return docs.join(ids, docs["doc_id"].eqNullSafe(ids["doc_id"]), "anti")

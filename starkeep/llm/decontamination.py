@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from starkeep.llm import ragged
-from starkeep.llm.carrying import without_ids
+from starkeep.llm.id_filter import without_ids
 from starkeep.llm.simhash import HammingIndex, window_simhashes
 from starkeep.llm.tasks import ids_and_texts, map_slices, whole_text
 from starkeep.llm.words import Words, split_terms

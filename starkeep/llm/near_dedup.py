@@ -27,7 +27,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starkeep.llm import ragged
-from starkeep.llm.carrying import without_ids
+from starkeep.llm.id_filter import narrowed_to, without_ids
 from starkeep.llm.set_links import merge_similar
 from starkeep.llm.sketching import band_keys, similarity_sketches
 from starkeep.llm.tasks import ids_and_texts, map_slices
@@ -87,7 +87,7 @@ def near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> D
     sketched = materialize(_sketch(texts, similarity), "sketches")
     classes = materialize(_classes(sketched), "equal-sets")
     members = materialize(_groups(classes), "candidate-groups")
-    candidates = materialize(texts.join(members, "doc_id", "semi").distinct(), "candidate-texts")
+    candidates = materialize(narrowed_to(texts, members).distinct(), "candidate-texts")
 
     sizes = members.groupBy("leader").agg(_blocks(F.sum("places"), similarity).alias("blocks"))
     large = materialize(sizes.where("blocks > 1"), "large-groups")
