@@ -7,9 +7,12 @@
    leader, and reports only enough links to connect what it found.
 4. In a group of several blocks, whoever is still outside its largest component is compared with
    all other members, two blocks per task.
+5. If those are many, as with pages of one template, the group is first split by its members'
+   rarest shingles, which separates no similar pair, and its parts go through steps 3 and 4.
 
-So every two documents that share a bucket are either compared exactly or known to be connected,
-yet a huge family of near copies costs work in proportion to its size, and no pairs are listed.
+So every two documents that share a bucket are compared exactly, known to be connected or proven
+dissimilar. A huge family of near copies or of pages with one template costs work in proportion to
+its size, and no pairs are listed.
 """
 
 from __future__ import annotations
@@ -28,6 +31,7 @@ from pyspark.sql import functions as F
 
 from starkeep.llm import ragged
 from starkeep.llm.id_filter import narrowed_to, without_ids
+from starkeep.llm.prefix_filter import groups_by_rare_elements
 from starkeep.llm.set_links import merge_similar
 from starkeep.llm.sketching import band_keys, similarity_sketches
 from starkeep.llm.tasks import ids_and_texts, map_slices
@@ -39,6 +43,9 @@ from starkeep.sources.scratch import materialize
 _SHINGLES_PER_PLACE = 2048
 _LINKS_PER_BATCH = 10_000
 
+# Each loose block costs a copy or two of its group's texts, and regrouping costs about seven.
+_MAX_LOOSE_BLOCKS = 4
+
 
 @dataclass(frozen=True)
 class Similarity:
@@ -88,16 +95,7 @@ def near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> D
     classes = materialize(_classes(sketched), "equal-sets")
     members = materialize(_groups(classes), "candidate-groups")
     candidates = materialize(narrowed_to(texts, members).distinct(), "candidate-texts")
-
-    sizes = members.groupBy("leader").agg(_blocks(F.sum("places"), similarity).alias("blocks"))
-    large = materialize(sizes.where("blocks > 1"), "large-groups")
-    labels = _least_reachable(_verify(_own_blocks(members, large), candidates, similarity))
-    if not large.isEmpty():
-        labelled = _with_labels(members.join(large, "leader", "semi"), labels)
-        tiles = _block_pairs(materialize(labelled, "large-group-members"), similarity)
-        links = materialize(_verify(tiles, candidates, similarity), "links-across-blocks")
-        if not links.isEmpty():
-            labels = _least_reachable(links.union(labels))
+    labels = _connect(members, candidates, similarity)
 
     by_set = _with_labels(classes, labels).select("digest", "label")
     return sketched.join(by_set, "digest", "left").selectExpr(
@@ -141,7 +139,7 @@ def _classes(sketched: DataFrame) -> DataFrame:
         .groupBy("digest")
         .agg(
             F.min("doc_id").alias("doc_id"),
-            (1 + F.floor(F.first("n_shingles") / _SHINGLES_PER_PLACE)).alias("places"),
+            _places(F.first("n_shingles")).alias("places"),
             F.first("buckets").alias("buckets"),
         )
     )
@@ -158,6 +156,53 @@ def _groups(classes: DataFrame) -> DataFrame:
     return entries.join(leaders, "bucket").select("leader", "doc_id", "places").distinct()
 
 
+def _connect(
+    members: DataFrame, texts: DataFrame, similarity: Similarity, known: DataFrame | None = None
+) -> DataFrame:
+    """Each `doc_id` that is linked within a group, with the `label` of its component.
+
+    The parts of crowded groups come with the labels `known` so far, and aren't split again.
+    """
+    sizes = members.groupBy("leader").agg(_blocks(F.sum("places"), similarity).alias("blocks"))
+    large = materialize(sizes.where("blocks > 1"), "large-groups")
+    tiles = _with_labels(_own_blocks(members, large), known)
+    labels = _relabelled(known, _verify(tiles, texts, similarity))
+    if large.isEmpty():
+        return labels
+
+    labelled = _with_labels(members.join(large, "leader", "semi"), labels)
+    labelled = materialize(labelled, "large-group-members")
+    layouts = materialize(_layouts(labelled, similarity), "block-layouts")
+    is_crowded = (F.col("loose") > _MAX_LOOSE_BLOCKS) & F.lit(known is None)
+    if not (roomy := layouts.where(~is_crowded)).isEmpty():
+        placed = labelled.join(roomy, "leader")
+        links = _verify(_block_pairs(placed), narrowed_to(texts, placed), similarity)
+        labels = _relabelled(labels, links)
+    if not (crowded := layouts.where(is_crowded)).isEmpty():
+        crowd = narrowed_to(texts, labelled.join(crowded, "leader"))
+        labels = _connect(_regrouped(crowd, similarity), crowd, similarity, labels)
+    return labels
+
+
+def _regrouped(texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """Members like those of `_groups`, brought together by rare shingles and not by bands."""
+
+    def shingle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            shingles, bounds = similarity.sets(batch["text"])
+            elements = pa.ListArray.from_arrays(bounds, shingles.view(np.int64))
+            yield pa.record_batch({"doc_id": batch["doc_id"], "elements": elements})
+
+    sets = map_slices(texts, shingle, "doc_id long, elements array<long>")
+    members = groups_by_rare_elements(sets, similarity.percent)
+    places = _places(F.col("size")).alias("places")
+    return materialize(members.select("leader", "doc_id", places), "split-groups")
+
+
+def _places(shingles: Column) -> Column:
+    return 1 + F.floor(shingles / _SHINGLES_PER_PLACE)
+
+
 def _blocks(places: Column, similarity: Similarity) -> Column:
     return F.ceil(places / similarity.block_places)
 
@@ -173,15 +218,14 @@ def _own_blocks(members: DataFrame, large: DataFrame) -> DataFrame:
             """explode(if(doc_id = leader, sequence(0, blocks - 1),
                           array(pmod(xxhash64(leader, doc_id), blocks)))) AS block""",
         )
-        .selectExpr("array(leader, block) AS tile", "doc_id", "doc_id AS label")
+        .selectExpr("array(leader, block) AS tile", "doc_id")
     )
 
 
-def _block_pairs(members: DataFrame, similarity: Similarity) -> DataFrame:
-    """Tiles in which each loose member of a group meets every other member.
+def _layouts(members: DataFrame, similarity: Similarity) -> DataFrame:
+    """For each group of several components, the `largest`, and two numbers of blocks.
 
-    Loose are those outside the group's largest component. They fill the first blocks, and the
-    others fill the rest, which needn't meet each other.
+    The members outside that component fill the `loose` blocks, and its own the `settled` ones.
     """
     components = members.groupBy("leader", "label").agg(F.sum("places").alias("places"))
     layouts = components.groupBy("leader").agg(
@@ -189,12 +233,19 @@ def _block_pairs(members: DataFrame, similarity: Similarity) -> DataFrame:
         _blocks(F.sum("places") - F.max("places"), similarity).alias("loose"),
         _blocks(F.max("places"), similarity).alias("settled"),
     )
+    return layouts.where("loose > 0")
+
+
+def _block_pairs(members: DataFrame) -> DataFrame:
+    """Tiles in which each loose member of a group meets every other; members carry their layout.
+
+    The loose blocks come first. The settled ones needn't meet each other.
+    """
     block = """if(label = largest, loose + pmod(xxhash64(doc_id), settled),
                   pmod(xxhash64(doc_id), loose))"""
     others = "sequence(0, if(block < loose, loose + settled, loose) - 1)"
     return (
-        members.join(materialize(layouts.where("loose > 0"), "block-layouts"), "leader")
-        .withColumn("block", F.expr(block))
+        members.withColumn("block", F.expr(block))
         .withColumn("other", F.explode(F.expr(others)))
         .withColumn("tile", F.expr("array(leader, least(block, other), greatest(block, other))"))
         .select("tile", "doc_id", "label")
@@ -224,13 +275,24 @@ def _verify(tiles: DataFrame, texts: DataFrame, similarity: Similarity) -> DataF
     return map_slices(gathered, verify, "a long, b long")
 
 
+def _relabelled(labels: DataFrame | None, links: DataFrame) -> DataFrame:
+    """The labels once these links between them have been added."""
+    if labels is None:
+        return _least_reachable(links)
+    links = materialize(links, "further-links")
+    return labels if links.isEmpty() else _least_reachable(links.union(labels))
+
+
 def _least_reachable(links: DataFrame) -> DataFrame:
     """Each linked `doc_id` with the smallest id of its component as `label`."""
-    nodes = connected_components(links)
+    # Tiles report stars around their least label. One step ends those, and another joins them.
+    nodes = connected_components(links, ordered_steps=2)
     least = materialize(nodes.groupBy("component").agg(F.min("node").alias("label")), "least-ids")
     labels = nodes.join(least, "component").select(F.col("node").alias("doc_id"), "label")
     return materialize(labels, "labels")
 
 
-def _with_labels(rows: DataFrame, labels: DataFrame) -> DataFrame:
+def _with_labels(rows: DataFrame, labels: DataFrame | None) -> DataFrame:
+    if labels is None:
+        return rows.withColumn("label", F.col("doc_id"))
     return rows.join(labels, "doc_id", "left").withColumn("label", F.coalesce("label", "doc_id"))

@@ -72,7 +72,9 @@ def test_agrees_with_comparing_all_pairs(spark, as_if_large, similarity):
     assert_rows(near_duplicates(documents(spark, texts.items()), similarity), expected)
 
 
-def test_a_huge_family_is_verified_in_small_tiles_and_in_linear_work(spark, monkeypatch):
+@pytest.fixture
+def sizes(monkeypatch) -> list[int]:
+    """Receives the number of texts in each tile that is verified."""
     sizes, verify = [], near_dedup._verify
 
     def measured(tiles, *more):
@@ -80,6 +82,10 @@ def test_a_huge_family_is_verified_in_small_tiles_and_in_linear_work(spark, monk
         return verify(tiles, *more)
 
     monkeypatch.setattr(near_dedup, "_verify", measured)
+    return sizes
+
+
+def test_a_huge_family_is_verified_in_small_tiles_and_in_linear_work(spark, sizes):
     base = prose("family", 200)
     docs = documents(spark, [(n, edited(base, n, n % 2)) for n in range(4000)])
     found = near_duplicates(docs, Similarity(block_places=32))
@@ -88,6 +94,17 @@ def test_a_huge_family_is_verified_in_small_tiles_and_in_linear_work(spark, monk
     assert max(sizes) < 2 * 32 and sum(sizes) < 5 * 2000
 
 
+def test_pages_of_one_template_are_told_apart_in_linear_work(spark, sizes):
+    template, pages = prose("template", 104), range(3000)
+    # Two pages share 100 of 130 shingles, just too few. Every tenth has a near copy.
+    texts = {n: f"{template} page{n} {prose(n, 14)}" for n in pages}
+    copies = {n + 10_000: f"{texts[n]} again" for n in pages[::10]}
+    found = near_duplicates(documents(spark, (texts | copies).items()), Similarity(block_places=16))
+    assert_rows(found.select("doc_id", "component_id"), [(n, n % 10_000) for n in texts | copies])
+    # Pairs of blocks would need 200 copies of each text for the largest group alone.
+    assert sum(sizes) < 10 * len(texts | copies)
+
+
 def test_odd_rows_have_a_defined_fate(spark):
     long = prose("long", 100_000)
     staying = [(1, long), (3, None), (4, None), (5, "twice"), (5, "twice"), (None, "twice")]
