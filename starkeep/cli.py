@@ -163,7 +163,7 @@ def _roll_back(warehouse: Warehouse, args: Arguments) -> None:
 
 def _stream(warehouse: Warehouse, args: Arguments) -> None:
     """Run a streaming job on the files that have arrived in the trip feeds' folders."""
-    pace = {"every": args.every, "files_per_batch": args.files_per_batch}
+    pace = {name: vars(args)[name] for name in ("every", "files_per_batch", "max_file_days")}
     query = start_stream(warehouse, _STREAM_JOBS[args.job](), args.repo, args.branch, **pace)
     query.awaitTermination()
 
@@ -248,6 +248,9 @@ def _parser() -> ArgumentParser:
     stream.add_argument("job", choices=list(_STREAM_JOBS))
     stream.add_argument("--every", help="keep running, and look this often, such as '5 minutes'")
     stream.add_argument("--files-per-batch", type=int)
+    stream.add_argument(
+        "--max-file-days", type=int, help="forget and skip files so much older than the newest"
+    )
 
     query = commands.add_parser("query", help="Run a ready-made job or report on an extract.")
     query.add_argument("query", type=_ready_made_query, help="such as reports.top_routes_per_zone")

@@ -24,6 +24,8 @@ from starkeep.sources.scratch import temporary_scratch
 from starkeep.sources.tables import Table
 from starkeep.sources.warehouse import UNSET, Warehouse
 
+_FOREVER_DAYS = 36_500
+
 
 class StreamJob(ABC):
     """What a stream does with each batch.
@@ -41,12 +43,18 @@ class StreamJob(ABC):
         """Write what the batch changes, and return those tables for one commit."""
 
 
-def trip_stream(warehouse: Warehouse, files_per_batch: int | None = None) -> DataFrame:
-    """The Parquet files that arrive in or below the trip feeds' folders, each with its `feed`."""
+def trip_stream(
+    warehouse: Warehouse, files_per_batch: int | None = None, max_file_days: int | None = None
+) -> DataFrame:
+    """The Parquet files that arrive in or below the trip feeds' folders, each with its `feed`.
+
+    A running stream holds the name of every file that it has read. With `max_file_days` it lets go
+    of those that are so much older than the newest, and skips any that arrive with such a date.
+    """
 
     def feed_stream(feed: str) -> DataFrame:
         # By default Spark skips files that are a week older than the newest one it has seen.
-        options = {"maxFileAge": "36500d", "recursiveFileLookup": True}
+        options = {"maxFileAge": f"{max_file_days or _FOREVER_DAYS}d", "recursiveFileLookup": True}
         if files_per_batch:
             options["maxFilesPerTrigger"] = files_per_batch
         folder = Folder(warehouse.spark, warehouse.standardized.path(feed, FACT_TRIPS.kind))
@@ -65,6 +73,7 @@ def start_stream(
     *,
     every: str | None = None,
     files_per_batch: int | None = None,
+    max_file_days: int | None = None,
 ) -> StreamingQuery:
     """Start a job, or resume it where it stopped.
 
@@ -83,7 +92,7 @@ def start_stream(
                 target.commit(*job.apply(batch, target), marks={mark: number})
 
     query = (
-        trip_stream(warehouse, files_per_batch)
+        trip_stream(warehouse, files_per_batch, max_file_days)
         .selectExpr(*job.columns)
         .writeStream.foreachBatch(apply_once)
         .option("checkpointLocation", f"{target.root}/_streams/{job.table_name}")
