@@ -53,8 +53,11 @@ _SURROUNDINGS = frozenset(
 )
 _CONTENT = frozenset("article body content entry main post story text".split())
 
-# A name with one of these describes a layout or a topic, as in `has-sidebar` or `tag-social`.
-_DESCRIPTIONS = frozenset("and category has no tag with without".split())
+# The wrapper of a whole page is often named after one of these, as in `content-sidebar-wrap`.
+_PAGE_PARTS = frozenset("footer header menu nav navbar navigation sidebar topbar".split())
+
+# A name with one of these describes a layout, a topic or a state: `has-sidebar`, `comments-open`.
+_DESCRIPTIONS = frozenset("and category enabled has no open tag with without".split())
 
 
 @dataclass(eq=False, slots=True)
@@ -87,9 +90,11 @@ def parse_page(html: str) -> tuple[list[Block], list[Element]]:
 
 @dataclass(frozen=True, slots=True)
 class _Open:
+    """An open tag. Its text is skipped if it or a tag around it has given `reasons` for that."""
+
     tag: str
     element: Element
-    skipped: bool
+    reasons: frozenset[str]
 
 
 class _PageParser:
@@ -98,7 +103,7 @@ class _PageParser:
     def __init__(self) -> None:
         self.blocks: list[Block] = []
         self.elements = [Element("", None, 0)]
-        self._stack = [_Open("", self.elements[0], False)]
+        self._stack = [_Open("", self.elements[0], frozenset())]
         self._open_tags = Counter()
         self._parts: list[str] = []
         self._linked = 0
@@ -143,7 +148,7 @@ class _PageParser:
                 pass
 
     def _text(self, raw: str) -> None:
-        if raw and not self._stack[-1].skipped:
+        if raw and not self._stack[-1].reasons:
             data = unescape(_LONG_REFERENCE.sub(r"&#\1", raw))
             self._parts.append(data)
             self._after_break &= data.isspace()
@@ -159,21 +164,24 @@ class _PageParser:
             element.names_content = tag in ("article", "main") or bool(words & _CONTENT)
             element.holds_article = tag in ("article", "main", "h1")
             self.elements.append(element)
-        self._stack.append(_Open(tag, element, around.skipped or self._skips(tag, attrs, words)))
+        reasons = around.reasons | self._reasons_to_skip(tag, attrs, words)
+        if _is_main(tag, attrs):
+            reasons -= _PAGE_PARTS
+        self._stack.append(_Open(tag, element, reasons))
         self._open_tags[tag] += 1
 
-    def _skips(self, tag: str, attrs: dict[str, str], words: set[str]) -> bool:
-        if tag in ("html", "body", "main"):
-            return False
+    def _reasons_to_skip(self, tag: str, attrs: dict[str, str], words: set[str]) -> set[str]:
+        if tag in ("html", "body"):
+            return set()
+        if tag in _NOT_CONTENT or _is_hidden(attrs):
+            return {"not content"}
         # The names of headings and inside listings are about their text, as in `id="social-life"`.
         is_text = tag in HEADINGS or self._open_tags["pre"]
-        marks = set() if is_text else (words | {tag}) & _SURROUNDINGS
+        marks = set() if is_text or _is_main(tag, attrs) else (words | {tag}) & _SURROUNDINGS
         if self._open_tags["article"] or words & (_CONTENT - {"main"}):
             # An article's own header holds its headline.
             marks.discard("header")
-        style = attrs.get("style", "").replace(" ", "").lower()
-        hidden = "hidden" in attrs or "display:none" in style or "visibility:hidden" in style
-        return tag in _NOT_CONTENT or hidden or bool(marks)
+        return marks
 
     def _pop(self) -> str:
         closed = self._stack[-1]
@@ -198,6 +206,15 @@ class _PageParser:
         self._parts, self._linked = [], 0
 
 
+def _is_main(tag: str, attrs: dict[str, str]) -> bool:
+    return "main" in (tag, attrs.get("role"))
+
+
+def _is_hidden(attrs: dict[str, str]) -> bool:
+    style = attrs.get("style", "").replace(" ", "").lower()
+    return "hidden" in attrs or "display:none" in style or "visibility:hidden" in style
+
+
 def _naming_words(attrs: dict[str, str]) -> set[str]:
     words = set()
     for name in " ".join(attrs.get(key, "") for key in ("class", "id", "role")).split():

@@ -36,6 +36,13 @@ LAYOUTS = {
     "misleading names": f"""<div class="main-header">{OTHER}</div><div class="post">
         <div class="post-header"><h1 id="social-life">Title</h1></div><p>{FIRST}</p>
         <pre><span class="comment">{SECOND}</span></pre><p>{THIRD}</p></div>""",
+    "wrapper named after its layout": f"""<div class="content-sidebar-wrap"><p>{OTHER}</p>
+        <main><h1>Title</h1>{BODY}<div class="comments">{OTHER}</div></main>
+        <div><p>{OTHER * 9}</p></div></div>""",
+    "main by its role": f"""<div class="header-fixed"><div class="sidebar-right" role="main">
+        <h1>Title</h1>{BODY}</div><p>{OTHER}</p></div>""",
+    "names of states": f"""<div class="menu-open"><article class="comments-open ads-enabled">
+        <h1>Title</h1>{BODY}<div class="menu menu-open">{OTHER}</div></article></div>""",
     "unclosed tags": f"""<head><title>Tab</title><style>p {{}}</style><script>"</p>{OTHER}"</script>
         <body><!-- <p>{OTHER} --><article><h1>Title</h1><p><b>{FIRST}<br><p>{SECOND}</i></div>
         <p>{THIRD}""",
@@ -76,3 +83,18 @@ def test_odd_rows_keep_their_columns(spark, expected):
     found = extract_main_text(with_clashing_columns(pages, "text"))
     assert_rows(found, [(html, *CLASHING, text) for html, text in expected])
     assert "Exchange" not in plan_of(found)
+
+
+@pytest.mark.parametrize(
+    "around",
+    [
+        "<template><main>",
+        "<div hidden><div class='sidebar'><main>",
+        "<div class='modal'><main>",
+        "<div role='dialog'><div class='sidebar'><main>",
+        "<main hidden>",
+        "<div class='sidebar'><article>",
+    ],
+)
+def test_only_a_visible_main_element_is_taken_out_of_its_surroundings(around):
+    assert main_text(around + BODY) == ""
