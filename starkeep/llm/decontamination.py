@@ -72,6 +72,10 @@ class Matching:
     def __post_init__(self) -> None:
         if self.min_item_words < max(_SIZES[0], self.shingle_words):
             raise ValueError(f"Items need {_SIZES[0]} words or more, and at least one shingle")
+        if not 0 < self.threshold <= 1:
+            raise ValueError("threshold must be above 0 and at most 1")
+        if self.radius < 0 or min(self.shingle_words, self.block_bytes) < 1:
+            raise ValueError("radius must be at least 0, shingle_words and block_bytes at least 1")
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching()) -> DataFrame:

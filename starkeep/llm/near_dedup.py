@@ -70,6 +70,10 @@ class Similarity:
     def __post_init__(self) -> None:
         if self.shingle_words < 1 or not 0 < self.percent <= 100:
             raise ValueError("Shingles need at least one word, and percent must be from 1 to 100")
+        if min(self.band_rows, self.block_places) < 1:
+            raise ValueError("band_rows and block_places must be at least 1")
+        if not 0 < self.miss_probability < 1:
+            raise ValueError("miss_probability must be above 0 and below 1")
 
     @property
     def bands(self) -> int:

@@ -50,6 +50,12 @@ class Packing:
     shard_bytes: int = 8 << 20
     query_terms: int = 32
 
+    def __post_init__(self) -> None:
+        if min(self.window, self.shard_bytes, self.query_terms) < 1:
+            raise ValueError("window, shard_bytes and query_terms must be at least 1")
+        if not 0 <= self.end_id < 1 << 32:
+            raise ValueError("end_id must fit an unsigned 32-bit number")
+
 
 def pack_documents(docs: DataFrame, tokenizer_file: str, packing: Packing = Packing()) -> DataFrame:
     """One row per piece of a document in a sequence. Every token is in exactly one piece.

@@ -94,3 +94,11 @@ def test_odd_rows_have_a_defined_fate(spark):
     assert_rows(kept, [(*row, *CLASHING, "item_id") for row in clean])
     assert drop_leaks(docs, benchmark(spark, [])).count() == docs.count()
     assert drop_leaks(documents(spark, []), items).collect() == []
+
+
+@pytest.mark.parametrize(
+    "setting", [{"radius": -1}, {"threshold": 0}, {"threshold": 80}, {"block_bytes": 0}]
+)
+def test_impossible_settings_are_refused_before_any_job(setting):
+    with pytest.raises(ValueError):
+        Matching(**setting)

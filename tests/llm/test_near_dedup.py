@@ -113,3 +113,12 @@ def test_odd_rows_have_a_defined_fate(spark):
     docs = with_clashing_columns(documents(spark, staying + going), "kept")
     assert_rows(drop_near_duplicates(docs), [(*row, *CLASHING, "kept") for row in staying])
     assert near_duplicates(documents(spark, [])).collect() == []
+
+
+@pytest.mark.parametrize(
+    "setting",
+    [{"band_rows": 0}, {"block_places": 0}, {"miss_probability": 0}, {"miss_probability": 1}],
+)
+def test_impossible_settings_are_refused_before_any_job(setting):
+    with pytest.raises(ValueError):
+        Similarity(**setting)

@@ -106,3 +106,12 @@ def test_a_text_longer_than_a_shard_is_packed_whole(spark):
 def test_each_row_is_packed_even_if_it_is_repeated(spark, copies):
     pieces = pack_documents(documents(spark, [(1, None)] * copies), tokenizer_file())
     assert_rows(pieces.select("doc_id", "length", "offset"), [(1, 1, n) for n in range(copies)])
+
+
+@pytest.mark.parametrize(
+    "setting",
+    [{"window": 0}, {"shard_bytes": 0}, {"query_terms": 0}, {"end_id": -1}, {"end_id": 2**32}],
+)
+def test_impossible_settings_are_refused_before_any_job(setting):
+    with pytest.raises(ValueError):
+        Packing(**setting)
