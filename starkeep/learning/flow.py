@@ -6,21 +6,16 @@ of the visits that one walk makes until it jumps, and jumps need no edges betwee
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starkeep.functions.columns import is_complete, total
 from starkeep.model import ZONE_COLUMNS
 from starkeep.operators.extrapolation import extrapolate
-from starkeep.operators.joins import join_many_to_one
-from starkeep.operators.sizing import is_small
 from starkeep.operators.union import union_padded
 from starkeep.sources.scratch import materialize
 
 _STEPS_PER_CHECKPOINT = 8
-_ZONES_PER_TASK = 64
 
 
 def flow_rank(trips: DataFrame, follow: float = 0.85, tolerance: float = 1e-10) -> DataFrame:
@@ -36,7 +31,7 @@ def flow_rank(trips: DataFrame, follow: float = 0.85, tolerance: float = 1e-10)
     counts = trips.where(is_complete(ZONE_COLUMNS)).groupBy(*ZONE_COLUMNS).count()
     routes = materialize(counts.toDF("zone", "next", "trips"), "routes")
     zones = materialize(_traffic(routes), "zones")
-    visits = _visits(zones, _moves(routes, zones, follow), tolerance)
+    visits = _visits(zones, materialize(_moves(routes, zones, follow), "moves"), tolerance)
     (all_visits,) = visits.agg(total("visits")).first()
     return zones.join(visits, "zone").select(
         F.col("zone").alias("location_id"),
@@ -58,30 +53,21 @@ def _moves(routes: DataFrame, zones: DataFrame, follow: float) -> DataFrame:
     """The `chance` of riding from a `zone` to the `next`. Every zone has a move to itself."""
     rides = routes.where("zone <> next").union(zones.select("zone", "zone", "inside"))
     chance = follow * F.col("trips") / F.greatest("departures", F.lit(1))
-    return join_many_to_one(rides, zones, ["zone"]).select("zone", "next", chance.alias("chance"))
+    return rides.join(zones, "zone").select("zone", "next", chance.alias("chance"))
 
 
 def _visits(zones: DataFrame, moves: DataFrame, tolerance: float) -> DataFrame:
     """Each `zone` with the `visits` that one walk is expected to pay it."""
-    zone_count, few_zones = max(zones.count(), 1), is_small(zones)
-    if few_zones:
-        # Few zones are broadcast, and if the moves lie by destination a step shuffles nothing.
-        moves = moves.repartition(math.ceil(zone_count / _ZONES_PER_TASK), "next").cache()
-    else:
-        moves = materialize(moves, "moves")
-    start = 1 / zone_count
+    start = 1 / max(zones.count(), 1)
     visits, change = zones.select("zone", F.lit(start).alias("visits")), float("inf")
-    try:
-        while change >= tolerance:
-            steps = _iterate(visits, moves, start, few_zones)
-            guess, change = extrapolate(steps, steps.columns[1:])
-            visits = steps.select("zone", guess.alias("visits"))
-    finally:
-        moves.unpersist()
+    while change >= tolerance:
+        steps = _iterate(visits, moves, start)
+        guess, change = extrapolate(steps, steps.columns[1:])
+        visits = steps.select("zone", guess.alias("visits"))
     return visits
 
 
-def _iterate(visits: DataFrame, moves: DataFrame, start: float, few_zones: bool) -> DataFrame:
+def _iterate(visits: DataFrame, moves: DataFrame, start: float) -> DataFrame:
     """Each zone with one column for its visits so far and one for those after each further step.
 
     A zone is visited by the walks that start there and by the rides that arrive. Its move to
@@ -90,10 +76,8 @@ def _iterate(visits: DataFrame, moves: DataFrame, start: float, few_zones: bool)
     steps = visits.toDF("zone", "step_0")
     for number in range(1, _STEPS_PER_CHECKPOINT + 1):
         earlier = steps.columns[1:]
-        if few_zones:
-            leaving = moves.join(F.broadcast(steps), "zone")
-        else:
-            leaving = join_many_to_one(moves, steps, ["zone"], "inner")
+        # However many trips a zone has, it has at most one move to each zone.
+        leaving = moves.join(steps, "zone")
         steps = leaving.groupBy(F.col("next").alias("zone")).agg(
             *[F.expr(f"sum({name}) FILTER (WHERE zone = next) AS {name}") for name in earlier],
             F.expr(f"{start!r}d + sum({earlier[-1]} * chance) AS step_{number}"),
