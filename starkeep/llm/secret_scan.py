@@ -17,7 +17,7 @@ from starkeep.llm.tasks import whole_text
 
 @dataclass(frozen=True)
 class Shape:
-    """A kind of secret: the `group` that ends each match of `regex`, if it is long enough."""
+    """A kind of secret: each whole match of `regex` whose `group` is long enough."""
 
     kind: str
     regex: str
@@ -75,21 +75,25 @@ def _spans(text: Column, shape: Shape, rank: int) -> Column:
     Spark doesn't tell where matches are, but their lengths and those of the gaps add up to it.
     """
 
-    def span(value: Column, end: Column) -> Column:
+    def span(found: Column, end: Column) -> Column:
         fields = {
-            "start": end - F.length(value),
+            "start": end - found["length"],
             "rank": F.lit(rank),
             "end": end,
             "kind": F.lit(shape.kind),
-            "value": value,
+            "value": found["value"],
         }
         return F.struct(*(field.alias(name) for name, field in fields.items()))
 
+    def measured(match: Column, value: Column) -> Column:
+        return F.struct(F.length(match).alias("length"), value.alias("value"))
+
     def located(matches: Column) -> Column:
         gaps = F.slice(F.split(text, shape.regex), 1, F.size(matches))
         steps = F.zip_with(gaps, matches, lambda gap, match: F.length(gap) + F.length(match))
         values = every(shape.group) if shape.group else matches
-        spans = F.zip_with(values, _running_totals(steps, F.size(matches)), span)
+        ends = _running_totals(steps, F.size(matches))
+        spans = F.zip_with(F.zip_with(matches, values, measured), ends, span)
         long_enough = F.filter(spans, lambda found: F.length(found["value"]) >= shape.min_length)
         return F.when(F.size(matches) > 0, long_enough).otherwise(F.array())
 

@@ -45,7 +45,7 @@ def known_secrets(text: str | None) -> list[tuple[str, int, int]]:
         "hex": (r"([0-9a-f]+)", 24),
     }
     found = [
-        (kind, *match.span(1))
+        (kind, *match.span())
         for kind, (regex, length) in shapes.items()
         for match in re.finditer(regex, text or "")
         if len(match[1]) >= length

@@ -43,6 +43,17 @@ def test_known_shapes_agree_with_python_expressions(spark, model):
     assert {span[0] for spans in found.values() for span in spans} >= {"assign", "access", "hex"}
 
 
+def test_an_assignment_spans_its_name_but_only_its_value_must_be_long(spark, model):
+    expected = {
+        "🙂 Password: 'hunter2'": [("assign", 2, 20)],
+        "password = abcde": [],
+        f"token={'a' * 24}": [("assign", 0, 30), ("hex", 6, 30)],
+    }
+    found = spans_by_text(spark, model, expected)
+    for text, spans in expected.items():
+        assert [span for span in found[text] if span[0] != "random"] == spans
+
+
 def test_held_out_keys_are_told_from_identifiers(spark, model):
     draw = random.Random(2)
     alphabet = string.ascii_letters + string.digits
