@@ -12,12 +12,15 @@ from typing import Literal
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starkeep.functions.columns import all_quoted, quoted
-from starkeep.operators.sizing import is_small
+from starkeep.functions.columns import all_quoted, fingerprint, quoted
+from starkeep.operators.sizing import is_small, sized, small_row_limit
 from starkeep.operators.skew import WAYS, hot_keys
 
 SALT = "_salt"
 
+# The two bits that a key's hash sets in its 64-bit word of a Bloom filter.
+_KEY_BITS = "shiftleft(1L, int(_hash >> 58 & 63)) | shiftleft(1L, int(_hash >> 52 & 63))"
+
 
 def join_on(
     left: DataFrame, right: DataFrame, key: Sequence[str], how: str, null_safe: bool = False
@@ -70,6 +73,28 @@ def split_by_keys(
     return join_on(rows, keys, key, "semi", null_safe), join_on(rows, keys, key, "anti", null_safe)
 
 
+def sieve_by_keys(
+    rows: DataFrame, key: Sequence[str], many: DataFrame
+) -> tuple[DataFrame, DataFrame]:
+    """The rows whose key, nulls equal, may be among `many`, and those whose key surely isn't.
+
+    Neither part is shuffled, and only the first needs an exact join. What is broadcast is a Bloom
+    filter of bounded size, so more keys only let more rows into the first part.
+    """
+    words = max(1, min(many.count(), small_row_limit(rows.sparkSession)))
+
+    def hashed(side: DataFrame) -> DataFrame:
+        with_hash = side.withColumn("_hash", fingerprint(key))
+        return with_hash.withColumn("_word", F.pmod("_hash", F.lit(words)))
+
+    keys = many.select(*[F.col(quoted(c)).cast(rows.schema[c].dataType).alias(c) for c in key])
+    bloom = hashed(keys).groupBy("_word").agg(F.expr(f"bit_or({_KEY_BITS}) AS _bits"))
+    probed = join_on(hashed(rows), F.broadcast(sized(bloom, "key-filter")), ["_word"], "left")
+    passes = F.expr(f"(({_KEY_BITS}) & ~coalesce(_bits, 0L)) = 0")
+    columns = all_quoted(rows.columns)
+    return probed.where(passes).selectExpr(*columns), probed.where(~passes).selectExpr(*columns)
+
+
 def broadcast_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """Each key once, to be broadcast.
 

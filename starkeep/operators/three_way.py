@@ -8,40 +8,56 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starkeep.functions.columns import all_quoted
-from starkeep.operators.joins import join_many_to_one
-from starkeep.operators.union import union_labelled
+from starkeep.operators.joins import join_many_to_one, sieve_by_keys, split_by_keys
+from starkeep.operators.sizing import is_small
+from starkeep.operators.skew import hot_keys
+from starkeep.operators.union import union_labelled, union_padded
 
 # Who changed a key: nobody, one side, both in the same way, or both in different ways.
 BASE, BRANCH, CURATED, BOTH, CONFLICT = "base", "branch", "curated", "both", "conflict"
 
 
 def changed_keys(
-    base: DataFrame, branch: DataFrame, curated: DataFrame, key: Sequence[str]
+    base: DataFrame, branch: DataFrame | None, curated: DataFrame, key: Sequence[str]
 ) -> DataFrame:
     """Each key, nulls equal, that either side changed, with the `origin` of the change.
 
     A key's state is all its rows, repeats included. States are compared by counting each distinct
     row on each side, so even a key with very many rows is never gathered in one place.
+    A `branch` of None still has the base's rows, which are then read only once.
     """
     sides = {BASE: base, BRANCH: branch, CURATED: curated}
+    rows = union_labelled({name: side for name, side in sides.items() if side is not None}, "_side")
+    read_as = {BASE: BASE, BRANCH: BASE if branch is None else BRANCH, CURATED: CURATED}
     origin = f"""
         CASE WHEN NOT _by_curated THEN '{BRANCH}' WHEN NOT _by_branch THEN '{CURATED}'
              WHEN _apart THEN '{CONFLICT}' ELSE '{BOTH}' END AS origin"""
-    return (
-        union_labelled(sides, "_side")
-        .groupBy(*all_quoted(base.columns))
-        .agg(*[F.count_if(F.col("_side") == side).alias(f"_{side}") for side in sides])
-        .where("_branch <> _base OR _curated <> _base")
-        .groupBy(*all_quoted(key))
-        .agg(
-            F.expr("bool_or(_branch <> _base) AS _by_branch"),
-            F.expr("bool_or(_curated <> _base) AS _by_curated"),
-            F.expr("bool_or(_branch <> _curated) AS _apart"),
+
+    def compared(part: DataFrame) -> DataFrame:
+        return (
+            part.groupBy(*all_quoted(base.columns))
+            .agg(*[F.count_if(F.col("_side") == read_as[side]).alias(f"_{side}") for side in sides])
+            .where("_branch <> _base OR _curated <> _base")
+            .groupBy(*all_quoted(key))
+            .agg(
+                F.expr("bool_or(_branch <> _base) AS _by_branch"),
+                F.expr("bool_or(_curated <> _base) AS _by_curated"),
+                F.expr("bool_or(_branch <> _curated) AS _apart"),
+            )
+            .selectExpr(*all_quoted(key), origin)
         )
-        .selectExpr(*all_quoted(key), origin)
-    )
+
+    # Counting before the shuffle pays off for hot keys only. Other rows hardly repeat within a
+    # file, so it would just spill them; shuffled by key first, they need no second shuffle either.
+    parts = []
+    if (hot := hot_keys(rows, key)) is not None:
+        hot_rows, rows = split_by_keys(rows, key, hot)
+        parts.append(hot_rows)
+    return union_padded(map(compared, [rows.repartition(*all_quoted(key)), *parts]))
 
 
 def with_origin(rows: DataFrame, changed: DataFrame, key: Sequence[str]) -> DataFrame:
     """Add to each row the `origin` that `changed_keys` gives its key, or 'base'."""
-    return join_many_to_one(rows, changed, key, null_safe=True).fillna({"origin": BASE})
+    candidates, *unchanged = [rows] if is_small(changed) else sieve_by_keys(rows, key, changed)
+    joined = join_many_to_one(candidates, changed, key, null_safe=True)
+    return union_padded([joined, *unchanged]).fillna({"origin": BASE})

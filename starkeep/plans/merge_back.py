@@ -2,10 +2,16 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
 from starkeep.errors import StarkeepError
 from starkeep.model import FACT_TRIPS, StarTable
-from starkeep.operators.three_way import BRANCH, CONFLICT, CURATED, changed_keys, with_origin
-from starkeep.operators.union import union_labelled
+from starkeep.operators.sizing import sized
+from starkeep.operators.three_way import BASE, BRANCH, CONFLICT, CURATED, changed_keys, with_origin
+from starkeep.operators.union import union_by_name, union_labelled
 from starkeep.parallel import together
 from starkeep.plans.branches import base_versions
 from starkeep.plans.refresh import partitions_touched
@@ -14,25 +20,58 @@ from starkeep.sources.tables import Table, Version
 from starkeep.sources.warehouse import Warehouse
 
 
-def merge_back(
+@dataclass(frozen=True)
+class Comparison:
+    """A branch's table, the curated one and their base, as they were when they were compared.
+
+    `changed` holds the changed keys of the `partitions` that the branch has written, where None
+    stands for the whole table.
+    """
+
+    key: tuple[str, ...]
+    base: Version
+    branch: Table
+    curated: Table
+    partitions: set[str] | None
+    changed: DataFrame
+
+
+def compare_branch(
     warehouse: Warehouse, repo: str, branch: str, spec: StarTable = FACT_TRIPS
+) -> Comparison:
+    """Find out which side changed which key, wherever the branch has left its base."""
+    source, key = warehouse.branch(repo, branch), spec.rule.key
+    base = base_versions(source).get(spec.name)
+    if base is None:
+        raise StarkeepError(f"Branch {branch} didn't start from the curated {spec.name}")
+    ours, theirs = warehouse.curated.table(spec.name), source.table(spec.name)
+    versions = base, theirs.version, ours.version
+    partitions = _written_by_branch(*versions, spec)
+    sides = (version.read(warehouse.spark, partitions) for version in versions)
+    changed = materialize(changed_keys(*sides, key), "changed-keys")
+    return Comparison(key, base, theirs, ours, partitions, changed)
+
+
+def merge_back(
+    warehouse: Warehouse,
+    repo: str,
+    branch: str,
+    spec: StarTable = FACT_TRIPS,
+    compared: Comparison | None = None,
 ) -> list[Table]:
     """Merge a branch's trips into the curated ones; returns the table and its conflicts.
 
     A key takes the branch's rows if only the branch changed it. If both sides changed it in
     different ways, the curated rows stay, and both sides' rows go to `<table>_conflicts` with their
     `side`. Only partitions that the branch has written are compared, and the branch isn't changed.
+
+    A caller who has `compared` the branch already can pass that on. If the curated table has
+    changed since, this raises `ConcurrentChange`.
     """
-    source, target, key = warehouse.branch(repo, branch), warehouse.curated, spec.rule.key
-    base = base_versions(source).get(spec.name)
-    if base is None:
-        raise StarkeepError(f"Branch {branch} didn't start from the curated {spec.name}")
-    table = target.table(spec.name)
-    versions = base, source.table(spec.name).version, table.version
-    compared = _written_by_branch(*versions, spec)
-    before, theirs, ours = (version.read(warehouse.spark, compared) for version in versions)
-    changed = changed_keys(before, theirs, ours, key)
-    changed = materialize(changed.where(changed["origin"].isin(BRANCH, CONFLICT)), "changed-keys")
+    compared = compared or compare_branch(warehouse, repo, branch, spec)
+    target, table, key = warehouse.curated, compared.curated, compared.key
+    theirs, ours = (side.read(partitions=compared.partitions) for side in (compared.branch, table))
+    changed = sized(compared.changed.where(F.col("origin").isin(BRANCH, CONFLICT)), "branch-keys")
 
     from_branch = f"origin = '{BRANCH}'"
     rewritten = partitions_touched(table, changed.where(from_branch), spec.rule)
@@ -49,6 +88,30 @@ def merge_back(
     return target.commit(*written)
 
 
+def trace_origins(merged: Table, compared: Comparison) -> DataFrame:
+    """Every row of the table that `merge_back` made of a comparison, with its key's `origin`.
+
+    Where the branch wrote nothing, only the curated table can differ from the base. Such a
+    partition is compared row by row unless it is new or still consists of the base's own files.
+    """
+    base, curated, key = compared.base, compared.curated, compared.key
+    if compared.partitions is None:
+        return with_origin(merged.read(), compared.changed, key)
+    others = merged.version.partitions - compared.partitions
+    new, untouched = others - base.partitions, others - _written_since(base, curated.version)
+    revised = others - new - untouched
+    before, after = base.read(merged.spark, revised), curated.read(partitions=revised)
+    revisions = materialize(changed_keys(before, None, after, key), "revised-keys")
+    mixed = merged.read(partitions=compared.partitions | revised)
+    return union_by_name(
+        [
+            with_origin(mixed, compared.changed.unionByName(revisions), key),
+            merged.read(partitions=new).withColumn("origin", F.lit(CURATED)),
+            merged.read(partitions=untouched).withColumn("origin", F.lit(BASE)),
+        ]
+    )
+
+
 def _written_by_branch(
     base: Version, branch: Version, curated: Version, spec: StarTable
 ) -> set[str] | None:
@@ -57,4 +120,8 @@ def _written_by_branch(
     alike = layout == branch.partitioning == curated.partitioning
     if not (layout and alike and layout.column in spec.rule.key):
         return None
-    return {label for label, _ in base.partition_ids().items() ^ branch.partition_ids().items()}
+    return _written_since(base, branch)
+
+
+def _written_since(base: Version, later: Version) -> set[str]:
+    return {label for label, _ in base.partition_ids().items() ^ later.partition_ids().items()}

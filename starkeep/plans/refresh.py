@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from starkeep.functions.columns import all_quoted
 from starkeep.model import StarTable
 from starkeep.operators.dedupe import keep_greatest
+from starkeep.operators.joins import sieve_by_keys
 from starkeep.operators.merge import (
     INSERT,
     UPDATE,
@@ -125,12 +126,16 @@ def with_changes(table: Table, changes: DataFrame, rule: MergeRule, compact: boo
     updates = sized(keep_greatest(images(UPDATE_AFTER), rule.key), "updates")
     if not compact and rewritten is None and updates.isEmpty():
         return table.append(images(INSERT))
-    updated = apply_updates(table.read(partitions=rewritten), updates, rule)
+    stored = table.read(partitions=rewritten)
     if is_small(updates):
         # The updates are broadcast, so stored rows go back to disk in the order of their files.
-        rows = updated.union(table.cluster(images(INSERT)))
-        return table.replace(table.write(rows, clustered=True), rewritten)
-    return table.replace(updated.union(images(INSERT)), rewritten)
+        rows = apply_updates(stored, updates, rule).union(table.cluster(images(INSERT)))
+    else:
+        # Only the stored rows that may have an update are shuffled.
+        candidates, unchanged = sieve_by_keys(stored, rule.key, updates)
+        updated = table.cluster(apply_updates(candidates, updates, rule))
+        rows = unchanged.union(updated).union(table.cluster_if_scattered(images(INSERT)))
+    return table.replace(table.write(rows, clustered=True), rewritten)
 
 
 def partitions_touched(table: Table, rows: DataFrame, rule: MergeRule) -> set[str] | None:

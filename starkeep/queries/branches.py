@@ -10,17 +10,15 @@ from pyspark.sql import functions as F
 
 from starkeep.functions.columns import money_total
 from starkeep.model import FACT_TRIPS, GREEN, TRIP_KEY, YELLOW
-from starkeep.operators.three_way import changed_keys, with_origin
 from starkeep.operators.union import union_labelled
 from starkeep.parallel import in_parallel, together
 from starkeep.plans.branches import diff_published, fill_sample_branch
 from starkeep.plans.maintenance import backfill_month
-from starkeep.plans.merge_back import merge_back
+from starkeep.plans.merge_back import compare_branch, merge_back, trace_origins
 from starkeep.plans.refresh import refresh_table
 from starkeep.queries import sql_parts as sql
 from starkeep.queries.staging import MAIN, REPO, stage
 from starkeep.sources.catalog import Catalog
-from starkeep.sources.scratch import materialize
 
 
 def publish_snapshot(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -77,19 +75,14 @@ def branch_merge_back(spark: SparkSession, sf_dir: str) -> DataFrame:
     `origin` says which side changed the row's trip.
     """
     warehouse = stage(spark, sf_dir, FACT_TRIPS, branches=["release"], lay_out=True)
-    base = warehouse.curated.table(FACT_TRIPS.name)
-    rebuilt, refreshed = together(
+    together(
         spark,
         lambda: backfill_month(warehouse, date(2024, 3, 1), REPO, "release"),
-        lambda: refresh_table(warehouse, FACT_TRIPS).table,
+        lambda: refresh_table(warehouse, FACT_TRIPS),
     )
-    changed = changed_keys(base.read(), rebuilt.read(), refreshed.read(), TRIP_KEY)
-    (merged, _), origins = together(
-        spark,
-        lambda: merge_back(warehouse, REPO, "release"),
-        lambda: materialize(changed, "origins"),
-    )
-    return with_origin(merged.read(), origins, TRIP_KEY)
+    compared = compare_branch(warehouse, REPO, "release")
+    merged, _ = merge_back(warehouse, REPO, "release", compared=compared)
+    return trace_origins(merged, compared)
 
 
 _IN_MARCH_SQL = f"{sql.month('pickup_date')} IS NOT DISTINCT FROM DATE '2024-03-01'"

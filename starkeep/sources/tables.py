@@ -40,6 +40,9 @@ _OWN_FOLDERS = "_versions"
 # The pieces that a partition is cut into for writing, before Spark splits large ones by size.
 _PIECES_PER_PARTITION = 4
 
+# Files with this many rows on average are too large to be worth a shuffle that joins them.
+_ENOUGH_ROWS_PER_FILE = 50_000
+
 
 def digest(*parts: str) -> str:
     """Sixteen hexadecimal digits that stand for these texts."""
@@ -227,6 +230,22 @@ class Table:
         piece = {"_partition": partitioning.value(), "_salt": salt}
         return rows.withColumns(piece).hint("rebalance", *piece).drop(*piece)
 
+    def cluster_if_scattered(self, rows: DataFrame) -> DataFrame:
+        """Like `cluster`, unless several tasks share the rows and would write large files anyway.
+
+        Finding that out takes a pass over one column, so this is for rows that come from files.
+        """
+        partitioning = self.version.partitioning
+        if partitioning is None:
+            return rows
+        places = rows.select(F.spark_partition_id().alias("task"), partitioning.value().alias("to"))
+        files = places.groupBy("task", "to").count()
+        tasks = files.groupBy("task").agg(F.expr("count(*) AS files"), F.expr("sum(count) AS size"))
+        are_large = f"sum(size) >= {_ENOUGH_ROWS_PER_FILE} * sum(files)"
+        are_shared = f"sum(size) >= {_PIECES_PER_PARTITION} * max(size)"
+        (may_stay,) = tasks.selectExpr(f"{are_large} AND {are_shared}").first()
+        return rows if may_stay else self.cluster(rows)
+
     def new_folder(self) -> str:
         """An unused path for rows of this table."""
         self.version.require_plain_files()
@@ -256,7 +275,8 @@ class Table:
         """The table in this layout, unless it is partitioned already."""
         if self.version.partitioning or not partitioning:
             return self
-        return self.emptied(partitioning).replace(self.read())
+        blank = self.emptied(partitioning)
+        return blank.replace(blank.write(blank.cluster_if_scattered(self.read()), clustered=True))
 
     def compacted(self, max_folders: int = 1) -> Table:
         """The table with each partition that appends have split into more folders made one."""

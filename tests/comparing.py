@@ -11,7 +11,7 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -65,6 +65,13 @@ def largest_task_share(rows: DataFrame) -> float:
     return max(sizes) / sum(sizes)
 
 
+def shuffled_bytes(spark: SparkSession) -> int:
+    """How much the local session has written into shuffles so far."""
+    context = spark.sparkContext._jsc.sc()
+    context.listenerBus().waitUntilEmpty()
+    return context.statusStore().executorSummary("driver").totalShuffleWrite()
+
+
 def assert_matches_sql(rows: DataFrame, folder: str, statement: str) -> None:
     """Require the same column names, types and rows; doubles may differ by rounding."""
     found, expected = rows.toArrow(), run_sql(folder, statement)

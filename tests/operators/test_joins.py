@@ -2,7 +2,7 @@ from __future__ import annotations
 
 import pytest
 
-from starkeep.operators.joins import join_many_to_one
+from starkeep.operators.joins import join_many_to_one, sieve_by_keys
 from starkeep.operators.sizing import SMALL_BYTES_SETTING, SMALL_ROWS_SETTING, is_small
 from starkeep.operators.skew import hot_keys
 from starkeep.sources.literal import literal_rows
@@ -60,3 +60,13 @@ def test_few_bytes_do_not_hide_many_rows_or_their_hot_key(skewed, configure):
     configure(SMALL_ROWS_SETTING, 10_000)
     assert not is_small(skewed)
     assert_rows(hot_keys(skewed, ["key"]).select("key"), [(0,)])
+
+
+@pytest.mark.parametrize("words", [1, 1000])
+def test_a_sieve_misses_no_key_however_full_its_filter_is(spark, configure, words):
+    configure(SMALL_ROWS_SETTING, words)
+    rows = spark.range(2000).selectExpr("nullif(id % 1000, 0) AS key")
+    wanted = spark.range(100).selectExpr("int(nullif(id, 0)) AS key")
+    candidates, others = sieve_by_keys(rows, ["key"], wanted)
+    assert_rows(candidates.union(others), rows.collect())
+    assert others.where("key IS NULL OR key < 100").isEmpty()

@@ -4,11 +4,12 @@ from datetime import date
 
 import pytest
 
-from starkeep.errors import StarkeepError
+from starkeep.errors import ConcurrentChange, StarkeepError
 from starkeep.model import FACT_TRIPS
 from starkeep.plans.branches import create_branch
 from starkeep.plans.maintenance import backfill_month, partition_fact
-from starkeep.plans.merge_back import merge_back
+from starkeep.plans.merge_back import compare_branch, merge_back, trace_origins
+from starkeep.plans.refresh import refresh_table
 from tests.building import put_trips, trip, trips
 from tests.comparing import assert_rows
 
@@ -62,3 +63,31 @@ def test_months_that_the_branch_left_alone_keep_their_files(warehouse):
 def test_a_branch_without_a_common_base_is_refused(warehouse):
     with pytest.raises(StarkeepError, match="didn't start from"):
         merge_back(warehouse, "rides", "unknown")
+
+
+def test_origins_are_traced_in_untouched_revised_rebuilt_and_new_months(warehouse, any_size):
+    kept = [trip(month=1), trip(month=2), trip(pickup_date=None)]
+    sent = [trip(1, month=2, passenger_count=2), trip(month=5), trip(1, pickup_date=None)]
+    stored = [*kept, trip(1, month=2), trip(), trip()]
+    put_trips(warehouse, stored, [*sent, trip(), trip(1)])
+    partition_fact(warehouse)
+    create_branch(warehouse, "rides", "fix", [FACT_TRIPS.name])
+    backfill_month(warehouse, date(2024, 3, 1), "rides", "fix")
+    refresh_table(warehouse, FACT_TRIPS)
+    compared = compare_branch(warehouse, "rides", "fix")
+    assert compared.partitions == {"2024-03-01"}
+    merged, _ = merge_back(warehouse, "rides", "fix", compared=compared)
+    origins = {"base": kept, "curated": sent, "branch": [trip()], "both": [trip(1)]}
+    expected = [{**row, "origin": origin} for origin, rows in origins.items() for row in rows]
+    assert_rows(trace_origins(merged, compared), expected)
+
+
+def test_a_stale_comparison_loses_no_curated_change(spark, warehouse):
+    put_trips(warehouse, [trip()])
+    branch = create_branch(warehouse, "rides", "fix", [FACT_TRIPS.name])
+    branch.save(FACT_TRIPS.name, trips(spark, [trip(1)]), FACT_TRIPS.kind)
+    compared = compare_branch(warehouse, "rides", "fix")
+    warehouse.curated.save(FACT_TRIPS.name, trips(spark, [trip(2)]), FACT_TRIPS.kind)
+    with pytest.raises(ConcurrentChange):
+        merge_back(warehouse, "rides", "fix", compared=compared)
+    assert_rows(warehouse.curated.table(FACT_TRIPS.name).read(), [trip(2)])
